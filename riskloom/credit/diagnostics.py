@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.credit.applicants import APPLICANT, DEFAULT_RATE, with_applicant
-from riskloom.credit.label_features import label_counts, label_feature_formulas
+from riskloom.credit.label_features import label_counts, label_features
 from riskloom.credit.neighbors import COORDINATES, NEIGHBORS, neighbor_feature
 from riskloom.credit.schema import EXTERNAL_SCORES, ID, IS_LABELLED, LABEL
 from riskloom.credit.validation import application_folds
@@ -51,8 +51,9 @@ def leak_audit(applications: DataFrame) -> DataFrame:
 
     def judge_grouped() -> list[tuple]:
         counts = label_counts(applications, [ORGANIZATION], application_folds(applications))
-        plain, safe = label_feature_formulas([ORGANIZATION]), label_feature_formulas([ORGANIZATION], [FOLD])
-        return _compare_forms(counts, {name: (plain[name], safe[name]) for name in grouped})
+        plain = label_features([ORGANIZATION]).add_to(counts).withColumnsRenamed({n: f"plain_{n}" for n in grouped})
+        both = label_features([ORGANIZATION], hidden_folds=[FOLD]).add_to(plain)
+        return _compare_forms(both, {name: (f"plain_{name}", name) for name in grouped})
 
     def judge_neighbors() -> list[tuple]:
         forms = {"plain": Neighborhood(NEIGHBORS), "safe": Neighborhood(NEIGHBORS, include_self=False)}

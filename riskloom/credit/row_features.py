@@ -6,10 +6,7 @@ names, and why some end in Japanese words: ``kake`` is a product, ``waru`` a quo
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from itertools import combinations
-from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +18,8 @@ from riskloom.functions.rates import implied_rate, rate_proxy
 from riskloom.functions.rowwise import damped, indicator, ratio, strict_mean
 from riskloom.functions.sql import Sql, ident
 from riskloom.functions.values import finite
-from riskloom.operators.columns import FLOATING, columns_named, columns_of_type, map_columns, with_columns
+from riskloom.operators.columns import columns_named, with_columns
+from riskloom.operators.feature_set import FeatureSet
 
 INCOME, CREDIT, ANNUITY, GOODS = AMOUNTS
 BIRTH, REGISTRATION, ID_ISSUED = "days_birth", "days_registration", "days_id_publish"
@@ -31,32 +29,7 @@ TERM = ratio(CREDIT, ANNUITY)
 
 AGE_GROUP_EDGES = (0, 20, 30, 40, 50, 60, math.inf)
 SCORE_WEIGHTS = (2, 3, 4)
-
-
-@dataclass(frozen=True)
-class FeatureSet:
-    """Formulas by feature name, and the intermediate columns that several of them share."""
-
-    formulas: Mapping[str, Sql]
-    shared: Mapping[str, Sql] = field(default_factory=dict)
-
-    def __or__(self, other: Self) -> Self:
-        return type(self)({**self.formulas, **other.formulas}, {**self.shared, **other.shared})
-
-    @property
-    def synonyms(self) -> dict[str, str]:
-        """For each feature that repeats an earlier one's formula, the name of that one."""
-        first_names = {formula: name for name, formula in reversed(self.formulas.items())}
-        return {name: first_names[sql] for name, sql in self.formulas.items() if first_names[sql] != name}
-
-    def add_to(self, df: DataFrame) -> DataFrame:
-        """Add the features without a shuffle. Each formula runs once, and none yields NaN or an infinity."""
-        synonyms = self.synonyms
-        distinct = {name: formula for name, formula in self.formulas.items() if name not in synonyms}
-        derived = with_columns(with_columns(df, self.shared), distinct)
-        guarded = map_columns(derived, distinct.keys() & columns_of_type(derived, FLOATING), finite)
-        features = (f"{ident(synonyms.get(name, name))} AS {ident(name)}" for name in self.formulas)
-        return guarded.selectExpr(*(ident(name) for name in df.columns if name not in self.formulas), *features)
+INTEREST_FEATURES = ("interest_rate", "cnt_payment", "implied_rate")
 
 
 def _named(formula: Sql, *names: str) -> dict[str, Sql]:
@@ -268,9 +241,6 @@ def all_row_features(tidied: DataFrame) -> FeatureSet:
     return amounts | score_combinations() | score_statistics() | times | indicators() | flag_statistics(tidied)
 
 
-INTEREST_FEATURES: Sequence[str] = ("interest_rate", "cnt_payment", "implied_rate")
-
-
 def with_interest_rates(applications: DataFrame) -> DataFrame:
     """Add a rough and an implied rate. Where the number of payments is unknown, the term stands in for it."""
     term = finite(TERM)

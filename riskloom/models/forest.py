@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import ident, literal
+from riskloom.functions.sql import array_of, ident, literal
 from riskloom.models.classifier import NO_EVIDENCE
 from riskloom.models.examples import FEATURES, Examples
 from riskloom.operators.columns import with_columns
@@ -23,11 +23,12 @@ class VotingForest:
         """Add the trees' mean probability ``score``, their ``n_votes`` for label 1 and the ``predicted`` class."""
         if self.model is None:
             return with_columns(rows, {"score": literal(NO_EVIDENCE), "n_votes": "0", "predicted": "0"})
-        ballots = _ballots(self.model)
+        leaves = _positive_leaves(self.model)
+        by_tree = ", ".join(array_of(map(str, numbers), "double") for numbers in leaves)
+        votes = f"size(filter(_leaves, (leaf, tree) -> array_contains(array({by_tree})[tree], leaf)))"
         located = self.model.transform(rows).withColumn("_leaves", vector_to_array("_leaves"))
-        votes = " + ".join(f"array({ballot})[int(_leaves[{tree}])]" for tree, ballot in enumerate(ballots))
         counted = with_columns(located, {"n_votes": votes}).drop("_leaves")
-        return with_columns(counted, {"predicted": f"int(2 * n_votes > {len(ballots)})"})
+        return with_columns(counted, {"predicted": f"int(2 * n_votes > {len(leaves)})"})
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class BaggedForest:
         return VotingForest(forest.fit(rows))
 
 
-def _ballots(model: RandomForestRegressionModel) -> list[str]:
-    """For each tree, the 0/1 vote of each of its leaves. MLlib describes leaves in the order it numbers them."""
-    trees = re.split(r"Tree \d+ ", model.toDebugString)[1:]
-    return [", ".join(str(int(float(p) > 0.5)) for p in re.findall(r"Predict: (\S+)", tree)) for tree in trees]
+def _positive_leaves(model: RandomForestRegressionModel) -> list[list[int]]:
+    """For each tree, the leaves that vote for label 1. MLlib describes leaves in the order it numbers them."""
+    trees = (re.findall(r"Predict: (\S+)", tree) for tree in re.split(r"Tree \d+ ", model.toDebugString)[1:])
+    return [[leaf for leaf, probability in enumerate(tree) if float(probability) > 0.5] for tree in trees]

@@ -38,9 +38,10 @@ def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def with_columns(df: DataFrame, formulas: Mapping[str, Sql]) -> DataFrame:
     """Add columns, or replace them in place, in one projection. Formulas see the old values."""
-    columns = {name: ident(name) for name in df.columns}
-    columns |= {name: f"{formula} AS {ident(name)}" for name, formula in formulas.items()}
-    return df.selectExpr(*columns.values())
+    named = {name: f"{formula} AS {ident(name)}" for name, formula in formulas.items()}
+    if named.keys().isdisjoint(df.columns):
+        return df.selectExpr("*", *named.values()) if named else df
+    return df.selectExpr(*({name: ident(name) for name in df.columns} | named).values())
 
 
 def map_columns(df: DataFrame, names: Iterable[str], formula: Callable[[Sql], Sql]) -> DataFrame:
@@ -115,6 +116,12 @@ def name_of_column(names: Sequence[str], column_no: Sql = "column_no") -> Sql:
     return f"{array_of(map(literal, names), 'string')}[{column_no}]"
 
 
+def report_shape(row_count: int, step: str, df: DataFrame) -> DataFrame:
+    """Log the size of a table after a step that kept its ``row_count``, without computing it."""
+    logger.info("After %s: %d rows, %d columns", step, row_count, len(df.columns))
+    return df
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small report, such as one row per column or per trial, as a table."""
     struct = StructType.fromDDL(schema)

@@ -18,6 +18,9 @@ BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 25_000
 MAX_HOT_KEYS = 4096
 _SAMPLES_PER_HOT_KEY = 100
+# Salts are hashed to partitions, so it takes many more salts than partitions to fill them evenly.
+_SALTS_PER_PARTITION = 32
+_MAX_SALTED_COPIES = 10_000_000
 
 
 def fetch_if_small(df: DataFrame) -> DataFrame | None:
@@ -30,9 +33,10 @@ def fetch_if_small(df: DataFrame) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A test for the rows of overfull keys, and an estimate of how many such rows there are."""
+    """A test for the rows of overfull keys, the number of those keys, and an estimate of their rows."""
 
     condition: Sql
+    count: int
     rows: int
 
 
@@ -51,7 +55,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         return None
     digests = ", ".join(f"{row['digest']}L" for row in fullest)
     rows = round(sum(row["count"] for row in fullest) / fraction)
-    return HotKeys(f"({all_present(keys)} AND {digest} IN ({digests}))", rows)
+    return HotKeys(f"({all_present(keys)} AND {digest} IN ({digests}))", len(fullest), rows)
 
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -60,14 +64,14 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     Rows with a hot or null key are dealt out over all shuffle partitions. Only the table's rows for hot
     keys are copied to meet them.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = find_hot_keys(rows, keys)
-    hot = found.condition if found else "false"
-    content = idents([*keys, *columns_of_type(rows, (AtomicType,), exclude=keys)])
-    salt = f"IF({hot} OR NOT {all_present(keys)}, pmod(hash({content}), {salts}), 0)"
+    hot = find_hot_keys(rows, keys) or HotKeys("false", 1, 0)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTED_COPIES // hot.count)
+    content = f"hash({idents([*keys, *columns_of_type(rows, (AtomicType,), exclude=keys)])})"
+    salt = f"CASE WHEN {hot.condition} THEN pmod({content}, {salts}) WHEN {all_present(keys)} THEN 0 ELSE {content} END"
     same_types = {key: f"try_cast({ident(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys}
     copies = with_columns(table, same_types).selectExpr(
-        "*", f"explode_outer(sequence(0, IF({hot}, {salts - 1}, 0))) AS _salt"
+        "*", f"explode_outer(sequence(0, IF({hot.condition}, {salts - 1}, 0))) AS _salt"
     )
     joined = with_columns(rows, {"_salt": salt}).join(copies, [*keys, "_salt"], how)
     return select_columns(joined, [*rows.columns, *(name for name in table.columns if name not in keys)])

@@ -1,6 +1,5 @@
 """Counts, extremes, moments and quantiles of many columns at once."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 

@@ -52,6 +52,6 @@ def holdout(df: DataFrame, id_column: str, label: str, seed: int, percent: int =
         raise ValueError(f"The holdout must be between 0 and 100 percent, not {percent}.")
     order = shuffled_order(id_column, seed, "holdout")
     is_labelled = f"{ident(label)} IS NOT NULL"
-    labelled = with_columns(df.where(is_labelled), {"_all": "true"})
-    found = values_at_ranks(labelled, ["_all"], order, {"last": f"(n * {percent} - 1) DIV 100"}).collect()
+    labelled = with_columns(df, {"_labelled": f"{ident(label)} * 0"})
+    found = values_at_ranks(labelled, ["_labelled"], order, {"last": f"(n * {percent} - 1) DIV 100"}).collect()
     return f"({is_labelled} AND {order} <= {found[0]['last']}L)" if found else "false"

@@ -6,14 +6,27 @@ Where plain SQL can state a result, a ``.sql`` file of the same name lies beside
 DuckDB, as directly as possible, and the tests hold the query to it.
 """
 
+import inspect
+import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def all_queries() -> dict[str, Query]:
+    """Every query by its name: the public functions of the topic packages."""
+    topics = (import_module(f"{__name__}.{topic.name}") for topic in pkgutil.iter_modules(__path__))
+    return {
+        name: query
+        for topic in topics
+        for name, query in inspect.getmembers(topic, inspect.isfunction)
+        if query.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
 def sql_definition(query: Query) -> str | None:
     """The DuckDB SQL that states the query's result, if there is one."""
     definition = resources.files(query.__module__) / f"{query.__name__}.sql"

@@ -68,7 +68,8 @@ def applicant_target_mean_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = application_folds(applications)
     tallied = applicants.label_tally(folds.count).add_to(folds.assign(applications))
     seen = evidence.visible(applicants.APPLICANT_TALLY, [FOLD])
-    return tallied.selectExpr(ID, LABEL, FOLD, f"{seen.rows} AS n_seen", f"{evidence.repeat_rate(seen)} AS {DEFAULT_RATE}")
+    rate = evidence.repeat_rate(seen)
+    return tallied.selectExpr(ID, LABEL, FOLD, f"{seen.rows} AS n_seen", f"{rate} AS {DEFAULT_RATE}")
 
 
 def applicant_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,4 +91,5 @@ def applicant_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "applicant-features")
     incremental.store_applicant_features(_applications(spark, data_dir), path)
     upserted = incremental.refresh_applicant_features(read_table(spark, data_dir, "application_feed"), path)
-    return upserted.select(ID, "is_new", "user_max_concurrent_loans", "dup_count", "user_max_credit_amount", DEFAULT_RATE)
+    shown = ("user_max_concurrent_loans", "dup_count", "user_max_credit_amount", DEFAULT_RATE)
+    return upserted.select(ID, "is_new", *shown)

@@ -11,7 +11,7 @@ WITH numbers AS (
 SELECT
     column_name,
     count(x) AS n_values,
-    count(*) - count(x) AS n_nulls,
+    count(cells.column_name) - count(x) AS n_nulls,
     min(x) AS min_value,
     max(x) AS max_value,
     max(abs(x)) AS max_abs,
@@ -22,5 +22,5 @@ SELECT
     quantile_cont(x, 0.5::DOUBLE) AS q500,
     quantile_cont(x, 0.75::DOUBLE) AS q750,
     quantile_cont(x, 0.999::DOUBLE) AS q999
-FROM cells
+FROM (DESCRIBE SELECT * FROM numbers) LEFT JOIN cells USING (column_name)
 GROUP BY column_name

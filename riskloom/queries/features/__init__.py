@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.credit import peer_features, row_features
 from riskloom.credit.cleaning import clean, tidy_flags
 from riskloom.credit.neighbors import NEIGHBORS, neighbor_feature
-from riskloom.credit.row_features import FeatureSet
 from riskloom.credit.schema import ID, LABEL, model_features
 from riskloom.models.examples import FEATURES, feature_array
+from riskloom.operators.feature_set import FeatureSet
 from riskloom.plans.feature_table import ALL_STAGES, build_feature_table, with_application_features
 from riskloom.runtime import scratch_folder, spread
 from riskloom.sources.tables import SPLIT, read_table
@@ -102,7 +102,8 @@ def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric and boolean feature of the saved table in one array, with -999 for what is missing."""
     saved = read_table(spark, data_dir, "saved_features")
-    return saved.selectExpr(ID, LABEL, f"{feature_array(saved, model_features(saved), MISSING_IN_MATRIX)} AS {FEATURES}")
+    array = feature_array(saved, model_features(saved), MISSING_IN_MATRIX)
+    return saved.selectExpr(ID, LABEL, f"{array} AS {FEATURES}")
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from riskloom.credit.submissions import average_fold_predictions, write_submissi
 from riskloom.credit.validation import FIRST_TEST_ID
 from riskloom.operators.columns import aggregate, cells, columns_named, name_of_column, with_columns
 from riskloom.plans import incremental, ingest
+from riskloom.plans.feature_table import export_as_csv
 from riskloom.runtime import scratch_folder, stage
 from riskloom.sources.csv_lines import infer_column_types
-from riskloom.sources.tables import SPLIT, load_table, read_table, save_split, save_table
+from riskloom.sources.tables import SPLIT, read_table, save_split, save_table
 
 
 def csv_application_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,16 +47,20 @@ def application_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_save_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table after a round trip through train and test CSV files."""
-    path = scratch_folder(spark, "features")
-    saved = load_table(spark, path) or save_split(read_table(spark, data_dir, "saved_features"), path, IS_LABELLED, "csv")
-    return saved.rows
+    features = read_table(spark, data_dir, "saved_features")
+    return export_as_csv(features, scratch_folder(spark, "features")).rows
 
 
 def split_by_id_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far train and test tables that were cut at a fixed id agree with the split by label."""
     applications = read_table(spark, data_dir, "loan_applications")
     saved = save_split(applications, scratch_folder(spark, "split"), f"{ID} < {FIRST_TEST_ID}")
-    counts = {"n_rows": "count(*)", "n_defaults": f"count_if({LABEL} = 1)", "min_id": f"min({ID})", "max_id": f"max({ID})"}
+    counts = {
+        "n_rows": "count(*)",
+        "n_defaults": f"count_if({LABEL} = 1)",
+        "min_id": f"min({ID})",
+        "max_id": f"max({ID})",
+    }
     return aggregate(with_columns(saved.rows, {"labelled": IS_LABELLED}), [SPLIT, "labelled"], counts)
 
 

@@ -16,7 +16,7 @@ from riskloom.operators.trials import STARTUP_TRIALS
 from riskloom.plans import boosted_scoring, neural_scoring
 from riskloom.plans.dense_table import build_dense_table
 from riskloom.plans.full_run import lines_to_submissions
-from riskloom.plans.neural_scoring import HELD_OUT, NARROW, WIDE
+from riskloom.plans.neural_scoring import HELD_OUT, NARROW, WIDE, NeuralPlan
 from riskloom.plans.subset_search import search_neighbor_subsets
 from riskloom.runtime import scratch_folder, stage
 from riskloom.sources.tables import read_table
@@ -32,6 +32,11 @@ def _dense_examples(spark: SparkSession, data_dir: str) -> Examples:
     return neural_scoring.dense_examples(dense.part("train"), N_FOLDS)
 
 
+def _after_short_search(spark: SparkSession, data_dir: str, plan: NeuralPlan) -> DataFrame:
+    features = read_table(spark, data_dir, "saved_features")
+    return neural_scoring.score_with_search(features, scratch_folder(spark, "neural"), plan.with_budget(SHORT_SEARCH))
+
+
 def _reported(models: FoldModels) -> DataFrame:
     scores = stage(models.scores())
     report_aucs(scores, LABEL)
@@ -84,23 +89,20 @@ def neural_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a search for layer widths, fold by fold. The network has no learning rate."""
-    search = NARROW.with_budget(SEARCH_WITH_PRUNING).search
-    _, log = neural_scoring.run_search(_dense_examples(spark, data_dir), search, scratch_folder(spark, "trials"))
-    return log.selectExpr("trial_no", "fold", *_WIDTHS, "double(NULL) AS learning_rate", "auc", "trial_state", "is_best")
+    plan = NARROW.with_budget(SEARCH_WITH_PRUNING)
+    _, log = neural_scoring.run_search(_dense_examples(spark, data_dir), plan, scratch_folder(spark, "trials"))
+    settings = (*_WIDTHS, "double(NULL) AS learning_rate")
+    return log.selectExpr("trial_no", "fold", *settings, "auc", "trial_state", "is_best")
 
 
 def neural_scoring_narrow_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from a network that was tuned in narrow ranges and refitted without a holdout's rows."""
-    features = read_table(spark, data_dir, "saved_features")
-    scores = neural_scoring.score_with_search(features, scratch_folder(spark, "neural"), NARROW.with_budget(SHORT_SEARCH))
-    return scores.select(ID, LABEL, HELD_OUT, *_WIDTHS, "score")
+    return _after_short_search(spark, data_dir, NARROW).select(ID, LABEL, HELD_OUT, *_WIDTHS, "score")
 
 
 def neural_scoring_wide_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from a network that was tuned in wide ranges and refitted on all labelled rows."""
-    features = read_table(spark, data_dir, "saved_features")
-    scores = neural_scoring.score_with_search(features, scratch_folder(spark, "neural"), WIDE.with_budget(SHORT_SEARCH))
-    return scores.select(ID, LABEL, *_WIDTHS, "score", "cv_auc")
+    return _after_short_search(spark, data_dir, WIDE).select(ID, LABEL, *_WIDTHS, "score", "cv_auc")
 
 
 def refit_best_trial(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = save_table(expansion.with_interactions(features, chosen, ID), scratch_folder(spark, "interactions")).rows
     pairs = list(combinations(chosen, 2))
     known = {name: f"{finite(f'double({ident(name)})')} IS NOT NULL" for name in chosen}
-    flagged = saved.selectExpr("*", f"{array_of((f'{known[a]} AND {known[b]}' for a, b in pairs), 'boolean')} AS _observed")
+    observed = array_of((f"{known[first]} AND {known[second]}" for first, second in pairs), "boolean")
+    flagged = saved.selectExpr("*", f"{observed} AS _observed")
     products = cells(flagged, (ident(expansion.interaction_name(*pair)) for pair in pairs), "double", [ID, "_observed"])
     return products.selectExpr(
         ID,

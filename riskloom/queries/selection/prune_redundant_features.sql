@@ -32,5 +32,5 @@ SELECT column_name, CASE
     WHEN var_pop(x) <= 0.01 THEN 'low_variance'
     ELSE 'kept'
 END AS verdict
-FROM cells
+FROM (DESCRIBE SELECT * EXCLUDE (sk_id_curr) FROM texts) LEFT JOIN cells USING (column_name)
 GROUP BY column_name

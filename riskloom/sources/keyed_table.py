@@ -1,14 +1,15 @@
 """Upserts on plain Parquet: each change is written on its own, and the newest row of a key wins on reading."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.operators.columns import local_table, select_columns, stack, with_columns
+from riskloom.operators.joins import Lookup
 from riskloom.operators.ranking import keep_first
+from riskloom.sources.files import Files
 from riskloom.sources.versions import Version, latest_version, publish
 
 MAX_PARTS = 16
@@ -18,7 +19,7 @@ MAX_PARTS = 16
 class KeyedTable:
     """A stored table with one row per value of ``keys``, which are never null.
 
-    An upsert costs as much as the rows it brings and leaves the bulk of the table untouched. Like every
+    A change costs as much as the rows it brings and leaves the bulk of the table untouched. Like every
     saved output it takes effect whole or not at all, so repeating an interrupted one is safe.
     """
 
@@ -36,28 +37,32 @@ class KeyedTable:
             if schema_if_absent is None:
                 raise FileNotFoundError(f"There is no finished table at {self.path}.")
             return local_table(self.spark, [], schema_if_absent)
-        base, *changes = _live_parts(version)
-        rows = self._part(version, base)
-        if not changes:
-            return rows
-        newest = self._newest(version, changes)
-        return select_columns(rows.join(newest, list(self.keys), "left_anti").unionByName(newest), rows.columns)
+        return self._resolve(version, _live_parts(version))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with ``rows``. If those are few, the table is not shuffled."""
+        return Lookup.of(select_columns(rows, self.keys).distinct()).attach(self.read(), self.keys, "inner")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which have distinct keys. The first upsert creates the table."""
+        """Insert or replace ``rows``, which have distinct keys. The first change creates the table."""
+        self._add(rows, replaces=True)
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Insert those of ``rows``, which have distinct keys, whose key is not stored yet."""
+        new = rows.join(self.matching(rows), list(self.keys), "left_anti") if self.exists() else rows
+        self._add(new, replaces=False)
+
+    def _add(self, rows: DataFrame, replaces: bool) -> None:
         version = latest_version(self.spark, self.path)
         if version is None:
-            self._write(rows, on_top_of=[])
+            self._write(rows, on_top_of=[], overlapping=False)
             return
-        schema = _schema(version.notes)
-        version = self._write(select_columns(rows, schema.names).to(schema), on_top_of=_live_parts(version))
+        schema = StructType.fromJson(version.notes["schema"])
+        aligned = select_columns(rows, schema.names).to(schema)
+        version = self._write(aligned, _live_parts(version), replaces or version.notes["overlapping"])
         if len(_live_parts(version)) > MAX_PARTS:
             self._merge_small_parts(version)
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Insert those of ``rows`` whose key is not stored yet."""
-        self.upsert(rows.join(self.read(), list(self.keys), "left_anti") if self.exists() else rows)
-
     def _merge_small_parts(self, version: Version) -> None:
         """Rewrite the newest parts as one. An older part is spared while it outweighs all after it."""
         parts = _live_parts(version)
@@ -65,26 +70,30 @@ class KeyedTable:
         spared = 0
         while spared < len(parts) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
             spared += 1
-        self._write(self._newest(version, parts[spared:]), on_top_of=parts[:spared])
-
-    def _write(self, rows: DataFrame, on_top_of: Sequence[str]) -> Version:
-        notes = {"schema": rows.schema.toNullable().jsonValue(), "keys": self.keys, "on_top_of": on_top_of}
+        overlapping = spared > 0 and version.notes["overlapping"]
+        self._write(self._resolve(version, parts[spared:]), parts[:spared], overlapping)
+
+    def _write(self, rows: DataFrame, on_top_of: Sequence[str], overlapping: bool) -> Version:
+        notes = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "keys": self.keys,
+            "on_top_of": on_top_of,
+            "overlapping": overlapping,
+        }
         return publish(self.spark, self.path, rows.write.parquet, notes)
 
-    def _part(self, version: Version, name: str) -> DataFrame:
-        return self.spark.read.schema(_schema(version.notes)).parquet(f"{self.path}/{name}")
-
-    def _newest(self, version: Version, names: Sequence[str]) -> DataFrame:
-        parts = [self._part(version, name) for name in reversed(names)]
-        if len(parts) == 1:
-            return parts[0]
-        aged = stack(with_columns(part, {"_age": str(age)}) for age, part in enumerate(parts))
-        return keep_first(aged, self.keys, ["_age"]).drop("_age")
+    def _resolve(self, version: Version, parts: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.notes["schema"]))
+        folders = [f"{self.path}/{name}" for name in parts]
+        if not version.notes["overlapping"]:
+            return reader.parquet(*folders)
+        oldest, *changes = map(reader.parquet, folders)
+        newest = changes[0]
+        if len(changes) > 1:
+            aged = stack(with_columns(part, {"_age": str(age)}) for age, part in enumerate(reversed(changes)))
+            newest = keep_first(aged, self.keys, ["_age"]).drop("_age")
+        return newest.unionByName(oldest.join(newest, list(self.keys), "left_anti"))
 
 
 def _live_parts(version: Version) -> list[str]:
     return [*version.notes["on_top_of"], version.name]
-
-
-def _schema(notes: Mapping[str, Any]) -> StructType:
-    return StructType.fromJson(notes["schema"])

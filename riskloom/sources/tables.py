@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import Sql, ident
-from riskloom.operators.columns import TEXT, columns_of_type, nan_to_null, with_columns
+from riskloom.operators.columns import TEXT, nan_to_null, with_columns
 from riskloom.sources.files import Files
 from riskloom.sources.versions import Version, latest_version, publish
 
@@ -25,6 +25,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With this as the reader's word for null, an empty field is still null but quoted empty text is not.
+_NEVER_WRITTEN = "\0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -114,17 +116,17 @@ def resume(spark: SparkSession, path: str, settings: Mapping[str, Any]) -> Saved
     return saved
 
 
-def _writer(df: DataFrame, file_format: str):
+def _writer(df: DataFrame, file_format: str) -> DataFrameWriter:
     if file_format == "csv":
         return nan_to_null(df).write.format("csv").options(**CSV_OPTIONS)
     return df.write.format(file_format)
 
 
 def _open(spark: SparkSession, version: Version) -> SavedTable:
-    reader = spark.read.format(version.notes["format"]).schema(StructType.fromJson(version.notes["schema"]))
-    rows = reader.load(version.folder)
+    schema = StructType.fromJson(version.notes["schema"])
+    reader = spark.read.format(version.notes["format"]).schema(schema)
     if version.notes["format"] == "csv":
         # Only text can hold line breaks, and allowing for them keeps files from being split among tasks.
-        has_text = bool(columns_of_type(rows, TEXT, exclude=[SPLIT]))
-        rows = reader.options(**CSV_OPTIONS, multiLine=has_text).load(version.folder)
-    return SavedTable(rows, version.folder, version.notes)
+        has_text = any(isinstance(field.dataType, TEXT) for field in schema if field.name != SPLIT)
+        reader = reader.options(**CSV_OPTIONS, multiLine=has_text, nullValue=_NEVER_WRITTEN)
+    return SavedTable(reader.load(version.folder), version.folder, version.notes)

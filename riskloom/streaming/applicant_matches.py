@@ -27,7 +27,8 @@ def start(feed: DataFrame, applications: DataFrame, output: str, interval: str |
     """
     rate = {"rate": evidence.repeat_rate(Evidence(*evidence.tally_counts(LABEL))), "known": "true"}
     people = Lookup.of(aggregate(with_applicant(applications).where(HAS_APPLICANT), APPLICANT, rate))
-    dated = with_applicant(feed.where("sent_at IS NOT NULL")).selectExpr(DELIVERY_ID, f"{_UTC_DAY} AS sent_day", *APPLICANT)
+    sent = with_applicant(feed.where("sent_at IS NOT NULL"))
+    dated = sent.selectExpr(DELIVERY_ID, f"{_UTC_DAY} AS sent_day", *APPLICANT)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         increments = people.attach(batch.groupBy("sent_day", *APPLICANT).count(), APPLICANT).selectExpr(

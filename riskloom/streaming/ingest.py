@@ -29,14 +29,9 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 def earliest_so_far(batch: DataFrame, table: KeyedTable, recall: Sequence[str] = ()) -> DataFrame:
     """The batch's deliveries whose id is new to the table or stored with a later delivery.
 
-    The struct ``replaced`` holds the ``recall`` columns of that later delivery, or is null. Only the stored
-    files that overlap the batch's range of ids are read.
+    The struct ``replaced`` holds the id and the ``recall`` columns of that later delivery, or is null.
     """
-    if table.exists():
-        low, high = batch.selectExpr(f"min({ID})", f"max({ID})").first()
-        stored = table.read().where(f"{ID} BETWEEN {low}L AND {high}L")
-    else:
-        stored = batch.limit(0)
+    stored = table.matching(batch) if table.exists() else batch.limit(0)
     rivals = stored.selectExpr(
         ID, f"struct({idents(DELIVERY_ORDER)}) AS _stored_order", f"struct({idents([ID, *recall])}) AS replaced"
     )
