@@ -1,5 +1,6 @@
 """Turning a table into the complete feature vectors that MLlib trains on."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -35,10 +36,13 @@ def with_vector(df: DataFrame, array: Sql) -> DataFrame:
     return df.withColumn(FEATURES, array_to_vector(F.expr(array)))
 
 
-def lay_out(df: DataFrame, id_column: str, values: int) -> DataFrame:
-    """Checkpoint rows in even partitions, sorted by id, so that seeded training repeats itself exactly."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(values // MIN_VALUES_PER_TASK, cores), values // MAX_VALUES_PER_TASK, 1)
+def lay_out(df: DataFrame, id_column: str, values: int, fits: int = 1) -> DataFrame:
+    """Checkpoint rows in even partitions, sorted by id, so that seeded training repeats itself exactly.
+
+    A small table gets just enough partitions for the ``fits`` that will run side by side to fill the cores.
+    """
+    to_fill_cores = math.ceil(df.sparkSession.sparkContext.defaultParallelism / max(fits, 1))
+    tasks = max(min(values // MIN_VALUES_PER_TASK, to_fill_cores), values // MAX_VALUES_PER_TASK, 1)
     return checkpoint(df.repartition(tasks, ident(id_column)).sortWithinPartitions(ident(id_column)))
 
 
@@ -52,10 +56,12 @@ class Examples:
     width: int
 
     @classmethod
-    def of(cls, df: DataFrame, id_column: str, label: str, names: Sequence[str], keep: Sequence[str] = ()) -> Self:
-        """Assemble the named features once, for any number of fits. The ``keep`` columns come along."""
+    def of(
+        cls, df: DataFrame, id_column: str, label: str, names: Sequence[str], keep: Sequence[str] = (), fits: int = 1
+    ) -> Self:
+        """Assemble the named features once, for ``fits`` at a time. The ``keep`` columns come along."""
         vectors = select_columns(with_vector(df, feature_array(df, names)), [id_column, label, *keep, FEATURES])
-        return cls(lay_out(vectors, id_column, df.count() * len(names)), id_column, label, len(names))
+        return cls(lay_out(vectors, id_column, df.count() * len(names), fits), id_column, label, len(names))
 
     def where(self, condition: Sql) -> Self:
         return replace(self, rows=self.rows.where(condition))

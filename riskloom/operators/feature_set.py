@@ -31,8 +31,9 @@ class FeatureSet:
         """Add the features without a shuffle. Each formula runs once, and none yields NaN or an infinity."""
         synonyms = self.synonyms
         distinct = {name: formula for name, formula in self.formulas.items() if name not in synonyms}
-        derived = with_columns(with_columns(df, self.shared), distinct)
-        floating = set(columns_of_type(derived, FLOATING))
-        values = {name: finite(ident(name)) if name in floating else ident(name) for name in distinct}
-        features = (f"{values[synonyms.get(name, name)]} AS {ident(name)}" for name in self.formulas)
-        return derived.selectExpr(*(ident(name) for name in df.columns if name not in self.formulas), *features)
+        prepared = with_columns(df, self.shared)
+        floating = set(columns_of_type(with_columns(prepared, distinct), FLOATING))
+        guarded = {name: finite(formula) if name in floating else formula for name, formula in distinct.items()}
+        inputs = (ident(name) for name in df.columns if name not in self.formulas)
+        features = (f"{ident(synonyms.get(name, name))} AS {ident(name)}" for name in self.formulas)
+        return with_columns(prepared, guarded).selectExpr(*inputs, *features)

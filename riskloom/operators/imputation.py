@@ -42,10 +42,15 @@ def impute_mode(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def with_batches(df: DataFrame, order_by: str, batch_size: int) -> DataFrame:
-    """Add ``batch_no``, from 0, by cutting the rows in order into runs of ``batch_size``."""
+    """Add ``batch_no``, from 0, by cutting the rows in order into runs of ``batch_size``.
+
+    Batches come out whole and in order across the partitions, so neither ``fill_from_batch`` nor a sorted write
+    needs another shuffle.
+    """
     if batch_size < 1:
         raise ValueError(f"A batch needs at least one row, not {batch_size}.")
-    return with_columns(with_position(df, [order_by], BATCH), {BATCH: f"{BATCH} DIV {batch_size}"})
+    numbered = with_columns(with_position(df, [order_by], BATCH), {BATCH: f"{BATCH} DIV {batch_size}"})
+    return numbered.repartitionByRange(BATCH)
 
 
 def fill_from_batch(batched: DataFrame, means: Sequence[str] = (), modes: Sequence[str] = ()) -> DataFrame:

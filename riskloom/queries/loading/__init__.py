@@ -11,25 +11,28 @@ from riskloom.credit.validation import FIRST_TEST_ID
 from riskloom.operators.columns import aggregate, cells, columns_named, name_of_column, with_columns
 from riskloom.plans import incremental, ingest
 from riskloom.plans.feature_table import export_as_csv
-from riskloom.runtime import scratch_folder, stage
+from riskloom.runtime import scratch_folder, spread, stage
 from riskloom.sources.csv_lines import infer_column_types
 from riskloom.sources.tables import SPLIT, read_table, save_split, save_table
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "application_lines"))
+
+
 def csv_application_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed applications in the raw CSV lines, each with the file and line it came from."""
-    lines = read_table(spark, data_dir, "application_lines")
-    return ingest.ingest_applications(lines, scratch_folder(spark, "ingest")).rows
+    return ingest.ingest_applications(_lines(spark, data_dir), scratch_folder(spark, "ingest")).rows
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, how many lines were malformed, invalid, repeated or kept."""
-    return ingest.load_report(read_table(spark, data_dir, "application_lines"))
+    return ingest.load_report(_lines(spark, data_dir))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every delivered file, judged from all its lines."""
-    return infer_column_types(read_table(spark, data_dir, "application_lines"))
+    return infer_column_types(_lines(spark, data_dir))
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,12 +77,12 @@ def save_split(
     """Write a train and a test table of one schema, in one pass; they are finished together or not at all.
 
     They lie in the folders ``split_name=train`` and ``split_name=test``. Read back, they are stacked and the
-    column ``split_name`` tells them apart.
+    column ``split_name`` tells them apart. ``sort_by`` orders the rows within each file.
     """
     spark = df.sparkSession
     marked = with_columns(df, {SPLIT: f"IF({is_train}, '{TRAIN}', '{TEST}')"})
     if sort_by:
-        marked = marked.orderBy(SPLIT, ident(sort_by))
+        marked = marked.sortWithinPartitions(SPLIT, ident(sort_by))
 
     def write(folder: str) -> None:
         _writer(marked, file_format).partitionBy(SPLIT).save(folder)
