@@ -13,10 +13,10 @@ NEGLIGIBLE = 1e-9
 def finite(value: Sql) -> Sql:
     """A double with null in place of NaN and both infinities.
 
-    An infinity times zero is NaN. Unlike a conditional, this form lets Spark evaluate ``value`` once, in a
+    An infinity less itself is NaN. Unlike a conditional, this form lets Spark evaluate ``value`` once, in a
     method of its own, which keeps wide projections small enough for the JIT compiler.
     """
-    return f"nanvl(({value}) + 0D * ({value}), NULL)"
+    return f"nanvl(({value}) + (({value}) - ({value})), NULL)"
 
 
 def without_nan(value: Sql) -> Sql:

@@ -66,6 +66,10 @@ class Examples:
     def where(self, condition: Sql) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
+    def materialized(self) -> Self:
+        """The same examples with their features computed once. MLlib ships their lineage with every stage."""
+        return replace(self, rows=checkpoint(select_columns(self.rows, [self.id_column, self.label, FEATURES])))
+
     @property
     def labelled(self) -> DataFrame:
         return self.rows.where(f"{ident(self.label)} IS NOT NULL")

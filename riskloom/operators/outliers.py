@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import ident, literal
-from riskloom.functions.values import clip, snap_to_zero
+from riskloom.functions.sql import Sql, ident, literal
+from riskloom.functions.values import clip, finite, snap_to_zero
 from riskloom.operators.columns import aggregate, as_finite_doubles, with_columns
 from riskloom.operators.joins import Lookup
 from riskloom.operators.profile import Summary, summarize
@@ -36,7 +36,7 @@ def outliers_to_median(
     for name, (median,) in column_quantiles(df, affected, [0.5]).items():
         mean, reach = literal(summaries[name].mean), literal(max_z * summaries[name].std)
         formulas[name] = f"IF(abs({ident(name)} - {mean}) > {reach}, {literal(median)}, {ident(name)})"
-    return with_columns(as_finite_doubles(df, names), formulas)
+    return _rewrite(df, names, formulas)
 
 
 def clip_to_fences(
@@ -52,7 +52,7 @@ def clip_to_fences(
         margin = reach * (upper - lower)
         if margin or not spare_zero_range:
             formulas[name] = clip(ident(name), literal(lower - margin), literal(upper + margin))
-    return with_columns(as_finite_doubles(df, names), formulas)
+    return _rewrite(df, names, formulas)
 
 
 def standardize(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -63,7 +63,7 @@ def standardize(df: DataFrame, names: Sequence[str]) -> DataFrame:
             formulas[name] = snap_to_zero(f"({ident(name)} - {literal(summary.mean)}) / {literal(summary.std)}")
         else:
             formulas[name] = f"IF({ident(name)} IS NULL, NULL, 0D)"
-    return with_columns(as_finite_doubles(df, names), formulas)
+    return _rewrite(df, names, formulas)
 
 
 def clip_extreme_columns(df: DataFrame, names: Sequence[str], trigger: float = NEAR_OVERFLOW) -> DataFrame:
@@ -71,7 +71,7 @@ def clip_extreme_columns(df: DataFrame, names: Sequence[str], trigger: float = N
     extreme = [name for name, s in summarize(df, names).items() if s.count and s.magnitude > trigger]
     bounds = column_quantiles(df, extreme, EXTREME_TAILS)
     formulas = {name: clip(ident(name), literal(low), literal(high)) for name, (low, high) in bounds.items()}
-    return with_columns(as_finite_doubles(df, names), formulas)
+    return _rewrite(df, names, formulas)
 
 
 def clip_extreme_groups(df: DataFrame, group: str, name: str, trigger: float = NEAR_OVERFLOW) -> DataFrame:
@@ -86,5 +86,9 @@ def clip_extreme_groups(df: DataFrame, group: str, name: str, trigger: float = N
     return with_columns(bounds.attach(cleaned, [group]), formulas).drop(*tails)
 
 
+def _rewrite(df: DataFrame, names: Sequence[str], formulas: Mapping[str, Sql]) -> DataFrame:
+    return with_columns(as_finite_doubles(df, names), {name: finite(formula) for name, formula in formulas.items()})
+
+
 def _has_outliers(summary: Summary, max_z: float) -> bool:
     return summary.varies and max(summary.high - summary.mean, summary.mean - summary.low) > max_z * summary.std

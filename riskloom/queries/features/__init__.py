@@ -96,7 +96,8 @@ def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tidied applications with all the features above, side by side."""
-    return with_application_features(_applications(spark, data_dir))
+    applications = _applications(spark, data_dir)
+    return with_application_features(spread(applications), peer_features.PeerFeatures.fit(applications))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

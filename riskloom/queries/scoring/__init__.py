@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.credit.schema import ID, IS_LABELLED, LABEL, numeric_features
 from riskloom.credit.validation import N_FOLDS
 from riskloom.models.boosting import FIXED_TREES
-from riskloom.models.cross_validation import FoldModels, report_aucs
+from riskloom.models.cross_validation import FoldModel, cross_validate, out_of_fold_scores, report_aucs
 from riskloom.models.examples import Examples
 from riskloom.models.forest import BaggedForest
 from riskloom.models.neural import NeuralNetwork
@@ -37,8 +37,8 @@ def _after_short_search(spark: SparkSession, data_dir: str, plan: NeuralPlan) ->
     return neural_scoring.score_with_search(features, scratch_folder(spark, "neural"), plan.with_budget(SHORT_SEARCH))
 
 
-def _reported(models: FoldModels) -> DataFrame:
-    scores = stage(models.scores())
+def _reported(models: list[FoldModel]) -> DataFrame:
+    scores = stage(out_of_fold_scores(models))
     report_aucs(scores, LABEL)
     return scores
 
@@ -46,7 +46,7 @@ def _reported(models: FoldModels) -> DataFrame:
 def boosted_cv_fixed_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold probabilities from a fixed number of boosted trees on the raw numeric columns."""
     labelled = read_table(spark, data_dir, "loan_applications").where(IS_LABELLED)
-    return _reported(boosted_scoring.cross_validate(labelled, FIXED_TREES))
+    return _reported(boosted_scoring.fit_fold_models(labelled, FIXED_TREES))
 
 
 def bagged_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def subset_search_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neural_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold probabilities from a neural network on the dense table."""
-    return _reported(FoldModels.fit(NeuralNetwork(), _dense_examples(spark, data_dir), N_FOLDS))
+    return _reported(cross_validate(NeuralNetwork(), _dense_examples(spark, data_dir), N_FOLDS))
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models.boosting import BoostedTrees
-from riskloom.models.classifier import Classifier
-from riskloom.models.cross_validation import FoldModels, report_aucs
-from riskloom.models.examples import Examples
+from riskloom.models.boosting import BoostedTrees, features_used
+from riskloom.models.cross_validation import cross_validate, out_of_fold_scores, report_aucs
+from riskloom.models.examples import Examples, with_vector
 from riskloom.models.forest import BaggedForest
 from riskloom.models.neural import NeuralNetwork
 from riskloom.models.search import Choice, Floats, Integers, Search, Trial, best_of, has_fallen_behind
@@ -42,18 +41,18 @@ class Blend:
 
 @pytest.mark.parametrize("learner", [BoostedTrees(max_trees=8), NeuralNetwork(4, 4, max_iterations=12)], ids=type)
 def test_a_fold_is_scored_without_its_own_labels(examples, learner):
-    models = FoldModels.fit(learner, examples, 2)
-    scores = frame(models.scores(), "id")
-    aucs = report_aucs(models.scores(), "y")
+    models = cross_validate(learner, examples, 2)
+    scores = frame(out_of_fold_scores(models), "id")
+    aucs = report_aucs(out_of_fold_scores(models), "y")
     assert_close(aucs.pooled, pairwise_auc(scores["y"], scores["score"]))
     assert aucs.mean > 0.8 and set(aucs.folds) == {1, 2}
 
     unlabelled = examples.rows.where("y IS NULL")
-    by_model = [frame(model.score(unlabelled).select("id", "score"), "id")["score"] for model in models.classifiers]
+    by_model = [frame(model.classifier.score(unlabelled).select("id", "score"), "id")["score"] for model in models]
     assert_close(scores.query("y.isna()")["score"], sum(by_model) / 2)
 
     flipped = replace(examples, rows=with_columns(examples.rows, {"y": "IF(fold = 1, 1 - y, y)"}))
-    again = frame(FoldModels.fit(learner, flipped, 2).scores(), "id")
+    again = frame(out_of_fold_scores(cross_validate(learner, flipped, 2)), "id")
     assert again.query("fold == 1")["score"].equals(scores.query("fold == 1")["score"])
 
 
@@ -63,10 +62,21 @@ def test_boosting_stops_by_itself_when_there_is_nothing_to_learn(examples):
     assert BoostedTrees(max_trees=4, early_stopping=False).fit(shuffled).model.getNumTrees == 4
 
 
+def test_blanking_a_feature_that_no_tree_used_changes_no_tree(examples):
+    def with_weak_feature(value: str) -> Examples:
+        rows = with_vector(examples.rows, f"array({value}, signal, 2 * signal, signal + noise)")
+        return replace(examples, rows=rows, width=4)
+
+    trees = BoostedTrees(max_trees=4, depth=2)
+    offered, blanked = (trees.fit(with_weak_feature(value)) for value in ("double(id % 2)", "0D"))
+    assert features_used(offered) and 0 not in features_used(offered)
+    assert offered.model.toDebugString.splitlines()[1:] == blanked.model.toDebugString.splitlines()[1:]
+
+
 @pytest.mark.parametrize("learner", [BoostedTrees(), NeuralNetwork()], ids=type)
 @pytest.mark.parametrize(("training_rows", "constant"), [("y = 0", 0), ("y = 1", 1), ("y IS NULL", 0.5)])
 def test_without_both_classes_the_score_is_constant(examples, learner, training_rows, constant):
-    classifier: Classifier = learner.fit(examples.where(training_rows))
+    classifier = learner.fit(examples.where(training_rows))
     assert set(frame(classifier.score(examples.rows).select("score"))["score"]) == {constant}
 
 
