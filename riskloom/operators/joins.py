@@ -1,6 +1,8 @@
 """Lookup joins that broadcast what is provably small and salt hot keys otherwise."""
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -20,7 +22,6 @@ MAX_HOT_KEYS = 4096
 _SAMPLES_PER_HOT_KEY = 100
 # Salts are hashed to partitions, so it takes many more salts than partitions to fill them evenly.
 _SALTS_PER_PARTITION = 32
-_MAX_SALTED_COPIES = 10_000_000
 
 
 def fetch_if_small(df: DataFrame) -> DataFrame | None:
@@ -33,11 +34,34 @@ def fetch_if_small(df: DataFrame) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A test for the rows of overfull keys, the number of those keys, and an estimate of their rows."""
+    """The overfull values of some key columns: an estimate of their rows, by a hash of the value."""
 
-    condition: Sql
-    count: int
-    rows: int
+    keys: Sequence[str]
+    rows_by_digest: Mapping[int, float]
+
+    @property
+    def rows(self) -> int:
+        return round(sum(self.rows_by_digest.values()))
+
+    @property
+    def condition(self) -> Sql:
+        """Whether a row has one of the values."""
+        return self._is_among(self.rows_by_digest)
+
+    def pieces(self, limit: int) -> Sql:
+        """Into how many pieces a row's key should be split: more for fuller keys, and 1 for ordinary ones."""
+        by_pieces = defaultdict(list)
+        for digest, rows in self.rows_by_digest.items():
+            by_pieces[min(limit, 4 ** math.ceil(math.log(rows / HOT_KEY_ROWS, 4) + 1))].append(digest)
+        branches = (f"WHEN {self._is_among(digests)} THEN {pieces}" for pieces, digests in by_pieces.items())
+        return f"CASE {' '.join(branches)} ELSE 1 END"
+
+    def _is_among(self, digests: Iterable[int]) -> Sql:
+        return f"({all_present(self.keys)} AND {_digest(self.keys)} IN ({', '.join(f'{d}L' for d in digests)}))"
+
+
+def _digest(keys: Sequence[str]) -> Sql:
+    return f"xxhash64({idents(keys)})"
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -47,32 +71,25 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     that is not among the ``MAX_HOT_KEYS`` fullest holds too small a share of the table to need splitting.
     """
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / HOT_KEY_ROWS)
-    digest = f"xxhash64({idents(keys)})"
     sampled = select_columns(df, keys).sample(fraction, seed=0).where(all_present(keys))
-    counts = sampled.groupBy(F.expr(f"{digest} AS digest")).count()
-    fullest = counts.where(f"count > {HOT_KEY_ROWS * fraction}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not fullest:
-        return None
-    digests = ", ".join(f"{row['digest']}L" for row in fullest)
-    rows = round(sum(row["count"] for row in fullest) / fraction)
-    return HotKeys(f"({all_present(keys)} AND {digest} IN ({digests}))", len(fullest), rows)
+    counts = sampled.groupBy(F.expr(_digest(keys))).count().where(f"count > {HOT_KEY_ROWS * fraction}")
+    fullest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return HotKeys(keys, {digest: count / fraction for digest, count in fullest}) if fullest else None
 
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A left or inner join of skewed ``rows`` to a ``table`` of any size that has few rows per key.
 
-    Rows with a hot or null key are dealt out over all shuffle partitions. Only the table's rows for hot
-    keys are copied to meet them.
+    Rows with a hot or null key are dealt out over the shuffle partitions. Only the table's rows for hot keys
+    are copied to meet them.
     """
-    hot = find_hot_keys(rows, keys) or HotKeys("false", 1, 0)
+    hot = find_hot_keys(rows, keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTED_COPIES // hot.count)
+    pieces = hot.pieces(_SALTS_PER_PARTITION * partitions) if hot else "1"
     content = f"hash({idents([*keys, *columns_of_type(rows, (AtomicType,), exclude=keys)])})"
-    salt = f"CASE WHEN {hot.condition} THEN pmod({content}, {salts}) WHEN {all_present(keys)} THEN 0 ELSE {content} END"
+    salt = f"IF({all_present(keys)}, pmod({content}, {pieces}), {content})"
     same_types = {key: f"try_cast({ident(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys}
-    copies = with_columns(table, same_types).selectExpr(
-        "*", f"explode_outer(sequence(0, IF({hot.condition}, {salts - 1}, 0))) AS _salt"
-    )
+    copies = with_columns(table, same_types).selectExpr("*", f"explode_outer(sequence(0, {pieces} - 1)) AS _salt")
     joined = with_columns(rows, {"_salt": salt}).join(copies, [*keys, "_salt"], how)
     return select_columns(joined, [*rows.columns, *(name for name in table.columns if name not in keys)])
 
@@ -91,8 +108,10 @@ class Lookup:
         return cls(stage(df), small=False) if fetched is None else cls(fetched, small=True)
 
     def view(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
-        """The same lookup after a filter or projection, which cannot invalidate its size check."""
-        return type(self)(narrow(self.table), self.small)
+        """The lookup after a filter or projection. That keeps a small one small, and may shrink a large one enough."""
+        narrowed = narrow(self.table)
+        fetched = narrowed if self.small else fetch_if_small(narrowed)
+        return type(self)(narrowed, small=False) if fetched is None else type(self)(fetched, small=True)
 
     def attach(self, rows: DataFrame, on: Sequence[str] | Mapping[str, Sql], how: str = "left") -> DataFrame:
         """Add the table's other columns to ``rows``. Null keys match nothing.

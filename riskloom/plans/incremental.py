@@ -55,10 +55,9 @@ def refresh_applicant_features(feed: DataFrame, path: str) -> DataFrame:
     Returns the upserted rows; ``is_new`` tells the added applications from the stored ones.
     """
     table = KeyedTable(feed.sparkSession, path, [ID])
-    stored = table.read()
-    added = checkpoint(first_deliveries(feed).select(*HISTORY_INPUTS).join(stored, ID, "left_anti"))
+    added = checkpoint(first_deliveries(feed).select(*HISTORY_INPUTS).join(table.matching(feed), ID, "left_anti"))
     touched = Lookup.of(with_applicant(added).where(HAS_APPLICANT).select(*APPLICANT).distinct())
-    relatives = touched.attach(stored, APPLICANT, "inner").selectExpr(*HISTORY_INPUTS, "false AS is_new")
+    relatives = touched.attach(table.read(), APPLICANT, "inner").selectExpr(*HISTORY_INPUTS, "false AS is_new")
     changed = checkpoint(FULL_HISTORY.add_to(added.selectExpr("*", "true AS is_new").unionByName(relatives)))
     if not added.isEmpty():
         table.upsert(changed)

@@ -82,6 +82,11 @@ def test_forests_recover_hidden_categories_among_more_levels_than_classes(spark,
     assert filled.to_numpy().tolist() == truth.to_numpy().tolist()
 
 
+def test_categories_are_imputed_from_fewer_rows_than_levels(spark):
+    rows = table_of(spark, id=range(4), trade=list("abcd"), tool=["x", "y", None, None])
+    assert set(column(impute_categories(rows, ["trade", "tool"], QUICK), "tool")) == {"x", "y"}
+
+
 @pytest.mark.training
 def test_imputed_prices_follow_the_credit(spark, medium_dir):
     names = [*AMOUNTS, *EXTERNAL_SCORES]
