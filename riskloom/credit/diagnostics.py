@@ -49,19 +49,19 @@ def leak_audit(applications: DataFrame) -> DataFrame:
     """The AUC of three label-based features when they see the row's own label and when they do not."""
     grouped = (DEFAULT_RATE, f"{ORGANIZATION}_smoothed_mean")
 
-    def judge_grouped() -> list[tuple]:
+    def audit_grouped() -> list[tuple]:
         counts = label_counts(applications, [ORGANIZATION], application_folds(applications))
         plain = label_features([ORGANIZATION]).add_to(counts).withColumnsRenamed({n: f"plain_{n}" for n in grouped})
         both = label_features([ORGANIZATION], hidden_folds=[FOLD]).add_to(plain)
         return _compare_forms(both, {name: (f"plain_{name}", name) for name in grouped})
 
-    def judge_neighbors() -> list[tuple]:
+    def audit_neighbors() -> list[tuple]:
         forms = {"plain": Neighborhood(NEIGHBORS), "safe": Neighborhood(NEIGHBORS, include_self=False)}
         means = neighbor_label_means(applications, ID, COORDINATES, LABEL, forms)
         labelled = means.join(applications.select(ID, LABEL), ID)
         return _compare_forms(labelled, {neighbor_feature(NEIGHBORS): ("plain", "safe")})
 
-    by_group, by_neighbors = run_concurrently(applications.sparkSession, judge_grouped, judge_neighbors)
+    by_group, by_neighbors = run_concurrently(applications.sparkSession, audit_grouped, audit_neighbors)
     schema = "feature_name string, n_rows bigint, auc_plain double, auc_safe double"
     return local_table(applications.sparkSession, by_group + by_neighbors, schema)
 

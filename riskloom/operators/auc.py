@@ -44,7 +44,7 @@ def approximate_auc(
 ) -> DataFrame:
     """Estimate the AUC of probabilities from a histogram, in one scan that shuffles only bin counts.
 
-    Only pairs of unequal scores within one bin can be misjudged, which bounds the error. A group whose
+    Only pairs of unequal scores within one bin can be counted wrongly, which bounds the error. A group whose
     scores are so tightly packed that the bound exceeds ``tolerance`` is measured exactly instead.
     """
     rows = _scored_rows(df, by, score, label)

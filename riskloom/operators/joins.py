@@ -86,8 +86,10 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     hot = find_hot_keys(rows, keys)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = hot.pieces(_SALTS_PER_PARTITION * partitions) if hot else "1"
-    content = f"hash({idents([*keys, *columns_of_type(rows, (AtomicType,), exclude=keys)])})"
-    salt = f"IF({all_present(keys)}, pmod({content}, {pieces}), {content})"
+    # The salt must not depend on row order, which a retried task may not repeat, yet must part equal rows.
+    companion = columns_of_type(rows, (AtomicType,), exclude=keys)[:1]
+    origin = f"hash({', '.join(['spark_partition_id()', *map(ident, companion)])})"
+    salt = f"IF({all_present(keys)}, pmod({origin}, {pieces}), {origin})"
     same_types = {key: f"try_cast({ident(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys}
     copies = with_columns(table, same_types).selectExpr("*", f"explode_outer(sequence(0, {pieces} - 1)) AS _salt")
     joined = with_columns(rows, {"_salt": salt}).join(copies, [*keys, "_salt"], how)

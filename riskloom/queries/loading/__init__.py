@@ -31,7 +31,7 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every delivered file, judged from all its lines."""
+    """The type of every column of every delivered file, inferred from all its lines."""
     return infer_column_types(_lines(spark, data_dir))
 
 

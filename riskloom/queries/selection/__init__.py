@@ -51,7 +51,7 @@ def drop_low_variance_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each numeric application column is dropped, if it is. The table without those is saved."""
     applications = with_numeric_flags(read_table(spark, data_dir, "loan_applications"))
-    verdicts = redundancy.judge_features(applications, numeric_features(applications), ID)
+    verdicts = redundancy.pruning_verdicts(applications, numeric_features(applications), ID)
     dropped = [name for name, verdict in verdicts.items() if verdict != redundancy.KEPT]
     save_table(applications.drop(*dropped), scratch_folder(spark, "pruned"))
     return local_table(spark, verdicts.items(), "column_name string, verdict string")

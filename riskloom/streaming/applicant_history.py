@@ -7,7 +7,7 @@ from riskloom.credit.applicants import APPLICANT, DAY_GAPS, HAS_APPLICANT, with_
 from riskloom.credit.schema import ID
 from riskloom.operators.columns import aggregate
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.streaming.feed import for_each_batch
+from riskloom.streaming.feed import for_each_batch, without_repeats
 
 _SCHEMA = (
     "".join(f"{name} {'double' if name in DAY_GAPS else 'string'}, " for name in APPLICANT)
@@ -32,7 +32,7 @@ def start(feed: DataFrame, output: str, interval: str | None = None) -> Streamin
         "user_max_credit_amount": "max(credit)",
         "user_days_difference": "max(day) - min(day)",
     }
-    changes = aggregate(facts.dropDuplicates(), APPLICANT, history)
+    changes = aggregate(without_repeats(facts, facts.columns), APPLICANT, history)
     return for_each_batch(changes, output, interval, lambda batch, _: _table(batch.sparkSession, output).upsert(batch))
 
 

@@ -12,7 +12,7 @@ from riskloom.functions.rowwise import ratio
 from riskloom.operators.columns import aggregate, local_table, with_columns
 from riskloom.operators.joins import Lookup
 from riskloom.sources.tables import load_table
-from riskloom.streaming.feed import for_each_batch
+from riskloom.streaming.feed import for_each_batch, without_repeats
 from riskloom.streaming.totals import add_to_totals
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(sent_at) / 86400)))"
@@ -41,7 +41,7 @@ def start(feed: DataFrame, applications: DataFrame, output: str, interval: str |
         mean = {"mean_user_target": ratio("rate_sum", "n_matched")}
         add_to_totals(increments, ["sent_day"], f"{output}/days", batch_id, lambda days: with_columns(days, mean))
 
-    return for_each_batch(dated.dropDuplicates([DELIVERY_ID]), output, interval, count)
+    return for_each_batch(without_repeats(dated, [DELIVERY_ID]), output, interval, count)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:

@@ -3,11 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.operators import joins, quantiles, running_median
 from riskloom.runtime import build_session
-from tests import sample_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests import sample_tables, support
 
 
 @pytest.fixture(scope="session")
@@ -48,12 +45,6 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Shrink the size limits and keep shuffle partitions apart, so that small tables take the large-table paths."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 30)
-    monkeypatch.setattr(quantiles, "COUNTABLE_ROWS", 12)
-    monkeypatch.setattr(running_median, "BLOCK_ROWS", 8)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def as_if_huge(spark):
+    with support.large_table_paths(spark):
+        yield

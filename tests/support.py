@@ -1,16 +1,46 @@
 """Comparisons and brute-force versions that several test modules share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators import joins, quantiles, running_median
 from tests.sample_tables import KEYS
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Shrink the size limits and keep shuffle partitions apart, so that small tables are treated as huge ones."""
+    with pytest.MonkeyPatch.context() as patch, setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        patch.setattr(joins, "BROADCAST_ROWS", 20)
+        patch.setattr(joins, "HOT_KEY_ROWS", 30)
+        patch.setattr(quantiles, "COUNTABLE_ROWS", 12)
+        patch.setattr(running_median, "BLOCK_ROWS", 8)
+        yield
+
+
+def run_together(work: Callable, items: Sequence) -> dict[object, Future]:
+    """Finish ``work`` on all items, a few at a time. An error surfaces where that item's result is asked for."""
+    with ThreadPoolExecutor(6) as pool:
+        return {item: pool.submit(work, item) for item in items}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in KEYS:

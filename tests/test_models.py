@@ -105,7 +105,7 @@ def test_every_kind_of_range_is_drawn_from_evenly():
     assert np.quantile(logarithmic, [0, 0.5, 1]) == pytest.approx([1e-3, 1e-2, 1e-1], rel=0.2)
 
 
-def test_a_trial_is_judged_by_its_best_fold_so_far():
+def test_a_trial_is_measured_by_its_best_fold_so_far():
     complete = [Trial(number, {}, [0.6, auc]) for number, auc in enumerate([0.6, 0.7, None, 0.8, 0.8])]
     assert has_fallen_behind([0.59], complete) and has_fallen_behind([0.74, 0.7], complete)
     assert not any(has_fallen_behind(aucs, complete) for aucs in ([0.6], [0.75, 0.1], [None]))

@@ -12,10 +12,18 @@ from riskloom.plans.boosted_scoring import score_applications
 from riskloom.plans.subset_search import search_neighbor_subsets
 from riskloom.queries import scoring
 from riskloom.sources.tables import read_table, require_table
-from tests.support import assert_balanced_folds, assert_close, frame, load, pairwise_auc
+from tests.support import assert_balanced_folds, assert_close, frame, load, pairwise_auc, run_together
 
 pytestmark = pytest.mark.training
 
+LEAST_AUC = {
+    scoring.boosted_cv_fixed_rounds: 0.68,
+    scoring.boosted_scoring_resume: 0.65,
+    scoring.neural_cv: 0.6,
+    scoring.bagged_forest_scoring: 0.7,
+    scoring.refit_best_trial: 0.68,
+}
+
 
 def auc_of(result: pd.DataFrame) -> float:
     assert result["score"].between(0, 1).all() and result.index.is_unique
@@ -26,32 +34,29 @@ def submission_in(spark, output) -> pd.Series:
     return frame(require_table(spark, f"{output}/submission").rows, ID.upper())[LABEL.upper()]
 
 
-@pytest.mark.parametrize(
-    ("query", "least_auc"),
-    [
-        (scoring.boosted_cv_fixed_rounds, 0.68),
-        (scoring.boosted_scoring_resume, 0.65),
-        (scoring.neural_cv, 0.6),
-        (scoring.bagged_forest_scoring, 0.7),
-        (scoring.refit_best_trial, 0.68),
-    ],
-)
-def test_models_rank_defaults(spark, medium_dir, query, least_auc):
-    result = frame(query(spark, medium_dir), ID)
-    assert auc_of(result) >= least_auc
+@pytest.fixture(scope="module")
+def results(spark, medium_dir):
+    queries = [*LEAST_AUC, scoring.neural_scoring_narrow_search, scoring.neural_scoring_wide_search]
+    return run_together(lambda query: frame(query(spark, medium_dir), ID), queries)
+
+
+@pytest.mark.parametrize("query", LEAST_AUC)
+def test_models_rank_defaults(results, query):
+    result = results[query].result()
+    assert auc_of(result) >= LEAST_AUC[query]
     if "fold" in result:
         assert_balanced_folds(result)
 
 
-def test_the_narrow_search_holds_up_on_its_holdout(spark, medium_dir):
-    result = frame(scoring.neural_scoring_narrow_search(spark, medium_dir), ID)
+def test_the_narrow_search_holds_up_on_its_holdout(results):
+    result = results[scoring.neural_scoring_narrow_search].result()
     assert result.query("held_out")[LABEL].count() == result["held_out"].sum() == math.ceil(result[LABEL].count() / 5)
     assert result["width_1"].between(9, 11).all() and result["width_2"].between(33, 35).all()
     assert auc_of(result.query("held_out")) >= 0.6
 
 
-def test_the_wide_search_reports_its_cross_validated_auc(spark, medium_dir):
-    result = frame(scoring.neural_scoring_wide_search(spark, medium_dir), ID)
+def test_the_wide_search_reports_its_cross_validated_auc(results):
+    result = results[scoring.neural_scoring_wide_search].result()
     assert result["cv_auc"].nunique() == 1 and result["cv_auc"].min() >= 0.6 and auc_of(result) >= 0.68
 
 

@@ -9,7 +9,7 @@ from riskloom.operators import joins
 from riskloom.operators.groups import GroupStatistics, repeated_rows, with_group_number, with_group_statistics
 from riskloom.operators.joins import Lookup, find_hot_keys
 from riskloom.operators.ranking import keep_first, ranked_lookup, top_per_group, with_position
-from tests.support import assert_close, frame, physical_plan, table_of
+from tests.support import assert_close, frame, physical_plan, setting, table_of
 
 HOT = 7
 STATISTICS = GroupStatistics({"top": "max(value)", "oldest": "min_by(value, id)"}, {"kinds": "value"})
@@ -74,14 +74,18 @@ def test_a_lookup_keeps_every_row_once(spark, table, rows, either_path):
 
 
 def test_a_large_lookup_is_not_broadcast_and_spreads_the_hot_key(spark, table, as_if_huge):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         result = Lookup.of(table_of(spark, key=range(300), extra=range(300))).attach(table, ["key"])
         assert "Broadcast" not in physical_plan(result)
         assert largest_share_in_one_task(result, f"key = {HOT}") < 0.35
         assert largest_share_in_one_task(result, "key IS NULL") < 0.35
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_flood_of_equal_rows_is_spread_too(spark, as_if_huge):
+    copies = spark.range(0, 6400, 1, 64).selectExpr("id DIV 10000 AS key")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        result = joins.skew_join(copies, table_of(spark, key=range(300), extra=range(300)), ["key"])
+        assert largest_share_in_one_task(result, "extra = 0") < 0.35
 
 
 def test_a_few_very_long_rows_are_not_small(spark, monkeypatch):

@@ -1,27 +1,31 @@
 """Every query that has a SQL definition must return exactly what that SQL does."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from riskloom.queries import all_queries, sql_definition
-from tests.support import assert_same_rows, physical_plan, run_sql
-
-DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
+from tests.support import assert_same_rows, large_table_paths, physical_plan, run_sql, run_together
 
-each_query = pytest.mark.parametrize("query", DEFINED.values(), ids=DEFINED)
+DEFINED = [query for query in all_queries().values() if sql_definition(query)]
 
 
-@each_query
-def test_on_the_sample_tables(spark, small_dir, query):
-    result = query(spark, small_dir)
-    assert not any(join in physical_plan(result) for join in ("CartesianProduct", "BroadcastNestedLoopJoin"))
-    assert_same_rows(result.toArrow(), run_sql(sql_definition(query), small_dir))
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def outcome(spark, request):
+    """A folder of tables and each query's plan and rows on it. The awkward tables take the large-table paths."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def run(query):
+        result = query(spark, data_dir)
+        return physical_plan(result), result.toArrow()
 
-@each_query
-def test_on_awkward_tables_by_the_large_table_paths(spark, awkward_dir, as_if_huge, query):
-    assert_same_rows(query(spark, awkward_dir).toArrow(), run_sql(sql_definition(query), awkward_dir))
+    with large_table_paths(spark) if request.param == "awkward_dir" else nullcontext():
+        return data_dir, run_together(run, DEFINED)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(sql_definition(query), empty_dir))
+@pytest.mark.parametrize("query", DEFINED)
+def test_a_query_equals_its_definition_without_a_cross_join(outcome, query):
+    data_dir, results = outcome
+    plan, rows = results[query].result()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert_same_rows(rows, run_sql(sql_definition(query), data_dir))
