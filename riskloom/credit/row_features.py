@@ -27,8 +27,10 @@ BIRTH, REGISTRATION, ID_ISSUED = "days_birth", "days_registration", "days_id_pub
 RAW_JOB = "days_employed"
 TERM = ratio(CREDIT, ANNUITY)
 
+# The edges of the age groups in years, and the weights of the three external scores in their weighted mean.
 AGE_GROUP_EDGES = (0, 20, 30, 40, 50, 60, math.inf)
 SCORE_WEIGHTS = (2, 3, 4)
+
 INTEREST_FEATURES = ("interest_rate", "cnt_payment", "implied_rate")
 
 

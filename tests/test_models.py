@@ -68,7 +68,8 @@ def test_blanking_a_feature_that_no_tree_used_changes_no_tree(examples):
         return replace(examples, rows=rows, width=4)
 
     trees = BoostedTrees(max_trees=4, depth=2)
-    offered, blanked = (trees.fit(with_weak_feature(value)) for value in ("double(id % 2)", "0D"))
+    too_rare_for_a_leaf = "double(id < 10)"
+    offered, blanked = (trees.fit(with_weak_feature(value)) for value in (too_rare_for_a_leaf, "0D"))
     assert features_used(offered) and 0 not in features_used(offered)
     assert offered.model.toDebugString.splitlines()[1:] == blanked.model.toDebugString.splitlines()[1:]
 
