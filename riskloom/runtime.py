@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,8 +24,6 @@ def build_session(name: str = "riskloom", settings: dict[str, str] | None = None
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # The JVM never compiles a longer method, so Spark should split wide projections instead.
-        "spark.sql.codegen.hugeMethodLimit": "8000",
         # No delivery is too late, so streaming state only grows and belongs on disk, not on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,12 +59,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """Derived doubles seldom repeat, and trying a dictionary on them would double the time to write."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name, sql_type in df.dtypes if sql_type == "double"}
+    return df.write.format("parquet").options(**plain)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into scratch Parquet. Suits tables whose readers want only some columns."""
     path = scratch_folder(df.sparkSession, "stage")
-    # Derived doubles seldom repeat, and trying a dictionary on them would double the time to write.
-    plain = {f"parquet.enable.dictionary#{name}": False for name, sql_type in df.dtypes if sql_type == "double"}
-    df.write.options(**plain).parquet(path)
+    parquet_writer(df).save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

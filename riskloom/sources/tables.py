@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import Sql, ident
 from riskloom.operators.columns import TEXT, nan_to_null, with_columns
+from riskloom.runtime import map_concurrently, parquet_writer
 from riskloom.sources.files import Files
 from riskloom.sources.versions import Version, latest_version, publish
 
@@ -74,21 +75,23 @@ def save_split(
     sort_by: str | None = None,
     notes: Mapping[str, Any] | None = None,
 ) -> SavedTable:
-    """Write a train and a test table of one schema, in one pass; they are finished together or not at all.
+    """Write a train and a test table of one schema; they are finished together or not at all.
 
     They lie in the folders ``split_name=train`` and ``split_name=test``. Read back, they are stacked and the
-    column ``split_name`` tells them apart. ``sort_by`` orders the rows within each file.
+    column ``split_name`` tells them apart. Writing both in one pass takes a sort, so that is done only if
+    ``sort_by`` asks for sorted files anyway; otherwise each is written from its own filtered scan.
     """
     spark = df.sparkSession
     marked = with_columns(df, {SPLIT: f"IF({is_train}, '{TRAIN}', '{TEST}')"})
-    if sort_by:
-        marked = marked.sortWithinPartitions(SPLIT, ident(sort_by))
+
+    def write_part(folder: str, name: str) -> None:
+        if not Files(spark).exists(part := f"{folder}/{SPLIT}={name}"):
+            _writer(marked.where(f"{SPLIT} = '{name}'").drop(SPLIT), file_format).save(part)
 
     def write(folder: str) -> None:
-        _writer(marked, file_format).partitionBy(SPLIT).save(folder)
-        for part in (f"{folder}/{SPLIT}={TRAIN}", f"{folder}/{SPLIT}={TEST}"):
-            if not Files(spark).exists(part):
-                _writer(df.limit(0), file_format).save(part)
+        if sort_by:
+            _writer(marked.sortWithinPartitions(SPLIT, ident(sort_by)), file_format).partitionBy(SPLIT).save(folder)
+        map_concurrently(spark, lambda name: write_part(folder, name), (TRAIN, TEST))
 
     layout = {"format": file_format, "schema": marked.schema.jsonValue()}
     return _open(spark, publish(spark, path, write, layout | dict(notes or {})))
@@ -119,7 +122,7 @@ def resume(spark: SparkSession, path: str, settings: Mapping[str, Any]) -> Saved
 def _writer(df: DataFrame, file_format: str) -> DataFrameWriter:
     if file_format == "csv":
         return nan_to_null(df).write.format("csv").options(**CSV_OPTIONS)
-    return df.write.format(file_format)
+    return parquet_writer(df) if file_format == "parquet" else df.write.format(file_format)
 
 
 def _open(spark: SparkSession, version: Version) -> SavedTable:
