@@ -1,8 +1,8 @@
 """Ready-made queries that apply each corpus operator, with production settings, to all of ``documents``.
 
-Like those in ``riskloom.queries`` they are functions of ``(spark, data_dir)``, and where SQL can state all or the
-fixed part of a result, a ``.sql`` file of the same name lies beside them. Ids, spans and texts are reported by their
-digests. Tokenizer files come from the folder ``TOKENIZER_DIR``.
+Like those in ``riskloom.queries`` they are functions of ``(spark, data_dir)``, and where SQL can state a result, a
+``.sql`` file of the same name lies beside them. Ids, spans and texts are reported by their digests. Tokenizer files
+come from the folder ``TOKENIZER_DIR``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
