@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType
 
 from riskloom.functions.sql import Sql, all_present, ident, idents
 from riskloom.operators.columns import columns_of_type, select_columns, with_columns
-from riskloom.runtime import stage
+from riskloom.runtime import checkpoint
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
@@ -24,12 +24,10 @@ _SAMPLES_PER_HOT_KEY = 100
 _SALTS_PER_PARTITION = 32
 
 
-def fetch_if_small(df: DataFrame) -> DataFrame | None:
-    """``df`` as an in-memory table if it is within both broadcast limits, else ``None``."""
-    head = df.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return None
-    return df.sparkSession.createDataFrame(head, df.schema)
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is within both broadcast limits. Its rows are measured where they lie, as text."""
+    n_rows, n_bytes = df.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
+    return n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
@@ -105,15 +103,16 @@ class Lookup:
 
     @classmethod
     def of(cls, df: DataFrame) -> Self:
-        """Hold ``df`` in memory if it passes the broadcast check, else in the shared folder."""
-        fetched = fetch_if_small(df)
-        return cls(stage(df), small=False) if fetched is None else cls(fetched, small=True)
+        """Compute ``df`` once into the shared folder, and see whether it may be broadcast."""
+        table = checkpoint(df)
+        return cls(table, fits_broadcast(table))
 
     def view(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
         """The lookup after a filter or projection. That keeps a small one small, and may shrink a large one enough."""
         narrowed = narrow(self.table)
-        fetched = narrowed if self.small else fetch_if_small(narrowed)
-        return type(self)(narrowed, small=False) if fetched is None else type(self)(fetched, small=True)
+        if not self.small and fits_broadcast(narrowed):
+            return type(self)(checkpoint(narrowed), small=True)
+        return type(self)(narrowed, self.small)
 
     def attach(self, rows: DataFrame, on: Sequence[str] | Mapping[str, Sql], how: str = "left") -> DataFrame:
         """Add the table's other columns to ``rows``. Null keys match nothing.

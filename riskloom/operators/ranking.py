@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import Sql, ident, idents, window
-from riskloom.operators import joins
 from riskloom.operators.columns import aggregate, with_columns
 from riskloom.operators.joins import Lookup
 from riskloom.runtime import checkpoint
 
 # monotonically_increasing_id() keeps the row number in these low bits and the partition above them.
 _ROW_BITS = 33
+ROW_IN_PARTITION = f"(monotonically_increasing_id() % {2**_ROW_BITS})"
 
 
 def with_position(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
@@ -36,11 +36,11 @@ def ranked_lookup(df: DataFrame, within: str, order_by: Sequence[str], name: str
 
     A table that passes the broadcast check is numbered by a plain window; a larger one by a range sort.
     """
-    rank = f"bigint(row_number() {window([within], idents(order_by))} - 1)"
-    fetched = joins.fetch_if_small(with_columns(df.limit(joins.BROADCAST_ROWS + 1), {name: rank}))
-    if fetched is not None:
-        return Lookup(fetched, small=True)
-    numbered = with_position(df, [within, *order_by], name)
+    whole = Lookup.of(df)
+    if whole.small:
+        rank = f"bigint(row_number() {window([within], idents(order_by))} - 1)"
+        return Lookup(checkpoint(with_columns(whole.table, {name: rank})), small=True)
+    numbered = with_position(whole.table, [within, *order_by], name)
     starts = Lookup.of(aggregate(numbered, [within], {"_start": f"min({ident(name)})"}))
     shifted = with_columns(starts.attach(numbered, [within]), {name: f"{ident(name)} - _start"})
     return Lookup(shifted.drop("_start"), small=False)

@@ -24,6 +24,8 @@ def build_session(name: str = "riskloom", settings: dict[str, str] | None = None
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Every stage broadcasts its code in a block of its own, and training runs thousands of short stages.
+        "spark.broadcast.blockSize": "256k",
         # No delivery is too late, so streaming state only grows and belongs on disk, not on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
