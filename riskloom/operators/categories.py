@@ -8,11 +8,12 @@ import re
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import Sql, ident, literal
+from riskloom.functions.sql import Sql, ident, idents, literal
 from riskloom.operators.columns import aggregate, cells, name_of_column, with_columns
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ranking import ranked_lookup
@@ -91,12 +92,14 @@ class OneHotEncoder:
     indicators: Sequence[Indicator]
 
     @classmethod
-    def fit(cls, df: DataFrame, names: Sequence[str], reserved: Collection[str] = ()) -> Self:
+    def fit(
+        cls, df: DataFrame, names: Sequence[str], reserved: Collection[str] = (), limit: int = MAX_INDICATORS
+    ) -> Self:
         """Learn the levels. Indicators get names that differ from the table's columns and from ``reserved``."""
-        found = distinct_levels(df, names).limit(MAX_INDICATORS + 1).collect()
-        if len(found) > MAX_INDICATORS:
+        found = distinct_levels(df, names).limit(limit + 1).collect()
+        if len(found) > limit:
             raise ValueError(
-                f"{list(names)} have more than {MAX_INDICATORS} levels, too many for one column each. "
+                f"{list(names)} have more than {limit} levels, too many for one column each. "
                 "LabelEncoder and LabelTallies take vocabularies of any size."
             )
         levels = [(names[column_no], level) for column_no, level in sorted(found)]
@@ -117,9 +120,14 @@ class OneHotEncoder:
     def true_cells(self, encoded: DataFrame, id_column: str) -> DataFrame:
         """The sparse form of an encoded table: ``(id, indicator_no, indicator_name)`` for each true cell."""
         labels = [f"{source}_{level}" for source, level, _ in self.indicators]
-        hits = cells(encoded, map(ident, self.columns), "boolean", [id_column]).where("value")
+        numbers = []
+        for _, own in groupby(enumerate(self.indicators), lambda numbered: numbered[1].source):
+            places, indicators = zip(*own, strict=True)
+            flags = f"array({idents(indicator.column for indicator in indicators)})"
+            numbers.append(f"nullif(array_position({flags}, true), 0) + {places[0] - 1}")
+        hits = cells(encoded, numbers, "int", [id_column]).dropna()
         return hits.selectExpr(
-            ident(id_column), "column_no AS indicator_no", f"{name_of_column(labels)} AS indicator_name"
+            ident(id_column), "value AS indicator_no", f"{name_of_column(labels, 'value')} AS indicator_name"
         )
 
 

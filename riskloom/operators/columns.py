@@ -117,7 +117,7 @@ def name_of_column(names: Sequence[str], column_no: Sql = "column_no") -> Sql:
 
 
 def report_shape(row_count: int, step: str, df: DataFrame) -> DataFrame:
-    """Log the size of a table after a step that kept its ``row_count``, without computing it."""
+    """Log a table's size. Jobs count its rows anew wherever it is read or written; a projection cannot change them."""
     logger.info("After %s: %d rows, %d columns", step, row_count, len(df.columns))
     return df
 

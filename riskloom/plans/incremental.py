@@ -64,10 +64,16 @@ def refresh_applicant_features(feed: DataFrame, path: str) -> DataFrame:
     return changed
 
 
-def read_applicant_features(spark: SparkSession, path: str) -> DataFrame:
-    """The stored applicant features, equal to those of a full rebuild.
+def read_stored(table: KeyedTable) -> DataFrame:
+    """The current rows of a stored table. Applicant features equal those of a full rebuild.
 
-    The code of the contract type is added on reading: one new type would shift it on every stored row.
+    Their code of the contract type is added on reading: one new type would shift it on every stored row.
     """
-    stored = KeyedTable(spark, path, [ID]).read()
-    return applicants.with_contract_code(stored, applicants.fit_contract_codes(stored))
+    stored = table.read()
+    if FULL_HISTORY.formulas.keys() <= set(stored.columns):
+        return applicants.with_contract_code(stored, applicants.fit_contract_codes(stored))
+    return stored
+
+
+def read_applicant_features(spark: SparkSession, path: str) -> DataFrame:
+    return read_stored(KeyedTable(spark, path, [ID]))

@@ -47,8 +47,13 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not system.rename(draft, location):
-            raise OSError(f"Could not create {path}.")
+        self.rename(draft.toString(), path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is still free."""
+        system, location = self._resolve(path)
+        if self.exists(new_path) or not system.rename(location, self._resolve(new_path)[1]):
+            raise OSError(f"Could not create {new_path}.")
 
     def _resolve(self, path: str) -> tuple[Any, Any]:
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -1,10 +1,11 @@
 """Reading input tables, and saving results so that a restarted job can pick them up."""
 
+import hashlib
 import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -110,6 +111,22 @@ def require_table(spark: SparkSession, path: str) -> SavedTable:
     return saved
 
 
+class Fingerprint(NamedTuple):
+    n_rows: int
+    digest: str
+
+
+def fingerprint(df: DataFrame) -> Fingerprint:
+    """What tells a table's columns and rows, in any row order, from all others. It takes one scan and no shuffle.
+
+    Jobs put it among their settings, so that changed input is never answered from an earlier result.
+    """
+    # Nulls leave a hash as it is, so they are marked to keep the columns apart.
+    row_hash = f"xxhash64({', '.join(f'{ident(name)}, isnull({ident(name)})' for name in df.columns)})"
+    n_rows, total = df.selectExpr("count(*)", f"sum(CAST({row_hash} AS decimal(28)))").first()
+    return Fingerprint(n_rows, hashlib.sha256(repr((df.dtypes, total)).encode()).hexdigest())
+
+
 def resume(spark: SparkSession, path: str, settings: Mapping[str, Any]) -> SavedTable | None:
     """The finished table at ``path``, provided that it was saved with these ``settings`` among its notes."""
     saved = load_table(spark, path)

@@ -8,6 +8,7 @@ one writer at a time.
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -46,13 +47,30 @@ def latest_version(spark: SparkSession, path: str) -> Version | None:
 def publish(spark: SparkSession, path: str, write: Callable[[str], None], notes: Mapping[str, Any]) -> Version:
     """Have ``write`` fill a new folder, then declare it the current version. ``notes`` must fit JSON."""
     files = Files(spark)
-    folder = _folder(path, max(_version_numbers(files, path), default=0) + 1)
+    folder = _next_folder(files, path)
     text = json.dumps(notes)
     write(folder)
     files.create_text(f"{folder}/{MARKER}", text)
     return Version(folder, json.loads(text))
 
 
+def publish_as(spark: SparkSession, path: str, name: str, write: Callable[[str], None]) -> str:
+    """For readers that know nothing of versions: have ``write`` fill a folder that then becomes ``<path>/<name>``.
+
+    What had that name before is kept beside it as the next ``v000001``, ``v000002``, ...
+    """
+    files, current, draft = Files(spark), f"{path}/{name}", f"{path}/draft-{uuid.uuid4().hex}"
+    write(draft)
+    if files.exists(current):
+        files.rename(current, _next_folder(files, path))
+    files.rename(draft, current)
+    return current
+
+
+def _next_folder(files: Files, path: str) -> str:
+    return _folder(path, max(_version_numbers(files, path), default=0) + 1)
+
+
 def _version_numbers(files: Files, path: str) -> list[int]:
     return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, files.names_in(path)) if match]
 
