@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,9 @@ OPTIONS = {
     "--template": {"help": "a table of the ids that the submission must list"},
     "--all-stages": {"action": "store_true", "help": "add nonlinear, interaction and fresh neighbour features"},
     "--sizes": {"type": int, "nargs": "+", "default": [NEIGHBORS], "help": "neighbourhood sizes"},
-    "--max-trees": {"type": int, "default": BoostedTrees.max_trees, "help": "the most trees per fold model"},
+    "--max-trees": {"type": int, "default": BoostedTrees.max_trees, "help": "the most trees per model"},
+    "--patience": {"type": int, "default": BoostedTrees.patience, "help": "stop after so many trees without gain"},
+    "--categories": {"nargs": "+", "help": "the text columns to encode; by default all"},
     "--drop": {"nargs": "*", "default": DenseOptions.dropped, "help": "features too sparse to fill"},
     "--batch-size": {"type": int, "default": DenseOptions.batch_size, "help": "rows per imputation batch"},
     "--ranges": {"choices": NEURAL_PLANS, "default": "narrow", "help": "the layer widths to search"},
@@ -52,7 +55,7 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
     """A table that one of the jobs saved, CSV if the path ends so, or else Parquet; without bookkeeping columns."""
     version = latest_version(spark, path)
     if version and "keys" in version.notes:
-        table = KeyedTable(spark, path, version.notes["keys"]).read()
+        table = incremental.read_stored(KeyedTable(spark, path, version.notes["keys"]))
     elif version:
         table = require_table(spark, path).rows
     else:
@@ -78,6 +81,7 @@ class Jobs:
     def features(self) -> None:
         """Build the train and test feature tables from applications."""
         options = ALL_STAGES if self.args.all_stages else FeatureOptions()
+        options = replace(options, categories=self.args.categories)
         build_feature_table(self._input(), self.args.output, self._side_features(), options)
 
     def export(self) -> None:
@@ -133,7 +137,7 @@ class Jobs:
         if self.args.table == "matches":
             query = applicant_matches.start(feed, self._applications(), output, interval)
         elif self.args.table == "scores":
-            scorer = risk_scoring.ensure_model(self._applications(), f"{output}/model")
+            scorer = risk_scoring.ensure_model(self._applications(), f"{output}/model", self._trees())
             query = risk_scoring.start(feed, scorer, output, interval)
         else:
             job = {"ingest": ingest, "history": applicant_history, "encodings": category_encodings}[self.args.table]
@@ -166,7 +170,7 @@ class Jobs:
         return open_table(self.spark, self.args.template) if self.args.template else None
 
     def _trees(self) -> BoostedTrees:
-        return BoostedTrees(max_trees=self.args.max_trees)
+        return BoostedTrees(max_trees=self.args.max_trees, patience=self.args.patience)
 
     def _neural_plan(self) -> neural_scoring.NeuralPlan:
         plan = NEURAL_PLANS[self.args.ranges]
@@ -181,24 +185,25 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="what the job reads")
-        command.add_argument("--output", required=True, help="where it writes; finished stages there are reused")
+        command.add_argument("--output", required=True, help="where it writes; up-to-date stages there are reused")
         for option in (*required, *optional):
             command.add_argument(option, required=option in required, **OPTIONS[option])
 
+    boosting = ("--max-trees", "--patience")
     add(Jobs.ingest)
     add(Jobs.neighbors, "--sizes")
-    add(Jobs.features, "--side-features", "--all-stages")
+    add(Jobs.features, "--side-features", "--all-stages", "--categories")
     add(Jobs.export)
-    add(Jobs.score, "--side-features", "--template", "--max-trees")
-    add(Jobs.score_saved, "--max-trees")
-    add(Jobs.subsets, "--template", "--max-trees", required=["--side-features"])
+    add(Jobs.score, "--side-features", "--template", *boosting)
+    add(Jobs.score_saved, *boosting)
+    add(Jobs.subsets, "--template", *boosting, required=["--side-features"])
     add(Jobs.dense, "--drop", "--batch-size")
     add(Jobs.neural, "--ranges", "--trials")
     add(Jobs.refit, required=["--trial-table", "--report-table"])
-    add(Jobs.full_run, "--max-trees", "--ranges", "--trials")
+    add(Jobs.full_run, *boosting, "--ranges", "--trials")
     add(Jobs.merge, "--applications")
     add(Jobs.refresh, "--applications")
-    add(Jobs.stream, "--applications", "--interval", required=["--table"])
+    add(Jobs.stream, "--applications", "--interval", *boosting, required=["--table"])
     add(Jobs.query, required=["--name"])
     return parser
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import Sql, array_of, ident, literal
 from riskloom.functions.values import finite
 from riskloom.operators.columns import FLOATING, columns_of_type, select_columns
+from riskloom.operators.splits import FOLD
 from riskloom.runtime import checkpoint
 
 FEATURES = "features"
@@ -20,7 +22,7 @@ FEATURES = "features"
 MISSING_FOR_TREES = -1e300
 
 # Training passes over its rows hundreds of times, so tasks are sized by the number of values they hold.
-MIN_VALUES_PER_TASK = 500_000
+MIN_VALUES_PER_TASK = 400_000
 MAX_VALUES_PER_TASK = 16_000_000
 
 
@@ -36,13 +38,12 @@ def with_vector(df: DataFrame, array: Sql) -> DataFrame:
     return df.withColumn(FEATURES, array_to_vector(F.expr(array)))
 
 
-def lay_out(df: DataFrame, id_column: str, values: int, fits: int = 1) -> DataFrame:
+def lay_out(df: DataFrame, id_column: str, values: int) -> DataFrame:
     """Checkpoint rows in even partitions, sorted by id, so that seeded training repeats itself exactly.
 
-    A small table gets just enough partitions for the ``fits`` that will run side by side to fill the cores.
+    MLlib seeds its sampling by partition, so their number follows from the table alone and not from the cluster.
     """
-    to_fill_cores = math.ceil(df.sparkSession.sparkContext.defaultParallelism / max(fits, 1))
-    tasks = max(min(values // MIN_VALUES_PER_TASK, to_fill_cores), values // MAX_VALUES_PER_TASK, 1)
+    tasks = max(math.isqrt(values // MIN_VALUES_PER_TASK), values // MAX_VALUES_PER_TASK, 1)
     return checkpoint(df.repartition(tasks, ident(id_column)).sortWithinPartitions(ident(id_column)))
 
 
@@ -54,17 +55,38 @@ class Examples:
     id_column: str
     label: str
     width: int
+    class_counts: tuple[int, int] | None = None
 
     @classmethod
-    def of(
-        cls, df: DataFrame, id_column: str, label: str, names: Sequence[str], keep: Sequence[str] = (), fits: int = 1
-    ) -> Self:
-        """Assemble the named features once, for ``fits`` at a time. The ``keep`` columns come along."""
+    def of(cls, df: DataFrame, id_column: str, label: str, names: Sequence[str], keep: Sequence[str] = ()) -> Self:
+        """Assemble the named features once. The ``keep`` columns come along."""
         vectors = select_columns(with_vector(df, feature_array(df, names)), [id_column, label, *keep, FEATURES])
-        return cls(lay_out(vectors, id_column, df.count() * len(names), fits), id_column, label, len(names))
+        return cls(lay_out(vectors, id_column, df.count() * len(names)), id_column, label, len(names))
 
     def where(self, condition: Sql) -> Self:
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition), class_counts=None)
+
+    def training_sets(self, n_folds: int) -> dict[int, Self]:
+        """For each value of the ``fold`` column, the examples of all other folds. One scan counts all their classes."""
+        counts = self.labelled.groupBy(FOLD, ident(self.label)).count().collect()
+
+        def without(held_out: int) -> Self:
+            sizes = (sum(n for fold, label, n in counts if fold != held_out and label == wanted) for wanted in (0, 1))
+            return replace(self.where(f"{FOLD} != {held_out}"), class_counts=tuple(sizes))
+
+        return {fold: without(fold) for fold in range(1, n_folds + 1)}
+
+    def positive_rate(self) -> float | None:
+        """The share of label 1 among the labelled rows, if there are any."""
+        by_class = (f"count_if({ident(self.label)} = {wanted})" for wanted in (0, 1))
+        negatives, positives = self.class_counts or self.rows.selectExpr(*by_class).first()
+        return positives / (negatives + positives) if negatives or positives else None
+
+    def sliced(self, positions: Sequence[int]) -> Self:
+        """The same examples with only these positions of their vectors."""
+        slicer = VectorSlicer(inputCol="_whole", outputCol=FEATURES, indices=list(positions))
+        rows = slicer.transform(self.rows.withColumnRenamed(FEATURES, "_whole")).drop("_whole")
+        return replace(self, rows=rows, width=len(positions))
 
     def materialized(self) -> Self:
         """The same examples with their features computed once. MLlib ships their lineage with every stage."""
@@ -73,3 +95,8 @@ class Examples:
     @property
     def labelled(self) -> DataFrame:
         return self.rows.where(f"{ident(self.label)} IS NOT NULL")
+
+    @property
+    def for_mllib(self) -> DataFrame:
+        """The ``features`` and ``label`` of the labelled rows."""
+        return self.labelled.selectExpr(FEATURES, f"{ident(self.label)} AS label")

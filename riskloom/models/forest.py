@@ -1,16 +1,18 @@
 """A bagged forest that reports its mean probability and the votes of its trees."""
 
-import re
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import array_of, ident, literal
 from riskloom.models.classifier import NO_EVIDENCE
 from riskloom.models.examples import FEATURES, Examples
 from riskloom.operators.columns import with_columns
+from riskloom.runtime import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,7 @@ class VotingForest:
         """Add the trees' mean probability ``score``, their ``n_votes`` for label 1 and the ``predicted`` class."""
         if self.model is None:
             return with_columns(rows, {"score": literal(NO_EVIDENCE), "n_votes": "0", "predicted": "0"})
-        leaves = _positive_leaves(self.model)
+        leaves = _positive_leaves(rows.sparkSession, self.model)
         by_tree = ", ".join(array_of(map(str, numbers), "double") for numbers in leaves)
         votes = f"size(filter(_leaves, (leaf, tree) -> array_contains(array({by_tree})[tree], leaf)))"
         located = self.model.transform(rows).withColumn("_leaves", vector_to_array("_leaves"))
@@ -61,7 +63,15 @@ class BaggedForest:
         return VotingForest(forest.fit(rows))
 
 
-def _positive_leaves(model: RandomForestRegressionModel) -> list[list[int]]:
-    """For each tree, the leaves that vote for label 1. MLlib describes leaves in the order it numbers them."""
-    trees = (re.findall(r"Predict: (\S+)", tree) for tree in re.split(r"Tree \d+ ", model.toDebugString)[1:])
-    return [[leaf for leaf, probability in enumerate(tree) if float(probability) > 0.5] for tree in trees]
+def _positive_leaves(spark: SparkSession, model: RandomForestRegressionModel) -> list[list[int]]:
+    """For each tree, the leaves that vote for label 1.
+
+    They are read from the saved model, whose layout MLlib keeps compatible. Nodes and leaves are both numbered in
+    pre-order.
+    """
+    folder = scratch_folder(spark, "forest")
+    model.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    leaves = sorted(nodes.where("leftChild < 0").select("treeID", "id", "prediction").collect())
+    by_tree = (tree for _, tree in groupby(leaves, itemgetter("treeID")))
+    return [[number for number, leaf in enumerate(tree) if leaf["prediction"] > 0.5] for tree in by_tree]

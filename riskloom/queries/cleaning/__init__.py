@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.credit.schema import AMOUNTS, CATEGORIES, EXTERNAL_SCORES, ID, model_features, numeric_features
 from riskloom.functions.rowwise import row_count
-from riskloom.operators import forest_imputation, imputation, outliers, profile
+from riskloom.operators import category_imputation, forest_imputation, imputation, outliers, profile
 from riskloom.operators.columns import cells, name_of_column
 from riskloom.operators.imputation import BATCH
 from riskloom.plans.dense_table import build_dense_table
@@ -14,6 +14,7 @@ from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import SPLIT, read_table
 
 BATCH_SIZE = 500
+EXTREME_MAGNITUDE = 1e6
 
 
 def _numbers(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, list[str]]:
@@ -59,6 +60,11 @@ def extreme_value_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipped.select("file_name", ID, "feature_value", "is_extreme")
 
 
+def extreme_column_clip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved numeric features without infinities, and with clipped tails in columns that reach beyond a million."""
+    return outliers.clip_extreme_columns(*_numbers(spark, data_dir, "saved_features"), trigger=EXTREME_MAGNITUDE)
+
+
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric application columns with their mean in every gap."""
     return imputation.impute_mean(*_numbers(spark, data_dir, "loan_applications"))
@@ -89,7 +95,7 @@ def impute_iterative_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_iterative_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category columns, each gap predicted from the other five by a forest."""
-    return forest_imputation.impute_categories(_with_gap_count(spark, data_dir, CATEGORIES), CATEGORIES)
+    return category_imputation.impute_categories(_with_gap_count(spark, data_dir, CATEGORIES), CATEGORIES)
 
 
 def dense_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from riskloom.plans.subset_search import search_neighbor_subsets
 from riskloom.runtime import scratch_folder, stage
 from riskloom.sources.tables import read_table
 
-SHORT_SEARCH = 2
-SEARCH_WITH_PRUNING = STARTUP_TRIALS + 1
+# Trials beyond the first few are stopped if they fall behind.
+SHORT_SEARCH = STARTUP_TRIALS + 2
 
 _WIDTHS = ("width_1", "width_2")
 
@@ -88,8 +88,8 @@ def neural_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of a search for layer widths, fold by fold. The network has no learning rate."""
-    plan = NARROW.with_budget(SEARCH_WITH_PRUNING)
+    """The log of a search for network settings, fold by fold. The network has no learning rate."""
+    plan = NARROW.with_budget(SHORT_SEARCH)
     _, log = neural_scoring.run_search(_dense_examples(spark, data_dir), plan, scratch_folder(spark, "trials"))
     settings = (*_WIDTHS, "double(NULL) AS learning_rate")
     return log.selectExpr("trial_no", "fold", *settings, "auc", "trial_state", "is_best")

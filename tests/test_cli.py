@@ -46,5 +46,5 @@ def test_a_stopped_run_from_csv_files_goes_on_after_its_last_finished_stage(spar
         assert [version.name for version in (output / stage).iterdir()] == ["v000001"]
     unlabelled = frame(open_table(spark, str(output / "applications")).where("target IS NULL"), "sk_id_curr")
     for model in ("boosted", "neural"):
-        submission = frame(open_table(spark, str(output / model / "submission")), "SK_ID_CURR")
-        assert submission.index.tolist() == unlabelled.index.tolist() and submission["TARGET"].between(0, 1).all()
+        submission = frame(open_table(spark, str(output / model / "submission/current.csv")), "sk_id_curr")
+        assert submission.index.tolist() == unlabelled.index.tolist() and submission["target"].between(0, 1).all()

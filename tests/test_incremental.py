@@ -1,3 +1,4 @@
+from riskloom.cli import open_table
 from riskloom.credit.applicants import with_applicant_features
 from riskloom.credit.deliveries import unique_applications
 from riskloom.credit.schema import ID
@@ -35,4 +36,5 @@ def test_refreshed_applicant_features_equal_a_full_rebuild(spark, awkward_dir, t
     incremental.store_applications(applications, f"{tmp_path}/applications")
     rebuilt = with_applicant_features(incremental.merge_feed(feed, f"{tmp_path}/applications"))
     stored = incremental.read_applicant_features(spark, path)
+    assert "name_contract_type_encoded" in stored.columns and open_table(spark, path).columns == stored.columns
     assert_same_rows(stored.toArrow(), rebuilt.select(*stored.columns).toArrow())

@@ -1,16 +1,18 @@
 import random
 from dataclasses import dataclass, replace
+from itertools import islice, product
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models.boosting import BoostedTrees, features_used
+from riskloom.models.boosting import BoostedTrees
 from riskloom.models.cross_validation import cross_validate, out_of_fold_scores, report_aucs
-from riskloom.models.examples import Examples, with_vector
+from riskloom.models.examples import Examples
 from riskloom.models.forest import BaggedForest
 from riskloom.models.neural import NeuralNetwork
 from riskloom.models.search import Choice, Floats, Integers, Search, Trial, best_of, has_fallen_behind
+from riskloom.models.stopping import best_length, split_off_watched
 from riskloom.operators.columns import with_columns
 from riskloom.plans.neural_scoring import NARROW, run_search
 from tests.support import assert_close, frame, pairwise_auc, table_of
@@ -39,7 +41,7 @@ class Blend:
         return with_columns(rows, {name: f"signal + {self.noise} * noise"})
 
 
-@pytest.mark.parametrize("learner", [BoostedTrees(max_trees=8), NeuralNetwork(4, 4, max_iterations=12)], ids=type)
+@pytest.mark.parametrize("learner", [BoostedTrees(max_trees=8), NeuralNetwork(4, 4, patience=1)], ids=type)
 def test_a_fold_is_scored_without_its_own_labels(examples, learner):
     models = cross_validate(learner, examples, 2)
     scores = frame(out_of_fold_scores(models), "id")
@@ -62,16 +64,29 @@ def test_boosting_stops_by_itself_when_there_is_nothing_to_learn(examples):
     assert BoostedTrees(max_trees=4, early_stopping=False).fit(shuffled).model.getNumTrees == 4
 
 
-def test_blanking_a_feature_that_no_tree_used_changes_no_tree(examples):
-    def with_weak_feature(value: str) -> Examples:
-        rows = with_vector(examples.rows, f"array({value}, signal, 2 * signal, signal + noise)")
-        return replace(examples, rows=rows, width=4)
+def test_patience_outlasts_a_setback_and_the_best_length_is_kept():
+    losses = [1.0, 0.9, 0.95, 0.91, 0.8, 0.7999, 0.85, 0.9, 0.1]
+    assert [best_length(losses, patience, tolerance=1e-3) for patience in (1, 2, 3, 4)] == [2, 2, 5, 9]
 
-    trees = BoostedTrees(max_trees=4, depth=2)
-    too_rare_for_a_leaf = "double(id < 10)"
-    offered, blanked = (trees.fit(with_weak_feature(value)) for value in (too_rare_for_a_leaf, "0D"))
-    assert features_used(offered) and 0 not in features_used(offered)
-    assert offered.model.toDebugString.splitlines()[1:] == blanked.model.toDebugString.splitlines()[1:]
+
+@pytest.mark.parametrize(("n_rows", "n_watched"), [(2, 1), (800, 160)])
+def test_the_watched_share_is_exact_even_of_two_rows(examples, n_rows, n_watched):
+    fitted, watched = split_off_watched(examples.where(f"id < {n_rows}").for_mllib, one_in=5)
+    assert (fitted.count(), watched.count()) == (n_rows - n_watched, n_watched)
+
+
+def test_boosting_goes_on_while_it_helps_and_ends_with_a_fit_on_all_rows(examples):
+    trees = BoostedTrees(learning_rate=0.5, patience=2, depth=1)
+    stopped = trees.fit(examples)
+    fixed = replace(trees, early_stopping=False, max_trees=stopped.model.getNumTrees).fit(examples)
+    assert stopped.model.getNumTrees > 2
+    assert_close(*(frame(model.score(examples.rows).select("id", "score"), "id") for model in (stopped, fixed)))
+
+
+def test_a_network_stops_before_it_memorizes_noise(examples):
+    shuffled = replace(examples, rows=with_columns(examples.rows, {"y": "pmod(hash(id), 2)"})).where("id < 300")
+    scores = frame(NeuralNetwork(16, 16).fit(shuffled).score(shuffled.rows).select("y", "score"))
+    assert pairwise_auc(scores["y"], scores["score"]) < 0.65
 
 
 @pytest.mark.parametrize("learner", [BoostedTrees(), NeuralNetwork()], ids=type)
@@ -106,6 +121,12 @@ def test_every_kind_of_range_is_drawn_from_evenly():
     assert np.quantile(logarithmic, [0, 0.5, 1]) == pytest.approx([1e-3, 1e-2, 1e-1], rel=0.2)
 
 
+def test_no_settings_are_drawn_twice():
+    widths = Search(Blend, {"a": Integers(9, 11), "b": Integers(33, 35)}, n_folds=2, max_trials=300)
+    assert sorted(tuple(settings.values()) for settings in widths.draws()) == list(product((9, 10, 11), (33, 34, 35)))
+    assert len({tuple(settings.values()) for settings in islice(NARROW.search.draws(), 300)}) == 300
+
+
 def test_a_trial_is_measured_by_its_best_fold_so_far():
     complete = [Trial(number, {}, [0.6, auc]) for number, auc in enumerate([0.6, 0.7, None, 0.8, 0.8])]
     assert has_fallen_behind([0.59], complete) and has_fallen_behind([0.74, 0.7], complete)

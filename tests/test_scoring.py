@@ -2,16 +2,20 @@
 
 import math
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from riskloom.credit.schema import ID, LABEL
+from riskloom.credit.submissions import read_submission
 from riskloom.models.boosting import BoostedTrees
 from riskloom.operators.columns import with_columns
 from riskloom.plans.boosted_scoring import score_applications
 from riskloom.plans.subset_search import search_neighbor_subsets
-from riskloom.queries import scoring
-from riskloom.sources.tables import read_table, require_table
+from riskloom.queries import loading, scoring
+from riskloom.sources.tables import read_table
+from tests.sample_tables import write_variant
 from tests.support import assert_balanced_folds, assert_close, frame, load, pairwise_auc, run_together
 
 pytestmark = pytest.mark.training
@@ -23,6 +27,7 @@ LEAST_AUC = {
     scoring.bagged_forest_scoring: 0.7,
     scoring.refit_best_trial: 0.68,
 }
+CHECKED_FOR_LEAKS = (scoring.credit_scoring_run, scoring.boosted_cv_fixed_rounds, scoring.neural_cv)
 
 
 def auc_of(result: pd.DataFrame) -> float:
@@ -31,43 +36,96 @@ def auc_of(result: pd.DataFrame) -> float:
 
 
 def submission_in(spark, output) -> pd.Series:
-    return frame(require_table(spark, f"{output}/submission").rows, ID.upper())[LABEL.upper()]
+    return frame(read_submission(spark, f"{output}/submission"), ID)[LABEL]
+
+
+def with_random_labels(name: str, table: pa.Table) -> pa.Table:
+    if name not in ("loan_applications", "saved_features"):
+        return table
+    labels = np.random.default_rng(15).integers(0, 2, len(table), np.int32)
+    return table.set_column(table.column_names.index(LABEL), LABEL, [labels])
 
 
 @pytest.fixture(scope="module")
-def results(spark, medium_dir):
-    queries = [*LEAST_AUC, scoring.neural_scoring_narrow_search, scoring.neural_scoring_wide_search]
-    return run_together(lambda query: frame(query(spark, medium_dir), ID), queries)
+def result_of(spark, small_dir, medium_dir, tmp_path_factory):
+    """All queries run side by side, because each spends most of its time between short jobs."""
+    noise_dir = write_variant(small_dir, tmp_path_factory.mktemp("noise"), with_random_labels)
+    folders = {"small": small_dir, "medium": medium_dir, "noise": noise_dir}
+    runs = [(query, "medium") for query in (scoring.neural_scoring_wide_search, scoring.neural_scoring_narrow_search)]
+    runs += [(scoring.csv_to_submissions, "medium"), (scoring.hyperparameter_search, "small")]
+    runs += [(query, "noise") for query in CHECKED_FOR_LEAKS] + [(query, "medium") for query in LEAST_AUC]
+    results = run_together(lambda run: frame(run[0](spark, folders[run[1]])), runs)
+    return lambda query, folder="medium", key=ID: results[query, folder].result().set_index(key).sort_index()
 
 
 @pytest.mark.parametrize("query", LEAST_AUC)
-def test_models_rank_defaults(results, query):
-    result = results[query].result()
+def test_models_rank_defaults(result_of, query):
+    result = result_of(query)
     assert auc_of(result) >= LEAST_AUC[query]
     if "fold" in result:
         assert_balanced_folds(result)
 
 
-def test_the_narrow_search_holds_up_on_its_holdout(results):
-    result = results[scoring.neural_scoring_narrow_search].result()
+@pytest.mark.parametrize("query", [scoring.boosted_scoring_resume, scoring.boosted_cv_fixed_rounds, scoring.neural_cv])
+def test_the_mean_score_is_near_the_default_rate(result_of, query):
+    labelled = result_of(query).dropna(subset=LABEL)
+    assert labelled["score"].mean() == pytest.approx(labelled[LABEL].mean(), rel=0.1)
+
+
+@pytest.mark.parametrize("query", CHECKED_FOR_LEAKS)
+def test_random_labels_cannot_be_predicted(result_of, query):
+    assert auc_of(result_of(query, "noise")) == pytest.approx(0.5, abs=0.08)
+
+
+def test_the_search_log_follows_the_rules_for_pruning_and_winning(result_of):
+    log = result_of(scoring.hyperparameter_search, "small", ["trial_no", "fold"])
+    aucs, trials = log["auc"].unstack(), log.groupby("trial_no").last()
+    assert trials.index.tolist() == list(range(scoring.SHORT_SEARCH)) and aucs[1].is_unique
+    complete = aucs[trials["trial_state"] == "complete"]
+    for number, own in aucs[5:].iterrows():
+        behind = (own.cummax() < complete.loc[: number - 1].median())[own.notna()]
+        assert behind.tolist() == [False] * (len(behind) - 1) + [number not in complete.index]
+    assert trials.query("is_best").index.tolist() == [complete.mean(axis=1).idxmax()]
+
+
+def test_every_ingested_application_gets_both_scores(spark, medium_dir, result_of):
+    result = result_of(scoring.csv_to_submissions)
+    assert result.index.equals(frame(loading.csv_application_ingest(spark, medium_dir), ID).index)
+    assert all(auc_of(result.assign(score=result[f"{model}_score"])) >= 0.65 for model in ("boosted", "neural"))
+
+
+def test_the_narrow_search_holds_up_on_its_holdout(result_of):
+    result = result_of(scoring.neural_scoring_narrow_search)
     assert result.query("held_out")[LABEL].count() == result["held_out"].sum() == math.ceil(result[LABEL].count() / 5)
     assert result["width_1"].between(9, 11).all() and result["width_2"].between(33, 35).all()
     assert auc_of(result.query("held_out")) >= 0.6
 
 
-def test_the_wide_search_reports_its_cross_validated_auc(results):
-    result = results[scoring.neural_scoring_wide_search].result()
+def test_the_wide_search_reports_its_cross_validated_auc(result_of):
+    result = result_of(scoring.neural_scoring_wide_search)
     assert result["cv_auc"].nunique() == 1 and result["cv_auc"].min() >= 0.6 and auc_of(result) >= 0.68
 
 
-def test_a_scoring_run_fills_the_template_and_restarts_from_its_tables(spark, medium_dir, tmp_path):
+def test_every_subset_is_fitted_like_a_scoring_run_of_its_own(spark, medium_dir, tmp_path, monkeypatch):
+    widths = []
+
+    def a_few_trees(trees: BoostedTrees, examples) -> int:
+        widths.append(examples.width)
+        return 8
+
+    monkeypatch.setattr(BoostedTrees, "_best_number_of_trees", a_few_trees)
+    ranking = frame(scoring.subset_search_scoring(spark, medium_dir), "subset_columns")
+    assert len(ranking) == 7 and (ranking["auc"] >= 0.68).all()
+    assert sorted(width - min(widths) for width in widths) == [0] * 15 + [1] * 15 + [2] * 5
+
     names = ("loan_applications", "side_features", "score_template")
     applications, side_features, template = (read_table(spark, medium_dir, name) for name in names)
-    result = frame(score_applications(applications, str(tmp_path), side_features, template), ID)
-    assert len(result) == applications.count() and auc_of(result) >= 0.68
+    one_file = side_features.where("file_name = 'neighbors_target_mean_500.csv'")
+    result, restarted = (frame(score_applications(applications, str(tmp_path), one_file, template), ID) for _ in "12")
+    assert len(widths) == 35 + 5 and restarted.equals(result) and len(result) == applications.count()
+    assert_close(auc_of(result), ranking["auc"]["neighbors_target_mean_500"])
     assert_balanced_folds(result)
 
-    assert frame(score_applications(spark.range(1), str(tmp_path), spark.range(1), template), ID).equals(result)
     wanted = load(medium_dir, "score_template")[ID].sort_values()
     assert submission_in(spark, tmp_path).index.tolist() == wanted.tolist()
     assert_close(submission_in(spark, tmp_path), result["score"].reindex(wanted))
