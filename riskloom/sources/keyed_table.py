@@ -1,23 +1,36 @@
-"""Upserts on plain Parquet: each change is written on its own, and the newest row of a key wins on reading."""
+"""Upserts on plain Parquet: each change is written on its own, and the newest row of a key wins on reading.
 
-from collections.abc import Sequence
+A change is a *part*, sorted by its first key column into files of bounded size. A large part lists the range of
+that column in each file, so looking up a few keys opens a few files, however large the table is.
+"""
+
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.operators.columns import local_table, select_columns, stack, with_columns
+from riskloom.functions.sql import ident
+from riskloom.operators.columns import aggregate, local_table, select_columns, stack, with_columns
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ranking import keep_first
 from riskloom.sources.files import Files
 from riskloom.sources.versions import Version, latest_version, publish
 
 MAX_PARTS = 16
+ROWS_PER_FILE = 500_000
+# A part up to this size is simply read whole.
+SMALL_PART_BYTES = 8 * 2**20
+
+_KEY_RANGES = "_KEY_RANGES"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per value of ``keys``, which are never null.
+    """A stored table with one row per value of ``keys``, which are never null. The first is a number or text.
 
     A change costs as much as the rows it brings and leaves the bulk of the table untouched. Like every
     saved output it takes effect whole or not at all, so repeating an interrupted one is safe.
@@ -32,16 +45,17 @@ class KeyedTable:
 
     def read(self, schema_if_absent: str | None = None) -> DataFrame:
         """The current rows. A table that was never written is empty if its schema is given, else an error."""
-        version = latest_version(self.spark, self.path)
-        if version is None:
-            if schema_if_absent is None:
-                raise FileNotFoundError(f"There is no finished table at {self.path}.")
+        if schema_if_absent is not None and not self.exists():
             return local_table(self.spark, [], schema_if_absent)
+        version = self._current()
         return self._resolve(version, _live_parts(version))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``. If those are few, the table is not shuffled."""
-        return Lookup.of(select_columns(rows, self.keys).distinct()).attach(self.read(), self.keys, "inner")
+        """The stored rows that share a key with ``rows``. If those are few, nothing else of the table is shuffled."""
+        version = self._current()
+        wanted = Lookup.of(select_columns(rows, self.keys).dropna().distinct())
+        parts = (self._scan(version, paths) for paths in self._files_holding(wanted.table, _live_parts(version)))
+        return self._newest(version, [wanted.attach(part, self.keys, "inner") for part in parts])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have distinct keys. The first change creates the table."""
@@ -52,6 +66,12 @@ class KeyedTable:
         new = rows.join(self.matching(rows), list(self.keys), "left_anti") if self.exists() else rows
         self._add(new, replaces=False)
 
+    def _current(self) -> Version:
+        version = latest_version(self.spark, self.path)
+        if version is None:
+            raise FileNotFoundError(f"There is no finished table at {self.path}.")
+        return version
+
     def _add(self, rows: DataFrame, replaces: bool) -> None:
         version = latest_version(self.spark, self.path)
         if version is None:
@@ -74,20 +94,48 @@ class KeyedTable:
         self._write(self._resolve(version, parts[spared:]), parts[:spared], overlapping)
 
     def _write(self, rows: DataFrame, on_top_of: Sequence[str], overlapping: bool) -> Version:
+        key, files = ident(self.keys[0]), Files(self.spark)
+
+        def write(folder: str) -> None:
+            rows.orderBy(key).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder)
+            if files.size(folder) > SMALL_PART_BYTES:
+                written = self.spark.read.parquet(folder).selectExpr("_metadata.file_name AS file", f"{key} AS key")
+                ranges = aggregate(written, ["file"], {"low": "min(key)", "high": "max(key)"})
+                files.create_text(f"{folder}/{_KEY_RANGES}", json.dumps(ranges.collect()))
+
         notes = {
             "schema": rows.schema.toNullable().jsonValue(),
             "keys": self.keys,
             "on_top_of": on_top_of,
             "overlapping": overlapping,
         }
-        return publish(self.spark, self.path, rows.write.parquet, notes)
+        return publish(self.spark, self.path, write, notes)
+
+    def _files_holding(self, wanted: DataFrame, parts: Sequence[str]) -> list[list[str]]:
+        """For each part, its files whose range includes a wanted key, or its folder if it lists no ranges."""
+        files, folders = Files(self.spark), [f"{self.path}/{name}" for name in parts]
+        indexed = [folder for folder in folders if files.exists(f"{folder}/{_KEY_RANGES}")]
+        ranges = [
+            (f"{folder}/{name}", low, high)
+            for folder in indexed
+            for name, low, high in json.loads(files.read_text(f"{folder}/{_KEY_RANGES}"))
+        ]
+        touched = _touched(select_columns(wanted, self.keys[:1]), ranges) if ranges else []
+        return [
+            [path for path in touched if path.startswith(f"{folder}/")] if folder in indexed else [folder]
+            for folder in folders
+        ]
+
+    def _scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(*paths)
 
     def _resolve(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.notes["schema"]))
-        folders = [f"{self.path}/{name}" for name in parts]
+        return self._newest(version, [self._scan(version, [f"{self.path}/{name}"]) for name in parts])
+
+    def _newest(self, version: Version, parts: Sequence[DataFrame]) -> DataFrame:
         if not version.notes["overlapping"]:
-            return reader.parquet(*folders)
-        oldest, *changes = map(reader.parquet, folders)
+            return stack(parts)
+        oldest, *changes = parts
         newest = changes[0]
         if len(changes) > 1:
             aged = stack(with_columns(part, {"_age": str(age)}) for age, part in enumerate(reversed(changes)))
@@ -95,5 +143,18 @@ class KeyedTable:
         return newest.unionByName(oldest.join(newest, list(self.keys), "left_anti"))
 
 
+def _touched(keys: DataFrame, ranges: Sequence[tuple]) -> list[str]:
+    """The paths of those ``(path, low, high)`` that include one of the keys."""
+    paths, lows, highs = zip(*ranges, strict=True)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = np.sort(batch.column(0).to_numpy(zero_copy_only=False))
+            places = np.flatnonzero(ordered.searchsorted(lows) < ordered.searchsorted(highs, "right"))
+            yield pa.record_batch({"place": places})
+
+    return [paths[place] for (place,) in keys.mapInArrow(locate, "place bigint").distinct().collect()]
+
+
 def _live_parts(version: Version) -> list[str]:
     return [*version.notes["on_top_of"], version.name]

@@ -10,7 +10,8 @@ from riskloom.functions import evidence
 from riskloom.functions.evidence import Evidence
 from riskloom.functions.rowwise import ratio
 from riskloom.operators.columns import aggregate, local_table, with_columns
-from riskloom.operators.joins import Lookup
+from riskloom.runtime import scratch_folder
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import load_table
 from riskloom.streaming.feed import for_each_batch, without_repeats
 from riskloom.streaming.totals import add_to_totals
@@ -23,15 +24,18 @@ def start(feed: DataFrame, applications: DataFrame, output: str, interval: str |
     """Count each delivery once, on the UTC day it was sent; those without that time are skipped.
 
     A delivery is *known* if its applicant occurs in ``applications``, and *matched* if they have a default
-    rate there, which takes two labelled applications.
+    rate there, which takes two labelled applications. The applicants are stored by key once, and a batch reads only
+    those that it names.
     """
     rate = {"rate": evidence.repeat_rate(Evidence(*evidence.tally_counts(LABEL))), "known": "true"}
-    people = Lookup.of(aggregate(with_applicant(applications).where(HAS_APPLICANT), APPLICANT, rate))
+    people = KeyedTable(applications.sparkSession, scratch_folder(applications.sparkSession, "applicants"), APPLICANT)
+    people.upsert(aggregate(with_applicant(applications).where(HAS_APPLICANT), APPLICANT, rate))
     sent = with_applicant(feed.where("sent_at IS NOT NULL"))
     dated = sent.selectExpr(DELIVERY_ID, f"{_UTC_DAY} AS sent_day", *APPLICANT)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        increments = people.attach(batch.groupBy("sent_day", *APPLICANT).count(), APPLICANT).selectExpr(
+        arrivals = batch.groupBy("sent_day", *APPLICANT).count()
+        increments = arrivals.join(people.matching(batch), list(APPLICANT), "left").selectExpr(
             "sent_day",
             "count AS n_deliveries",
             "IF(known, count, 0) AS n_known",

@@ -11,8 +11,8 @@ from riskloom.runtime import scratch_folder, shared_folder
 from riskloom.sources import keyed_table
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.side_tables import read_side_tables
-from riskloom.sources.tables import load_table, read_csv, require_table, resume, save_split, save_table
-from tests.support import column, table_of
+from riskloom.sources.tables import fingerprint, load_table, read_csv, require_table, resume, save_split, save_table
+from tests.support import column, physical_plan, table_of
 
 
 def csv_lines(folder: str | Path) -> list[str]:
@@ -52,6 +52,15 @@ def test_only_a_table_with_the_same_settings_is_resumed(spark, tmp_path):
     assert not resume(spark, str(tmp_path), {"sizes": (1,)})
 
 
+def test_a_fingerprint_ignores_row_order_and_nothing_else(spark):
+    def of(*rows: tuple, schema: str = "a int, b int"):
+        return fingerprint(spark.createDataFrame(rows, schema))
+
+    assert of((1, None), (2, 3)) == of((2, 3), (1, None))
+    row = (1, None)
+    assert len({of(row), of(row[::-1]), of(row, row), of(row, schema="a int, c int"), of()}) == 5
+
+
 def test_csv_tables_keep_values_and_types_even_if_one_side_is_empty(spark, tmp_path):
     rows = table_of(
         spark,
@@ -79,7 +88,9 @@ def test_a_rerun_replaces_the_submission(spark, tmp_path):
     template = table_of(spark, sk_id_curr=[1, 2], target=[0.5, 0.5]).coalesce(1)
     write_submission(table_of(spark, sk_id_curr=[1, 2], score=[0.1, 0.2]), str(tmp_path), template)
     write_submission(table_of(spark, sk_id_curr=[3, 2], score=[0.9, 0.7]), str(tmp_path), template)
-    assert sorted(csv_lines(require_table(spark, str(tmp_path)).folder)) == ["1,", "2,0.7", "SK_ID_CURR,TARGET"]
+    assert sorted(csv_lines(tmp_path / "current.csv")) == ["1,", "2,0.7", "SK_ID_CURR,TARGET"]
+    assert sorted(spark.read.csv(f"{tmp_path}/current.csv", header=True).collect()) == [("1", None), ("2", "0.7")]
+    assert "1,0.1" in csv_lines(tmp_path / "v000001")
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_failures(spark, tmp_path, monkeypatch):
@@ -100,6 +111,19 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_failures(spa
     assert {row.id: row.value for row in table.read().collect()} == expected
 
 
+def test_a_few_keys_are_looked_up_without_scanning_or_shuffling_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_FILE", 1000)
+    monkeypatch.setattr(keyed_table, "SMALL_PART_BYTES", 10_000)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(50_000).selectExpr("id * 7919 % 50000 AS id", "'old' AS value"))
+    table.upsert(table_of(spark, id=[5, 6], value=["new", "new"]))
+    found = table.matching(table_of(spark, id=[5, 31_000, 99_999, None]))
+    assert len(found.inputFiles()) <= 4 < 50 <= len(table.read().inputFiles())
+    assert "Exchange hashpartitioning" not in physical_plan(found)
+    assert sorted(found.collect()) == [(5, "new"), (31_000, "old")]
+    assert table.matching(table_of(spark, id=[99_999])).count() == 0
+
+
 def test_attaching_side_files_again_gives_the_same_table(spark, tmp_path, caplog):
     for name, value in (("1000", "inf"), ("20", "NaN"), ("020", "0.5"), ("old", "0.1")):
         feature = f"neighbors_target_mean_{name}"
