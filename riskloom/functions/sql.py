@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 Sql = str
 
@@ -44,6 +44,16 @@ def all_present(names: Iterable[str]) -> Sql:
     return "(" + " AND ".join(f"{ident(name)} IS NOT NULL" for name in names) + ")"
 
 
+def by_range(key: Sql, starts: Sequence[Sql], values: Sequence[Sql]) -> Sql:
+    """``values[n]`` for a key that has reached ``n`` of the ascending ``starts``, found by bisection."""
+    if not starts:
+        return values[0]
+    half = len(starts) // 2
+    lower = by_range(key, starts[:half], values[: half + 1])
+    upper = by_range(key, starts[half + 1 :], values[half + 1 :])
+    return f"IF({key} >= {starts[half]}, {upper}, {lower})"
+
+
 def window(partition_by: Iterable[str], order_by: Sql | None = None, frame: Sql = "") -> Sql:
     """An ``OVER`` clause. Callers see to it that the partitions are of bounded size."""
     order = f"ORDER BY {order_by}" if order_by else ""

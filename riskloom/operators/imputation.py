@@ -1,17 +1,19 @@
 """Filling gaps with the mean or the commonest value, of the whole table or of a row's batch."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import ident, literal, window
-from riskloom.operators.columns import aggregate, as_finite_doubles, cells, with_columns
+from riskloom.functions.sql import by_range, ident, literal, window
+from riskloom.operators.columns import aggregate, as_finite_doubles, cells, select_columns, with_columns
 from riskloom.operators.profile import summarize
 from riskloom.operators.ranking import with_position
 
 BATCH = "batch_no"
 
-_OWN_BATCH = window([BATCH])
+_PARTITION = "_batch_partition"
+_OWN_BATCH = window([_PARTITION, BATCH])
 
 
 def column_means(df: DataFrame, names: Sequence[str]) -> dict[str, float]:
@@ -44,22 +46,29 @@ def impute_mode(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def with_batches(df: DataFrame, order_by: str, batch_size: int) -> DataFrame:
     """Add ``batch_no``, from 0, by cutting the rows in order into runs of ``batch_size``.
 
-    Batches come out whole and in order across the partitions, so neither ``fill_from_batch`` nor a sorted write
-    needs another shuffle.
+    Only ``order_by``, which identifies a row, is sorted to find where batches begin. The rows themselves move once,
+    into partitions of whole batches that are in order, so neither ``fill_from_batch`` nor a sorted write needs
+    another shuffle.
     """
     if batch_size < 1:
         raise ValueError(f"A batch needs at least one row, not {batch_size}.")
-    numbered = with_columns(with_position(df, [order_by], BATCH), {BATCH: f"{BATCH} DIV {batch_size}"})
-    return numbered.repartitionByRange(BATCH)
+    keys = with_position(select_columns(df, [order_by]), [order_by], "_position")
+    n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    batches_each = math.ceil(keys.count() / (batch_size * n_partitions)) or 1
+    firsts = keys.where(f"_position % {batches_each * batch_size} = 0").select("_position", ident(order_by)).collect()
+    starts = [literal(key) for _, key in sorted(firsts)[1:]]
+    partition = by_range(ident(order_by), starts, list(map(str, range(len(starts) + 1))))
+    gathered = with_columns(df, {_PARTITION: partition}).repartitionById(len(starts) + 1, _PARTITION)
+    place = f"row_number() {window([_PARTITION], ident(order_by))} - 1"
+    return with_columns(gathered, {BATCH: f"{_PARTITION} * {batches_each}L + ({place}) DIV {batch_size}"})
 
 
 def fill_from_batch(batched: DataFrame, means: Sequence[str] = (), modes: Sequence[str] = ()) -> DataFrame:
     """Fill nulls with the mean, or the commonest and then smallest value, of the row's batch if it has one."""
     fills = {name: f"avg({ident(name)})" for name in means}
     fills |= {name: f"mode({ident(name)}, true)" for name in modes}
-    return with_columns(
-        batched, {name: f"coalesce({ident(name)}, {fill} {_OWN_BATCH})" for name, fill in fills.items()}
-    )
+    filled = {name: f"coalesce({ident(name)}, {fill} {_OWN_BATCH})" for name, fill in fills.items()}
+    return with_columns(batched, filled).drop(_PARTITION)
 
 
 def impute_batch_mean(df: DataFrame, names: Sequence[str], order_by: str, batch_size: int) -> DataFrame:

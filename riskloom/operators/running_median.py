@@ -1,8 +1,8 @@
 """The exact median of all earlier values of a series, for every row, however long the series is.
 
-A short series is walked by one task. A long one is cut into blocks that are walked side by side. Within a
-block the median can move only so many ranks, so of all earlier values a block needs just a band around
-their median and the number that lie below the band.
+A short series is a plain window. That sorts the earlier values anew for every row, so a long one is cut into
+blocks that are walked side by side. Within a block the median can move only so many ranks, so of all earlier
+values a block needs just a band around their median and the number that lie below the band.
 """
 
 import heapq
@@ -18,6 +18,7 @@ from riskloom.operators.joins import Lookup
 from riskloom.operators.ranking import with_position
 from riskloom.runtime import checkpoint
 
+WINDOW_ROWS = 1000
 BLOCK_ROWS = 100_000
 MAX_BLOCKS = 2048
 
@@ -28,18 +29,25 @@ def with_running_median(df: DataFrame, series: Sequence[str], order_by: str, val
     ``order_by`` identifies a row within its series, and the ``series`` columns are never null.
     """
     sizes = aggregate(df, series, {"_series_rows": "count(*)"})
-    long_series = Lookup.of(sizes.where(f"_series_rows > {BLOCK_ROWS}"))
-    whole = {"_block": "0L", "_omitted_below": "bigint(NULL)", "_earlier": "bigint(NULL)"}
-    if long_series.table.isEmpty():
-        blocks = with_columns(df, whole)
-    else:
-        longest = long_series.table.selectExpr("max(_series_rows)").first()[0]
-        block_rows = max(BLOCK_ROWS, longest // MAX_BLOCKS)
-        marked = long_series.attach(df, series)
-        cut = _in_runs(marked.where("_series_rows IS NOT NULL"), [*series, order_by], "_block", block_rows)
-        short = with_columns(marked.where("_series_rows IS NULL"), whole)
-        blocks = stack([short, cut, _middle_bands(cut, series, order_by, value, block_rows)])
+    long_series = Lookup.of(sizes.where(f"_series_rows > {WINDOW_ROWS}"))
+    longest = long_series.table.selectExpr("max(_series_rows)").first()[0]
+    if longest is None:
+        return _by_window(df, series, order_by, value)
+    marked = long_series.attach(df, series)
+    short, long = (select_columns(marked.where(f"_series_rows IS {test}"), df.columns) for test in ("NULL", "NOT NULL"))
+    walked = _by_blocks(long, series, order_by, value, max(BLOCK_ROWS, longest // MAX_BLOCKS))
+    return _by_window(short, series, order_by, value).unionByName(walked)
 
+
+def _by_window(df: DataFrame, series: Sequence[str], order_by: str, value: str) -> DataFrame:
+    earlier = window(series, ident(order_by), "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    count, median = f"count({ident(value)}) {earlier}", f"percentile({ident(value)}, 0.5D) {earlier}"
+    return with_columns(df, {"n_before": count, "median_before": median})
+
+
+def _by_blocks(df: DataFrame, series: Sequence[str], order_by: str, value: str, block_rows: int) -> DataFrame:
+    cut = _in_runs(df, [*series, order_by], "_block", block_rows)
+    blocks = stack([cut, _middle_bands(cut, series, order_by, value, block_rows)])
     columns = df.columns
     added = [StructField("n_before", LongType()), StructField("median_before", DoubleType())]
     return blocks.groupBy(*map(ident, series), "_block").applyInArrow(

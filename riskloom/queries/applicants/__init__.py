@@ -10,7 +10,7 @@ from riskloom.functions import evidence
 from riskloom.operators.groups import repeated_rows, with_group_number
 from riskloom.operators.splits import FOLD
 from riskloom.plans import incremental
-from riskloom.runtime import scratch_folder
+from riskloom.runtime import scratch_folder, stage
 from riskloom.sources.tables import read_table
 
 
@@ -57,7 +57,7 @@ def applicant_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def applicant_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate of each application's person, if they have at least two labelled applications."""
-    features = applicants.REPAYMENT.add_to(_applications(spark, data_dir))
+    features = stage(applicants.REPAYMENT.add_to(_applications(spark, data_dir)).select(ID, LABEL, DEFAULT_RATE))
     applicants.report_coverage(features)
     return features.select(ID, DEFAULT_RATE)
 
@@ -75,8 +75,9 @@ def applicant_target_mean_oof(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 29 applicant features, from one shuffle."""
     features = applicants.with_applicant_features(_applications(spark, data_dir))
+    features = stage(features.select(ID, LABEL, *DAY_GAPS, *_with_contract_code(applicants.FULL_HISTORY)))
     applicants.report_coverage(features)
-    return features.select(ID, LABEL, *DAY_GAPS, *_with_contract_code(applicants.FULL_HISTORY))
+    return features
 
 
 def repeat_applications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import joins, quantiles, running_median
+from riskloom.sources import keyed_table
 from tests.sample_tables import KEYS
 
 
@@ -31,7 +32,9 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "BROADCAST_ROWS", 20)
         patch.setattr(joins, "HOT_KEY_ROWS", 30)
         patch.setattr(quantiles, "COUNTABLE_ROWS", 12)
+        patch.setattr(running_median, "WINDOW_ROWS", 8)
         patch.setattr(running_median, "BLOCK_ROWS", 8)
+        patch.setattr(keyed_table, "SMALL_PART_BYTES", 0)
         yield
 
 

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 from riskloom.credit.schema import AMOUNTS, CATEGORIES, EXTERNAL_SCORES, ID
-from riskloom.operators import forest_imputation, imputation, outliers
-from riskloom.operators.forest_imputation import ForestImputation, impute_categories, impute_numbers
+from riskloom.operators import imputation, outliers
+from riskloom.operators.category_imputation import impute_categories
+from riskloom.operators.forest_imputation import ForestImputation, impute_numbers
 from riskloom.queries import cleaning
-from tests.support import assert_close, column, frame, load, table_of
+from tests.support import assert_close, column, frame, load, physical_plan, table_of
 
 QUICK = ForestImputation(max_passes=2, trees=3, depth=4)
 
@@ -56,6 +57,13 @@ def test_a_batch_without_values_falls_back_on_the_table(spark):
     assert column(imputation.impute_batch_mode(rows, ["kind"], "id", 3), "kind") == list("baacccc")
 
 
+def test_rows_move_once_to_be_filled_from_their_batch(spark):
+    rows = table_of(spark, id=range(100), x=[None, 1.0] * 50)
+    filled = imputation.fill_from_batch(imputation.with_batches(rows, "id", 7), means=["x"])
+    assert physical_plan(filled).count("Exchange") == 1
+    assert column(filled, "batch_no") == [row // 7 for row in range(100)]
+
+
 def test_forests_recover_hidden_numbers_far_better_than_the_mean(spark):
     random = np.random.default_rng(6)
     cause = random.normal(size=1500)
@@ -68,18 +76,23 @@ def test_forests_recover_hidden_numbers_far_better_than_the_mean(spark):
     assert (((filled - truth)[hidden] ** 2).mean() < 0.3 * truth.var())[["b", "c"]].all()
 
 
-def test_forests_recover_hidden_categories_among_more_levels_than_classes(spark, monkeypatch):
-    monkeypatch.setattr(forest_imputation, "MAX_CLASSES", 6)
-    random = np.random.default_rng(7)
-    trade = random.integers(0, 4, 1000)
+@pytest.mark.parametrize("n_levels", [100, 500])
+def test_a_one_to_one_mapping_of_many_levels_is_recovered(spark, n_levels):
+    random, size = np.random.default_rng(7), 12 * n_levels
+    trade = random.integers(0, n_levels, size)
     truth = pd.DataFrame({"trade": [f"trade {n}" for n in trade], "tool": [f"tool {n}" for n in trade]})
-    truth.loc[:19, "tool"] = [f"rare {n}" for n in range(20)]
-    hidden = (random.random(1000) < 0.2) & (truth.index >= 20)
-    tools = truth["tool"].mask(hidden)
-    rows = table_of(spark, id=truth.index, trade=truth["trade"], tool=tools, nothing=pa.nulls(1000, pa.string()))
-    filled = frame(impute_categories(rows, ["trade", "tool", "nothing"], QUICK), "id")
-    assert filled.pop("nothing").isna().all()
-    assert filled.to_numpy().tolist() == truth.to_numpy().tolist()
+    hidden = random.random(size) < 0.2
+    noise = {"noise": random.choice(list("abc"), size), "nothing": pa.nulls(size, pa.string())}
+    rows = table_of(spark, id=truth.index, trade=truth["trade"], tool=truth["tool"].mask(hidden), **noise)
+    filled = frame(impute_categories(rows, rows.columns[1:]), "id")
+    assert filled["nothing"].isna().all() and filled["tool"][~hidden].tolist() == truth["tool"][~hidden].tolist()
+    assert (filled["tool"] == truth["tool"])[hidden].mean() > 0.98
+
+
+def test_a_long_tail_does_not_outvote_the_commonest_level(spark):
+    tools = ["common"] * 300 + [f"rare {number // 4}" for number in range(2000)] + [None] * 100
+    rows = table_of(spark, id=range(2400), tool=tools, noise=np.random.default_rng(8).choice(list("abcde"), 2400))
+    assert set(column(impute_categories(rows, ["tool", "noise"], QUICK), "tool")[-100:]) == {"common"}
 
 
 def test_categories_are_imputed_from_fewer_rows_than_levels(spark):

@@ -1,12 +1,16 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.credit.diagnostics import riskiest
 from riskloom.operators.auc import approximate_auc, exact_auc, overall_auc
 from riskloom.operators.running_median import with_running_median
-from riskloom.operators.trials import best_trial
+from riskloom.operators.trials import best_trial, leaderboard
 from riskloom.queries import evaluation
-from tests.support import assert_close, frame, pairwise_auc, table_of
+from tests.sample_tables import ONE_APPLICANT
+from tests.support import assert_close, frame, pairwise_auc, physical_plan, table_of
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +65,32 @@ def test_running_medians_of_long_series_are_exact(spark, as_if_huge):
         assert_close(result.loc[name, "median_before"], earlier.median())
 
 
+def test_the_riskiest_applications_are_those_with_the_lowest_scores(spark):
+    scores = [0.1, 0.9, 0.8, None, 0.2, 0.2]
+    rows = table_of(
+        spark,
+        sk_id_curr=range(6),
+        target=[1, 0, None, None, None, None],
+        organization_type=["Bank"] * 6,
+        **{f"ext_source_{number}": scores for number in (1, 2, 3)},
+        **{name: [value] * 5 + [None] for name, value in ONE_APPLICANT.items()},
+    )
+    expected = [[4, 0.4, 5, 1], [5, 0.4, np.nan, 1], [3, 0.25, 5, 1]]
+    assert_close(frame(riskiest(rows, count=3), "place"), expected)
+
+
+def test_ordinary_studies_are_pruned_without_python(spark, small_dir):
+    assert not re.search("Python|Arrow|Pandas", physical_plan(evaluation.median_pruning(spark, small_dir)))
+
+
+def test_the_leaderboard_ranks_the_finished_trials_of_each_study(spark):
+    trials = table_of(spark, trial_id=range(1, 6), study_id=[1, 1, 1, 1, 2], trial_no=[3, 2, 1, 0, 0], n_folds=[2] * 5)
+    aucs = [0.7, 0.7, 0.6, 0.8, 0.5, 0.5, 0.99, None, 0.4, 0.6]
+    reports = table_of(spark, trial_id=np.repeat([1, 2, 3, 4, 5], 2), fold=[1, 2] * 5, auc=aucs)
+    board = leaderboard(trials, reports, count=2).select("study_id", "place", "trial_id", "n_trials", "n_finished")
+    assert sorted(board.collect()) == [(1, 1, 2, 4, 3), (1, 2, 1, 4, 3), (2, 1, 5, 1, 1)]
+
+
 def test_the_best_trial_must_have_finished(spark):
     trials = table_of(spark, trial_id=[1, 2, 3, 4], n_folds=[2, 2, 2, 2])
     reports = table_of(
