@@ -1,6 +1,9 @@
 """Per day, how many deliveries come from known applicants and how those people have repaid."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.credit.applicants import APPLICANT, HAS_APPLICANT, with_applicant
@@ -10,6 +13,7 @@ from riskloom.functions import evidence
 from riskloom.functions.evidence import Evidence
 from riskloom.functions.rowwise import ratio
 from riskloom.operators.columns import aggregate, local_table, with_columns
+from riskloom.operators.joins import Lookup
 from riskloom.runtime import scratch_folder
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import load_table
@@ -24,18 +28,16 @@ def start(feed: DataFrame, applications: DataFrame, output: str, interval: str |
     """Count each delivery once, on the UTC day it was sent; those without that time are skipped.
 
     A delivery is *known* if its applicant occurs in ``applications``, and *matched* if they have a default
-    rate there, which takes two labelled applications. The applicants are stored by key once, and a batch reads only
-    those that it names.
+    rate there, which takes two labelled applications.
     """
     rate = {"rate": evidence.repeat_rate(Evidence(*evidence.tally_counts(LABEL))), "known": "true"}
-    people = KeyedTable(applications.sparkSession, scratch_folder(applications.sparkSession, "applicants"), APPLICANT)
-    people.upsert(aggregate(with_applicant(applications).where(HAS_APPLICANT), APPLICANT, rate))
+    people_in = _finder(aggregate(with_applicant(applications).where(HAS_APPLICANT), APPLICANT, rate))
     sent = with_applicant(feed.where("sent_at IS NOT NULL"))
     dated = sent.selectExpr(DELIVERY_ID, f"{_UTC_DAY} AS sent_day", *APPLICANT)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.groupBy("sent_day", *APPLICANT).count()
-        increments = arrivals.join(people.matching(batch), list(APPLICANT), "left").selectExpr(
+        increments = arrivals.join(people_in(batch), list(APPLICANT), "left").selectExpr(
             "sent_day",
             "count AS n_deliveries",
             "IF(known, count, 0) AS n_known",
@@ -51,3 +53,13 @@ def start(feed: DataFrame, applications: DataFrame, output: str, interval: str |
 def read(spark: SparkSession, output: str) -> DataFrame:
     stored = load_table(spark, f"{output}/days")
     return stored.rows.drop("rate_sum") if stored else local_table(spark, [], _SCHEMA)
+
+
+def _finder(people: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """What a batch must be joined to. Too many people to broadcast are stored by key, and only its own are read."""
+    lookup = Lookup.of(people)
+    if lookup.small:
+        return lambda batch: F.broadcast(lookup.table)
+    stored = KeyedTable(people.sparkSession, scratch_folder(people.sparkSession, "applicants"), APPLICANT)
+    stored.upsert(lookup.table)
+    return stored.matching
