@@ -23,6 +23,7 @@ from riskloom.sources.tables import read_table
 
 # Trials beyond the first few are stopped if they fall behind.
 SHORT_SEARCH = STARTUP_TRIALS + 2
+LOGGED_SEARCH = STARTUP_TRIALS + 3
 
 _WIDTHS = ("width_1", "width_2")
 
@@ -89,7 +90,7 @@ def neural_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a search for network settings, fold by fold. The network has no learning rate."""
-    plan = NARROW.with_budget(SHORT_SEARCH)
+    plan = NARROW.with_budget(LOGGED_SEARCH)
     _, log = neural_scoring.run_search(_dense_examples(spark, data_dir), plan, scratch_folder(spark, "trials"))
     settings = (*_WIDTHS, "double(NULL) AS learning_rate")
     return log.selectExpr("trial_no", "fold", *settings, "auc", "trial_state", "is_best")

@@ -76,7 +76,7 @@ def test_the_watched_share_is_exact_even_of_two_rows(examples, n_rows, n_watched
 
 
 def test_boosting_goes_on_while_it_helps_and_ends_with_a_fit_on_all_rows(examples):
-    trees = BoostedTrees(learning_rate=0.5, patience=2, depth=1)
+    trees = BoostedTrees(learning_rate=0.8, patience=2, watch_stride=1, depth=1)
     stopped = trees.fit(examples)
     fixed = replace(trees, early_stopping=False, max_trees=stopped.model.getNumTrees).fit(examples)
     assert stopped.model.getNumTrees > 2

@@ -48,13 +48,15 @@ def with_random_labels(name: str, table: pa.Table) -> pa.Table:
 
 @pytest.fixture(scope="module")
 def result_of(spark, small_dir, medium_dir, tmp_path_factory):
-    """All queries run side by side, because each spends most of its time between short jobs."""
+    """All queries run side by side, and only the logged search has its whole budget."""
     noise_dir = write_variant(small_dir, tmp_path_factory.mktemp("noise"), with_random_labels)
     folders = {"small": small_dir, "medium": medium_dir, "noise": noise_dir}
     runs = [(query, "medium") for query in (scoring.neural_scoring_wide_search, scoring.neural_scoring_narrow_search)]
     runs += [(scoring.csv_to_submissions, "medium"), (scoring.hyperparameter_search, "small")]
     runs += [(query, "noise") for query in CHECKED_FOR_LEAKS] + [(query, "medium") for query in LEAST_AUC]
-    results = run_together(lambda run: frame(run[0](spark, folders[run[1]])), runs)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scoring, "SHORT_SEARCH", 2)
+        results = run_together(lambda run: frame(run[0](spark, folders[run[1]])), runs)
     return lambda query, folder="medium", key=ID: results[query, folder].result().set_index(key).sort_index()
 
 
@@ -80,7 +82,7 @@ def test_random_labels_cannot_be_predicted(result_of, query):
 def test_the_search_log_follows_the_rules_for_pruning_and_winning(result_of):
     log = result_of(scoring.hyperparameter_search, "small", ["trial_no", "fold"])
     aucs, trials = log["auc"].unstack(), log.groupby("trial_no").last()
-    assert trials.index.tolist() == list(range(scoring.SHORT_SEARCH)) and aucs[1].is_unique
+    assert trials.index.tolist() == list(range(scoring.LOGGED_SEARCH)) and aucs[1].is_unique
     complete = aucs[trials["trial_state"] == "complete"]
     for number, own in aucs[5:].iterrows():
         behind = (own.cummax() < complete.loc[: number - 1].median())[own.notna()]
