@@ -17,6 +17,8 @@ N_SYMBOLS = WIDTH**2
 
 _BEFORE_TEXT = N_SYMBOLS
 _TOKENS_PER_BATCH = 2048
+_ROWS_IN_CACHE = 1024
+_WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class Settings:
     """``features`` lists the distances that each looks back: by default bigram, trigram and a skip over one word.
 
     Training is one pass over all texts in ``n_syncs`` slices. Every task runs AdaGrad on its share of a slice, and
-    the tasks' changes are averaged before the next.
+    the tasks' changes are averaged before the next. No step is longer than ``learning_rate``, which must be below 2.
     """
 
     features: Sequence[Sequence[int]] = ((1,), (1, 2), (2,))
@@ -34,81 +36,110 @@ class Settings:
 
 
 class MaxEnt:
-    """``masses`` are the symbols' frequencies. They are the biases, so zero ``weights`` make a unigram model."""
+    """``masses`` are the symbols' frequencies. They are the biases, so zero ``weights`` make a unigram model.
+
+    Weights are held as their exponentials, which turns a softmax into a product of rows and one sum.
+    """
 
     def __init__(self, weights: np.ndarray, masses: np.ndarray, settings: Settings):
-        self.weights, self._settings = weights, settings
-        by_class = np.maximum(masses, 1e-30).reshape(WIDTH, WIDTH)
+        self._settings = settings
+        self._gains = np.exp(weights, out=_on_cache_lines(weights.shape))
+        by_class = np.maximum(masses, 1e-12).reshape(WIDTH, WIDTH)
         shares = np.vstack([by_class, by_class.sum(axis=1)])
-        self._biases = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._priors = (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    @property
+    def weights(self) -> np.ndarray:
+        return np.log(self._gains)
 
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """The natural logarithm of the probability of each symbol of the texts."""
         logs = []
-        for rows, factors, targets in self._batches(texts.values, self._feature_rows(texts)):
+        for rows, factors, targets in self._batches(self._examples(texts)):
             odds, totals = self._odds(rows, factors)
-            logs.append(np.log(odds[np.arange(len(targets)), targets] / totals).reshape(2, -1).sum(axis=0))
+            logs.append(np.log(odds.take(targets) / totals).reshape(2, -1).sum(axis=0))
         return np.concatenate(logs)
 
     def learn(self, texts: Ragged, effort: np.ndarray) -> None:
         """Descend on the texts' symbols in random order. ``effort`` sums the squared gradients of each row."""
-        order = np.random.default_rng(0).permutation(len(texts.values))
-        for rows, factors, targets in self._batches(texts.values[order], self._feature_rows(texts).take(order, axis=1)):
+        shuffled = self._examples(texts).take(np.random.default_rng(0).permutation(len(texts.values)), axis=0)
+        for rows, factors, targets in self._batches(shuffled):
             errors, totals = self._odds(rows, factors)
-            errors /= totals[:, None]
-            errors[np.arange(len(targets)), targets] -= 1
-            touched, gradient = _sum_by_row(rows, errors)
-            effort[touched] += np.einsum("ij,ij->i", gradient, gradient)
-            gradient *= (-self._settings.learning_rate / np.sqrt(1 + effort[touched]))[:, None]
-            gradient += self.weights.take(touched, axis=0)
-            _put_rows(self.weights, touched, gradient)
-
-    def _feature_rows(self, texts: Ragged) -> np.ndarray:
-        """The hash of each feature (first axis) at each symbol. No feature looks into another text."""
-        places, rows = places_in_rows(texts.lengths), []
+            errors *= np.reciprocal(totals)[:, None]
+            errors.ravel()[targets] -= 1
+            touched, gradients = _sum_by_row(rows, errors, len(self._gains))
+            efforts = effort[touched] = effort.take(touched) + np.einsum("ij,ij->i", gradients, gradients)
+            half_rates = self._settings.learning_rate / 2 / np.sqrt(1 + efforts)
+            for start in range(0, len(touched), _ROWS_IN_CACHE):
+                some = slice(start, start + _ROWS_IN_CACHE)
+                self._descend(touched[some], gradients[some] * half_rates[some, None])
+
+    def _descend(self, rows: np.ndarray, half_steps: np.ndarray) -> None:
+        """exp(-2x) is close to (1 - x) / (1 + x) for the short steps that AdaGrad takes, and far cheaper."""
+        gains = _take_rows(self._gains, rows)
+        gains *= 1 - half_steps
+        half_steps += 1
+        gains /= half_steps
+        self._gains.view(_WHOLE_ROW).put(rows, gains.view(_WHOLE_ROW))
+
+    def _examples(self, texts: Ragged) -> np.ndarray:
+        """For each token, the hashes of its features and then its symbol. No feature looks into another text."""
+        places, columns = places_in_rows(texts.lengths), []
         for number, distances in enumerate(self._settings.features, 1):
             keys = np.full(len(places), number, np.int64)
             for distance in distances:
                 keys = keys * 2 * N_SYMBOLS + np.where(places < distance, _BEFORE_TEXT, np.roll(texts.values, distance))
-            rows.append(scramble(keys.view(np.uint64)) >> (64 - self._settings.table_bits))
-        return np.array(rows, np.int32)
-
-    def _batches(self, symbols: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each token makes two choices among ``WIDTH``: its class, which is factor ``WIDTH``, and its place there."""
-        for start in range(0, len(symbols), _TOKENS_PER_BATCH):
-            batch = slice(start, start + _TOKENS_PER_BATCH)
-            classes, members = np.divmod(symbols[batch], WIDTH)
+            columns.append(scramble(keys.view(np.uint64)) >> (64 - self._settings.table_bits))
+        return np.stack([*columns, texts.values], axis=1, dtype=np.int32, casting="unsafe")
+
+    def _batches(self, examples: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each token makes two choices among ``WIDTH``: its class, which is factor ``WIDTH``, and its place there.
+
+        For each choice this gives the rows of its features, its factor, and its outcome as a place in the flat odds.
+        """
+        firsts = np.arange(2 * _TOKENS_PER_BATCH) * WIDTH
+        for start in range(0, len(examples), _TOKENS_PER_BATCH):
+            batch = examples[start : start + _TOKENS_PER_BATCH].T.astype(np.intp, order="C")
+            classes = batch[-1] // WIDTH
             factors = np.concatenate([np.full_like(classes, WIDTH), classes])
-            rows = (np.tile(hashes[:, batch], 2) + factors) & (len(self.weights) - 1)
-            yield rows, factors, np.concatenate([classes, members])
+            rows = (np.hstack([batch[:-1], batch[:-1]]) + factors) & (len(self._gains) - 1)
+            yield rows, factors, np.concatenate([classes, batch[-1] - classes * WIDTH]) + firsts[: len(factors)]
 
     def _odds(self, rows: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Gradients sum to zero in each row and the biases are log-probabilities, so the exponential is safe."""
-        odds = self._biases.take(factors, axis=0)
-        for feature_rows in rows:
-            odds += self.weights.take(feature_rows, axis=0)
-        np.exp(odds, out=odds)
+        odds = _take_rows(self._priors, factors)
+        for start in range(0, len(odds), _ROWS_IN_CACHE):
+            for feature_rows in rows[:, start : start + _ROWS_IN_CACHE]:
+                odds[start : start + _ROWS_IN_CACHE] *= _take_rows(self._gains, feature_rows)
         return odds, odds @ np.ones(WIDTH, np.float32)
 
 
-def _sum_by_row(rows: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows`` and for each the total of the errors of the choices (second axis) that use it."""
-    uses = np.sort(rows.astype(np.int64) << 32 | np.arange(len(errors)), axis=None)
-    used, choices = uses >> 32, uses & 0xFFFFFFFF
-    starts = np.flatnonzero(np.diff(used, prepend=-1))
-    counts = np.diff(starts, append=len(uses))
-    totals = errors.take(choices[starts], axis=0)
-    # Most rows are used once or twice, which makes adding layer by layer several times faster than reduceat.
-    shared, layer = np.flatnonzero(counts > 1), 1
-    while len(shared) > layer:
-        _put_rows(totals, shared, totals.take(shared, axis=0) + errors.take(choices[starts[shared] + layer], axis=0))
+def _sum_by_row(rows: np.ndarray, errors: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and for each the total of the errors of the choices (second axis) that use it.
+
+    With the most used rows first, every further use is added to a leading slice of the totals, which is several
+    times faster than ``reduceat``. The few rows with very many uses are finished one by one.
+    """
+    bits = (len(errors) - 1).bit_length()
+    uses = np.sort((rows << bits | np.arange(len(errors))).astype(np.min_scalar_type(n_rows << bits)), axis=None)
+    used, choices = uses >> bits, (uses & (1 << bits) - 1).astype(np.intp)
+    bounds = np.flatnonzero(np.concatenate([[True], used[1:] != used[:-1], [True]]))
+    lacking = (bounds[:-1] - bounds[1:]).astype(np.int16)
+    order = lacking.argsort(kind="stable")
+    starts, lacking = bounds.take(order), lacking.take(order)
+    totals, layer = _take_rows(errors, choices.take(starts)), 1
+    while (n_shared := lacking.searchsorted(np.int16(-layer))) > layer // 2:
+        totals[:n_shared] += _take_rows(errors, choices[layer:].take(starts[:n_shared]))
         layer += 1
-        shared = shared[counts[shared] > layer]
-    for row in shared:
-        totals[row] += errors.take(choices[starts[row] + layer : starts[row] + counts[row]], axis=0).sum(axis=0)
-    return used[starts], totals
+    for row, start in enumerate(starts[:n_shared]):
+        totals[row] += _take_rows(errors, choices[start + layer : start - lacking[row]]).sum(axis=0)
+    return used.take(starts).astype(np.intp), totals
+
+
+def _take_rows(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return matrix.take(places, axis=0, mode="clip")
 
 
-def _put_rows(matrix: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
-    whole_row = np.dtype((np.void, matrix.strides[0]))
-    matrix.view(whole_row).put(places, rows.view(whole_row))
+def _on_cache_lines(shape: tuple[int, int]) -> np.ndarray:
+    """An empty matrix that starts on a multiple of its row size, so that a row touches the fewest cache lines."""
+    room = np.empty((shape[0] + 1) * WIDTH, np.float32)
+    return room[-room.ctypes.data % _WHOLE_ROW.itemsize // room.itemsize :][: shape[0] * WIDTH].reshape(shape)

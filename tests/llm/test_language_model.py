@@ -22,14 +22,14 @@ def unigram_scores(training: list[str], scored: list[str]) -> list[tuple[int, in
     counts = Counter(token for text in training for token in tokens_of(text))
     mass = counts.total() + 0.1 * (len(counts) + 1)
     return [
-        (len(tokens), sum(token in counts for token in tokens), sum(math.log10((counts[t] + 0.1) / mass) for t in tokens))
+        (len(tokens), sum(t in counts for t in tokens), sum(math.log10((counts[t] + 0.1) / mass) for t in tokens))
         for tokens in map(tokens_of, scored)
     ]
 
 
-def untrained(settings: Settings) -> MaxEnt:
+def untrained(settings: Settings, nudge: np.ndarray | float = 0) -> MaxEnt:
     masses = np.random.default_rng(0).random(N_SYMBOLS) + 0.1
-    return MaxEnt(np.zeros((2**settings.table_bits, WIDTH), np.float32), masses, settings)
+    return MaxEnt(np.zeros((2**settings.table_bits, WIDTH), np.float32) + nudge, masses, settings)
 
 
 def test_counts_and_base_scores_are_exact(spark, corpus_dir):
@@ -43,8 +43,8 @@ def test_counts_and_base_scores_are_exact(spark, corpus_dir):
             rows, held_out, unigram_scores(training, [text for _, text in rows]), strict=True
         )
     ]
-    found = queries.language_model_scores(spark, corpus_dir).collect()
-    assert sorted((row[:6] for row in found), key=lambda row: str(row[:5])) == sorted(expected, key=lambda r: str(r[:5]))
+    found = sorted(queries.language_model_scores(spark, corpus_dir).collect(), key=lambda row: str(row[:5]))
+    assert [row[:6] for row in found] == sorted(expected, key=lambda row: str(row[:5]))
     assert all(-math.inf < row["score"] < 0 for row in found)
 
 
@@ -90,11 +90,10 @@ def test_a_step_follows_the_whole_gradient_even_where_features_share_rows():
     texts, settings = Ragged.of_lengths(rng.zipf(1.5, 300) % N_SYMBOLS, [100, 200]), Settings(table_bits=6)
     model, effort = untrained(settings), np.zeros(64, np.float32)
     model.learn(texts, effort)
-    gradient = model.weights * np.sqrt(1 + effort)[:, None] / settings.learning_rate
+    gradient = 2 * np.tanh(model.weights / 2) * np.sqrt(1 + effort)[:, None] / settings.learning_rate
 
     def likelihood(weights: np.ndarray) -> float:
-        model.weights = weights
-        return model.log_probabilities(texts).sum(dtype=float)
+        return untrained(settings, weights).log_probabilities(texts).sum(dtype=float)
 
     nudge = 0.01 * rng.standard_normal(gradient.shape, np.float32)
     assert (likelihood(nudge) - likelihood(-nudge)) / 2 == pytest.approx((gradient * nudge).sum(), rel=0.01)
