@@ -14,6 +14,9 @@ Built = TypeVar("Built")
 
 BATCH_BYTES = 4 * 2**20
 
+_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -99,6 +102,18 @@ def scramble(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> 31)
 
 
+def word_hashes(words: Ragged) -> np.ndarray:
+    """Hashes of non-empty words: each eight bytes are mixed with their distance from the end, and the results added."""
+    n_limbs = -(-words.lengths // 8)
+    skipped = 8 * places_in_rows(n_limbs)
+    bytes_left = np.repeat(words.lengths, n_limbs) - skipped
+    padded = np.pad(words.values, (0, 8))
+    eight_from = np.ndarray(len(words.values), "<u8", padded, strides=(1,))
+    limbs = eight_from[np.repeat(words.offsets[:-1], n_limbs) + skipped] & _LOW_BYTES[np.minimum(bytes_left, 8)]
+    mixed = scramble(scramble(limbs) + bytes_left.view(np.uint64) * _ODD_MULTIPLIER)
+    return np.diff(np.cumsum(mixed)[np.cumsum(n_limbs) - 1], prepend=np.uint64(0))
+
+
 def slices_by_size(column: pa.Array) -> Iterator[slice]:
     """Runs of rows that hold at most ``BATCH_BYTES`` of a binary column, plus their last row."""
     batch_numbers = Ragged.of_binary(column).offsets[:-1] // BATCH_BYTES

@@ -5,10 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.batches import Ragged, lower_words, offsets_of, places_in_rows, scramble
-
-_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+from riskloom.llm.batches import Ragged, lower_words, offsets_of, scramble, word_hashes
 
 
 @dataclass(frozen=True)
@@ -38,7 +35,7 @@ class Similarity:
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     """The set of each of one or more texts."""
     words, bounds = lower_words(Ragged.of_binary(texts))
-    hashes = Ragged(_word_hashes(words), bounds)
+    hashes = Ragged(word_hashes(words), bounds)
     # Fillers complete the one shingle of a short text, and keep shingles from reaching into the next text.
     filled = np.insert(hashes.values, np.repeat(bounds[1:], shingle_words), 0)
     shingles = filled.copy()
@@ -54,15 +51,3 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     is_new[1:-1] = values[1:] != values[:-1]
     is_new[offsets] = True
     return Ragged(values[is_new[:-1]], offsets_of(is_new[:-1])[offsets])
-
-
-def _word_hashes(words: Ragged) -> np.ndarray:
-    """Each eight bytes of a word are mixed with the number of bytes from there to its end, and the results added."""
-    n_limbs = -(-words.lengths // 8)
-    skipped = 8 * places_in_rows(n_limbs)
-    bytes_left = np.repeat(words.lengths, n_limbs) - skipped
-    padded = np.pad(words.values, (0, 8))
-    eight_from = np.ndarray(len(words.values), "<u8", padded, strides=(1,))
-    limbs = eight_from[np.repeat(words.offsets[:-1], n_limbs) + skipped] & _LOW_BYTES[np.minimum(bytes_left, 8)]
-    mixed = scramble(scramble(limbs) + bytes_left.view(np.uint64) * _ODD_MULTIPLIER)
-    return np.diff(np.cumsum(mixed)[np.cumsum(n_limbs) - 1], prepend=np.uint64(0))

@@ -1,14 +1,16 @@
 """Encoding texts word by word, so that a word which recurs is tokenized only once."""
 
 from collections.abc import Callable, Iterable
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from riskloom.llm.batches import Ragged, is_ascii_space
+from riskloom.llm.batches import Ragged, is_ascii_space, word_hashes
 
 TOKEN_ID = np.dtype("<u4")
-CACHE_BYTES = 32 * 2**20
+CACHE_BYTES = 64 * 2**20
 
 # Bytes with which white space can begin in UTF-8.
 _MAY_BEGIN_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -16,41 +18,76 @@ _CHUNKS_PER_CALL = 16_384
 
 
 class ChunkEncoder:
-    """Cuts texts into chunks and remembers the ids that ``encode_chunks`` gave for them, up to ``CACHE_BYTES``.
+    """Cuts texts into chunks, and has ``encode_chunks`` tokenize those that it does not remember.
 
-    A cut comes before the last character of a run of white space. Byte-level and white-space pre-tokenizers split
-    there anyway, unless a special token follows, so the ids are those of the whole text.
+    A cut comes before the last character of a run of white space, and between an ASCII letter and punctuation.
+    Pre-tokenizers that split into words cut there anyway, except before and inside special tokens, so the ids are
+    those of the whole text.
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], Ragged], special_tokens: Iterable[str], cut: bool = True):
-        self._encode_chunks = encode_chunks
-        self._begins_word = np.full(256, cut)
-        self._begins_word[[*_MAY_BEGIN_SPACE, *(token.encode()[0] for token in special_tokens)]] = False
-        self._chunks = self._ids = pa.array([], pa.binary())
+        self._cache = _Cache(encode_chunks)
+        # By the second byte of a pair, then the first.
+        cuts_between = np.zeros((256, 256), bool)
+        cuts_between[:, list(whitespace.encode())] = cut
+        cuts_between[list(_MAY_BEGIN_SPACE)] = False
+        cuts_between[np.ix_(list(punctuation.encode()), list(ascii_letters.encode()))] = cut
+        for token in (list(token.encode()) for token in special_tokens):
+            cuts_between[token[0]] = cuts_between[token[1:], token[:-1]] = False
+        self._cuts_between = cuts_between.ravel()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; none for a null. Bytes that are not UTF-8 count as U+FFFD."""
         data = Ragged.of_binary(texts)
-        is_cut = np.zeros(len(data.values) + 1, bool)
-        is_cut[:-2] = is_ascii_space(data.values[:-1]) & self._begins_word[data.values[1:]]
-        is_cut[data.offsets[data.offsets > 0] - 1] = False
+        pairs = np.ndarray(len(data.values) + 1, "<u2", np.pad(data.values, 1), strides=(1,))
+        is_cut = self._cuts_between[pairs]
+        is_cut[data.offsets] = False
+        after_space = is_cut[1:] & is_ascii_space(data.values)
+        is_cut[1:] &= ~after_space
+        is_cut[:-1] |= after_space
         is_cut[data.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._look_up(Ragged(data.values, cuts).to_binary())
+        chunks = Ragged(data.values, cuts).to_binary().dictionary_encode()
+        ids = self._cache.ids_of(chunks.dictionary).take(chunks.indices)
         return Ragged.of_binary(ids, TOKEN_ID).join_rows(np.searchsorted(cuts, data.offsets))
 
-    def _look_up(self, chunks: pa.Array) -> pa.Array:
-        """A dictionary lists values as they first appear, so the known chunks keep their places in it."""
-        n_known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        parts = [self._ids]
-        for start in range(n_known, len(coded.dictionary), _CHUNKS_PER_CALL):
-            unseen = coded.dictionary.slice(start, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False)
-            parts.append(self._encode_chunks([chunk.decode(errors="replace") for chunk in unseen]).to_binary())
-        self._chunks, self._ids = coded.dictionary, pa.concat_arrays(parts)
-        ids = self._ids.take(coded.indices[n_known:])
-        # Frequent words tend to have been met first.
+
+class _Cache:
+    """Up to ``CACHE_BYTES`` of chunks and their ids. Sorted hashes find a chunk, and its bytes confirm it."""
+
+    def __init__(self, encode_chunks: Callable[[list[str]], Ragged]):
+        self._encode_chunks = encode_chunks
+        # The first entry matches no chunk, and ends every search that runs past all others.
+        self._chunks = self._ids = pa.array([b""])
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        hashes = word_hashes(Ragged.of_binary(distinct))
+        order = np.argsort(hashes)
+        places = np.empty_like(order)
+        places[order] = self._hashes.searchsorted(hashes[order])
+        entries = self._entries[places]
+        unseen = order[pc.not_equal(self._chunks.take(entries), distinct).to_numpy(zero_copy_only=False)[order]]
+
+        # Words that begin alike need the same merges, so in alphabetical order the tokenizer's tables stay in cache.
+        alphabetical = unseen[pc.sort_indices(distinct.take(unseen)).to_numpy()]
+        entries[alphabetical] = len(self._chunks) + np.arange(len(unseen))
+        self._hashes = np.insert(self._hashes, places[unseen], hashes[unseen])
+        self._entries = np.insert(self._entries, places[unseen], entries[unseen])
+        self._append(distinct.take(alphabetical))
+        ids = self._ids.take(entries)
+        self._shrink()
+        return ids
+
+    def _append(self, chunks: pa.Array) -> None:
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
+        calls = (texts[start : start + _CHUNKS_PER_CALL] for start in range(0, len(texts), _CHUNKS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *(self._encode_chunks(some).to_binary() for some in calls)])
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
+
+    def _shrink(self) -> None:
+        """Frequent words tend to have been met first, so the newer half goes."""
         while self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
             half = len(self._chunks) // 2
             self._chunks, self._ids = self._chunks[:half], self._ids[:half]
-        return ids
+            self._hashes, self._entries = self._hashes[self._entries < half], self._entries[self._entries < half]

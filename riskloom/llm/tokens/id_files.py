@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: tuple[int, int] |
     version = latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"There are no finished token files at {path}.")
-    part_starts = once_per_worker(spark, np.array, json.loads(Files(spark).read_text(f"{version.folder}/{PART_STARTS}")))
+    part_starts = once_per_worker(spark, json.loads, Files(spark).read_text(f"{version.folder}/{PART_STARTS}"))
     segments = spark.read.schema(from_arrow_schema(SEGMENT)).parquet(version.folder)
     if doc_ids:
         segments = segments.where(f"max_doc_id >= {doc_ids[0]} AND min_doc_id <= {doc_ids[1]}")

@@ -1,8 +1,8 @@
 """Token ids from a tokenizer file, by the ``tokenizers`` library."""
 
 import os
+from array import array
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +13,10 @@ from tokenizers import Tokenizer
 from riskloom.llm.batches import Ragged, once_per_worker
 from riskloom.llm.tokens.chunks import TOKEN_ID, ChunkEncoder
 
+# The library's results are bulky; in small batches their memory is reused while it is still in cache.
+_CHUNKS_PER_BATCH = 16
 # A tokenizer that encodes this differently in chunks depends on context, and is given whole texts instead.
-_PROBE = "It's a  test,\n\nof 12 345\twords. \n Één  more of the\r\nsame !"
+_PROBE = "It's a  test,\n\nof 12 345\twords. \n Één  more of the\r\nsame-old 'way'.Really?! f(x)=a_b/c;"
 
 
 def tokenizer_file(name: str) -> str:
@@ -38,8 +40,13 @@ def load_encoder(definition: str) -> ChunkEncoder:
     tokenizer.no_padding()
 
     def encode_chunks(chunks: list[str]) -> Ragged:
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), TOKEN_ID), list(map(len, ids)))
+        ids, offsets = array("I"), [0]
+        for start in range(0, len(chunks), _CHUNKS_PER_BATCH):
+            batch = chunks[start : start + _CHUNKS_PER_BATCH]
+            for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return Ragged(np.array(ids, TOKEN_ID), np.array(offsets))
 
     added = tokenizer.get_added_tokens_decoder().values()
     encoder = ChunkEncoder(encode_chunks, [token.content for token in added])

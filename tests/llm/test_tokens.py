@@ -27,7 +27,7 @@ from riskloom.llm.tokens.simple8b import BLOCK_IDS, COUNTS, ESCAPE, WIDTHS, Code
 from tests.llm.corpora import documents, prose, row_counts, stored_texts
 from tests.support import frame
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'sdAΣİé7²!<́中\U0001f600", " ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'sdAΣİé7²!.|<́中\U0001f600", " ", "the", "'ll", "<|endoftext|>"]
 texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6)
 many_examples = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
