@@ -4,6 +4,7 @@ Each operator measures all its columns in shared scans and then rewrites them in
 columns come back as doubles, with null in place of NaN and infinities; nulls stay null.
 """
 
+import math
 import sys
 from collections.abc import Mapping, Sequence
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import Sql, ident, literal
 from riskloom.functions.values import clip, finite, snap_to_zero
-from riskloom.operators.columns import aggregate, as_finite_doubles, with_columns
+from riskloom.operators.columns import aggregate, as_finite_doubles, map_columns, with_columns
 from riskloom.operators.joins import Lookup
 from riskloom.operators.profile import Summary, summarize
 from riskloom.operators.quantiles import column_quantiles, group_quantiles
@@ -60,10 +61,11 @@ def standardize(df: DataFrame, names: Sequence[str]) -> DataFrame:
     formulas = {}
     for name, summary in summarize(df, names).items():
         if summary.std:
-            formulas[name] = snap_to_zero(f"({ident(name)} - {literal(summary.mean)}) / {literal(summary.std)}")
+            scaled = f"({ident(name)} - {literal(summary.mean)}) / {literal(summary.std)}"
+            formulas[name] = finite(scaled) if math.isinf(summary.high - summary.low) else scaled
         else:
             formulas[name] = f"IF({ident(name)} IS NULL, NULL, 0D)"
-    return _rewrite(df, names, formulas)
+    return map_columns(_rewrite(df, names, formulas), names, snap_to_zero)
 
 
 def clip_extreme_columns(df: DataFrame, names: Sequence[str], trigger: float = NEAR_OVERFLOW) -> DataFrame:
@@ -87,7 +89,7 @@ def clip_extreme_groups(df: DataFrame, group: str, name: str, trigger: float = N
 
 
 def _rewrite(df: DataFrame, names: Sequence[str], formulas: Mapping[str, Sql]) -> DataFrame:
-    return with_columns(as_finite_doubles(df, names), {name: finite(formula) for name, formula in formulas.items()})
+    return with_columns(as_finite_doubles(df, names), formulas)
 
 
 def _has_outliers(summary: Summary, max_z: float) -> bool:

@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
 
+_MORE_THAN_ANY_PARTITION_COUNT = 2**30
 _checkpoint_setup = threading.Lock()
 
 
@@ -80,6 +81,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def end_generated_code(df: DataFrame) -> DataFrame:
+    """Have Spark generate a new method for what follows, by an operator that moves no rows.
+
+    The steps between two shuffles otherwise become one method, and beyond 8,000 bytes the JVM only interprets it.
+    """
+    return df.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:

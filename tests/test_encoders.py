@@ -6,7 +6,6 @@ import pytest
 
 from riskloom.credit.label_features import hidden_from_model, label_counts, label_features
 from riskloom.credit.schema import CATEGORIES, ID
-from riskloom.operators import categories
 from riskloom.operators.categories import FirstSeenEncoder, LabelEncoder, OneHotEncoder
 from riskloom.operators.columns import with_columns
 from riskloom.operators.splits import Folds
@@ -106,7 +105,6 @@ def test_levels_that_differ_only_in_case_or_punctuation_get_their_own_columns(sp
     assert "kind" in encoder.transform(rows, keep_original=True).columns
 
 
-def test_one_hot_refuses_a_vocabulary_too_large_for_columns(spark, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_INDICATORS", 2)
+def test_one_hot_refuses_a_vocabulary_too_large_for_columns(spark):
     with pytest.raises(ValueError, match="too many"):
-        OneHotEncoder.fit(table_of(spark, kind=list("abc")), ["kind"])
+        OneHotEncoder.fit(table_of(spark, kind=list("abc")), ["kind"], limit=2)

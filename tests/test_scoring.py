@@ -82,8 +82,9 @@ def test_random_labels_cannot_be_predicted(result_of, query):
 def test_the_search_log_follows_the_rules_for_pruning_and_winning(result_of):
     log = result_of(scoring.hyperparameter_search, "small", ["trial_no", "fold"])
     aucs, trials = log["auc"].unstack(), log.groupby("trial_no").last()
-    assert trials.index.tolist() == list(range(scoring.LOGGED_SEARCH)) and aucs[1].is_unique
+    assert trials.index.tolist() == list(range(scoring.LOGGED_SEARCH))
     complete = aucs[trials["trial_state"] == "complete"]
+    assert len(complete) >= 5 and not complete.duplicated().any()
     for number, own in aucs[5:].iterrows():
         behind = (own.cummax() < complete.loc[: number - 1].median())[own.notna()]
         assert behind.tolist() == [False] * (len(behind) - 1) + [number not in complete.index]
