@@ -13,7 +13,9 @@ it. So the last pass finds every link that could change a class. Only texts that
 joining it cost work in proportion to that group, and this work is spread over many tasks.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -22,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import Sql
 from riskloom.llm.batches import Ragged
 from riskloom.llm.jaccard.components import connected_components
-from riskloom.llm.jaccard.divide_skip import Linker, SharedSet
+from riskloom.llm.jaccard.divide_skip import InvertedIndex, Linker, SharedSet
 from riskloom.llm.jaccard.shingles import Similarity
 from riskloom.operators.columns import aggregate
 from riskloom.operators.joins import Lookup
@@ -34,29 +37,46 @@ CELL_TEXTS = 128
 CELL_SHINGLES = 2**20
 VISITORS_PER_TASK = 512
 
+Visitors = Iterator[SharedSet] | None
+Findings = Iterable[tuple[int, int]]
+
 
 def link_classes(sets: DataFrame, similarity: Similarity) -> Lookup:
     """For the rows of ``shared_sets``: each ``node`` and the smallest in its class as ``label``, unless itself."""
-    members = _in_cells(sets.where("family IS NOT NULL"))
-    at_home = members.selectExpr("*", "node AS label", "0L AS copy", "false AS is_visitor")
-    labels = Lookup.of(_search(at_home, similarity, among_members=True))
+    members = _in_cells(sets.selectExpr("*", "1L AS n_rows"))
+    merge = partial(_merge_classes, similarity)
+    labels = Lookup.of(_search(_at_home(members), merge, "label"))
     postings = members.selectExpr("node", "cell", "explode(prefix) AS shingle")
-    for plan_visits in (_visit_one_leader, _visit_all_cells):
+    for plan_visits in (_visit_one_leader, partial(_visit_all_cells, who="label != leader.label")):
         postings = stage(_contested(with_labels(postings.drop("label"), labels)))
         if postings.isEmpty():
             break
         meetings = _meetings(with_labels(members, labels), Lookup.of(plan_visits(postings)))
-        merged = Lookup.of(connected_components(_search(meetings, similarity, among_members=False)))
+        merged = Lookup.of(connected_components(_search(meetings, merge, "label")))
         relabelled = with_labels(labels.table.selectExpr("node AS member", "label AS node"), merged)
         labels = Lookup.of(merged.table.union(relabelled.select("member", "label")))
     return labels
 
 
+def count_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For ``shared_sets`` with their ``n_rows``: each linked ``node`` and the rows of its partners as ``n_links``.
+
+    No link can be skipped here, so every text visits all later cells that share one of its prefix shingles.
+    """
+    members = _in_cells(sets).withColumn("label", F.col("node"))
+    postings = stage(_contested(members.selectExpr("node", "label", "cell", "explode(prefix) AS shingle")))
+    visits = Lookup.of(_visit_all_cells(postings, who="true", where="host > cell"))
+    meetings = _meetings(members, visits).unionByName(_at_home(members))
+    counts = _search(meetings, partial(_count_partners, similarity), "n_links")
+    return aggregate(counts, ["node"], {"n_links": "sum(n_links)"})
+
+
 def with_labels(rows: DataFrame, labels: Lookup) -> DataFrame:
     return labels.attach(rows, ["node"]).withColumn("label", F.coalesce("label", "node"))
 
 
-def _in_cells(candidates: DataFrame) -> DataFrame:
+def _in_cells(sets: DataFrame) -> DataFrame:
+    candidates = sets.where("family IS NOT NULL")
     n_cells = f"ceil(greatest(count(*) / {CELL_TEXTS}, sum(n_shared) / {CELL_SHINGLES}))"
     large_families = Lookup.of(aggregate(candidates, ["family"], {"n_cells": n_cells}).where("n_cells > 1"))
     cell = F.expr("xxhash64(family, pmod(xxhash64(node), n_cells))")
@@ -85,51 +105,68 @@ def _visit_one_leader(postings: DataFrame) -> DataFrame:
     return aggregate(outsiders, ["node"], {"host": "max(leader).cell"})
 
 
-def _visit_all_cells(postings: DataFrame) -> DataFrame:
+def _visit_all_cells(postings: DataFrame, who: Sql, where: Sql = "host != cell") -> DataFrame:
     routed = _leaders(postings).attach(postings, ["shingle"])
     hosts = Lookup.of(routed.selectExpr("route", "cell AS host").distinct())
-    outsiders = routed.where("label != leader.label").select("node", "cell", "route").distinct()
-    return hosts.attach(outsiders, ["route"]).where("host != cell").select("node", "host").distinct()
+    outsiders = routed.where(who).select("node", "cell", "route").distinct()
+    return hosts.attach(outsiders, ["route"]).where(where).select("node", "host").distinct()
+
+
+def _at_home(members: DataFrame) -> DataFrame:
+    """Every cell on its own. Without visitors, its residents are compared with one another."""
+    unlinked = members.withColumn("label", F.col("node"))
+    return unlinked.selectExpr("cell", "-1L AS copy", "false AS is_visitor", *SharedSet._fields)
 
 
 def _meetings(members: DataFrame, visits: Lookup) -> DataFrame:
     """Each visited cell with its visitors; a cell with many is copied, and the copies share them."""
     hosts = Lookup.of(aggregate(visits.table, ["host"], {"n_copies": f"ceil(count(*) / {VISITORS_PER_TASK})"}))
-    sets = ("label", "size", "shingles")
     residents = hosts.attach(members, {"host": "cell"}, "inner").selectExpr(
-        "cell", "explode(sequence(0, n_copies - 1)) AS copy", "false AS is_visitor", *sets
+        "cell", "explode(sequence(0, n_copies - 1)) AS copy", "false AS is_visitor", *SharedSet._fields
     )
     visitors = hosts.attach(visits.attach(members, ["node"], "inner"), ["host"])
-    return residents.union(visitors.selectExpr("host", "pmod(xxhash64(node, host), n_copies)", "true", *sets))
+    copy = "pmod(xxhash64(node, host), n_copies)"
+    return residents.union(visitors.selectExpr("host", copy, "true", *SharedSet._fields))
 
 
-def _search(rows: DataFrame, similarity: Similarity, among_members: bool) -> DataFrame:
-    """Labels as ``node``, each with a smaller ``label`` whose class it joins. Only residents are held in memory."""
+def _search(meetings: DataFrame, examine: Callable[[list[SharedSet], Visitors], Findings], result: str) -> DataFrame:
+    """What ``examine`` finds in each meeting, as ``node`` and ``result``. Only the residents are held in memory."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = []
+        findings = []
         for _, meeting in groupby(_unpacked(batches), itemgetter(0)):
             by_role = ((one for _, _, one in same_role) for _, same_role in groupby(meeting, itemgetter(1)))
-            # Texts with little of their own come first: they have most links, and a link spares comparisons.
-            residents = sorted(next(by_role), key=lambda one: (one.size - len(one.shingles), one.label))
-            if among_members:
-                linker = Linker(residents, similarity)
-                linker.link_members()
-            else:
-                linker = Linker(sorted(residents, key=lambda one: one.label), similarity)
-                for visitor in next(by_role, ()):
-                    linker.link_visitor(visitor)
-            merges += linker.merges()
-        yield pa.record_batch(list(np.array(merges, np.int64).reshape(-1, 2).T), names=["node", "label"])
-
-    narrow = rows.select("cell", "copy", "is_visitor", "label", "size", "shingles")
-    gathered = narrow.repartition("cell", "copy").sortWithinPartitions("cell", "copy", "is_visitor")
-    return gathered.mapInArrow(search, "node bigint, label bigint")
+            findings += examine(list(next(by_role)), next(by_role, None))
+        yield pa.record_batch(list(np.array(findings, np.int64).reshape(-1, 2).T), names=["node", result])
+
+    gathered = meetings.repartition("cell", "copy").sortWithinPartitions("cell", "copy", "is_visitor")
+    return gathered.mapInArrow(search, f"node bigint, {result} bigint")
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, SharedSet]]:
     for batch in batches:
-        columns = (column.to_pylist() for column in batch.columns[:-1])
-        shingle_sets = Ragged.of_binary(batch["shingles"], np.uint64)
-        for cell, copy, is_visitor, label, size, shingles in zip(*columns, shingle_sets, strict=True):
-            yield (cell, copy), is_visitor, SharedSet(label, size, shingles)
+        rows = batch.drop_columns("shingles").to_pylist()
+        for row, shingles in zip(rows, Ragged.of_binary(batch["shingles"], np.uint64), strict=True):
+            yield (row.pop("cell"), row.pop("copy")), row.pop("is_visitor"), SharedSet(shingles=shingles, **row)
+
+
+def _merge_classes(similarity: Similarity, residents: list[SharedSet], visitors: Visitors) -> Findings:
+    # Texts with little of their own come first: they have most links, and a link spares comparisons.
+    residents.sort(key=lambda one: (one.size - len(one.shingles), one.label))
+    if visitors is None:
+        linker = Linker(residents, similarity)
+        linker.link_members()
+    else:
+        linker = Linker(sorted(residents, key=lambda one: one.label), similarity)
+        for visitor in visitors:
+            linker.link_visitor(visitor)
+    return linker.merges()
+
+
+def _count_partners(similarity: Similarity, residents: list[SharedSet], visitors: Visitors) -> Findings:
+    index, counts = InvertedIndex(residents, similarity), Counter()
+    for before, query in enumerate(residents) if visitors is None else ((len(residents), one) for one in visitors):
+        for place in index.partners(query, before):
+            counts[query.label] += residents[place].n_rows
+            counts[residents[place].label] += query.n_rows
+    return counts.items()

@@ -25,6 +25,7 @@ class SharedSet(NamedTuple):
     label: int
     size: int
     shingles: np.ndarray
+    n_rows: int = 1
 
 
 class InvertedIndex:
@@ -40,10 +41,10 @@ class InvertedIndex:
         self._postings = np.append(np.sort(lists * len(members) + places), np.iinfo(np.int64).max)
         self._places = memoryview(self._postings % len(members))
 
-    def partners(self, query: SharedSet, before: int, next_wanted: Callable[[int], int]) -> Iterator[int]:
+    def partners(self, query: SharedSet, before: int, next_wanted: Callable[[int], int] = int) -> Iterator[int]:
         """The places, below ``before``, of the members linked with the query.
 
-        ``next_wanted`` gives the first place from a given one on that the caller still needs to know about.
+        ``next_wanted`` gives the first place from a given one on that the caller still needs; by default all are.
         """
         found = self._shingles.searchsorted(query.shingles)
         lists = found[self._shingles[found] == query.shingles] * len(self._members)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import ROW_KEY, keep_rows, texts_of
-from riskloom.llm.jaccard.cells import link_classes, with_labels
+from riskloom.llm.jaccard.cells import count_links, link_classes, with_labels
 from riskloom.llm.jaccard.shared_sets import DIGEST, shared_sets
 from riskloom.llm.jaccard.shingles import Similarity
 from riskloom.operators.columns import aggregate
@@ -47,11 +47,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_rows(docs, survivors.union(rows.where("size = 0").select("row_key")))
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For each row, ``doc_id`` and ``n_links``: the number of other rows that it is linked with; 0 without words.
+
+    Copies of a text are compared once and no pair is ever listed. But unlike classes, counts need every link, so a
+    group of different near copies costs the square of its size.
+    """
+    rows, sets = _rows_and_sets(docs, similarity)
+    sets = stage(sets.join(aggregate(rows, ["digest"], {"n_rows": "count(*)"}), "digest"))
+    linked = sets.join(count_links(sets, similarity), "node", "left")
+    totals = linked.selectExpr("digest", "IF(size = 0, 0, n_rows - 1 + coalesce(n_links, 0)) AS n_links")
+    return skew_join(rows, totals, ["digest"], "inner").select("doc_id", "n_links")
+
+
 def _labelled_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    rows, sets = _rows_and_sets(docs, similarity)
+    labelled = with_labels(sets.select("digest", "node", "size"), link_classes(sets, similarity))
+    return stage(skew_join(rows, labelled, ["digest"], "inner").select("doc_id", "row_key", "size", "label"))
+
+
+def _rows_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row's keys and ``digest``, and the ``shared_sets`` of the distinct texts."""
     texts = texts_of(docs)
     n_bytes = f"octet_length(text) + {_ROW_OVERHEAD_BYTES}L AS n_bytes"
     rows = stage(texts.selectExpr("doc_id", f"{ROW_KEY} AS row_key", f"{DIGEST} AS digest", n_bytes))
     n_blocks = math.ceil((rows.agg(F.sum("n_bytes")).first()[0] or 1) / BLOCK_BYTES)
-    sets = stage(shared_sets(texts, n_blocks, similarity))
-    labelled = with_labels(sets.select("digest", "node", "size"), link_classes(sets, similarity))
-    return stage(skew_join(rows, labelled, ["digest"], "inner").select("doc_id", "row_key", "size", "label"))
+    return rows, stage(shared_sets(texts, n_blocks, similarity))

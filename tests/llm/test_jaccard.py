@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm import queries
-from riskloom.llm.jaccard import Similarity, cells, drop_near_duplicates, join, similarity_classes
+from riskloom.llm.jaccard import Similarity, cells, drop_near_duplicates, join, link_counts, similarity_classes
 from riskloom.llm.jaccard.components import connected_components
 from riskloom.llm.jaccard.divide_skip import InvertedIndex, Linker, SharedSet
 from riskloom.llm.jaccard.shingles import shingle_sets
@@ -83,7 +83,7 @@ def test_divide_skip_finds_exactly_the_linked_sets(seed, percent, universe):
     members = [SharedSet(place, len(shingles), shingles) for place, shingles in enumerate(drawn)]
     sets, similarity = [set(shingles.tolist()) for shingles in drawn], Similarity(percent=percent)
 
-    found = InvertedIndex(members, similarity).partners(members[-1], 12, lambda place: place)
+    found = InvertedIndex(members, similarity).partners(members[-1], 12)
     assert list(found) == [place for place in range(12) if is_link(sets[-1], sets[place], percent)]
     linker = Linker(members, similarity)
     linker.link_members()
@@ -104,7 +104,8 @@ def test_the_query_equals_its_definition(spark, request, folder):
 
 
 def test_odd_rows_are_linked_by_their_texts_alone(spark, odd_corpus_dir):
-    assert row_counts(queries.near_duplicate_classes(spark, odd_corpus_dir)) == brute_force(ODD_TEXTS, Similarity(4, 85))
+    expected = brute_force(ODD_TEXTS, Similarity(4, 85))
+    assert row_counts(queries.near_duplicate_classes(spark, odd_corpus_dir)) == expected
 
 
 def test_no_link_is_lost_between_blocks_and_cells(spark, monkeypatch, as_if_huge):
@@ -115,6 +116,15 @@ def test_no_link_is_lost_between_blocks_and_cells(spark, monkeypatch, as_if_huge
     assert row_counts(similarity_classes(documents(spark, rows), similarity)) == brute_force(rows, similarity)
 
 
+def test_links_are_counted_across_cells_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_TEXTS", 16)
+    rows = entangled_corpus() + ODD_TEXTS
+    sets = [shingles_of(text, 5) for _, text in rows]
+    n_links = (sum(is_link(own, other, 80) for other in sets) - bool(own) for own in sets)
+    expected = Counter(zip((doc_id for doc_id, _ in rows), n_links, strict=True))
+    assert row_counts(link_counts(documents(spark, rows))) == expected
+
+
 def test_one_whole_row_of_each_class_is_left(odd_docs):
     left = drop_near_duplicates(odd_docs)
     assert left.dtypes == odd_docs.dtypes
