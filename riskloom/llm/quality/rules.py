@@ -10,7 +10,7 @@ from riskloom.functions.sql import Sql, ident, literal
 from riskloom.llm.quality import chi_squared
 from riskloom.llm.quality.mcd import MinCovDet
 from riskloom.llm.quality.statistics import text_statistics
-from riskloom.operators import joins
+from riskloom.operators.joins import Lookup
 from riskloom.runtime import stage
 
 MIN_WORDS = 50
@@ -60,12 +60,12 @@ def assess_quality(
     rows = stage(counted.selectExpr(*results, f"{point} AS point", f"array({', '.join(circles)}) AS circles"))
 
     members = rows.where("point IS NOT NULL").selectExpr("explode(circles) AS cohort", "point")
-    large = _lookup(members.groupBy("cohort").count().where(f"count >= {min_peers}"))
+    large = Lookup.of(members.groupBy("cohort").count().where(f"count >= {min_peers}"))
     placed = rows.withColumn("cohort", F.expr("circles[0]"))
     for depth in range(1, len(circles)):
         narrower = F.expr(f"IF(count IS NULL, cohort, circles[{depth}])")
         placed = large.attach(placed, {"cohort": f"circles[{depth}]"}).withColumn("cohort", narrower).drop("count")
-    needed = _lookup(placed.where("point IS NOT NULL").select("cohort").distinct())
+    needed = Lookup.of(placed.where("point IS NOT NULL").select("cohort").distinct())
 
     estimator = MinCovDet([signal.floor for signal in SIGNALS], support)
     estimates = estimator.fit(needed.attach(members, ["cohort"], "inner"))
@@ -80,9 +80,3 @@ def assess_quality(
 
 def _as_text(names: Sequence[str]) -> Sql:
     return ", ".join(["''", *(f"string({ident(name)})" for name in names)])
-
-
-def _lookup(cohorts: DataFrame) -> joins.Lookup:
-    """Rows of one or two numbers, so their count bounds their size."""
-    table = stage(cohorts)
-    return joins.Lookup(table, small=table.count() <= joins.BROADCAST_ROWS)

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import Sql
+from riskloom.functions.sql import Sql, by_range
 from riskloom.llm.corpus import texts_of
 from riskloom.operators.ranking import with_position
 from riskloom.runtime import stage
@@ -151,9 +151,5 @@ def _shard_number(shards: Sequence[Stretch]) -> Sql:
 
 
 def _by_stretch(stretches: Sequence[Stretch], values: Sequence[Sql]) -> Sql:
-    """The value that belongs to the last stretch that begins at or before the row's key, by bisection."""
-    if len(values) == 1:
-        return values[0]
-    half = len(values) // 2
-    lower, upper = _by_stretch(stretches[:half], values[:half]), _by_stretch(stretches[half:], values[half:])
-    return f"IF(key < {stretches[half].low}L, {lower}, {upper})"
+    """The value that belongs to the last stretch that begins at or before the row's key."""
+    return by_range("key", [f"{stretch.low}L" for stretch in stretches[1:]], values)
