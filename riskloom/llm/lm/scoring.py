@@ -91,19 +91,20 @@ class LanguageModel:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = MaxEnt(weights.value, lexicon().masses, settings)
+            mass_logs = np.log(np.maximum(lexicon().masses, SMOOTHING))
             for batch in bounded(batches):
                 tokens, bounds = tokenize(batch["text"])
-                symbols, counts = lexicon().look_up(tokens)
-                context_logs = model.log_probabilities(Ragged(symbols, bounds)) - np.log(lexicon().masses[symbols])
-                unlisted_bounds = offsets_of(counts == 0)[bounds]
+                symbols, logs = lexicon().look_up(tokens)
+                context_logs = model.log_probabilities(Ragged(symbols, bounds)) - mass_logs.take(symbols)
+                unlisted_bounds = offsets_of(logs == 0)[bounds]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
                         "n_tokens": np.diff(bounds),
                         "n_listed": np.diff(bounds - unlisted_bounds),
-                        "listed_logs": Ragged(np.log10(counts + SMOOTHING) * (counts > 0), bounds).sums(),
+                        "listed_logs": Ragged(logs, bounds).sums(),
                         "context_logs": Ragged(context_logs, bounds).sums() / math.log(10),
-                        "unlisted": pa.ListArray.from_arrays(unlisted_bounds, tokens.to_binary().filter(counts == 0)),
+                        "unlisted": pa.ListArray.from_arrays(unlisted_bounds, tokens.to_binary().filter(logs == 0)),
                     }
                 )
 
@@ -117,11 +118,11 @@ def _local_updates(
     start = texts.sparkSession.sparkContext.broadcast(weights.copy())
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = MaxEnt(start.value.copy(), lexicon().masses, settings)
-        effort = np.zeros(len(model.weights), np.float32)
+        model = MaxEnt(start.value, lexicon().masses, settings)
+        effort = np.zeros(len(start.value), np.float32)
         for batch in bounded(batches):
             tokens, bounds = tokenize(batch["text"])
-            model.learn(Ragged(lexicon().look_up(tokens)[0], bounds), effort)
+            model.learn(Ragged(lexicon().symbols(tokens), bounds), effort)
         if effort.any():
             yield _updates(range(N_SLABS), TaskContext.get().partitionId(), model.weights - start.value, effort)
 
@@ -129,7 +130,7 @@ def _local_updates(
 
 
 def _averaged(updates: DataFrame, n_tasks: int) -> DataFrame:
-    """One update per slab, by a tree of averages. A task counts in a row by its effort, so rare features keep theirs."""
+    """One update per slab, by a tree of averages. In each row, a task counts by its effort there."""
 
     def average(key: tuple, group: pa.Table) -> pa.Table:
         group = group.sort_by("change")

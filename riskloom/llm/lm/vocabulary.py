@@ -4,6 +4,7 @@ The tokens of a text are its words, with A to Z in lower case, and then an end,
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,13 +17,14 @@ from riskloom.llm.batches import Ragged, bounded, lower_words
 from riskloom.llm.lm.maxent import N_SYMBOLS
 
 SMOOTHING = 0.1
-# Tasks know the counts of so many of the commonest words, none longer than this. All others are found by a join.
+# Tasks know the counts of up to so many of the commonest words, none longer than this. A join finds the others.
 LEXICON_WORDS = 2**18
 LEXICON_WORD_BYTES = 64
 WORDS_WITH_OWN_SYMBOL = 640
 
 _N_ENDINGS = 2**16
-_ENDING = "int(conv(hex(substring(concat(X'0000', word), -2)), 16, 10))"
+_ENDING = "substring(concat(X'0000', word), -2)"
+_COUNT_BAND = "floor(8 * log2(count))"
 
 
 def tokenize(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -39,6 +41,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
         for batch in batches:
             tokens = pa.chunked_array([tokenize(part["text"])[0].to_binary() for part in bounded([batch])], pa.binary())
             yield pa.RecordBatch.from_struct_array(tokens.value_counts()).rename_columns(["word", "count"])
+        pa.default_memory_pool().release_unused()
 
     counts = texts.select("text").mapInArrow(count, "word binary, count bigint")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -60,14 +63,13 @@ class Lexicon(NamedTuple):
 
     @classmethod
     def fit(cls, counts: DataFrame) -> Self:
-        short = counts.where(f"length(word) <= {LEXICON_WORD_BYTES}")
-        commonest = short.orderBy(F.desc("count"), "word").limit(LEXICON_WORDS).toArrow()
+        commonest = _commonest(counts.where(f"length(word) <= {LEXICON_WORD_BYTES}"))
         words, word_counts = commonest["word"].combine_chunks(), commonest["count"].to_numpy()
         own_masses = word_counts[:WORDS_WITH_OWN_SYMBOL] + SMOOTHING
 
         ending_masses = np.zeros(_N_ENDINGS)
         for ending, n_tokens, n_words in counts.groupBy(F.expr(_ENDING)).agg(F.sum("count"), F.count("*")).collect():
-            ending_masses[ending] = n_tokens + SMOOTHING * n_words
+            ending_masses[int.from_bytes(ending)] = n_tokens + SMOOTHING * n_words
         np.subtract.at(ending_masses, _endings(Ragged.of_binary(words[: len(own_masses)])), own_masses)
         n_shared = min(np.count_nonzero(ending_masses > SMOOTHING) + 1, N_SYMBOLS - len(own_masses))
         group_of_ending = np.minimum(_ranks(ending_masses), n_shared - 1)
@@ -80,13 +82,31 @@ class Lexicon(NamedTuple):
             words, word_counts, own_symbols, shared_symbols[group_of_ending], np.bincount(symbols, masses, N_SYMBOLS)
         )
 
+    def symbols(self, tokens: Ragged) -> np.ndarray:
+        return self._symbols(tokens, _places(tokens, self.words[: len(self.symbol_of_word)]))
+
     def look_up(self, tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of each token, and its count, which is 0 if it is not among the ``words``."""
-        places = pc.index_in(tokens.to_binary(), self.words).fill_null(len(self.words)).to_numpy()
-        symbols = self.symbol_of_ending[_endings(tokens)]
-        has_own = places < len(self.symbol_of_word)
-        symbols[has_own] = self.symbol_of_word[places[has_own]]
-        return symbols, np.append(self.counts, 0)[places]
+        """The symbol of each token, and the log10 of its smoothed count, or 0 if it is not among the ``words``."""
+        places = _places(tokens, self.words)
+        return self._symbols(tokens, places), np.append(np.log10(self.counts + SMOOTHING), 0).take(places)
+
+    def _symbols(self, tokens: Ragged, places: np.ndarray) -> np.ndarray:
+        own = np.append(self.symbol_of_word, np.int32(-1)).take(places, mode="clip")
+        return np.where(own >= 0, own, self.symbol_of_ending.take(_endings(tokens)))
+
+
+def _commonest(counts: DataFrame) -> pa.Table:
+    """At most ``LEXICON_WORDS``, in order. A histogram of the counts sets the limit, so the rest is never sorted."""
+    bands = sorted(counts.groupBy(F.expr(_COUNT_BAND)).agg(F.count("*")).collect(), reverse=True)
+    n_words = accumulate(size for _, size in bands)
+    too_rare = next((band for (band, _), total in zip(bands, n_words, strict=True) if total > LEXICON_WORDS), -1)
+    commonest = counts.where(f"{_COUNT_BAND} > {too_rare}").toArrow()
+    return commonest.sort_by([("count", "descending"), ("word", "ascending")])
+
+
+def _places(tokens: Ragged, words: pa.Array) -> np.ndarray:
+    """Where each token is among the ``words``; just beyond them if it is not."""
+    return pc.index_in(tokens.to_binary(), words).fill_null(len(words)).to_numpy()
 
 
 def _endings(words: Ragged) -> np.ndarray:
