@@ -38,13 +38,18 @@ def with_vector(df: DataFrame, array: Sql) -> DataFrame:
     return df.withColumn(FEATURES, array_to_vector(F.expr(array)))
 
 
-def lay_out(df: DataFrame, id_column: str, values: int) -> DataFrame:
+def lay_out(df: DataFrame, id_column: str, values: int, joined_to: DataFrame | None = None) -> DataFrame:
     """Checkpoint rows in even partitions, sorted by id, so that seeded training repeats itself exactly.
 
     MLlib seeds its sampling by partition, so their number follows from the table alone and not from the cluster.
+    A table that the rows are ``joined_to`` by id meets them in those partitions, so they still move only once.
     """
     tasks = max(math.isqrt(values // MIN_VALUES_PER_TASK), values // MAX_VALUES_PER_TASK, 1)
-    return checkpoint(df.repartition(tasks, ident(id_column)).sortWithinPartitions(ident(id_column)))
+    rows = df.repartition(tasks, ident(id_column))
+    if joined_to is not None:
+        # Spark sizes an array as one element and would take a packed table for small enough to broadcast.
+        rows = rows.join(joined_to.repartition(tasks, ident(id_column)).hint("merge"), id_column)
+    return checkpoint(rows.sortWithinPartitions(ident(id_column)))
 
 
 @dataclass(frozen=True)
