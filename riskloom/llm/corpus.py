@@ -9,8 +9,8 @@ from riskloom.operators.ranking import keep_first
 
 WORD = r"[^\x20\x09-\x0D]+"
 TEXT = "coalesce(string(text), '')"
-# Tells rows apart even where ids are null or repeated. Structs with nulls inside compare equal in a join.
-ROW_KEY = f"named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64({TEXT}))"
+# Tells rows apart even where ids are null or repeated.
+ROW_KEY = f"concat_ws(':', string(bigint(doc_id)), hex(xxhash64({TEXT})))"
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 

@@ -42,7 +42,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows without words all stay, but those that repeat one another's id and text stay only once.
     """
     rows = _labelled_rows(docs, similarity)
-    first = {"row_key": "min(struct(doc_id IS NULL, row_key)).row_key"}
+    first = {"row_key": "min(struct(doc_id IS NULL, doc_id, row_key)).row_key"}
     survivors = aggregate(rows.where("size > 0"), ["label"], first).select("row_key")
     return keep_rows(docs, survivors.union(rows.where("size = 0").select("row_key")))
 
