@@ -103,15 +103,15 @@ class Lookup:
 
     @classmethod
     def of(cls, df: DataFrame) -> Self:
-        """Compute ``df`` once into the shared folder, and see whether it may be broadcast."""
+        """Compute ``df`` once into the shared folder, and see whether it is small enough for one task."""
         table = checkpoint(df)
-        return cls(table, fits_broadcast(table))
+        return cls(table.coalesce(1), small=True) if fits_broadcast(table) else cls(table, small=False)
 
     def view(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
         """The lookup after a filter or projection. That keeps a small one small, and may shrink a large one enough."""
         narrowed = narrow(self.table)
         if not self.small and fits_broadcast(narrowed):
-            return type(self)(checkpoint(narrowed), small=True)
+            return type(self)(checkpoint(narrowed).coalesce(1), small=True)
         return type(self)(narrowed, self.small)
 
     def attach(self, rows: DataFrame, on: Sequence[str] | Mapping[str, Sql], how: str = "left") -> DataFrame:
