@@ -57,7 +57,7 @@ def shard_documents(docs: DataFrame, n_shards: int, group_key: Sql = BY_TEXT) ->
         "doc_id",
         "size",
         "text_crc32",
-        f"{_shard_number(shards)} AS shard",
+        f"{_place_among(shards)} AS shard",
         f"position - {_by_stretch(shards, first_rows)} AS slot",
     )
 
@@ -66,7 +66,7 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, group_key: Sql = BY_
     """Write ``doc_id`` and ``text`` to the folders ``shard=0``, ... of a new ``path``; many tasks share a shard."""
     rows = _measured(docs, group_key)
     shards = plan_shards(stage(rows.select("key", "size")), n_shards)
-    placed = rows.withColumn("shard", F.expr(_shard_number(shards))).orderBy("shard", "key", "doc_id")
+    placed = rows.withColumn("shard", F.expr(_place_among(shards))).orderBy("shard", "key", "doc_id")
     placed.select("doc_id", "text", "shard").write.partitionBy("shard").parquet(path)
 
 
@@ -133,21 +133,16 @@ def _measured(docs: DataFrame, group_key: Sql) -> DataFrame:
 
 def _divide(rows: DataFrame, coarse: Sequence[Stretch]) -> list[Stretch]:
     """Cut each of the ordered stretches into about ``FAN_OUT`` equal ranges of keys, and total the rows in them."""
-    parts = [
-        f"IF(key BETWEEN {low}L AND {high}L, array({place}L, shiftright(key, {_shift(high - low)})), NULL)"
-        for place, (low, high, _, _) in enumerate(coarse)
-    ]
-    inside = rows.withColumn("part", F.expr(_by_stretch(coarse, parts))).where("part IS NOT NULL")
-    totals = inside.groupBy("part").agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*")).drop("part")
-    return sorted(Stretch(*row) for row in totals.collect())
+    layouts = ", ".join(f"array({s.low}L, {s.high}L, {((s.high - s.low) // FAN_OUT).bit_length()})" for s in coarse)
+    low, high, shift = (f"array({layouts})[place][{field}]" for field in range(3))
+    placed = rows.withColumn("place", F.expr(_place_among(coarse)))
+    parts = placed.groupBy("place", F.expr(f"IF(key BETWEEN {low} AND {high}, shiftright(key, int({shift})), NULL)"))
+    totals = parts.agg(F.min("key"), F.max("key"), F.sum("size"), F.count("*")).collect()
+    return sorted(Stretch(*total) for _, part, *total in totals if part is not None)
 
 
-def _shift(width: int) -> int:
-    return (width // FAN_OUT).bit_length()
-
-
-def _shard_number(shards: Sequence[Stretch]) -> Sql:
-    return _by_stretch(shards, [str(number) for number in range(max(len(shards), 1))])
+def _place_among(stretches: Sequence[Stretch]) -> Sql:
+    return _by_stretch(stretches, [str(place) for place in range(max(len(stretches), 1))])
 
 
 def _by_stretch(stretches: Sequence[Stretch], values: Sequence[Sql]) -> Sql:
