@@ -43,7 +43,7 @@ class MaxEnt:
 
     def __init__(self, weights: np.ndarray, masses: np.ndarray, settings: Settings):
         self._settings = settings
-        self._gains = np.exp(weights, out=_on_cache_lines(weights.shape))
+        self._gains = np.exp(weights, dtype=np.float32, out=_on_cache_lines(weights.shape))
         by_class = np.maximum(masses, 1e-12).reshape(WIDTH, WIDTH)
         shares = np.vstack([by_class, by_class.sum(axis=1)])
         self._priors = (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)

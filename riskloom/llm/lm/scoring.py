@@ -55,7 +55,7 @@ class LanguageModel:
         counts = stage(count_tokens(texts))
         n_tokens, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
         lexicon = once_per_worker(spark, Lexicon, *Lexicon.fit(counts))
-        weights = np.zeros((2**settings.table_bits, WIDTH), np.float32)
+        weights = np.zeros((2**settings.table_bits, WIDTH), np.float16)
         for sync in range(settings.n_syncs):
             share = texts.where(f"pmod(xxhash64(doc_id, text), {settings.n_syncs}) = {sync}")
             for slab, _, change, _ in _averaged(_local_updates(share, lexicon, weights, settings), n_tasks).collect():
