@@ -13,6 +13,7 @@ from riskloom.functions.sql import literal
 from riskloom.llm.batches import Ragged, places_in_rows, slices_by_size
 from riskloom.llm.corpus import TEXT, on_whole_rows, texts_of
 from riskloom.llm.language.network import PAD, Network, Training
+from riskloom.operators.joins import Lookup
 from riskloom.operators.ranking import top_per_group
 from riskloom.runtime import spread
 
@@ -45,12 +46,7 @@ class LanguageIdentifier:
         The sample is bounded by the three limits: documents are drawn by hash, evenly from the languages, and each
         gives an excerpt from a drawn place. Without any such row, the identifier calls every text undetermined.
         """
-        labelled = texts_of(docs, "lang").where(f"lang IS NOT NULL AND text RLIKE {literal(_LETTER)}")
-        start = f"int(1 + pmod(xxhash64(text), greatest(length(text) - {excerpt_chars} + 1, 1)))"
-        excerpts = labelled.selectExpr(
-            "string(lang) AS lang", "xxhash64(doc_id, text) AS draw", f"substr(text, {start}, {excerpt_chars}) AS text"
-        )
-        drawn = top_per_group(excerpts, ["lang"], "draw", max_per_language)
+        drawn = top_per_group(_excerpts(docs, 2 * max_per_language, excerpt_chars), ["lang"], "draw", max_per_language)
         sample = drawn.orderBy("place", "lang").limit(max_documents).toArrow()
         if not sample.num_rows:
             return cls([], Network.random(1, training.hidden_size, np.random.default_rng(training.seed)))
@@ -96,6 +92,17 @@ class LanguageIdentifier:
         return F.when(text.rlike(_LETTER), identify(text)).otherwise(undetermined) if self.languages else undetermined
 
 
+def _excerpts(docs: DataFrame, per_language: int, n_chars: int) -> DataFrame:
+    """Of about so many documents of each language. They are drawn before any shuffle, so no language floods a task."""
+    labelled = texts_of(docs, "lang").where(f"lang IS NOT NULL AND text RLIKE {literal(_LETTER)}")
+    sized = Lookup.of(labelled.groupBy("lang").count()).attach(labelled, ["lang"])
+    drawn = sized.selectExpr("*", "xxhash64(doc_id, text) / pow(2, 64) + 0.5D AS draw")
+    start = f"int(1 + pmod(xxhash64(text), greatest(length(text) - {n_chars} + 1, 1)))"
+    return drawn.where(f"draw * count <= {per_language}").selectExpr(
+        "string(lang) AS lang", "draw", f"substr(text, {start}, {n_chars}) AS text"
+    )
+
+
 def _pooled(network: Network, column: pa.Array) -> np.ndarray:
     texts = Ragged.of_binary(column)
     sums = [network.probabilities(symbols).sum(axis=1).T for symbols in _windows(network, texts)]
