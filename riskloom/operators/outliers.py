@@ -70,8 +70,17 @@ def standardize(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def clip_extreme_columns(df: DataFrame, names: Sequence[str], trigger: float = NEAR_OVERFLOW) -> DataFrame:
     """Clip the outermost thousandth at both ends of those columns whose magnitude exceeds ``trigger``."""
+    return clip_to_bounds(df, names, extreme_bounds(df, names, trigger))
+
+
+def extreme_bounds(df: DataFrame, names: Sequence[str], trigger: float = NEAR_OVERFLOW) -> dict[str, Sequence[float]]:
+    """The quantiles ``EXTREME_TAILS`` of those columns whose largest finite magnitude exceeds ``trigger``."""
     extreme = [name for name, s in summarize(df, names).items() if s.count and s.magnitude > trigger]
-    bounds = column_quantiles(df, extreme, EXTREME_TAILS)
+    return column_quantiles(df, extreme, EXTREME_TAILS)
+
+
+def clip_to_bounds(df: DataFrame, names: Sequence[str], bounds: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Make all named columns finite, and clip those that have a lower and an upper bound."""
     formulas = {name: clip(ident(name), literal(low), literal(high)) for name, (low, high) in bounds.items()}
     return _rewrite(df, names, formulas)
 

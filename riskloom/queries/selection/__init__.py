@@ -12,6 +12,7 @@ from riskloom.operators import expansion, redundancy
 from riskloom.operators.columns import cells, local_table, name_of_column, select_columns
 from riskloom.operators.information import most_informative
 from riskloom.operators.profile import summarize
+from riskloom.plans.screening import screen_features
 from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import read_table, save_table
 
@@ -63,6 +64,12 @@ def mutual_information_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_informative(features, model_features(features), LABEL, 20)
 
 
+def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric application column and side file after cleaning, and its place by what it tells about the label."""
+    applications, side_features = (read_table(spark, data_dir, name) for name in ("loan_applications", "side_features"))
+    return screen_features(applications, side_features, scratch_folder(spark, "screening"))
+
+
 def nonlinear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five bent versions of every saved numeric feature: squared, cube, root, logarithm and exponential."""
     features = _saved_features(spark, data_dir)
