@@ -81,10 +81,14 @@ class Examples:
 
         return {fold: without(fold) for fold in range(1, n_folds + 1)}
 
+    def count_classes(self) -> tuple[int, int]:
+        """The number of rows with label 0 and with label 1."""
+        by_class = (f"count_if({ident(self.label)} = {wanted})" for wanted in (0, 1))
+        return self.class_counts or tuple(self.rows.selectExpr(*by_class).first())
+
     def positive_rate(self) -> float | None:
         """The share of label 1 among the labelled rows, if there are any."""
-        by_class = (f"count_if({ident(self.label)} = {wanted})" for wanted in (0, 1))
-        negatives, positives = self.class_counts or self.rows.selectExpr(*by_class).first()
+        negatives, positives = self.count_classes()
         return positives / (negatives + positives) if negatives or positives else None
 
     def sliced(self, positions: Sequence[int]) -> Self:

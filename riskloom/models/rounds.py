@@ -1,0 +1,63 @@
+"""A boosted MLlib model as it stood after each of its rounds."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.operators.columns import aggregate
+from riskloom.runtime import scratch_folder
+
+_LEAVES_ONLY = {"leafCol": "leaves", "probabilityCol": "", "predictionCol": "", "rawPredictionCol": ""}
+
+
+class RoundResult(NamedTuple):
+    """The mean log loss, in nats, and the mean probability of label 1."""
+
+    loss: float
+    mean_score: float
+
+
+def measure_rounds(model: GBTClassificationModel, rows: DataFrame) -> list[RoundResult]:
+    """The result on rows with ``features`` and ``label`` after every round, from one scan that shuffles only sums."""
+    steps = _leaf_steps(rows.sparkSession, model)
+    rounds = np.arange(len(steps))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_rows, losses, scores = np.zeros((3, len(rounds)))
+        for batch in batches:
+            leaves = batch["leaves"].flatten().to_numpy().reshape(-1, len(rounds)).astype(np.intp)
+            log_odds = steps[rounds, leaves].cumsum(axis=1)
+            loss_if_positive = np.logaddexp(0, -log_odds)
+            n_rows += len(batch)
+            losses += loss_if_positive.sum(axis=0) + log_odds[batch["label"].to_numpy() == 0].sum(axis=0)
+            scores += np.exp(-loss_if_positive).sum(axis=0)
+        yield pa.record_batch({"round": rounds, "n_rows": n_rows, "loss": losses, "score": scores})
+
+    routed = model.transform(rows, {model.getParam(name): value for name, value in _LEAVES_ONLY.items()})
+    leaves = routed.select("label", vector_to_array("leaves", "float32").alias("leaves"))
+    sums = leaves.mapInArrow(add_up, "round bigint, n_rows double, loss double, score double")
+    means = aggregate(sums, ["round"], {name: f"sum({name}) / sum(n_rows)" for name in ("loss", "score")})
+    return [RoundResult(loss, score) for _, loss, score in sorted(means.collect())]
+
+
+def first_rounds(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model of only the first ``count`` trees. MLlib offers this constructor on the JVM alone."""
+    whole, model_of = model._java_obj, spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(model_of(model.uid, whole.trees()[:count], whole.treeWeights()[:count]))
+
+
+def _leaf_steps(spark: SparkSession, model: GBTClassificationModel) -> np.ndarray:
+    """What each leaf of each tree adds to the log odds. A saved model lists its nodes in the order of leaf numbers."""
+    model.save(folder := scratch_folder(spark, "trees"))
+    leaves = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").where("leftChild < 0")
+    by_tree = aggregate(leaves, ["treeID"], {"values": "sort_array(collect_list(struct(id, prediction))).prediction"})
+    predictions, weights = dict(by_tree.collect()), model.treeWeights
+    steps = np.zeros((len(weights), max(map(len, predictions.values()))))
+    for tree, values in predictions.items():
+        steps[tree, : len(values)] = 2 * weights[tree] * np.array(values)
+    return steps

@@ -1,11 +1,29 @@
-"""Early stopping: how long to train, judged on a watched share of the training rows."""
+"""Early stopping: how long to train, judged on rows that are watched and not fitted."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
 
+from riskloom.models.classifier import Classifier
 from riskloom.operators.ranking import ROW_IN_PARTITION
 
+Step = TypeVar("Step")
+
+
+@dataclass(frozen=True)
+class StoppedFit(Generic[Step]):
+    """The ``log`` of all rounds or epochs, and the classifier as it stood after the first ``best_length`` of them."""
+
+    classifier: Classifier
+    log: Sequence[Step]
+    best_length: int
+
+    @property
+    def best(self) -> Step:
+        return self.log[self.best_length - 1]
+
 
 def split_off_watched(rows: DataFrame, one_in: int) -> tuple[DataFrame, DataFrame]:
     """The rows to fit and the rows to watch: the first of every ``one_in`` in a partition of checkpointed examples.

@@ -44,6 +44,13 @@ def latest_version(spark: SparkSession, path: str) -> Version | None:
     return None
 
 
+def require_version(spark: SparkSession, path: str) -> Version:
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"There is no finished output at {path}.")
+    return version
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None], notes: Mapping[str, Any]) -> Version:
     """Have ``write`` fill a new folder, then declare it the current version. ``notes`` must fit JSON."""
     files = Files(spark)
