@@ -160,6 +160,24 @@ REPAYMENT = History(
 
 FULL_HISTORY = AMOUNT_CHANGES | TIMING | SEQUENCE | DIVERSITY | REPAYMENT
 
+# All that the full history reads of an application.
+HISTORY_INPUTS = (
+    ID,
+    LABEL,
+    "name_contract_type",
+    "code_gender",
+    "name_education_type",
+    "organization_type",
+    "amt_income_total",
+    "amt_credit",
+    "amt_goods_price",
+    "ext_source_1",
+    "days_birth",
+    "days_employed",
+    "days_registration",
+    "days_id_publish",
+)
+
 
 def label_tally(n_folds: int) -> History:
     """The applicant's label counts by ``fold``, from which default rates that are safe to train on follow."""
