@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.credit.neighbors import NEIGHBOR_PREFIX, NEIGHBORS
 from riskloom.credit.schema import ID
 from riskloom.models.boosting import BoostedTrees
-from riskloom.plans import boosted_scoring, incremental, neural_scoring
+from riskloom.models.neural import EpochTraining
+from riskloom.plans import boosted_scoring, early_stopping, incremental, neural_scoring, saved_chain
 from riskloom.plans.dense_table import DenseOptions, build_dense_table
 from riskloom.plans.feature_table import ALL_STAGES, FeatureOptions, build_feature_table, export_as_csv
 from riskloom.plans.full_run import lines_to_submissions
 from riskloom.plans.ingest import ORIGIN, ingest_applications
 from riskloom.plans.neighbor_tables import save_neighbor_features
+from riskloom.plans.screening import SELECTED_FEATURES, screen_features
 from riskloom.plans.subset_search import search_neighbor_subsets
 from riskloom.queries import all_queries
 from riskloom.runtime import build_session
@@ -32,12 +34,16 @@ STREAMS = ("ingest", "history", "encodings", "matches", "scores")
 
 OPTIONS = {
     "--applications": {"help": "the table of stored applications"},
-    "--side-features": {"help": "a folder of neighbour CSV files, or their rows as a .parquet table"},
+    "--side-features": {"help": "a folder of CSV side files, or their rows as a .parquet table"},
     "--template": {"help": "a table of the ids that the submission must list"},
     "--all-stages": {"action": "store_true", "help": "add nonlinear, interaction and fresh neighbour features"},
     "--sizes": {"type": int, "nargs": "+", "default": [NEIGHBORS], "help": "neighbourhood sizes"},
     "--max-trees": {"type": int, "default": BoostedTrees.max_trees, "help": "the most trees per model"},
     "--patience": {"type": int, "default": BoostedTrees.patience, "help": "stop after so many trees without gain"},
+    "--max-epochs": {"type": int, "default": EpochTraining.max_epochs, "help": "the most epochs"},
+    "--epoch-patience": {"type": int, "default": EpochTraining.patience, "help": "stop after so many without gain"},
+    "--chain": {"help": "the folder 'chain' that fit-chain wrote"},
+    "--select": {"type": int, "default": SELECTED_FEATURES, "help": "how many features to select"},
     "--categories": {"nargs": "+", "help": "the text columns to encode; by default all"},
     "--drop": {"nargs": "*", "default": DenseOptions.dropped, "help": "features too sparse to fill"},
     "--batch-size": {"type": int, "default": DenseOptions.batch_size, "help": "rows per imputation batch"},
@@ -84,6 +90,10 @@ class Jobs:
         options = replace(options, categories=self.args.categories)
         build_feature_table(self._input(), self.args.output, self._side_features(), options)
 
+    def screen(self) -> None:
+        """Clean the numeric columns of applications and all side files, and select the most informative."""
+        screen_features(self._input(), self._side_features(prefix=""), self.args.output, self.args.select)
+
     def export(self) -> None:
         """Save a feature table as train and test CSV tables."""
         export_as_csv(self._input(), self.args.output)
@@ -98,6 +108,18 @@ class Jobs:
         """Go from a saved feature table to a submission with boosted trees."""
         boosted_scoring.score_saved_features(self._input(), self.args.output, self._trees())
 
+    def rounds(self) -> None:
+        """Log each fold's losses round by round, stop with patience, and submit from the best rounds."""
+        early_stopping.boost_until_best(self._input(), self.args.output, self._trees())
+
+    def fit_chain(self) -> None:
+        """Fit all features and the fold models on applications, and save them for score-new."""
+        saved_chain.fit_chain(self._input(), self.args.output, self._trees())
+
+    def score_new(self) -> None:
+        """Score the new applications of a feed from a saved chain."""
+        saved_chain.score_feed(self._input(), self.args.chain, self.args.output)
+
     def subsets(self) -> None:
         """Find the best combination of saved neighbour features and submit with it."""
         search_neighbor_subsets(self._input(), self._side_features(), self.args.output, self._template(), self._trees())
@@ -110,6 +132,16 @@ class Jobs:
         """Go from a feature table to a submission with a tuned neural network."""
         neural_scoring.score_with_search(self._input(), self.args.output, self._neural_plan())
 
+    def epochs(self) -> None:
+        """Log a network's AUC epoch by epoch, stop with patience, and submit from the best epoch."""
+        settings = EpochTraining(patience=self.args.epoch_patience, max_epochs=self.args.max_epochs)
+        early_stopping.train_until_best(self._input(), self.args.output, settings)
+
+    def tune_training(self) -> None:
+        """Search how to train the network, with every fit stopped early, and submit with the best settings."""
+        plan = self._with_budget(early_stopping.TRAINING_SEARCH)
+        early_stopping.search_training_settings(self._input(), self.args.output, plan)
+
     def refit(self) -> None:
         """Score a feature table with the best network of a saved search log."""
         log = (open_table(self.spark, path) for path in (self.args.trial_table, self.args.report_table))
@@ -160,11 +192,11 @@ class Jobs:
             raise SystemExit("This job needs --applications.")
         return open_table(self.spark, self.args.applications)
 
-    def _side_features(self) -> DataFrame | None:
+    def _side_features(self, prefix: str = NEIGHBOR_PREFIX) -> DataFrame | None:
         path = self.args.side_features
         if path and path.endswith(".parquet"):
             return self.spark.read.parquet(path)
-        return read_side_tables(self.spark, path, ID, NEIGHBOR_PREFIX) if path else None
+        return read_side_tables(self.spark, path, ID, prefix) if path else None
 
     def _template(self) -> DataFrame | None:
         return open_table(self.spark, self.args.template) if self.args.template else None
@@ -173,7 +205,9 @@ class Jobs:
         return BoostedTrees(max_trees=self.args.max_trees, patience=self.args.patience)
 
     def _neural_plan(self) -> neural_scoring.NeuralPlan:
-        plan = NEURAL_PLANS[self.args.ranges]
+        return self._with_budget(NEURAL_PLANS[self.args.ranges])
+
+    def _with_budget(self, plan: neural_scoring.NeuralPlan) -> neural_scoring.NeuralPlan:
         return plan.with_budget(self.args.trials) if self.args.trials else plan
 
 
@@ -193,12 +227,18 @@ def build_parser() -> argparse.ArgumentParser:
     add(Jobs.ingest)
     add(Jobs.neighbors, "--sizes")
     add(Jobs.features, "--side-features", "--all-stages", "--categories")
+    add(Jobs.screen, "--select", required=["--side-features"])
     add(Jobs.export)
     add(Jobs.score, "--side-features", "--template", *boosting)
     add(Jobs.score_saved, *boosting)
+    add(Jobs.rounds, *boosting)
+    add(Jobs.fit_chain, *boosting)
+    add(Jobs.score_new, required=["--chain"])
     add(Jobs.subsets, "--template", *boosting, required=["--side-features"])
     add(Jobs.dense, "--drop", "--batch-size")
     add(Jobs.neural, "--ranges", "--trials")
+    add(Jobs.epochs, "--max-epochs", "--epoch-patience")
+    add(Jobs.tune_training, "--trials")
     add(Jobs.refit, required=["--trial-table", "--report-table"])
     add(Jobs.full_run, *boosting, "--ranges", "--trials")
     add(Jobs.merge, "--applications")

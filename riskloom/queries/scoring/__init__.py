@@ -13,7 +13,7 @@ from riskloom.models.examples import Examples
 from riskloom.models.forest import BaggedForest
 from riskloom.models.neural import NeuralNetwork
 from riskloom.operators.trials import STARTUP_TRIALS
-from riskloom.plans import boosted_scoring, neural_scoring
+from riskloom.plans import boosted_scoring, early_stopping, neural_scoring, saved_chain
 from riskloom.plans.dense_table import build_dense_table
 from riskloom.plans.full_run import lines_to_submissions
 from riskloom.plans.neural_scoring import HELD_OUT, NARROW, WIDE, NeuralPlan
@@ -63,6 +63,12 @@ def boosted_scoring_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return boosted_scoring.score_saved_features(features, scratch_folder(spark, "boosted"))
 
 
+def boosted_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The losses of each fold after every round of boosting, until 100 rounds have brought no gain."""
+    features = read_table(spark, data_dir, "saved_features")
+    return early_stopping.boost_until_best(features, scratch_folder(spark, "rounds"))
+
+
 def credit_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from cross-validated boosted trees on all features, built from the raw applications."""
     return boosted_scoring.score_applications(
@@ -73,6 +79,23 @@ def credit_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Some features and the score of the feed's new applications, from a chain saved for the stored ones."""
+    folder = scratch_folder(spark, "chain")
+    saved_chain.fit_chain(read_table(spark, data_dir, "loan_applications"), folder)
+    return saved_chain.score_feed(read_table(spark, data_dir, "application_feed"), f"{folder}/chain", folder).select(
+        ID,
+        "feed_id",
+        "income_type_ratio",
+        "ext_source_cut_mean",
+        "user_max_concurrent_loans",
+        "user_target_mean",
+        "organization_type_target_encoded",
+        "organization_type_woe",
+        "score",
+    )
+
+
 def subset_search_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of the saved neighbour features, ranked by out-of-fold AUC."""
     return search_neighbor_subsets(
@@ -88,6 +111,34 @@ def neural_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(cross_validate(NeuralNetwork(), _dense_examples(spark, data_dir), N_FOLDS))
 
 
+def neural_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A network's AUC on its training and held-out rows after every epoch, until 15 epochs have brought no gain."""
+    features = read_table(spark, data_dir, "saved_features")
+    return early_stopping.train_until_best(features, scratch_folder(spark, "epochs"))
+
+
+def training_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a search for how to train the network, with every fit stopped on its left-out fold.
+
+    L-BFGS has no learning rate or batch size; the scale of the first weights and the steps per epoch are searched.
+    """
+    features, plan = read_table(spark, data_dir, "saved_features"), early_stopping.TRAINING_SEARCH
+    output = scratch_folder(spark, "training-search")
+    return early_stopping.search_training_settings(features, output, plan.with_budget(SHORT_SEARCH)).selectExpr(
+        "trial_no",
+        "fold",
+        "'initial_scale' AS float_name",
+        "initial_scale AS float_value",
+        "'epoch_iterations' AS choice_name",
+        "string(epoch_iterations) AS choice_value",
+        "n_epochs",
+        "best_epoch",
+        "auc",
+        "trial_state",
+        "is_best",
+    )
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a search for network settings, fold by fold. The network has no learning rate."""
     plan = NARROW.with_budget(LOGGED_SEARCH)
