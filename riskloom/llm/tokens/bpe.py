@@ -1,7 +1,13 @@
-"""Byte-level BPE encoding and decoding from a ``tokenizer.json``, without the ``tokenizers`` library."""
+"""Byte-level BPE encoding and decoding from a ``tokenizer.json``.
+
+The ``tokenizers`` library is asked only which characters it takes for letters and digits, as that depends on its
+version of Unicode.
+"""
 
 import json
+import sys
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -10,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex, normalizers
 
 from riskloom.llm.batches import Ragged, bounded, offsets_of, once_per_worker
 from riskloom.llm.corpus import set_aside, texts_of
@@ -56,7 +63,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 class ByteLevelBpe:
     """The vocabulary, merges and special tokens of one tokenizer, applied to batches."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, pattern: str | None = None):
         tokenizer = json.loads(definition)
         _require_plain_byte_level(tokenizer)
         vocabulary = tokenizer["model"]["vocab"]
@@ -71,7 +78,7 @@ class ByteLevelBpe:
         self._special_tokens = pa.array(special, pa.string())
         self._special_ids = pa.array([number.to_bytes(4, "little") for number in special.values()], pa.binary())
         self._special = regex.compile(r"(\L<tokens>)" if special else "(?!)", tokens=[*special], ignore_unused=True)
-        self._word = regex.compile(WORD_PATTERN)
+        self._ascii_word, self._word = regex.compile(WORD_PATTERN), regex.compile(pattern or word_pattern())
         self._encoder = ChunkEncoder(self._encode_chunks, special, cut=not any(map(str.isspace, "".join(special))))
 
         to_bytes = {ord(letter): byte for byte, letter in enumerate(letters)}
@@ -96,16 +103,31 @@ class ByteLevelBpe:
         return Ragged.of_binary(ids, TOKEN_ID).join_rows(offsets_of(list(map(len, split))))
 
     def _split(self, text: str) -> list[str]:
-        words = []
+        words, word = [], self._ascii_word if text.isascii() else self._word
         for place, part in enumerate(self._special.split(text)):
-            words += [part] if place % 2 else self._word.findall(part)
+            words += [part] if place % 2 else word.findall(part)
         return words
 
 
+@cache
+def word_pattern() -> str:
+    """``WORD_PATTERN`` without the letters and digits that ``tokenizers`` is too old to know and sees as symbols."""
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    pattern = f"(?V1){WORD_PATTERN}"
+    for category in (r"\p{L}", r"\p{N}"):
+        known_here = "".join(regex.findall(f"{category}+", characters))
+        too_new = np.array([*map(ord, normalizers.Replace(Regex(f"{category}+"), "").normalize_str(known_here))])
+        if len(too_new):
+            runs = np.split(too_new, np.flatnonzero(np.diff(too_new) > 1) + 1)
+            ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+            pattern = pattern.replace(category, f"[{category}--[{ranges}]]")
+    return pattern
+
+
 def _shared_codec(spark: SparkSession, path: str) -> Callable[[], ByteLevelBpe]:
     definition = Path(path).read_text(encoding="utf-8")
     _require_plain_byte_level(json.loads(definition))
-    return once_per_worker(spark, ByteLevelBpe, definition)
+    return once_per_worker(spark, ByteLevelBpe, definition, word_pattern())
 
 
 def _require_plain_byte_level(tokenizer: dict) -> None:

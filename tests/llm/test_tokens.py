@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import sys
 import zlib
 from collections import Counter
 from functools import cache
@@ -10,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -68,6 +70,13 @@ def test_any_mix_of_spaces_and_scripts_is_encoded_like_the_whole_text(kind, name
     assert encoded(encoder(kind, name), batch) == [library_ids(name, text) for text in batch]
 
 
+def test_every_character_parts_words_as_in_the_library():
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # Only after a letter or digit is the contraction a word of its own.
+    batch = ["'s".join(characters[first : first + 1000]) + "'s" for first in range(0, len(characters), 1000)]
+    assert encoded(encoder(ByteLevelBpe, BYTE_TOKENIZER), batch) == [library_ids(BYTE_TOKENIZER, t) for t in batch]
+
+
 def test_words_on_both_sides_of_the_short_limit_merge_alike():
     batch = [(unit * length)[:length] for unit in ("a", "=", "thethe", "ab ", "é中") for length in (47, 96, 97, 700)]
     assert encoded(encoder(ByteLevelBpe, BYTE_TOKENIZER), batch) == [library_ids(BYTE_TOKENIZER, t) for t in batch]
