@@ -1,8 +1,8 @@
 """A log-linear model of the next symbol, with hashed features and a class-factored softmax (Goodman, 2001).
 
-There are ``WIDTH`` classes of ``WIDTH`` symbols, and P(symbol | history) = P(class | history) P(symbol | class,
-history). A feature is the symbols at some distances back. It is hashed to one row of weights for the first factor
-and, together with the class, to another for the second, so a token touches a few short rows of the table and no more.
+P(symbol | history) is the product of one softmax for each node on the symbol's path through a ``ClassTree``. A feature
+is the symbols at some distances back. Together with a node it is hashed to one row of weights, so a token touches a
+few short rows of the table and no more.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,11 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 
 from riskloom.llm.batches import Ragged, places_in_rows, scramble
+from riskloom.llm.lm.classes import WIDTH, ClassTree
 
-WIDTH = 32
-N_SYMBOLS = WIDTH**2
-
-_BEFORE_TEXT = N_SYMBOLS
+_BEFORE_TEXT = np.uint64(2**63)
 _TOKENS_PER_BATCH = 2048
 _ROWS_IN_CACHE = 1024
 _WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
@@ -36,17 +34,14 @@ class Settings:
 
 
 class MaxEnt:
-    """``masses`` are the symbols' frequencies. They are the biases, so zero ``weights`` make a unigram model.
+    """The priors of the ``tree`` are the biases, so zero ``weights`` make a unigram model.
 
     Weights are held as their exponentials, which turns a softmax into a product of rows and one sum.
     """
 
-    def __init__(self, weights: np.ndarray, masses: np.ndarray, settings: Settings):
-        self._settings = settings
+    def __init__(self, weights: np.ndarray, tree: ClassTree, settings: Settings):
+        self._tree, self._settings = tree, settings
         self._gains = np.exp(weights, dtype=np.float32, out=_on_cache_lines(weights.shape))
-        by_class = np.maximum(masses, 1e-12).reshape(WIDTH, WIDTH)
-        shares = np.vstack([by_class, by_class.sum(axis=1)])
-        self._priors = (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
 
     @property
     def weights(self) -> np.ndarray:
@@ -55,15 +50,15 @@ class MaxEnt:
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """The natural logarithm of the probability of each symbol of the texts."""
         logs = []
-        for rows, factors, targets in self._batches(self._examples(texts)):
+        for tokens, rows, factors, targets in self._batches(self._examples(texts)):
             odds, totals = self._odds(rows, factors)
-            logs.append(np.log(odds.take(targets) / totals).reshape(2, -1).sum(axis=0))
+            logs.append(np.bincount(tokens, np.log(odds.take(targets) / totals)))
         return np.concatenate(logs)
 
     def learn(self, texts: Ragged, effort: np.ndarray) -> None:
         """Descend on the texts' symbols in random order. ``effort`` sums the squared gradients of each row."""
         shuffled = self._examples(texts).take(np.random.default_rng(0).permutation(len(texts.values)), axis=0)
-        for rows, factors, targets in self._batches(shuffled):
+        for _, rows, factors, targets in self._batches(shuffled):
             errors, totals = self._odds(rows, factors)
             errors *= np.reciprocal(totals)[:, None]
             errors.ravel()[targets] -= 1
@@ -84,29 +79,29 @@ class MaxEnt:
 
     def _examples(self, texts: Ragged) -> np.ndarray:
         """For each token, the hashes of its features and then its symbol. No feature looks into another text."""
-        places, columns = places_in_rows(texts.lengths), []
+        symbols, places, columns = texts.values.astype(np.uint64), places_in_rows(texts.lengths), []
         for number, distances in enumerate(self._settings.features, 1):
-            keys = np.full(len(places), number, np.int64)
+            keys = np.repeat(scramble(np.array([number], np.uint64)), len(places))
             for distance in distances:
-                keys = keys * 2 * N_SYMBOLS + np.where(places < distance, _BEFORE_TEXT, np.roll(texts.values, distance))
-            columns.append(scramble(keys.view(np.uint64)) >> (64 - self._settings.table_bits))
-        return np.stack([*columns, texts.values], axis=1, dtype=np.int32, casting="unsafe")
+                keys = scramble(keys + np.where(places < distance, _BEFORE_TEXT, np.roll(symbols, distance)))
+            columns.append(keys)
+        return np.stack([*columns, symbols], axis=1)
 
     def _batches(self, examples: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each token makes two choices among ``WIDTH``: its class, which is factor ``WIDTH``, and its place there.
+        """Each token makes one choice among ``WIDTH`` at every node on the path to its symbol.
 
-        For each choice this gives the rows of its features, its factor, and its outcome as a place in the flat odds.
+        For each choice this gives its token, the rows of its features, its row of priors, and its outcome as a place
+        in the flat odds.
         """
-        firsts = np.arange(2 * _TOKENS_PER_BATCH) * WIDTH
         for start in range(0, len(examples), _TOKENS_PER_BATCH):
-            batch = examples[start : start + _TOKENS_PER_BATCH].T.astype(np.intp, order="C")
-            classes = batch[-1] // WIDTH
-            factors = np.concatenate([np.full_like(classes, WIDTH), classes])
-            rows = (np.hstack([batch[:-1], batch[:-1]]) + factors) & (len(self._gains) - 1)
-            yield rows, factors, np.concatenate([classes, batch[-1] - classes * WIDTH]) + firsts[: len(factors)]
+            batch = np.ascontiguousarray(examples[start : start + _TOKENS_PER_BATCH].T)
+            tokens, nodes, factors, branches = self._tree.choices(batch[-1].view(np.int64))
+            rows = batch[:-1].take(tokens, axis=1) * (scramble(nodes.view(np.uint64)) | 1)
+            rows >>= 64 - self._settings.table_bits
+            yield tokens, rows.view(np.int64), factors, branches + np.arange(0, len(tokens) * WIDTH, WIDTH)
 
     def _odds(self, rows: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        odds = _take_rows(self._priors, factors)
+        odds = _take_rows(self._tree.priors, factors)
         for start in range(0, len(odds), _ROWS_IN_CACHE):
             for feature_rows in rows[:, start : start + _ROWS_IN_CACHE]:
                 odds[start : start + _ROWS_IN_CACHE] *= _take_rows(self._gains, feature_rows)

@@ -11,12 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import literal
+from riskloom.functions.sql import Sql
 from riskloom.llm.batches import Ragged, bounded, offsets_of, once_per_worker
 from riskloom.llm.corpus import texts_of
-from riskloom.llm.lm.maxent import WIDTH, MaxEnt, Settings
-from riskloom.llm.lm.vocabulary import SMOOTHING, Lexicon, count_tokens, tokenize
-from riskloom.operators.joins import skew_join
+from riskloom.llm.lm.classes import WIDTH, ClassTree
+from riskloom.llm.lm.maxent import MaxEnt, Settings
+from riskloom.llm.lm.vocabulary import SMOOTHING, Spectrum, Vocabulary
 from riskloom.runtime import spread, stage
 
 # The table of weights is averaged in so many slabs, each from at most so many tasks at a time.
@@ -24,43 +24,47 @@ N_SLABS = 256
 FAN_IN = 256
 
 _UPDATE = "slab bigint, task bigint, change binary, effort binary"
-_PARTIAL_SCORE = (
-    "doc_id bigint, n_tokens bigint, n_listed bigint, listed_logs double, context_logs double, unlisted array<binary>"
-)
+_SCORE = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """P(word | history) = P(symbol | history) P(word | symbol); see ``MaxEnt`` and ``Lexicon``.
+    """P(word | history) over the whole counted vocabulary; see ``MaxEnt`` and ``Vocabulary``.
 
-    ``counts`` is the whole vocabulary and stays on the cluster. The lexicon and the weights have fixed sizes.
+    The vocabulary and the encoded ``corpus`` stay on the cluster. The weights have a fixed size.
     """
 
-    counts: DataFrame
-    n_tokens: int
-    n_distinct: int
-    lexicon: Callable[[], Lexicon]
+    vocabulary: Vocabulary
+    corpus: DataFrame
+    tree: Callable[[], ClassTree]
     weights: np.ndarray
     settings: Settings
 
     @classmethod
-    def fit(cls, docs: DataFrame, settings: Settings = Settings()) -> Self:
-        """Count and learn from every token of every row, repeated rows included.
+    def fit(cls, docs: DataFrame, settings: Settings = Settings(), held_out: Sql = "false") -> Self:
+        """Count and learn from every token of every row whose ``doc_id`` is not ``held_out``, repeated rows included.
 
         Counts are exact. The weights depend a little on how the rows are partitioned. Without any rows, every token
         is the unseen word, which has probability 1.
         """
-        spark, scan = docs.sparkSession, texts_of(docs)
-        texts, n_tasks = spread(scan), scan.rdd.getNumPartitions()
-        counts = stage(count_tokens(texts))
-        n_tokens, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
-        lexicon = once_per_worker(spark, Lexicon, *Lexicon.fit(counts))
+        spark, texts, is_training = docs.sparkSession, spread(texts_of(docs)), f"({held_out}) IS NOT TRUE"
+        vocabulary = Vocabulary.fit(texts.where(is_training))
+        spectrum = vocabulary.spectrum
+        tree = once_per_worker(spark, ClassTree.of, spectrum.counts + SMOOTHING, spectrum.sizes)
+        corpus = stage(vocabulary.encode(texts))
+        training = spread(corpus.where(is_training))
+        n_tasks = training.rdd.getNumPartitions()
         weights = np.zeros((2**settings.table_bits, WIDTH), np.float16)
         for sync in range(settings.n_syncs):
-            share = texts.where(f"pmod(xxhash64(doc_id, text), {settings.n_syncs}) = {sync}")
-            for slab, _, change, _ in _averaged(_local_updates(share, lexicon, weights, settings), n_tasks).collect():
+            shares = training.where(f"pmod(draw, {settings.n_syncs}) = {sync}")
+            updates = _local_updates(shares, spectrum, tree, weights, settings)
+            for slab, _, change, _ in _averaged(updates, n_tasks).collect():
                 weights.reshape(N_SLABS, -1)[slab] += np.frombuffer(change, np.float16)
-        return cls(counts, n_tokens or 0, n_distinct, lexicon, weights, settings)
+        return cls(vocabulary, corpus, tree, weights, settings)
+
+    @property
+    def n_tokens(self) -> int:
+        return self.vocabulary.spectrum.n_tokens
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, the ``n_known`` of them seen in training, and two scores.
@@ -68,65 +72,49 @@ class LanguageModel:
         ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a unigram model with
         additive ``SMOOTHING``. A null or empty text is its end token alone. Ids are only passed on.
         """
-        partial = stage(self._partial_scores(docs).withColumn("row_no", F.monotonically_increasing_id()))
-        unlisted = partial.select("row_no", F.explode("unlisted").alias("word"))
-        joined = skew_join(unlisted, self.counts, ["word"], "inner").groupBy("row_no")
-        found = joined.agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("logs"))
-        n_known = "(n_listed + coalesce(n_found, 0))"
-        unseen_logs = f"(n_tokens - {n_known}) * {literal(math.log10(SMOOTHING))}"
-        count_logs = f"(listed_logs + coalesce(logs, 0) + {unseen_logs})"
-        total_mass = self.n_tokens + SMOOTHING * (self.n_distinct + 1)
-        return partial.join(found, "row_no", "left").selectExpr(
-            "doc_id",
-            "n_tokens",
-            f"{n_known} AS n_known",
-            f"{count_logs} - n_tokens * {literal(math.log10(total_mass))} AS base_score",
-            f"least({count_logs} + context_logs, 0D) AS score",
-        )
-
-    def _partial_scores(self, docs: DataFrame) -> DataFrame:
-        """All that can be known within a task, and the ``unlisted`` tokens whose counts the lexicon lacks."""
-        lexicon, settings = self.lexicon, self.settings
-        weights = docs.sparkSession.sparkContext.broadcast(self.weights)
+        return self._scores(self.vocabulary.encode(spread(texts_of(docs))))
+
+    def score_corpus(self) -> DataFrame:
+        """The ``score`` of all rows that ``fit`` was given, held out or not, without encoding them again."""
+        return self._scores(spread(self.corpus))
+
+    def _scores(self, encoded: DataFrame) -> DataFrame:
+        spectrum, tree, settings = self.vocabulary.spectrum, self.tree, self.settings
+        weights = encoded.sparkSession.sparkContext.broadcast(self.weights)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = MaxEnt(weights.value, lexicon().masses, settings)
-            mass_logs = np.log(np.maximum(lexicon().masses, SMOOTHING))
-            for batch in bounded(batches):
-                tokens, bounds = tokenize(batch["text"])
-                symbols, logs = lexicon().look_up(tokens)
-                context_logs = model.log_probabilities(Ragged(symbols, bounds)) - mass_logs.take(symbols)
-                unlisted_bounds = offsets_of(logs == 0)[bounds]
+            model = MaxEnt(weights.value, tree(), settings)
+            for batch in bounded(batches, "symbols"):
+                texts = spectrum.symbols_of(batch)
+                logs = Ragged(model.log_probabilities(texts), texts.offsets).sums()
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
-                        "n_tokens": np.diff(bounds),
-                        "n_listed": np.diff(bounds - unlisted_bounds),
-                        "listed_logs": Ragged(logs, bounds).sums(),
-                        "context_logs": Ragged(context_logs, bounds).sums() / math.log(10),
-                        "unlisted": pa.ListArray.from_arrays(unlisted_bounds, tokens.to_binary().filter(logs == 0)),
+                        "n_tokens": texts.lengths,
+                        "n_known": np.diff(offsets_of(texts.values != spectrum.unseen)[texts.offsets]),
+                        "base_score": Ragged(spectrum.unigram_logs(texts.values), texts.offsets).sums(),
+                        "score": np.minimum(logs / math.log(10), 0),
                     }
                 )
 
-        return spread(texts_of(docs)).mapInArrow(score, _PARTIAL_SCORE)
+        return encoded.select("doc_id", "symbols", "found").mapInArrow(score, _SCORE)
 
 
 def _local_updates(
-    texts: DataFrame, lexicon: Callable[[], Lexicon], weights: np.ndarray, settings: Settings
+    encoded: DataFrame, spectrum: Spectrum, tree: Callable[[], ClassTree], weights: np.ndarray, settings: Settings
 ) -> DataFrame:
     """For each task and slab: how the task's gradient steps changed the weights, and its effort on each row."""
-    start = texts.sparkSession.sparkContext.broadcast(weights.copy())
+    start = encoded.sparkSession.sparkContext.broadcast(weights.copy())
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = MaxEnt(start.value, lexicon().masses, settings)
+        model = MaxEnt(start.value, tree(), settings)
         effort = np.zeros(len(start.value), np.float32)
-        for batch in bounded(batches):
-            tokens, bounds = tokenize(batch["text"])
-            model.learn(Ragged(lexicon().symbols(tokens), bounds), effort)
+        for batch in bounded(batches, "symbols"):
+            model.learn(spectrum.symbols_of(batch), effort)
         if effort.any():
             yield _updates(range(N_SLABS), TaskContext.get().partitionId(), model.weights - start.value, effort)
 
-    return texts.select("text").mapInArrow(descend, _UPDATE)
+    return encoded.select("symbols", "found").mapInArrow(descend, _UPDATE)
 
 
 def _averaged(updates: DataFrame, n_tasks: int) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Exact counts of all training tokens, and the bounded part of them that tasks hold.
+"""Exact counts of all training tokens, and texts spelled in symbols, of which each counted token has its own.
 
 The tokens of a text are its words, with A to Z in lower case, and then an end, which is spelled as the empty word.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
+from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,18 +13,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import Ragged, bounded, lower_words
-from riskloom.llm.lm.maxent import N_SYMBOLS
+from riskloom.functions.sql import array_of
+from riskloom.llm.batches import Ragged, bounded, lower_words, offsets_of
+from riskloom.operators.joins import skew_join
+from riskloom.runtime import stage
 
 SMOOTHING = 0.1
-# Tasks know the counts of up to so many of the commonest words, none longer than this. A join finds the others.
+# Tasks know the symbols of up to so many of the commonest words, none longer than this. A join finds the others.
 LEXICON_WORDS = 2**18
 LEXICON_WORD_BYTES = 64
-WORDS_WITH_OWN_SYMBOL = 640
 
-_N_ENDINGS = 2**16
-_ENDING = "substring(concat(X'0000', word), -2)"
-_COUNT_BAND = "floor(8 * log2(count))"
+# The low bits of ``monotonically_increasing_id`` count the rows of a partition.
+_ROW_BITS = 33
+_PARTLY_ENCODED = "doc_id bigint, draw bigint, symbols binary, unlisted array<binary>"
 
 
 def tokenize(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -47,72 +48,89 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-class Lexicon(NamedTuple):
-    """Maps any token to one of the model's symbols.
+class Spectrum(NamedTuple):
+    """The distinct ``counts`` in falling order, and for each the number of symbols that have it.
 
-    The commonest words have a symbol each. The others share one with the words that end in the same two bytes, and
-    rare endings share the last. Within a symbol a word's probability is its smoothed count over the symbol's mass;
-    a shared symbol's mass includes one word that was never seen.
+    A corpus of n tokens has fewer than sqrt(2n) of them. The last is 0, for the one symbol of all unseen words.
     """
 
-    words: pa.Array
     counts: np.ndarray
-    symbol_of_word: np.ndarray
-    symbol_of_ending: np.ndarray
-    masses: np.ndarray
+    sizes: np.ndarray
 
-    @classmethod
-    def fit(cls, counts: DataFrame) -> Self:
-        commonest = _commonest(counts.where(f"length(word) <= {LEXICON_WORD_BYTES}"))
-        words, word_counts = commonest["word"].combine_chunks(), commonest["count"].to_numpy()
-        own_masses = word_counts[:WORDS_WITH_OWN_SYMBOL] + SMOOTHING
-
-        ending_masses = np.zeros(_N_ENDINGS)
-        for ending, n_tokens, n_words in counts.groupBy(F.expr(_ENDING)).agg(F.sum("count"), F.count("*")).collect():
-            ending_masses[int.from_bytes(ending)] = n_tokens + SMOOTHING * n_words
-        np.subtract.at(ending_masses, _endings(Ragged.of_binary(words[: len(own_masses)])), own_masses)
-        n_shared = min(np.count_nonzero(ending_masses > SMOOTHING) + 1, N_SYMBOLS - len(own_masses))
-        group_of_ending = np.minimum(_ranks(ending_masses), n_shared - 1)
-        masses = np.concatenate([own_masses, np.bincount(group_of_ending, ending_masses) + SMOOTHING])
-
-        # Symbols are numbered by falling mass, so that a class holds symbols of similar frequency.
-        symbols = _ranks(masses).astype(np.int32)
-        own_symbols, shared_symbols = np.split(symbols, [len(own_masses)])
-        return cls(
-            words, word_counts, own_symbols, shared_symbols[group_of_ending], np.bincount(symbols, masses, N_SYMBOLS)
-        )
-
-    def symbols(self, tokens: Ragged) -> np.ndarray:
-        return self._symbols(tokens, _places(tokens, self.words[: len(self.symbol_of_word)]))
+    @property
+    def n_tokens(self) -> int:
+        return int(self.counts @ self.sizes)
 
-    def look_up(self, tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of each token, and the log10 of its smoothed count, or 0 if it is not among the ``words``."""
-        places = _places(tokens, self.words)
-        return self._symbols(tokens, places), np.append(np.log10(self.counts + SMOOTHING), 0).take(places)
+    @property
+    def unseen(self) -> int:
+        return int(self.sizes.sum()) - 1
 
-    def _symbols(self, tokens: Ragged, places: np.ndarray) -> np.ndarray:
-        own = np.append(self.symbol_of_word, np.int32(-1)).take(places, mode="clip")
-        return np.where(own >= 0, own, self.symbol_of_ending.take(_endings(tokens)))
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.min_scalar_type(self.unseen)
 
+    def unigram_logs(self, symbols: np.ndarray) -> np.ndarray:
+        """The log10 of each symbol's share of the smoothed counts."""
+        masses = self.counts + SMOOTHING
+        return np.log10(masses / (masses @ self.sizes)).take(self.sizes.cumsum().searchsorted(symbols, "right"))
 
-def _commonest(counts: DataFrame) -> pa.Table:
-    """At most ``LEXICON_WORDS``, in order. A histogram of the counts sets the limit, so the rest is never sorted."""
-    bands = sorted(counts.groupBy(F.expr(_COUNT_BAND)).agg(F.count("*")).collect(), reverse=True)
-    n_words = accumulate(size for _, size in bands)
-    too_rare = next((band for (band, _), total in zip(bands, n_words, strict=True) if total > LEXICON_WORDS), -1)
-    commonest = counts.where(f"{_COUNT_BAND} > {too_rare}").toArrow()
-    return commonest.sort_by([("count", "descending"), ("word", "ascending")])
+    def symbols_of(self, encoded: pa.RecordBatch) -> Ragged:
+        """The texts of rows from ``Vocabulary.encode``, with the symbols that the join found put in their gaps."""
+        texts = Ragged.of_binary(encoded["symbols"], self.symbol_type)
+        symbols, gaps = texts.values.copy(), np.flatnonzero(texts.values == self.unseen)
+        found, n_found = encoded["found"].flatten(), encoded["found"].value_lengths().fill_null(0).to_numpy()
+        first_gaps = np.repeat(gaps.searchsorted(texts.offsets[:-1]), n_found)
+        symbols[gaps.take(first_gaps + found.field("gap").to_numpy())] = found.field("symbol").to_numpy()
+        return Ragged(symbols, texts.offsets)
 
 
-def _places(tokens: Ragged, words: pa.Array) -> np.ndarray:
-    """Where each token is among the ``words``; just beyond them if it is not."""
-    return pc.index_in(tokens.to_binary(), words).fill_null(len(words)).to_numpy()
+@dataclass(frozen=True)
+class Vocabulary:
+    """``words`` stays on the cluster. It gives every ``word`` a ``symbol``: its rank by count, then by spelling."""
 
+    words: DataFrame
+    spectrum: Spectrum
 
-def _endings(words: Ragged) -> np.ndarray:
-    padded, ends, lengths = np.pad(words.values, (2, 0)), words.offsets[1:], words.lengths
-    return (padded[ends] * (lengths > 1)).astype(np.int32) << 8 | padded[ends + 1] * (lengths > 0)
-
+    @classmethod
+    def fit(cls, texts: DataFrame) -> Self:
+        ordered = count_tokens(texts).orderBy(F.desc("count"), "word")
+        numbered = stage(ordered.withColumn("row_no", F.monotonically_increasing_id()))
+        part = f"int(shiftright(row_no, {_ROW_BITS}))"
+        runs = numbered.groupBy(F.expr(part), "count").agg(F.count("*")).toArrow()
+        parts, counts, sizes = (column.to_numpy() for column in runs.columns)
+        firsts = array_of((f"{first}L" for first in offsets_of(np.bincount(parts, sizes))), "bigint")
+        words = numbered.selectExpr("word", f"{firsts}[{part}] + row_no % {2**_ROW_BITS} AS symbol")
+        negated, places = np.unique(np.append(-counts, 0), return_inverse=True)
+        return cls(words, Spectrum(-negated, np.bincount(places, np.append(sizes, 1)).astype(np.int64)))
+
+    def encode(self, texts: DataFrame) -> DataFrame:
+        """For each row, ``doc_id``, a hash of the row as ``draw``, and what ``Spectrum.symbols_of`` reads."""
+        unseen, symbol_type = self.spectrum.unseen, self.spectrum.symbol_type
+        commonest = self.words.where(f"symbol < {LEXICON_WORDS} AND length(word) <= {LEXICON_WORD_BYTES}").toArrow()
+        lexicon = texts.sparkSession.sparkContext.broadcast(
+            (commonest["word"].combine_chunks(), np.append(commonest["symbol"].to_numpy(), unseen).astype(symbol_type))
+        )
 
-def _ranks(masses: np.ndarray) -> np.ndarray:
-    return np.argsort(np.argsort(-masses, kind="stable"))
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words, symbol_of_word = lexicon.value
+            for batch in bounded(batches):
+                tokens, bounds = tokenize(batch["text"])
+                spelled = tokens.to_binary()
+                symbols = symbol_of_word.take(pc.index_in(spelled, words).fill_null(len(words)).to_numpy())
+                is_gap = symbols == unseen
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"],
+                        "draw": batch["draw"],
+                        "symbols": Ragged(symbols, bounds).to_binary(),
+                        "unlisted": pa.ListArray.from_arrays(offsets_of(is_gap)[bounds], spelled.filter(is_gap)),
+                    }
+                )
+            pa.default_memory_pool().release_unused()
+
+        listed = texts.withColumn("draw", F.xxhash64("doc_id", "text")).mapInArrow(look_up, _PARTLY_ENCODED)
+        partial = stage(listed.withColumn("row_no", F.monotonically_increasing_id()))
+        unlisted = partial.selectExpr("row_no", "posexplode(unlisted) AS (gap, word)")
+        joined = skew_join(unlisted, self.words, ["word"], "inner").repartition("row_no").groupBy("row_no")
+        found = joined.agg(F.collect_list(F.struct("gap", "symbol")).alias("found"))
+        return partial.join(found, "row_no", "left").select("doc_id", "draw", "symbols", "found")

@@ -70,9 +70,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram and a maximum-entropy model; a tenth is held out of both."""
     docs, held_out = _documents(spark, data_dir), in_fold(0, n_folds=10)
-    model = LanguageModel.fit(docs.where(f"NOT {held_out}"))
+    model = LanguageModel.fit(docs, held_out=held_out)
     train_tokens = f"{model.n_tokens}L AS train_tokens"
-    return model.score(docs).selectExpr(
+    return model.score_corpus().selectExpr(
         "doc_id", f"{held_out} AS held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

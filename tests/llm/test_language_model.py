@@ -3,16 +3,18 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from riskloom.llm import queries
 from riskloom.llm.batches import Ragged
 from riskloom.llm.lm import LanguageModel, Settings, scoring, vocabulary
-from riskloom.llm.lm.maxent import N_SYMBOLS, WIDTH, MaxEnt
+from riskloom.llm.lm.classes import WIDTH, ClassTree
+from riskloom.llm.lm.maxent import MaxEnt
 from tests.llm.corpora import ascii_lower, documents, prose, stored_texts, words_of
 from tests.support import frame
 
+N_SYMBOLS = 1024
+
 
 def tokens_of(text: str | None) -> list[str]:
     return [*words_of(ascii_lower(text)), ""]
@@ -28,8 +30,8 @@ def unigram_scores(training: list[str], scored: list[str]) -> list[tuple[int, in
 
 
 def untrained(settings: Settings, nudge: np.ndarray | float = 0) -> MaxEnt:
-    masses = np.random.default_rng(0).random(N_SYMBOLS) + 0.1
-    return MaxEnt(np.zeros((2**settings.table_bits, WIDTH), np.float32) + nudge, masses, settings)
+    tree = ClassTree.of(np.random.default_rng(0).random(N_SYMBOLS) + 0.1, np.ones(N_SYMBOLS, int))
+    return MaxEnt(np.zeros((2**settings.table_bits, WIDTH), np.float32) + nudge, tree, settings)
 
 
 def test_counts_and_base_scores_are_exact(spark, corpus_dir):
@@ -67,9 +69,31 @@ def test_words_beyond_the_lexicon_are_counted_through_the_join(spark, monkeypatc
     assert result["score"][1] > result["score"][2] + 5
 
     counts = Counter(token for text in training for token in tokens_of(text))
-    symbols, _ = model.lexicon().look_up(Ragged.of_binary(pa.array(list(counts))))
-    left_for_unseen = model.lexicon().masses - np.bincount(symbols, np.add(list(counts.values()), 0.1), N_SYMBOLS)
-    assert set(left_for_unseen.round(6)) == {0, 0.1}
+    words = sorted(counts, key=lambda word: (-counts[word], word.encode()))
+    assert [word.decode() for word, _ in model.vocabulary.words.orderBy("symbol").collect()] == words
+    masses = np.array([*map(counts.get, words), 0]) + 0.1
+    unigrams = MaxEnt(np.zeros_like(model.weights), model.tree(), model.settings)
+    logs = unigrams.log_probabilities(Ragged.of_lengths(np.arange(len(masses)), [len(masses)]))
+    assert np.exp(logs) == pytest.approx(masses / masses.sum(), rel=1e-5)
+
+
+@pytest.mark.parametrize("lexicon_words", [10, vocabulary.LEXICON_WORDS])
+def test_rare_words_with_one_ending_are_told_apart_as_context_and_as_target(spark, monkeypatch, lexicon_words):
+    monkeypatch.setattr(vocabulary, "LEXICON_WORDS", lexicon_words)
+    commoner = " ".join(f"word{number}" for number in range(700))
+    model = LanguageModel.fit(documents(spark, enumerate([commoner] * 50 + ["lemon melon", "iron wagon"] * 40)))
+    scored = ["lemon melon", "lemon wagon", "iron wagon", "iron melon"]
+    scores = frame(model.score(documents(spark, enumerate(scored))), "doc_id")["score"]
+    assert min(scores[0], scores[2]) > max(scores[1], scores[3]) + 0.5
+
+
+def test_all_symbols_of_a_large_vocabulary_have_probabilities_that_add_up_to_one():
+    masses, sizes = np.array([9000, 700, 31, 2, 1, 0]) + 0.1, np.array([1, 40, 999, 20_001, 300_000, 1])
+    tree, symbols = ClassTree.of(masses, sizes), np.arange(sizes.sum())
+    model = MaxEnt(np.random.default_rng(3).standard_normal((1024, WIDTH), np.float32), tree, Settings(table_bits=10))
+    texts = Ragged.of_lengths(np.column_stack([np.full_like(symbols, 77_777), symbols]).ravel(), [2] * len(symbols))
+    assert np.exp(model.log_probabilities(texts)[1::2]).sum() == pytest.approx(1, abs=1e-5)
+    assert len(tree.priors) < 30
 
 
 def test_the_next_symbol_has_a_proper_distribution_and_skips_are_learned():
