@@ -5,6 +5,7 @@ is the symbols at some distances back. Together with a node it is hashed to one
 few short rows of the table and no more.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,14 +24,22 @@ _WHOLE_ROW = np.dtype((np.void, 4 * WIDTH))
 class Settings:
     """``features`` lists the distances that each looks back: by default bigram, trigram and a skip over one word.
 
-    Training is one pass over all texts in ``n_syncs`` slices. Every task runs AdaGrad on its share of a slice, and
-    the tasks' changes are averaged before the next. No step is longer than ``learning_rate``, which must be below 2.
+    Training is one pass over all texts, which a hash deals into shares of up to about ``tokens_per_share``. Each task
+    runs AdaGrad on one share, and the tasks' changes are averaged before they take the next shares. No step is longer
+    than ``learning_rate``, which must be below 2.
     """
 
     features: Sequence[Sequence[int]] = ((1,), (1, 2), (2,))
-    table_bits: int = 17
+    table_bits: int = 19
     learning_rate: float = 0.5
-    n_syncs: int = 2
+    min_syncs: int = 2
+    tokens_per_share: int = 2**23
+
+    def schedule(self, n_tokens: int) -> tuple[int, int]:
+        """The number of synchronisations, and of the tasks before each. Both grow with the root of the corpus."""
+        n_shares = max(math.ceil(n_tokens / self.tokens_per_share), 1)
+        n_syncs = max(math.ceil(math.sqrt(n_shares)), self.min_syncs)
+        return n_syncs, math.ceil(n_shares / n_syncs)
 
 
 class MaxEnt:

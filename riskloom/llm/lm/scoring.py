@@ -1,13 +1,13 @@
 """Training the language model across the cluster, and scoring documents with it."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +17,13 @@ from riskloom.llm.corpus import texts_of
 from riskloom.llm.lm.classes import WIDTH, ClassTree
 from riskloom.llm.lm.maxent import MaxEnt, Settings
 from riskloom.llm.lm.vocabulary import SMOOTHING, Spectrum, Vocabulary
-from riskloom.runtime import spread, stage
+from riskloom.runtime import parquet_writer, scratch_folder, spread
 
 # The table of weights is averaged in so many slabs, each from at most so many tasks at a time.
 N_SLABS = 256
 FAN_IN = 256
 
+_TOKENS_SHUFFLED_TOGETHER = 2**20
 _UPDATE = "slab bigint, task bigint, change binary, effort binary"
 _SCORE = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -44,22 +45,30 @@ class LanguageModel:
     def fit(cls, docs: DataFrame, settings: Settings = Settings(), held_out: Sql = "false") -> Self:
         """Count and learn from every token of every row whose ``doc_id`` is not ``held_out``, repeated rows included.
 
-        Counts are exact. The weights depend a little on how the rows are partitioned. Without any rows, every token
-        is the unseen word, which has probability 1.
+        Counts are exact, and the weights depend on the rows alone, not on their order or partitions. Without any
+        rows, every token is the unseen word, which has probability 1.
         """
         spark, texts, is_training = docs.sparkSession, spread(texts_of(docs)), f"({held_out}) IS NOT TRUE"
         vocabulary = Vocabulary.fit(texts.where(is_training))
         spectrum = vocabulary.spectrum
         tree = once_per_worker(spark, ClassTree.of, spectrum.counts + SMOOTHING, spectrum.sizes)
-        corpus = stage(vocabulary.encode(texts))
-        training = spread(corpus.where(is_training))
-        n_tasks = training.rdd.getNumPartitions()
+        n_syncs, n_tasks = settings.schedule(spectrum.n_tokens)
+        encoded = vocabulary.encode(texts).selectExpr("*", f"IF({is_training}, pmod(draw, {n_syncs}), -1) AS sync")
+        path = scratch_folder(spark, "encoded")
+        parquet_writer(encoded).partitionBy("sync").save(path, compression="zstd")
+        corpus = spark.read.schema(encoded.schema).parquet(path)
+
+        task = F.expr(f"int(pmod(draw, {n_syncs * n_tasks}) div {n_syncs})")
         weights = np.zeros((2**settings.table_bits, WIDTH), np.float16)
-        for sync in range(settings.n_syncs):
-            shares = training.where(f"pmod(draw, {settings.n_syncs}) = {sync}")
-            updates = _local_updates(shares, spectrum, tree, weights, settings)
-            for slab, _, change, _ in _averaged(updates, n_tasks).collect():
+        effort = np.zeros(len(weights), np.float32)
+        for sync in range(n_syncs):
+            shares = corpus.where(f"sync = {sync}").repartitionById(n_tasks, task).sortWithinPartitions("draw")
+            start = spark.sparkContext.broadcast((weights, effort))
+            updates = _averaged(_local_updates(shares, spectrum, tree, start, settings), n_tasks)
+            for slab, _, change, added in updates.collect():
                 weights.reshape(N_SLABS, -1)[slab] += np.frombuffer(change, np.float16)
+                effort.reshape(N_SLABS, -1)[slab] += np.frombuffer(added, np.float32) / n_tasks
+            start.destroy()
         return cls(vocabulary, corpus, tree, weights, settings)
 
     @property
@@ -101,22 +110,34 @@ class LanguageModel:
 
 
 def _local_updates(
-    encoded: DataFrame, spectrum: Spectrum, tree: Callable[[], ClassTree], weights: np.ndarray, settings: Settings
+    encoded: DataFrame, spectrum: Spectrum, tree: Callable[[], ClassTree], start: Broadcast, settings: Settings
 ) -> DataFrame:
-    """For each task and slab: how the task's gradient steps changed the weights, and its effort on each row."""
-    start = encoded.sparkSession.sparkContext.broadcast(weights.copy())
+    """For each task and slab: what its gradient steps added to the weights and to the effort of each row."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = MaxEnt(start.value, tree(), settings)
-        effort = np.zeros(len(start.value), np.float32)
-        for batch in bounded(batches, "symbols"):
-            model.learn(spectrum.symbols_of(batch), effort)
-        if effort.any():
-            yield _updates(range(N_SLABS), TaskContext.get().partitionId(), model.weights - start.value, effort)
+        weights, earlier = start.value
+        model, effort = MaxEnt(weights, tree(), settings), earlier.copy()
+        for texts in _regrouped(text for batch in bounded(batches, "symbols") for text in spectrum.symbols_of(batch)):
+            model.learn(texts, effort)
+        if (effort > earlier).any():
+            yield _updates(range(N_SLABS), TaskContext.get().partitionId(), model.weights - weights, effort - earlier)
 
     return encoded.select("symbols", "found").mapInArrow(descend, _UPDATE)
 
 
+def _regrouped(texts: Iterable[np.ndarray]) -> Iterator[Ragged]:
+    """The texts in groups that follow from their lengths, however Spark has batched them."""
+    group, n_tokens = [], 0
+    for text in texts:
+        group.append(text)
+        n_tokens += len(text)
+        if n_tokens >= _TOKENS_SHUFFLED_TOGETHER:
+            yield Ragged.of_lengths(np.concatenate(group), list(map(len, group)))
+            group, n_tokens = [], 0
+    if group:
+        yield Ragged.of_lengths(np.concatenate(group), list(map(len, group)))
+
+
 def _averaged(updates: DataFrame, n_tasks: int) -> DataFrame:
     """One update per slab, by a tree of averages. In each row, a task counts by its effort there."""
 

@@ -96,6 +96,20 @@ def test_all_symbols_of_a_large_vocabulary_have_probabilities_that_add_up_to_one
     assert len(tree.priors) < 30
 
 
+@pytest.mark.parametrize("options", [{}, {"tokens_per_share": 2000}], ids=["one task", "several tasks"])
+def test_scores_do_not_depend_on_the_order_or_the_partitions_of_the_rows(spark, options):
+    rows, settings = [(seed, prose(seed, 30)) for seed in range(200)], Settings(table_bits=12, **options)
+    layouts = documents(spark, rows).coalesce(1), documents(spark, rows[::-1]).repartition(13)
+    scored = documents(spark, rows[:20])
+    first, second = (sorted(LanguageModel.fit(docs, settings).score(scored).collect()) for docs in layouts)
+    assert first == second
+
+
+def test_a_larger_corpus_gets_more_synchronisations_and_no_larger_shares():
+    schedules = [Settings(tokens_per_share=100).schedule(n_tokens) for n_tokens in (0, 400, 1001, 1_000_000)]
+    assert schedules == [(2, 1), (2, 2), (4, 3), (100, 100)]
+
+
 def test_the_next_symbol_has_a_proper_distribution_and_skips_are_learned():
     rng = np.random.default_rng(1)
     model = untrained(Settings())
