@@ -36,6 +36,8 @@ KINDS = (*PATTERN_KINDS, "random")
 FALSE_DISCOVERY_RATE = 0.01
 
 _TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
+# No encoding has both kinds of signs. Of a token with both, the runs with one kind or with none are tested.
+_RUNS = ("[A-Za-z0-9+/]{16,}", "[A-Za-z0-9_-]{16,}", "[A-Za-z0-9]{16,}")
 # No encoding is inferred for words: a token needs a digit, or a capital that follows a small letter.
 _LOOKS_ENCODED = "[0-9]|[a-z][A-Z]"
 
@@ -45,7 +47,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 
     Positions count code points from 0 and the end is exclusive. Spans are ordered by start, then as in ``KINDS``;
     those of different kinds may overlap. Besides the leftmost non-overlapping matches of each of the ``PATTERNS``,
-    every token of 16 or more characters is a ``random`` span unless the test battery clears it.
+    every token of 16 or more characters is a ``random`` span unless the test battery clears it or it is a word,
+    with no digit and no capital after a small letter. A token that no encoding can spell, such as a path with a key
+    in it, is tested by its runs of 16 or more that one can; random runs that overlap make one span.
     ``false_discovery_rate`` bounds the expected share of truly random tokens among the cleared ones.
 
     A null or empty text has no spans. Ids are only passed on, so they may be null or repeated.
@@ -68,20 +72,42 @@ def redact_secrets(
 
 def _fit_limits(texts: DataFrame, false_discovery_rate: float) -> ClearingLimits:
     tokens = texts.selectExpr(f"explode(regexp_extract_all(text, '{_TOKEN}', 0)) AS token")
-    assessed = tokens.where(f"token RLIKE '{_LOOKS_ENCODED}'").selectExpr(f"inline(array({assess('token')}))")
+    runs = tokens.selectExpr(f"inline({_candidates('token', 'bigint(length(token))')})")
+    assessed = runs.where(f"value RLIKE '{_LOOKS_ENCODED}'").selectExpr(f"inline(array({assess('value')}))")
     return ClearingLimits.fit(assessed, false_discovery_rate)
 
 
 def _spans(text: Sql, limits: ClearingLimits) -> Sql:
-    searches = [(pattern.regex, pattern.group, f"length(hit.value) >= {pattern.min_length}") for pattern in PATTERNS]
-    searches.append((_TOKEN, 0, f"hit.value RLIKE '{_LOOKS_ENCODED}' AND {limits.is_random('hit.value')}"))
     by_kind = ", ".join(
-        f"transform(filter({_matches(text, regex, group)}, hit -> {accepted}),"
+        f"transform(filter({_matches(text, regex, group)}, hit -> length(hit.value) >= {min_length}),"
         f" hit -> named_struct('start', hit.end - length(hit.value), 'kind', {kind}, 'end', hit.end))"
-        for kind, (regex, group, accepted) in enumerate(searches)
+        for kind, (_, regex, group, min_length) in enumerate(PATTERNS)
     )
     named = f"'kind', array({', '.join(map(literal, KINDS))})[span.kind], 'start', span.start, 'end', span.end"
-    return f"transform(sort_array(concat({by_kind})), span -> named_struct({named}))"
+    return f"transform(sort_array(concat({by_kind}, {_random_spans(text, limits)})), span -> named_struct({named}))"
+
+
+def _random_spans(text: Sql, limits: ClearingLimits) -> Sql:
+    """With starts and ends sorted apart, a stretch of overlapping runs stops where an end precedes the next start."""
+    candidates = f"flatten(transform({_matches(text, _TOKEN, 0)}, token -> {_candidates('token.value', 'token.end')}))"
+    firsts = "filter(starts, (start, place) -> place = 0 OR get(ends, place - 1) < start)"
+    lasts = "filter(ends, (stop, place) -> place = size(ends) - 1 OR stop < get(starts, place + 1))"
+    span = f"named_struct('start', start, 'kind', {KINDS.index('random')}, 'end', stop)"
+    return let(
+        f"zip_with({firsts}, {lasts}, (start, stop) -> {span})",
+        hits=f"filter({candidates}, hit -> hit.value RLIKE '{_LOOKS_ENCODED}' AND {limits.is_random('hit.value')})",
+        starts="sort_array(transform(hits, hit -> hit.end - length(hit.value)))",
+        ends="sort_array(hits.end)",
+    )
+
+
+def _candidates(token: Sql, end: Sql) -> Sql:
+    """The ``value`` and ``end`` of the token if an encoding can spell it, and else of each of its ``_RUNS``."""
+    runs = f"array_distinct(concat({', '.join(_matches(token, regex, 0) for regex in _RUNS)}))"
+    placed = f"transform({runs}, run -> named_struct('value', run.value, 'end', origin + run.end))"
+    whole = f"array(named_struct('value', {token}, 'end', {end}))"
+    split = let(placed, origin=f"{end} - length({token})")
+    return f"IF({token} RLIKE '[+/]' AND {token} RLIKE '[_-]', {split}, {whole})"
 
 
 def _matches(text: Sql, regex: str, group: int) -> Sql:
