@@ -1,8 +1,8 @@
 """Filling missing categories with random forests, for vocabularies of any size.
 
-A forest of bounded depth cannot tell hundreds of classes apart, so it ranks *candidates* instead. A *context* of a
-cell is the value of one other column, the values of all others together, or nothing at all. Each context counts the
-levels observed in it and proposes its commonest. The forest of a column learns, from a candidate's share in every
+A forest of bounded depth cannot tell hundreds of classes apart, so it ranks *candidates* instead: all levels observed
+in the column. A *context* of a cell is the value of one other column, the values of all others together, or nothing
+at all. Each context counts the levels observed in it. The forest of a column learns, from a candidate's share in every
 context and the size of those contexts, how likely the candidate is to be the true level. While it learns, a row is
 taken out of its own counts. No level is merged with another, so a long tail cannot outvote a common level.
 """
@@ -18,11 +18,8 @@ from riskloom.operators.columns import aggregate, stack, with_columns
 from riskloom.operators.forest_imputation import ForestImputation
 from riskloom.operators.imputation import column_modes, fill_with
 from riskloom.operators.joins import Lookup
-from riskloom.operators.ranking import top_per_group
 from riskloom.runtime import checkpoint, map_concurrently
 
-PROPOSALS_PER_CONTEXT = 2
-
 _CONTEXT = ("column_no", "context_no", "given")
 _CELL = ("combination", "column_no")
 
@@ -33,7 +30,7 @@ def impute_categories(
     """Fill the nulls of text columns with values observed in them; a column without any stays null.
 
     Gaps start at their column's commonest value. Rows with equal values are one weighted row to the forests, so
-    after two scans the work depends on the number of distinct combinations and not on the size of the table.
+    after two scans the work depends on the distinct combinations times the levels, not on the size of the table.
     """
     modes = column_modes(df, names)
     usable = [name for name in names if name in modes]
@@ -58,7 +55,6 @@ def impute_categories(
 
 def _refill(table: DataFrame, incomplete: Sequence[int], width: int, settings: ForestImputation) -> DataFrame:
     candidates = _candidates(table, incomplete, width)
-    candidates = lay_out(candidates, "draw", table.count() * len(incomplete) * width**2)
 
     def rank_candidates(column_no: int) -> DataFrame:
         own = candidates.where(f"column_no = {column_no}")
@@ -79,7 +75,7 @@ def _refill(table: DataFrame, incomplete: Sequence[int], width: int, settings: F
 
 
 def _candidates(table: DataFrame, incomplete: Sequence[int], width: int) -> DataFrame:
-    """One row per cell and proposed ``level``, with its features and, for an observed cell, a ``label``."""
+    """One row per cell and ``level`` of its column, with its features and, for an observed cell, a ``label``."""
     others = "filter(filled, (value, at) -> at != column_no)"
     cells = table.selectExpr("*", f"explode({array_of(map(str, incomplete), 'int')}) AS column_no").selectExpr(
         *_CELL,
@@ -91,23 +87,13 @@ def _candidates(table: DataFrame, incomplete: Sequence[int], width: int) -> Data
     in_context = cells.selectExpr(*_CELL, "rows", "truth", "posexplode(contexts) AS (context_no, given)")
     known = in_context.where("truth IS NOT NULL").withColumnRenamed("truth", "level")
     counts = Lookup.of(aggregate(known, [*_CONTEXT, "level"], {"n": "sum(rows)"}))
-    # One more than is proposed, because a row's own level may drop out once the row is taken from its count.
-    leading = top_per_group(counts.table, _CONTEXT, "n DESC, level", PROPOSALS_PER_CONTEXT + 1)
-    leaders = aggregate(leading, _CONTEXT, {"leaders": "collect_list(struct(n, level))"})
-    contexts = Lookup.of(aggregate(counts.table, _CONTEXT, {"size": "sum(n)"}).join(leaders, list(_CONTEXT)))
-
-    without_own = "transform(leaders, one -> struct(int(one.level <=> truth) - one.n AS lack, one.level AS level))"
-    still_seen = f"filter({without_own}, one -> one.lack < 0 OR context_no = 0)"
-    proposed = f"slice(sort_array({still_seen}), 1, {PROPOSALS_PER_CONTEXT})"
-    views = aggregate(
-        contexts.attach(in_context, _CONTEXT),
-        _CELL,
-        {
-            "levels": f"array_distinct(flatten(collect_list({proposed}.level)))",
-            "sizes": "sort_array(collect_list(struct(context_no, coalesce(size, 0) - int(truth IS NOT NULL) AS n))).n",
-        },
-    )
-    offers = cells.join(views, list(_CELL)).selectExpr("* EXCEPT (levels)", "explode(levels) AS level")
+    contexts = Lookup.of(aggregate(counts.table, _CONTEXT, {"size": "sum(n)"}))
+    levels = counts.table.where("context_no = 0").select("column_no", "level")
+    n_values = table.count() * levels.count() * (2 * width + 1)
+
+    sizes = "sort_array(collect_list(struct(context_no, coalesce(size, 0) - int(truth IS NOT NULL) AS n))).n"
+    views = aggregate(contexts.attach(in_context, _CONTEXT), _CELL, {"sizes": sizes})
+    offers = lay_out(cells.join(views, list(_CELL)), "draw", n_values).join(levels, "column_no")
     backed = counts.attach(offers.selectExpr("*", "posexplode(contexts) AS (context_no, given)"), [*_CONTEXT, "level"])
     share = "coalesce(try_divide(n - int(level <=> truth), sizes[context_no]), 0D)"
     evidence = {f"share_{at}": f"sum(IF(context_no = {at}, {share}, 0))" for at in range(width + 1)}
@@ -116,4 +102,4 @@ def _candidates(table: DataFrame, incomplete: Sequence[int], width: int) -> Data
     labelled = with_columns(backed, {"label": "int(level = truth)", "draw": "xxhash64(draw, level)"})
     described = aggregate(labelled, [*_CELL, "level", "label", "rows", "draw"], evidence)
     vectors = with_vector(described, array_of(evidence, "double"))
-    return with_columns(vectors, {"total_share": total_share}).drop(*evidence)
+    return lay_out(with_columns(vectors, {"total_share": total_share}).drop(*evidence), "draw", n_values)

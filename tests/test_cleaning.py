@@ -89,6 +89,14 @@ def test_a_one_to_one_mapping_of_many_levels_is_recovered(spark, n_levels):
     assert (filled["tool"] == truth["tool"])[hidden].mean() > 0.98
 
 
+def test_a_level_that_only_two_columns_together_point_to_is_filled_in(spark):
+    trades, towns = [f"trade {n % 6}" for n in range(360)], [f"town {n // 6 % 6}" for n in range(360)]
+    guilds = [f"{trade} of {town}" for trade, town in zip(trades, towns)]
+    others = {"trade": trades, "town": towns, "badge": list(map(str, range(360)))}
+    rows = table_of(spark, id=range(360), guild=[None] * 36 + guilds[36:], **others)
+    assert column(impute_categories(rows, rows.columns[1:], ForestImputation(max_passes=1)), "guild") == guilds
+
+
 def test_a_long_tail_does_not_outvote_the_commonest_level(spark):
     tools = ["common"] * 300 + [f"rare {number // 4}" for number in range(2000)] + [None] * 100
     rows = table_of(spark, id=range(2400), tool=tools, noise=np.random.default_rng(8).choice(list("abcde"), 2400))
