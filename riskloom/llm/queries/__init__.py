@@ -8,10 +8,12 @@ come from the folder ``TOKENIZER_DIR``.
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import Sql, literal
+from riskloom.llm.alignment import Alignment
 from riskloom.llm.corpus import in_fold
 from riskloom.llm.exact_dedup import DigestIndex, deduplicate
 from riskloom.llm.jaccard import Similarity, similarity_classes
 from riskloom.llm.language import LanguageIdentifier
+from riskloom.llm.licenses import FAMILY_NAMES, KNOWN_LICENSES, find_licenses
 from riskloom.llm.lm import LanguageModel
 from riskloom.llm.quality import assess_quality
 from riskloom.llm.secrets import PATTERN_KINDS, find_secrets
@@ -25,6 +27,7 @@ from riskloom.sources.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +107,34 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a family of licenses, the labels of all its matches, and their best similarity."""
+
+    def labels(matches: Sql) -> Sql:
+        return f"array_join(sort_array(array_distinct({matches}.label)), ',')"
+
+    found = find_licenses(_documents(spark, data_dir), KNOWN_LICENSES)
+    families = ", ".join(str(KNOWN_LICENSES.index(template)) for template in FAMILY_NAMES)
+    return found.selectExpr("*", f"filter(matches, match -> match.template IN ({families})) AS base").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.start)) AS first_word",
+        "bigint(array_max(base.start)) AS last_word",
+        f"{labels('base')} AS base_labels",
+        f"{labels('matches')} AS labels",
+        "coalesce(array_max(matches.similarity), 0D) AS score",
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut each document, and how usual its links are in the corpus."""
+    alignment = Alignment.of(_documents(spark, data_dir), *map(tokenizer_file, (BYTE_TOKENIZER, PIECE_TOKENIZER)))
+    sizes = ("n_a", "n_b", "n_groups", "n_links")
+    groups = alignment.groups().selectExpr("text_key", *sizes, "IF(n_a = 0, '', sha2(groups, 256)) AS groups_sha256")
+    measures = groups.join(alignment.agreement(alignment.pair_counts()), "text_key")
+    return alignment.by_document(measures).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
