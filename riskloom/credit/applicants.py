@@ -160,6 +160,12 @@ REPAYMENT = History(
 
 FULL_HISTORY = AMOUNT_CHANGES | TIMING | SEQUENCE | DIVERSITY | REPAYMENT
 
+# How many rows have their applicant's default rate.
+COVERAGE = {
+    "labelled": f"count_if({DEFAULT_RATE} IS NOT NULL AND {IS_LABELLED})",
+    "unlabelled": f"count_if({DEFAULT_RATE} IS NOT NULL AND NOT {IS_LABELLED})",
+}
+
 # All that the full history reads of an application.
 HISTORY_INPUTS = (
     ID,
@@ -202,9 +208,13 @@ def with_applicant_features(applications: DataFrame, history: History = FULL_HIS
     return with_contract_code(linked, codes)
 
 
+def log_coverage(measured: Mapping[str, int]) -> None:
+    """Report the aggregates of ``COVERAGE``."""
+    logger.info("%d labelled and %d unlabelled rows have a %s", *(measured[name] for name in COVERAGE), DEFAULT_RATE)
+
+
 def report_coverage(features: DataFrame) -> tuple[int, int]:
-    """Log and return how many labelled and how many unlabelled rows have their applicant's default rate."""
-    covered = features.where(f"{DEFAULT_RATE} IS NOT NULL")
-    labelled, unlabelled = covered.selectExpr(f"count({LABEL})", f"count_if(NOT {IS_LABELLED})").first()
-    logger.info("%d labelled and %d unlabelled rows have a %s", labelled, unlabelled, DEFAULT_RATE)
-    return labelled, unlabelled
+    """Measure, log and return the ``COVERAGE`` of a table that is not about to be written."""
+    measured = features.selectExpr(*(f"{sql} AS {name}" for name, sql in COVERAGE.items())).first()
+    log_coverage(measured.asDict())
+    return tuple(measured)

@@ -19,7 +19,7 @@ NO_EVIDENCE = 0.5
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model or, if the training rows did not hold both classes, the constant that they suggest."""
+    """A fitted MLlib model or, if the training rows did not hold both classes, the constant that they suggest."""
 
     model: ProbabilisticClassificationModel | None = None
     constant: float | None = None
@@ -33,6 +33,11 @@ class Classifier:
         return scored.withColumn(name, vector_to_array("_probability")[1]).drop("_probability")
 
 
+class Scorer(Protocol):
+    def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add the probability of label 1 for the rows' ``features``."""
+
+
 class Learner(Protocol):
-    def fit(self, examples: Examples) -> Classifier:
+    def fit(self, examples: Examples) -> Scorer:
         """Train on the labelled examples."""

@@ -1,12 +1,13 @@
 """Turning a table into the complete feature vectors that MLlib trains on."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ MISSING_FOR_TREES = -1e300
 # Training passes over its rows hundreds of times, so tasks are sized by the number of values they hold.
 MIN_VALUES_PER_TASK = 400_000
 MAX_VALUES_PER_TASK = 16_000_000
+MIN_ROWS_PER_TREE_TASK = 4_000
 
 
 def feature_array(df: DataFrame, names: Sequence[str], missing: float = MISSING_FOR_TREES) -> Sql:
@@ -38,18 +40,33 @@ def with_vector(df: DataFrame, array: Sql) -> DataFrame:
     return df.withColumn(FEATURES, array_to_vector(F.expr(array)))
 
 
-def lay_out(df: DataFrame, id_column: str, values: int, joined_to: DataFrame | None = None) -> DataFrame:
+def tasks_for_values(n_rows: int, width: int) -> int:
+    values = n_rows * width
+    return max(math.isqrt(values // MIN_VALUES_PER_TASK), values // MAX_VALUES_PER_TASK, 1)
+
+
+def tasks_for_trees(n_rows: int, width: int) -> int:
+    """Every task sends a histogram per feature and node, so only its rows, not their width, can repay it."""
+    return max(math.isqrt(n_rows // MIN_ROWS_PER_TREE_TASK), n_rows * width // MAX_VALUES_PER_TASK, 1)
+
+
+def lay_out(df: DataFrame, id_column: str, values: int) -> DataFrame:
+    """The rows ``in_tasks`` that suit so many values in all."""
+    return in_tasks(df, id_column, tasks_for_values(values, 1))
+
+
+def in_tasks(df: DataFrame, id_column: str, tasks: int, joined_to: DataFrame | None = None) -> DataFrame:
     """Checkpoint rows in even partitions, sorted by id, so that seeded training repeats itself exactly.
 
-    MLlib seeds its sampling by partition, so their number follows from the table alone and not from the cluster.
+    MLlib seeds its sampling by partition, so their number should follow from the table alone and not from the cluster.
     A table that the rows are ``joined_to`` by id meets them in those partitions, so they still move only once.
     """
-    tasks = max(math.isqrt(values // MIN_VALUES_PER_TASK), values // MAX_VALUES_PER_TASK, 1)
     rows = df.repartition(tasks, ident(id_column))
     if joined_to is not None:
         # Spark sizes an array as one element and would take a packed table for small enough to broadcast.
         rows = rows.join(joined_to.repartition(tasks, ident(id_column)).hint("merge"), id_column)
-    return checkpoint(rows.sortWithinPartitions(ident(id_column)))
+    # Spark would deal a join of single partitions out again.
+    return checkpoint(rows.coalesce(tasks).sortWithinPartitions(ident(id_column)))
 
 
 @dataclass(frozen=True)
@@ -63,10 +80,18 @@ class Examples:
     class_counts: tuple[int, int] | None = None
 
     @classmethod
-    def of(cls, df: DataFrame, id_column: str, label: str, names: Sequence[str], keep: Sequence[str] = ()) -> Self:
-        """Assemble the named features once. The ``keep`` columns come along."""
+    def of(
+        cls,
+        df: DataFrame,
+        id_column: str,
+        label: str,
+        names: Sequence[str],
+        keep: Sequence[str] = (),
+        sizing: Callable[[int, int], int] = tasks_for_values,
+    ) -> Self:
+        """Assemble the named features once, in as many tasks as ``sizing`` asks. The ``keep`` columns come along."""
         vectors = select_columns(with_vector(df, feature_array(df, names)), [id_column, label, *keep, FEATURES])
-        return cls(lay_out(vectors, id_column, df.count() * len(names)), id_column, label, len(names))
+        return cls(in_tasks(vectors, id_column, sizing(df.count(), len(names))), id_column, label, len(names))
 
     def where(self, condition: Sql) -> Self:
         return replace(self, rows=self.rows.where(condition), class_counts=None)
@@ -91,15 +116,16 @@ class Examples:
         negatives, positives = self.count_classes()
         return positives / (negatives + positives) if negatives or positives else None
 
-    def sliced(self, positions: Sequence[int]) -> Self:
-        """The same examples with only these positions of their vectors."""
-        slicer = VectorSlicer(inputCol="_whole", outputCol=FEATURES, indices=list(positions))
-        rows = slicer.transform(self.rows.withColumnRenamed(FEATURES, "_whole")).drop("_whole")
-        return replace(self, rows=rows, width=len(positions))
+    def blanked(self, positions: Collection[int]) -> Self:
+        """The same examples with 0 at these positions. All others keep their place, and so their seeded draws."""
+        mask = Vectors.dense([float(at not in positions) for at in range(self.width)])
+        product = ElementwiseProduct(scalingVec=mask, inputCol="_whole", outputCol=FEATURES)
+        return replace(self, rows=product.transform(self.rows.withColumnRenamed(FEATURES, "_whole")).drop("_whole"))
 
-    def materialized(self) -> Self:
+    def materialized(self, keep: Sequence[str] = ()) -> Self:
         """The same examples with their features computed once. MLlib ships their lineage with every stage."""
-        return replace(self, rows=checkpoint(select_columns(self.rows, [self.id_column, self.label, FEATURES])))
+        columns = [self.id_column, self.label, *keep, FEATURES]
+        return replace(self, rows=checkpoint(select_columns(self.rows, columns)))
 
     @property
     def labelled(self) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame
 
-from riskloom.models.classifier import Classifier
+from riskloom.models.classifier import Scorer
 from riskloom.operators.ranking import ROW_IN_PARTITION
 
 Step = TypeVar("Step")
@@ -16,7 +16,7 @@ Step = TypeVar("Step")
 class StoppedFit(Generic[Step]):
     """The ``log`` of all rounds or epochs, and the classifier as it stood after the first ``best_length`` of them."""
 
-    classifier: Classifier
+    classifier: Scorer
     log: Sequence[Step]
     best_length: int
 

@@ -25,6 +25,8 @@ def build_session(name: str = "riskloom", settings: dict[str, str] | None = None
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Independent fits run in pools of their own, so that the large stages of one cannot hold up all others.
+        "spark.scheduler.mode": "FAIR",
         # Every stage broadcasts its code in a block of its own, and training runs thousands of short stages.
         "spark.broadcast.blockSize": "256k",
         # No delivery is too late, so streaming state only grows and belongs on disk, not on the heap.
@@ -101,6 +103,33 @@ def map_concurrently(
             pool.shutdown(cancel_futures=True)
 
 
+def map_in_pools(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], pools: int, name: str
+) -> list[Result]:
+    """Work through any number of long items, in order, in the scheduler pools ``<name>-0``, ``<name>-1``, ...
+
+    A pool takes its next item only when it is free, and none is started after a failure. The pools get equal shares of
+    the cluster if ``spark.scheduler.mode`` is ``FAIR``; otherwise their jobs are served as they come.
+    """
+    waiting, results, turn, failed = enumerate(items), {}, threading.Lock(), threading.Event()
+
+    def take() -> tuple[int, Item] | None:
+        with turn:
+            return None if failed.is_set() else next(waiting, None)
+
+    def drain(pool: int) -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"{name}-{pool}")
+        try:
+            for number, item in iter(take, None):
+                results[number] = work(item)
+        except BaseException:
+            failed.set()
+            raise
+
+    map_concurrently(spark, drain, range(pools), pools)
+    return [results[number] for number in range(len(results))]
+
+
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side and return their results in order."""
     return map_concurrently(spark, lambda step: step(), steps)

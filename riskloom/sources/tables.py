@@ -1,20 +1,18 @@
 """Reading input tables, and saving results so that a restarted job can pick them up."""
 
-import hashlib
-import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import Sql, ident
 from riskloom.operators.columns import TEXT, nan_to_null, with_columns
+from riskloom.operators.progress import observed
 from riskloom.runtime import map_concurrently, parquet_writer
-from riskloom.sources.files import Files
-from riskloom.sources.versions import Version, latest_version, publish
+from riskloom.sources.versions import Version, latest_version, publish, version_with
 
 logger = logging.getLogger(__name__)
 
@@ -54,6 +52,11 @@ class SavedTable:
     folder: str
     notes: Mapping[str, Any]
 
+    @property
+    def n_rows(self) -> int:
+        """The size of a table saved by ``save_split``, as counted while it was written."""
+        return sum(self.notes["rows"].values())
+
     def part(self, split_name: str) -> DataFrame:
         """The ``train`` or ``test`` rows of a table saved by ``save_split``. Reads only that folder."""
         return self.rows.where(f"{SPLIT} = '{split_name}'").drop(SPLIT)
@@ -85,14 +88,20 @@ def save_split(
     spark = df.sparkSession
     marked = with_columns(df, {SPLIT: f"IF({is_train}, '{TRAIN}', '{TEST}')"})
 
-    def write_part(folder: str, name: str) -> None:
-        if not Files(spark).exists(part := f"{folder}/{SPLIT}={name}"):
-            _writer(marked.where(f"{SPLIT} = '{name}'").drop(SPLIT), file_format).save(part)
+    def write_part(folder: str, name: str) -> int:
+        part, counts = observed(marked.where(f"{SPLIT} = '{name}'").drop(SPLIT), n_rows="count(*)")
+        _writer(part, file_format).save(f"{folder}/{SPLIT}={name}")
+        return counts.get["n_rows"]
 
-    def write(folder: str) -> None:
+    def write(folder: str) -> dict[str, Any]:
+        sizes = dict.fromkeys((TRAIN, TEST), 0)
         if sort_by:
-            _writer(marked.sortWithinPartitions(SPLIT, ident(sort_by)), file_format).partitionBy(SPLIT).save(folder)
-        map_concurrently(spark, lambda name: write_part(folder, name), (TRAIN, TEST))
+            rows, counts = observed(marked, **{name: f"count_if({SPLIT} = '{name}')" for name in sizes})
+            _writer(rows.sortWithinPartitions(SPLIT, ident(sort_by)), file_format).partitionBy(SPLIT).save(folder)
+            sizes = counts.get
+        unwritten = [name for name, size in sizes.items() if not size]
+        written = map_concurrently(spark, lambda name: write_part(folder, name), unwritten)
+        return {"rows": sizes | dict(zip(unwritten, written, strict=True))}
 
     layout = {"format": file_format, "schema": marked.schema.jsonValue()}
     return _open(spark, publish(spark, path, write, layout | dict(notes or {})))
@@ -111,29 +120,13 @@ def require_table(spark: SparkSession, path: str) -> SavedTable:
     return saved
 
 
-class Fingerprint(NamedTuple):
-    n_rows: int
-    digest: str
-
-
-def fingerprint(df: DataFrame) -> Fingerprint:
-    """What tells a table's columns and rows, in any row order, from all others. It takes one scan and no shuffle.
-
-    Jobs put it among their settings, so that changed input is never answered from an earlier result.
-    """
-    # Nulls leave a hash as it is, so they are marked to keep the columns apart.
-    row_hash = f"xxhash64({', '.join(f'{ident(name)}, isnull({ident(name)})' for name in df.columns)})"
-    n_rows, total = df.selectExpr("count(*)", f"sum(CAST({row_hash} AS decimal(28)))").first()
-    return Fingerprint(n_rows, hashlib.sha256(repr((df.dtypes, total)).encode()).hexdigest())
-
-
 def resume(spark: SparkSession, path: str, settings: Mapping[str, Any]) -> SavedTable | None:
     """The finished table at ``path``, provided that it was saved with these ``settings`` among its notes."""
-    saved = load_table(spark, path)
-    if saved is None or saved.notes.get("settings") != json.loads(json.dumps(settings)):
+    version = version_with(spark, path, settings)
+    if version is None:
         return None
-    logger.info("Resuming from the finished table in %s", saved.folder)
-    return saved
+    logger.info("Resuming from the finished table in %s", version.folder)
+    return _open(spark, version)
 
 
 def _writer(df: DataFrame, file_format: str) -> DataFrameWriter:

@@ -40,10 +40,21 @@ def latest_version(spark: SparkSession, path: str) -> Version | None:
     for number in sorted(_version_numbers(files, path), reverse=True):
         folder = _folder(path, number)
         if files.exists(f"{folder}/{MARKER}"):
-            return Version(folder, json.loads(files.read_text(f"{folder}/{MARKER}")))
+            return Version(folder, read_notes(spark, folder))
     return None
 
 
+def read_notes(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """The notes of the finished version in ``folder``."""
+    return json.loads(Files(spark).read_text(f"{folder}/{MARKER}"))
+
+
+def version_with(spark: SparkSession, path: str, settings: Mapping[str, Any]) -> Version | None:
+    """The newest finished version, provided that it was published with these ``settings`` among its notes."""
+    version = latest_version(spark, path)
+    return version if version and version.notes.get("settings") == json.loads(json.dumps(settings)) else None
+
+
 def require_version(spark: SparkSession, path: str) -> Version:
     version = latest_version(spark, path)
     if version is None:
@@ -51,14 +62,23 @@ def require_version(spark: SparkSession, path: str) -> Version:
     return version
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None], notes: Mapping[str, Any]) -> Version:
-    """Have ``write`` fill a new folder, then declare it the current version. ``notes`` must fit JSON."""
+def publish(
+    spark: SparkSession,
+    path: str,
+    write: Callable[[str], Mapping[str, Any] | None] | None = None,
+    notes: Mapping[str, Any] | None = None,
+) -> Version:
+    """Have ``write`` fill a new folder, then declare it the current version.
+
+    The ``notes`` must fit JSON. What ``write`` returns, such as figures that it measured on the way, is added to them.
+    """
     files = Files(spark)
     folder = _next_folder(files, path)
-    text = json.dumps(notes)
-    write(folder)
-    files.create_text(f"{folder}/{MARKER}", text)
-    return Version(folder, json.loads(text))
+    notes = json.loads(json.dumps(notes or {}))
+    if write:
+        notes |= write(folder) or {}
+    files.create_text(f"{folder}/{MARKER}", json.dumps(notes))
+    return Version(folder, notes)
 
 
 def publish_as(spark: SparkSession, path: str, name: str, write: Callable[[str], None]) -> str:

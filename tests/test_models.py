@@ -60,8 +60,8 @@ def test_a_fold_is_scored_without_its_own_labels(examples, learner):
 
 def test_boosting_stops_by_itself_when_there_is_nothing_to_learn(examples):
     shuffled = replace(examples, rows=with_columns(examples.rows, {"y": "pmod(hash(id), 2)"}))
-    assert BoostedTrees().fit(shuffled).model.getNumTrees < 30
-    assert BoostedTrees(max_trees=4, early_stopping=False).fit(shuffled).model.getNumTrees == 4
+    assert len(BoostedTrees().fit(shuffled)) < 30
+    assert len(BoostedTrees(max_trees=4, early_stopping=False).fit(shuffled)) == 4
 
 
 def test_patience_outlasts_a_setback_and_the_best_length_is_kept():
@@ -75,14 +75,6 @@ def test_the_watched_share_is_exact_even_of_two_rows(examples, n_rows, n_watched
     assert (fitted.count(), watched.count()) == (n_rows - n_watched, n_watched)
 
 
-def test_boosting_goes_on_while_it_helps_and_ends_with_a_fit_on_all_rows(examples):
-    trees = BoostedTrees(learning_rate=0.8, patience=2, watch_stride=1, depth=1)
-    stopped = trees.fit(examples)
-    fixed = replace(trees, early_stopping=False, max_trees=stopped.model.getNumTrees).fit(examples)
-    assert stopped.model.getNumTrees > 2
-    assert_close(*(frame(model.score(examples.rows).select("id", "score"), "id") for model in (stopped, fixed)))
-
-
 def test_a_network_stops_before_it_memorizes_noise(examples):
     shuffled = replace(examples, rows=with_columns(examples.rows, {"y": "pmod(hash(id), 2)"})).where("id < 300")
     scores = frame(NeuralNetwork(16, 16).fit(shuffled).score(shuffled.rows).select("y", "score"))

@@ -109,24 +109,20 @@ def test_the_wide_search_reports_its_cross_validated_auc(result_of):
     assert result["cv_auc"].nunique() == 1 and result["cv_auc"].min() >= 0.6 and auc_of(result) >= 0.68
 
 
-def test_every_subset_is_fitted_like_a_scoring_run_of_its_own(spark, medium_dir, tmp_path, monkeypatch):
-    widths = []
-
-    def a_few_trees(trees: BoostedTrees, examples) -> int:
-        widths.append(examples.width)
-        return 8
-
-    monkeypatch.setattr(BoostedTrees, "_best_number_of_trees", a_few_trees)
-    ranking = frame(scoring.subset_search_scoring(spark, medium_dir), "subset_columns")
-    assert len(ranking) == 7 and (ranking["auc"] >= 0.68).all()
-    assert sorted(width - min(widths) for width in widths) == [0] * 15 + [1] * 15 + [2] * 5
-
+def test_the_subset_search_stops_every_fit_for_real_and_a_restart_refits_none(spark, medium_dir, tmp_path, monkeypatch):
     names = ("loan_applications", "side_features", "score_template")
     applications, side_features, template = (read_table(spark, medium_dir, name) for name in names)
-    one_file = side_features.where("file_name = 'neighbors_target_mean_500.csv'")
-    result, restarted = (frame(score_applications(applications, str(tmp_path), one_file, template), ID) for _ in "12")
-    assert len(widths) == 35 + 5 and restarted.equals(result) and len(result) == applications.count()
-    assert_close(auc_of(result), ranking["auc"]["neighbors_target_mean_500"])
+    monkeypatch.setattr(scoring, "scratch_folder", lambda spark, label: str(tmp_path))
+    ranking = frame(scoring.subset_search_scoring(spark, medium_dir), "place")
+    assert len(ranking) == 7 and (ranking["auc"] >= 0.68).all() and ranking["auc"].is_monotonic_decreasing
+    assert len(list(tmp_path.glob("fits/*/*/_FINISHED"))) == 35
+
+    monkeypatch.delattr(BoostedTrees, "grow")
+    arguments = applications, str(tmp_path), side_features, template
+    result, restarted = (frame(score_applications(*arguments), ID) for _ in "12")
+    assert restarted.equals(result) and len(result) == applications.count()
+    assert_close(auc_of(result), ranking.query("n_columns == 3")["auc"].item())
+    assert result.dropna(subset=LABEL)["score"].mean() == pytest.approx(result[LABEL].mean(), rel=0.15)
     assert_balanced_folds(result)
 
     wanted = load(medium_dir, "score_template")[ID].sort_values()

@@ -10,8 +10,9 @@ from riskloom.credit.submissions import write_submission
 from riskloom.runtime import scratch_folder, shared_folder
 from riskloom.sources import keyed_table
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.manifest import fingerprint
 from riskloom.sources.side_tables import read_side_tables
-from riskloom.sources.tables import fingerprint, load_table, read_csv, require_table, resume, save_split, save_table
+from riskloom.sources.tables import load_table, read_csv, require_table, resume, save_split, save_table
 from tests.support import column, physical_plan, table_of
 
 
