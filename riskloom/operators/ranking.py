@@ -1,6 +1,6 @@
 """Numbering and picking rows by order, without ever sorting a whole table or group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,24 @@ def with_position(df: DataFrame, order_by: Sequence[str], name: str) -> DataFram
     return with_columns(numbered, {name: f"{start} + _serial % {2**_ROW_BITS}"}).drop("_serial")
 
 
+def with_running_totals(df: DataFrame, order_by: Sequence[str], totals: Mapping[str, Sql]) -> DataFrame:
+    """Add sums of whole numbers over all rows up to each, itself included. Rows that tie come in any order.
+
+    As in ``with_position``, each sorted range adds up its own rows, and only the ranges' sums are gathered.
+    """
+    ordered = df.orderBy(*map(ident, order_by))
+    ranged = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _range", f"{ROW_IN_PARTITION} AS _serial"))
+    by_range = aggregate(ranged, ["_range"], {name: f"sum({addend})" for name, addend in totals.items()})
+    sums = {row["_range"]: row.asDict() for row in by_range.collect()}
+    so_far = window(["_range"], "_serial", "ROWS UNBOUNDED PRECEDING")
+
+    def running(name: str) -> Sql:
+        starts = accumulate((sums.get(number, {}).get(name, 0) for number in range(max(sums, default=0))), initial=0)
+        return f"array({', '.join(f'{start}L' for start in starts)})[_range] + sum({totals[name]}) {so_far}"
+
+    return with_columns(ranged, {name: running(name) for name in totals}).drop("_range", "_serial")
+
+
 def ranked_lookup(df: DataFrame, within: str, order_by: Sequence[str], name: str) -> Lookup:
     """A lookup of ``df`` in which the rows of each ``within`` value are numbered from 0.
 

@@ -4,13 +4,16 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.credit.schema import LABEL, numeric_features
+from riskloom.credit.schema import LABEL, model_features, numeric_features
 from riskloom.credit.side_features import MAX_SIDE_COLUMNS, attach_all_files
-from riskloom.operators.columns import local_table
+from riskloom.operators.columns import local_table, name_of_column, with_columns
 from riskloom.operators.information import most_informative
-from riskloom.operators.outliers import clip_to_bounds, extreme_bounds
+from riskloom.operators.neighbor_information import neighbor_information
+from riskloom.operators.outliers import clip_extreme_columns, clip_to_bounds, extreme_bounds
 from riskloom.operators.profile import summarize
+from riskloom.operators.ranking import top_rows
 from riskloom.runtime import run_concurrently, stage
 from riskloom.sources.tables import save_table
 
@@ -57,3 +60,18 @@ def screen_features(
 def _ranks(table: DataFrame) -> Mapping[str, tuple[float, int]]:
     names = numeric_features(table)
     return {name: (score, place) for name, place, score in most_informative(table, names, LABEL, len(names)).collect()}
+
+
+def rank_by_neighbor_information(features: DataFrame, output: str, count: int = SELECTED_FEATURES) -> DataFrame:
+    """Rank all features of a table by ``neighbor_information``, once columns near overflow have been clipped.
+
+    Writes and returns ``(column_name, score, place, selected)``. Ties at 9 decimals go to the earlier column.
+    """
+    names = model_features(features)
+    scores = neighbor_information(clip_extreme_columns(features, names), names, LABEL)
+    ranked = top_rows(with_columns(scores, {"score": "round(score, 9)"}), [F.desc("score"), "column_no"], len(names))
+    columns = (f"{name_of_column(names)} AS column_name", "score", "place", f"place <= {count} AS selected")
+    report = save_table(ranked.selectExpr(*columns), output).rows
+    chosen = sorted(report.where("selected").select("place", "column_name").collect())
+    logger.info("Selected features: %s", ", ".join(name for _, name in chosen))
+    return report

@@ -6,6 +6,8 @@ from riskloom.credit import diagnostics
 from riskloom.credit.schema import ID, IS_LABELLED, LABEL
 from riskloom.credit.validation import application_folds, application_holdout
 from riskloom.operators import auc, trials
+from riskloom.plans.drift_report import report_drift
+from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import SPLIT, read_table
 
 
@@ -65,3 +67,9 @@ def label_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def riskiest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 unlabelled applications that a baseline without a model finds riskiest."""
     return diagnostics.riskiest(read_table(spark, data_dir, "loan_applications"))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the unlabelled and of the newly delivered applications has shifted from the labelled."""
+    applications, feed = (read_table(spark, data_dir, name) for name in ("loan_applications", "application_feed"))
+    return report_drift(applications, feed, scratch_folder(spark, "drift"))

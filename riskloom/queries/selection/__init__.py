@@ -12,7 +12,7 @@ from riskloom.operators import expansion, redundancy
 from riskloom.operators.columns import cells, local_table, name_of_column, select_columns
 from riskloom.operators.information import most_informative
 from riskloom.operators.profile import summarize
-from riskloom.plans.screening import screen_features
+from riskloom.plans.screening import rank_by_neighbor_information, screen_features
 from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import read_table, save_table
 
@@ -64,6 +64,11 @@ def mutual_information_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_informative(features, model_features(features), LABEL, 20)
 
 
+def mutual_information_unbinned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All saved features ranked by what their nearest neighbours tell about the label; the best 20 are selected."""
+    return rank_by_neighbor_information(_saved_features(spark, data_dir), scratch_folder(spark, "information"))
+
+
 def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric application column and side file after cleaning, and its place by what it tells about the label."""
     applications, side_features = (read_table(spark, data_dir, name) for name in ("loan_applications", "side_features"))
