@@ -17,6 +17,7 @@ from riskloom.plans import boosted_scoring, early_stopping, neural_scoring, save
 from riskloom.plans.dense_table import build_dense_table
 from riskloom.plans.full_run import lines_to_submissions
 from riskloom.plans.neural_scoring import HELD_OUT, NARROW, WIDE, NeuralPlan
+from riskloom.plans.rate_search import RateSearch, search_learning_rate
 from riskloom.plans.subset_search import search_neighbor_subsets
 from riskloom.runtime import scratch_folder, stage
 from riskloom.sources.tables import read_table
@@ -139,6 +140,12 @@ def training_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every epoch of every fold in a search for a network's decaying learning rate."""
+    features = read_table(spark, data_dir, "saved_features")
+    return search_learning_rate(features, scratch_folder(spark, "rate-search"), RateSearch(SHORT_SEARCH))
+
+
 def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a search for network settings, fold by fold. The network has no learning rate."""
     plan = NARROW.with_budget(LOGGED_SEARCH)
