@@ -13,11 +13,14 @@ from riskloom.models.boosting import BoostedTrees
 from riskloom.models.neural import EpochTraining
 from riskloom.plans import boosted_scoring, early_stopping, incremental, neural_scoring, saved_chain
 from riskloom.plans.dense_table import DenseOptions, build_dense_table
+from riskloom.plans.drift_report import report_drift
 from riskloom.plans.feature_table import ALL_STAGES, FeatureOptions, build_feature_table, export_as_csv
 from riskloom.plans.full_run import lines_to_submissions
-from riskloom.plans.ingest import ORIGIN, ingest_applications
+from riskloom.plans.ingest import CLERK_NOTE, ORIGIN, RECORD_ORIGIN, ingest_applications, ingest_files
 from riskloom.plans.neighbor_tables import save_neighbor_features
-from riskloom.plans.screening import SELECTED_FEATURES, screen_features
+from riskloom.plans.rate_search import RateSearch, search_learning_rate
+from riskloom.plans.screening import SELECTED_FEATURES, rank_by_neighbor_information, screen_features
+from riskloom.plans.sparse_scoring import score_many_levels
 from riskloom.plans.subset_search import search_neighbor_subsets
 from riskloom.queries import all_queries
 from riskloom.runtime import build_session
@@ -34,12 +37,15 @@ STREAMS = ("ingest", "history", "encodings", "matches", "scores")
 
 OPTIONS = {
     "--applications": {"help": "the table of stored applications"},
+    "--feed": {"help": "a table of deliveries"},
+    "--crlf": {"action": "store_true", "help": "lines end with a carriage return and a line feed"},
     "--side-features": {"help": "a folder of CSV side files, or their rows as a .parquet table"},
     "--template": {"help": "a table of the ids that the submission must list"},
     "--all-stages": {"action": "store_true", "help": "add nonlinear, interaction and fresh neighbour features"},
     "--sizes": {"type": int, "nargs": "+", "default": [NEIGHBORS], "help": "neighbourhood sizes"},
     "--max-trees": {"type": int, "default": BoostedTrees.max_trees, "help": "the most trees per model"},
     "--patience": {"type": int, "default": BoostedTrees.patience, "help": "stop after so many trees without gain"},
+    "--trees-per-leg": {"type": int, "default": BoostedTrees.trees_per_leg, "help": "trees that share their passes"},
     "--max-epochs": {"type": int, "default": EpochTraining.max_epochs, "help": "the most epochs"},
     "--epoch-patience": {"type": int, "default": EpochTraining.patience, "help": "stop after so many without gain"},
     "--chain": {"help": "the folder 'chain' that fit-chain wrote"},
@@ -66,7 +72,7 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
         table = require_table(spark, path).rows
     else:
         table = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-    return table.drop(SPLIT, "origin", *ORIGIN)
+    return table.drop(SPLIT, "origin", *ORIGIN, *RECORD_ORIGIN, CLERK_NOTE)
 
 
 class Jobs:
@@ -80,6 +86,10 @@ class Jobs:
         """Validate a folder of CSV files and stack them into one application table."""
         ingest_applications(self._lines(), self.args.output)
 
+    def ingest_multiline(self) -> None:
+        """Ingest a folder of CSV files whose quoted fields may hold line breaks."""
+        ingest_files(self.spark, self.args.input, self.args.output, "\r\n" if self.args.crlf else "\n")
+
     def neighbors(self) -> None:
         """Save the default rate of each application's nearest neighbours as side tables."""
         save_neighbor_features(self._input(), self.args.output, self.args.sizes)
@@ -94,6 +104,15 @@ class Jobs:
         """Clean the numeric columns of applications and all side files, and select the most informative."""
         screen_features(self._input(), self._side_features(prefix=""), self.args.output, self.args.select)
 
+    def rank_features(self) -> None:
+        """Rank the columns of a feature table by their mutual information with the label, without binning them."""
+        rank_by_neighbor_information(self._input(), self.args.output, self.args.select)
+
+    def drift(self) -> None:
+        """Report how far unlabelled and newly delivered applications have shifted from the labelled ones."""
+        feed = open_table(self.spark, self.args.feed) if self.args.feed else None
+        report_drift(self._input(), feed, self.args.output)
+
     def export(self) -> None:
         """Save a feature table as train and test CSV tables."""
         export_as_csv(self._input(), self.args.output)
@@ -108,6 +127,10 @@ class Jobs:
         """Go from a saved feature table to a submission with boosted trees."""
         boosted_scoring.score_saved_features(self._input(), self.args.output, self._trees())
 
+    def score_sparse(self) -> None:
+        """Go from applications with very many category levels to a submission with a sparse linear model."""
+        score_many_levels(self._input(), self.args.output, self.args.categories)
+
     def rounds(self) -> None:
         """Log each fold's losses round by round, stop with patience, and submit from the best rounds."""
         early_stopping.boost_until_best(self._input(), self.args.output, self._trees())
@@ -142,6 +165,10 @@ class Jobs:
         plan = self._with_budget(early_stopping.TRAINING_SEARCH)
         early_stopping.search_training_settings(self._input(), self.args.output, plan)
 
+    def tune_rate(self) -> None:
+        """Search a network's decaying learning rate, log every epoch, and submit with the best."""
+        search_learning_rate(self._input(), self.args.output, RateSearch(self.args.trials or RateSearch.max_trials))
+
     def refit(self) -> None:
         """Score a feature table with the best network of a saved search log."""
         log = (open_table(self.spark, path) for path in (self.args.trial_table, self.args.report_table))
@@ -202,7 +229,7 @@ class Jobs:
         return open_table(self.spark, self.args.template) if self.args.template else None
 
     def _trees(self) -> BoostedTrees:
-        return BoostedTrees(max_trees=self.args.max_trees, patience=self.args.patience)
+        return BoostedTrees(self.args.max_trees, patience=self.args.patience, trees_per_leg=self.args.trees_per_leg)
 
     def _neural_plan(self) -> neural_scoring.NeuralPlan:
         return self._with_budget(NEURAL_PLANS[self.args.ranges])
@@ -223,14 +250,18 @@ def build_parser() -> argparse.ArgumentParser:
         for option in (*required, *optional):
             command.add_argument(option, required=option in required, **OPTIONS[option])
 
-    boosting = ("--max-trees", "--patience")
+    boosting = ("--max-trees", "--patience", "--trees-per-leg")
     add(Jobs.ingest)
+    add(Jobs.ingest_multiline, "--crlf")
     add(Jobs.neighbors, "--sizes")
     add(Jobs.features, "--side-features", "--all-stages", "--categories")
     add(Jobs.screen, "--select", required=["--side-features"])
+    add(Jobs.rank_features, "--select")
+    add(Jobs.drift, "--feed")
     add(Jobs.export)
     add(Jobs.score, "--side-features", "--template", *boosting)
     add(Jobs.score_saved, *boosting)
+    add(Jobs.score_sparse, "--categories")
     add(Jobs.rounds, *boosting)
     add(Jobs.fit_chain, *boosting)
     add(Jobs.score_new, required=["--chain"])
@@ -239,6 +270,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Jobs.neural, "--ranges", "--trials")
     add(Jobs.epochs, "--max-epochs", "--epoch-patience")
     add(Jobs.tune_training, "--trials")
+    add(Jobs.tune_rate, "--trials")
     add(Jobs.refit, required=["--trial-table", "--report-table"])
     add(Jobs.full_run, *boosting, "--ranges", "--trials")
     add(Jobs.merge, "--applications")
