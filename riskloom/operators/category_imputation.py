@@ -1,10 +1,14 @@
 """Filling missing categories with random forests, for vocabularies of any size.
 
-A forest of bounded depth cannot tell hundreds of classes apart, so it ranks *candidates* instead: all levels observed
-in the column. A *context* of a cell is the value of one other column, the values of all others together, or nothing
-at all. Each context counts the levels observed in it. The forest of a column learns, from a candidate's share in every
-context and the size of those contexts, how likely the candidate is to be the true level. While it learns, a row is
-taken out of its own counts. No level is merged with another, so a long tail cannot outvote a common level.
+A forest of bounded depth cannot tell hundreds of classes apart, so it ranks *candidates* instead. A *context* of a cell
+is the value of one other column, or the values of all others together. The forest of a column learns, from a
+candidate's share in every context, the size of those contexts and the level's overall frequency, how likely the
+candidate is to be the true level. While it learns, a row is taken out of its own counts.
+
+Cells are never paired with all levels. An inverted index lists the levels that each context *backs*, and these are a
+cell's named candidates. All other levels look alike to the forest but for their frequency, which it sees in *tiers* of
+doubling counts. So one weighted row stands for those of each tier, and wins for the tier's commonest level. The forest
+rates a single level of it, so a long tail cannot outvote a common level.
 """
 
 from collections.abc import Sequence
@@ -12,26 +16,34 @@ from collections.abc import Sequence
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sql import array_of, ident
+from riskloom.functions.sql import Sql, array_of, ident, literal
 from riskloom.models.examples import FEATURES, lay_out, with_vector
 from riskloom.operators.columns import aggregate, stack, with_columns
 from riskloom.operators.forest_imputation import ForestImputation
 from riskloom.operators.imputation import column_modes, fill_with
 from riskloom.operators.joins import Lookup
-from riskloom.runtime import checkpoint, map_concurrently
+from riskloom.runtime import checkpoint, map_concurrently, run_concurrently
 
+MIN_SHARE = 1 / 32
+
+_USUAL_CANDIDATES = 16
 _CONTEXT = ("column_no", "context_no", "given")
 _CELL = ("combination", "column_no")
 
 
 def impute_categories(
-    df: DataFrame, names: Sequence[str], settings: ForestImputation = ForestImputation()
+    df: DataFrame, names: Sequence[str], settings: ForestImputation = ForestImputation(), min_share: float = MIN_SHARE
 ) -> DataFrame:
     """Fill the nulls of text columns with values observed in them; a column without any stays null.
 
     Gaps start at their column's commonest value. Rows with equal values are one weighted row to the forests, so
-    after two scans the work depends on the distinct combinations times the levels, not on the size of the table.
+    after two scans the work depends on the distinct combinations, not on the size of the table.
+
+    A context backs its commonest level and all that hold ``min_share`` of its rows; smaller shares count as 0. That
+    bounds a cell's candidates whatever the number of levels, even beside a column like gender that meets them all.
     """
+    if not 0 < min_share <= 1:
+        raise ValueError(f"The least share must be above 0 and at most 1, not {min_share}.")
     modes = column_modes(df, names)
     usable = [name for name in names if name in modes]
     if len(usable) < 2:
@@ -45,7 +57,7 @@ def impute_categories(
     incomplete = [at for at, count in enumerate(gaps) if count]
     changes: list[float] = []
     while incomplete and settings.needs_another_pass(changes):
-        table = checkpoint(_refill(table, incomplete, len(usable), settings))
+        table = checkpoint(_refill(table, incomplete, len(usable), settings, min_share))
         changes.append(table.selectExpr("sum(rows * n_changed)").first()[0] / sum(gaps))
 
     refilled = table.where("observed != filled").selectExpr("observed", "filled AS _filled")
@@ -53,19 +65,21 @@ def impute_categories(
     return with_columns(Lookup.of(refilled).attach(df, {"observed": values}), fills).drop("_filled")
 
 
-def _refill(table: DataFrame, incomplete: Sequence[int], width: int, settings: ForestImputation) -> DataFrame:
-    candidates = _candidates(table, incomplete, width)
+def _refill(
+    table: DataFrame, incomplete: Sequence[int], width: int, settings: ForestImputation, min_share: float
+) -> DataFrame:
+    candidates = _candidates(table, incomplete, width, min_share)
 
     def rank_candidates(column_no: int) -> DataFrame:
         own = candidates.where(f"column_no = {column_no}")
         # A bootstrap would drop whole combinations, however common, so trees differ by their features only.
         forest = RandomForestRegressor(
-            weightCol="rows", bootstrap=False, featureSubsetStrategy="0.5", **settings.forest
+            weightCol="weight", bootstrap=False, featureSubsetStrategy="0.5", **settings.forest
         )
         return forest.fit(own.where("label IS NOT NULL")).transform(own.where("label IS NULL")).drop(FEATURES)
 
     ranked = stack(map_concurrently(table.sparkSession, rank_candidates, incomplete))
-    best = aggregate(ranked, _CELL, {"level": "min(struct(-prediction, -total_share, level)).level"})
+    best = aggregate(ranked, _CELL, {"level": "min(struct(-prediction, -total_share, -total, level)).level"})
     chosen = aggregate(best, ["combination"], {"chosen": "map_from_entries(collect_list(struct(column_no, level)))"})
     refilled = {
         "filled": "transform(observed, (value, at) -> coalesce(value, chosen[at]))",
@@ -74,32 +88,76 @@ def _refill(table: DataFrame, incomplete: Sequence[int], width: int, settings: F
     return with_columns(table.join(chosen, "combination", "left"), refilled).drop("chosen")
 
 
-def _candidates(table: DataFrame, incomplete: Sequence[int], width: int) -> DataFrame:
-    """One row per cell and ``level`` of its column, with its features and, for an observed cell, a ``label``."""
+def _candidates(table: DataFrame, incomplete: Sequence[int], width: int, min_share: float) -> DataFrame:
+    """Rows for all levels of each cell's column, with their features, ``weight`` and, if it is observed, ``label``."""
     others = "filter(filled, (value, at) -> at != column_no)"
-    cells = table.selectExpr("*", f"explode({array_of(map(str, incomplete), 'int')}) AS column_no").selectExpr(
+    in_context = table.selectExpr("*", f"explode({array_of(map(str, incomplete), 'int')}) AS column_no").selectExpr(
         *_CELL,
         "rows",
         "xxhash64(to_json(observed), column_no) AS draw",
         "observed[column_no] AS truth",
-        f"concat(array('', sha2(to_json({others}), 256)), {others}) AS contexts",
+        f"posexplode(concat(array(sha2(to_json({others}), 256)), {others})) AS (context_no, given)",
     )
-    in_context = cells.selectExpr(*_CELL, "rows", "truth", "posexplode(contexts) AS (context_no, given)")
     known = in_context.where("truth IS NOT NULL").withColumnRenamed("truth", "level")
-    counts = Lookup.of(aggregate(known, [*_CONTEXT, "level"], {"n": "sum(rows)"}))
-    contexts = Lookup.of(aggregate(counts.table, _CONTEXT, {"size": "sum(n)"}))
-    levels = counts.table.where("context_no = 0").select("column_no", "level")
-    n_values = table.count() * levels.count() * (2 * width + 1)
-
-    sizes = "sort_array(collect_list(struct(context_no, coalesce(size, 0) - int(truth IS NOT NULL) AS n))).n"
-    views = aggregate(contexts.attach(in_context, _CONTEXT), _CELL, {"sizes": sizes})
-    offers = lay_out(cells.join(views, list(_CELL)), "draw", n_values).join(levels, "column_no")
-    backed = counts.attach(offers.selectExpr("*", "posexplode(contexts) AS (context_no, given)"), [*_CONTEXT, "level"])
-    share = "coalesce(try_divide(n - int(level <=> truth), sizes[context_no]), 0D)"
-    evidence = {f"share_{at}": f"sum(IF(context_no = {at}, {share}, 0))" for at in range(width + 1)}
-    total_share = " + ".join(evidence)
-    evidence |= {f"size_{at}": f"max(sizes[{at}])" for at in range(1, width + 1)}
-    labelled = with_columns(backed, {"label": "int(level = truth)", "draw": "xxhash64(draw, level)"})
-    described = aggregate(labelled, [*_CELL, "level", "label", "rows", "draw"], evidence)
-    vectors = with_vector(described, array_of(evidence, "double"))
-    return lay_out(with_columns(vectors, {"total_share": total_share}).drop(*evidence), "draw", n_values)
+    counts = checkpoint(aggregate(known, [*_CONTEXT, "level"], {"n": "sum(rows)"}))
+    totals = aggregate(counts.where("context_no = 0"), ["column_no", "level"], {"total": "sum(n)"})
+    entry = "struct(int(log2(total)) AS tier, total, level)"
+    levels = Lookup.of(totals.selectExpr("column_no", "level", f"{entry} AS entry"))
+    index, tiers, n_cells = run_concurrently(
+        table.sparkSession,
+        lambda: _inverted_index(counts, levels, min_share),
+        lambda: _tiers(levels.table),
+        lambda: table.count() * len(incomplete),
+    )
+
+    view = "struct(context_no, coalesce(size, 0) - int(truth IS NOT NULL) AS size, leader, entries, counts)"
+    views = f"array_sort(collect_list({view}), (one, other) -> one.context_no - other.context_no)"
+    cells = aggregate(index.attach(in_context, _CONTEXT), [*_CELL, "rows", "draw", "truth"], {"views": views})
+    cells = tiers.attach(levels.attach(cells, {"column_no": "column_no", "level": "truth"}), ["column_no"])
+    named = "array_distinct(array_compact(array_append(flatten(array_compact(views.entries)), entry)))"
+    offers = with_columns(cells, {"named": named}).selectExpr(
+        *_CELL, "rows", "draw", "views.size AS sizes", f"inline_outer({_offers(width, min_share)})"
+    )
+    vectors = with_vector(offers.where("n_levels > 0"), "concat(shares, sizes, array(double(entry.tier)))").selectExpr(
+        *_CELL,
+        FEATURES,
+        "label",
+        "rows * n_levels AS weight",
+        "entry.level",
+        "entry.total",
+        "aggregate(shares, 0D, (total, share) -> total + share) AS total_share",
+        "xxhash64(draw, entry.level, n_levels, shares) AS draw",
+    )
+    return lay_out(vectors, "draw", n_cells * _USUAL_CANDIDATES * (2 * width + 1))
+
+
+def _inverted_index(counts: DataFrame, levels: Lookup, min_share: float) -> Lookup:
+    """For each context its ``size``, its commonest level as ``leader``, and the ``entries`` and ``counts`` it backs."""
+    contexts = Lookup.of(aggregate(counts, _CONTEXT, {"size": "sum(n)", "leader": "min(struct(-n, level)).level"}))
+    backed = contexts.attach(counts, _CONTEXT).where(f"n >= {literal(min_share)} * (size - 1) OR level = leader")
+    lists = {"entries": "collect_list(entry)", "counts": "map_from_entries(collect_list(struct(level, n)))"}
+    return Lookup.of(aggregate(levels.attach(backed, ["column_no", "level"]), [*_CONTEXT, "size", "leader"], lists))
+
+
+def _tiers(levels: DataFrame) -> Lookup:
+    """For each column, the number of levels and the commonest one of all its ``tiers``."""
+    by_tier = with_columns(levels, {"tier": "entry.tier"})
+    tiers = aggregate(by_tier, ["column_no", "tier"], {"head": "max(entry)", "n_levels": "count(*)"})
+    return Lookup.of(aggregate(tiers, ["column_no"], {"tiers": "collect_list(struct(head, n_levels))"}))
+
+
+def _offers(width: int, min_share: float) -> Sql:
+    """A cell's ``named`` levels one by one, and all others by tier."""
+    count = "(try_element_at(view.counts, own.level) - int(own.level <=> truth))"
+    is_backed = f"{count} >= {literal(min_share)} * view.size OR own.level = view.leader"
+    exact = f"transform(views, view -> coalesce(IF({is_backed}, try_divide({count}, view.size), NULL), 0D))"
+    # A true level's count is one short, which the forest would learn to spot. Sampling noise hides that.
+    noise = f"hash(draw, own.level, at) / {2**31}D * sqrt(share * (1 - share) / greatest(views[at].size, 1))"
+    shares = f"transform({exact}, (share, at) -> share + IF(truth IS NULL, 0, {noise}))"
+    single = f"struct(own AS entry, 1L AS n_levels, int(own.level = truth) AS label, {shares} AS shares)"
+    unnamed = "tier.n_levels - size(filter(named, own -> own.tier = tier.head.tier))"
+    lumped = (
+        f"struct(tier.head AS entry, {unnamed} AS n_levels, IF(truth IS NULL, NULL, 0) AS label, "
+        f"array_repeat(0D, {width}) AS shares)"
+    )
+    return f"concat(transform(named, own -> {single}), transform(tiers, tier -> {lumped}))"

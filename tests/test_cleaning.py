@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.credit.schema import AMOUNTS, CATEGORIES, EXTERNAL_SCORES, ID
-from riskloom.operators import imputation, outliers
+from riskloom.operators import category_imputation, imputation, outliers
 from riskloom.operators.category_imputation import impute_categories
 from riskloom.operators.forest_imputation import ForestImputation, impute_numbers
 from riskloom.queries import cleaning
@@ -103,6 +103,19 @@ def test_a_long_tail_does_not_outvote_the_commonest_level(spark):
     assert set(column(impute_categories(rows, ["tool", "noise"], QUICK), "tool")[-100:]) == {"common"}
 
 
+def test_candidates_grow_linearly_with_the_levels_and_yet_stand_for_all_of_them(spark):
+    def count_candidates(n_levels: int) -> int:
+        values = f"array(string(id % {n_levels}), string(id % {n_levels} * 7), string(id div {n_levels}))"
+        columns = ("id AS combination", "1 + id % 5 AS rows", f"{values} AS observed", f"{values} AS filled")
+        table = spark.range(3 * n_levels).selectExpr(*columns)
+        found = frame(category_imputation._candidates(table, [0], 3, min_share=1 / 32).drop("features"))
+        by_cell, rows = found.groupby("combination"), 1 + np.arange(3 * n_levels) % 5
+        assert (by_cell["weight"].sum() == rows * n_levels).all() and (by_cell["label"].sum() == 1).all()
+        return len(found)
+
+    assert count_candidates(800) <= 4.1 * count_candidates(200)
+
+
 def test_categories_are_imputed_from_fewer_rows_than_levels(spark):
     rows = table_of(spark, id=range(4), trade=list("abcd"), tool=["x", "y", None, None])
     assert set(column(impute_categories(rows, ["trade", "tool"], QUICK), "tool")) == {"x", "y"}
