@@ -45,7 +45,9 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and count ``n_chars`` anew. No document is dropped."""
+    """Replace every secret by a placeholder and count any ``n_chars`` anew. No document is dropped."""
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs)
     redacted = set_aside(redact_secrets(docs), "text", "n_chars")
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")).toDF(*docs.columns)
 
