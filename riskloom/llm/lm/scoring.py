@@ -7,7 +7,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from riskloom.llm.corpus import texts_of
 from riskloom.llm.lm.classes import WIDTH, ClassTree
 from riskloom.llm.lm.maxent import MaxEnt, Settings
 from riskloom.llm.lm.vocabulary import SMOOTHING, Spectrum, Vocabulary
+from riskloom.llm.lm.weight_table import WeightTable, with_updates
 from riskloom.runtime import parquet_writer, scratch_folder, spread
 
 # The table of weights is averaged in so many slabs, each from at most so many tasks at a time.
@@ -32,13 +33,13 @@ _SCORE = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sco
 class LanguageModel:
     """P(word | history) over the whole counted vocabulary; see ``MaxEnt`` and ``Vocabulary``.
 
-    The vocabulary and the encoded ``corpus`` stay on the cluster. The weights have a fixed size.
+    The vocabulary, the encoded ``corpus`` and the ``table`` of weights all stay on the cluster.
     """
 
     vocabulary: Vocabulary
     corpus: DataFrame
     tree: Callable[[], ClassTree]
-    weights: np.ndarray
+    table: WeightTable
     settings: Settings
 
     @classmethod
@@ -59,17 +60,17 @@ class LanguageModel:
         corpus = spark.read.schema(encoded.schema).parquet(path)
 
         task = F.expr(f"int(pmod(draw, {n_syncs * n_tasks}) div {n_syncs})")
-        weights = np.zeros((2**settings.table_bits, WIDTH), np.float16)
-        effort = np.zeros(len(weights), np.float32)
+        table = WeightTable(2**settings.table_bits, N_SLABS)
         for sync in range(n_syncs):
             shares = corpus.where(f"sync = {sync}").repartitionById(n_tasks, task).sortWithinPartitions("draw")
-            start = spark.sparkContext.broadcast((weights, effort))
-            updates = _averaged(_local_updates(shares, spectrum, tree, start, settings), n_tasks)
-            for slab, _, change, added in updates.collect():
-                weights.reshape(N_SLABS, -1)[slab] += np.frombuffer(change, np.float16)
-                effort.reshape(N_SLABS, -1)[slab] += np.frombuffer(added, np.float32) / n_tasks
-            start.destroy()
-        return cls(vocabulary, corpus, tree, weights, settings)
+            updates = _averaged(_local_updates(shares, spectrum, tree, table, settings), n_tasks)
+            table = with_updates(table, updates, n_tasks)
+        return cls(vocabulary, corpus, tree, table, settings)
+
+    @property
+    def weights(self) -> np.ndarray:
+        """A local copy, for inspection. Training and scoring never make one."""
+        return self.table.read()[0]
 
     @property
     def n_tokens(self) -> int:
@@ -88,11 +89,10 @@ class LanguageModel:
         return self._scores(spread(self.corpus))
 
     def _scores(self, encoded: DataFrame) -> DataFrame:
-        spectrum, tree, settings = self.vocabulary.spectrum, self.tree, self.settings
-        weights = encoded.sparkSession.sparkContext.broadcast(self.weights)
+        spectrum, tree, table, settings = self.vocabulary.spectrum, self.tree, self.table, self.settings
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = MaxEnt(weights.value, tree(), settings)
+            model = MaxEnt(table.read()[0], tree(), settings)
             for batch in bounded(batches, "symbols"):
                 texts = spectrum.symbols_of(batch)
                 logs = Ragged(model.log_probabilities(texts), texts.offsets).sums()
@@ -110,12 +110,12 @@ class LanguageModel:
 
 
 def _local_updates(
-    encoded: DataFrame, spectrum: Spectrum, tree: Callable[[], ClassTree], start: Broadcast, settings: Settings
+    encoded: DataFrame, spectrum: Spectrum, tree: Callable[[], ClassTree], start: WeightTable, settings: Settings
 ) -> DataFrame:
     """For each task and slab: what its gradient steps added to the weights and to the effort of each row."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, earlier = start.value
+        weights, earlier = start.read()
         model, effort = MaxEnt(weights, tree(), settings), earlier.copy()
         for texts in _regrouped(text for batch in bounded(batches, "symbols") for text in spectrum.symbols_of(batch)):
             model.learn(texts, effort)

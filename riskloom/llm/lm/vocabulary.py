@@ -130,6 +130,7 @@ class Vocabulary:
 
         listed = texts.withColumn("draw", F.xxhash64("doc_id", "text")).mapInArrow(look_up, _PARTLY_ENCODED)
         partial = stage(listed.withColumn("row_no", F.monotonically_increasing_id()))
+        lexicon.destroy()
         unlisted = partial.selectExpr("row_no", "posexplode(unlisted) AS (gap, word)")
         joined = skew_join(unlisted, self.words, ["word"], "inner").repartition("row_no").groupBy("row_no")
         found = joined.agg(F.collect_list(F.struct("gap", "symbol")).alias("found"))
