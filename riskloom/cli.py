@@ -11,6 +11,7 @@ from riskloom.credit.neighbors import NEIGHBOR_PREFIX, NEIGHBORS
 from riskloom.credit.schema import ID
 from riskloom.models.boosting import BoostedTrees
 from riskloom.models.neural import EpochTraining
+from riskloom.operators.neighbors import OverlapSearch
 from riskloom.plans import boosted_scoring, early_stopping, incremental, neural_scoring, saved_chain
 from riskloom.plans.dense_table import DenseOptions, build_dense_table
 from riskloom.plans.drift_report import report_drift
@@ -52,6 +53,7 @@ OPTIONS = {
     "--select": {"type": int, "default": SELECTED_FEATURES, "help": "how many features to select"},
     "--categories": {"nargs": "+", "help": "the text columns to encode; by default all"},
     "--drop": {"nargs": "*", "default": DenseOptions.dropped, "help": "features too sparse to fill"},
+    "--approximate": {"action": "store_true", "help": "search in one pass, which may miss a few neighbours"},
     "--batch-size": {"type": int, "default": DenseOptions.batch_size, "help": "rows per imputation batch"},
     "--ranges": {"choices": NEURAL_PLANS, "default": "narrow", "help": "the layer widths to search"},
     "--trials": {"type": int, "help": "the search budget; by default the full one"},
@@ -92,7 +94,8 @@ class Jobs:
 
     def neighbors(self) -> None:
         """Save the default rate of each application's nearest neighbours as side tables."""
-        save_neighbor_features(self._input(), self.args.output, self.args.sizes)
+        search = OverlapSearch() if self.args.approximate else None
+        save_neighbor_features(self._input(), self.args.output, self.args.sizes, search)
 
     def features(self) -> None:
         """Build the train and test feature tables from applications."""
@@ -253,7 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
     boosting = ("--max-trees", "--patience", "--trees-per-leg")
     add(Jobs.ingest)
     add(Jobs.ingest_multiline, "--crlf")
-    add(Jobs.neighbors, "--sizes")
+    add(Jobs.neighbors, "--sizes", "--approximate")
     add(Jobs.features, "--side-features", "--all-stages", "--categories")
     add(Jobs.screen, "--select", required=["--side-features"])
     add(Jobs.rank_features, "--select")

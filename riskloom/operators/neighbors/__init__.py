@@ -1,5 +1,6 @@
 """The mean label of every row's nearest neighbours, by a spatially partitioned self-join."""
 
-from riskloom.operators.neighbors.search import Neighborhood, neighbor_label_means
+from riskloom.operators.neighbors.overlap import OverlapSearch, compare_with_exact
+from riskloom.operators.neighbors.search import Neighborhood, Search, neighbor_label_means
 
-__all__ = ["Neighborhood", "neighbor_label_means"]
+__all__ = ["Neighborhood", "OverlapSearch", "Search", "compare_with_exact", "neighbor_label_means"]

@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.credit.neighbors import NEIGHBOR_SWEEP, NEIGHBORS, neighbor_default_rates, neighbor_feature
+from riskloom.credit.neighbors import (
+    NEIGHBOR_SWEEP,
+    NEIGHBORS,
+    neighbor_default_rates,
+    neighbor_feature,
+    search_accuracy,
+)
 from riskloom.credit.schema import ID
+from riskloom.operators.neighbors import OverlapSearch
 from riskloom.plans.neighbor_tables import save_neighbor_features
 from riskloom.runtime import scratch_folder
 from riskloom.sources.tables import read_table
 
 FEATURE = neighbor_feature(NEIGHBORS)
-RADIUS_SLACK = 1.1
 
 
 def _applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +39,11 @@ def neighbor_target_mean_without_self(spark: SparkSession, data_dir: str) -> Dat
 
 
 def neighbor_target_mean_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default rate of 500 near applications, whose ``radius`` is at most a tenth above the smallest."""
-    rates = neighbor_default_rates(_applications(spark, data_dir), slack=RADIUS_SLACK)
+    """The default rate of 500 near applications, found in one pass, and the ``radius`` that holds them."""
+    rates = neighbor_default_rates(_applications(spark, data_dir), search=OverlapSearch())
     return rates.select(ID, "n_neighbors", FEATURE, "radius")
+
+
+def neighbor_search_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recall and the errors of the one-pass search over all applications, by their number of missing scores."""
+    return search_accuracy(_applications(spark, data_dir), OverlapSearch())
