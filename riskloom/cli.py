@@ -25,8 +25,8 @@ from riskloom.plans.sparse_scoring import score_many_levels
 from riskloom.plans.subset_search import search_neighbor_subsets
 from riskloom.queries import all_queries
 from riskloom.runtime import build_session
+from riskloom.sources.change_log import ChangeLog
 from riskloom.sources.csv_lines import read_lines
-from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.side_tables import read_side_tables
 from riskloom.sources.tables import SPLIT, read_csv, require_table, save_table
 from riskloom.sources.versions import latest_version
@@ -69,7 +69,7 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
     """A table that one of the jobs saved, CSV if the path ends so, or else Parquet; without bookkeeping columns."""
     version = latest_version(spark, path)
     if version and "keys" in version.notes:
-        table = incremental.read_stored(KeyedTable(spark, path, version.notes["keys"]))
+        table = incremental.read_stored(ChangeLog(spark, path, version.notes["keys"]))
     elif version:
         table = require_table(spark, path).rows
     else:

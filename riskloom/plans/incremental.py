@@ -3,68 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.credit import applicants
-from riskloom.credit.applicants import APPLICANT, FULL_HISTORY, HAS_APPLICANT, with_applicant
+from riskloom.credit.applicants import APPLICANT, FULL_HISTORY, HAS_APPLICANT, HISTORY_INPUTS, with_applicant
 from riskloom.credit.deliveries import application_columns, first_deliveries
 from riskloom.credit.schema import ID, LABEL
 from riskloom.operators.columns import with_columns
-from riskloom.operators.joins import Lookup
 from riskloom.runtime import checkpoint
-from riskloom.sources.keyed_table import KeyedTable
-
-# What the history of an applicant is computed from. These are stored next to the features.
-HISTORY_INPUTS = (
-    ID,
-    LABEL,
-    "code_gender",
-    "name_education_type",
-    "name_contract_type",
-    "organization_type",
-    "amt_income_total",
-    "amt_credit",
-    "amt_goods_price",
-    "ext_source_1",
-    "days_birth",
-    "days_employed",
-    "days_registration",
-    "days_id_publish",
-)
+from riskloom.sources.change_log import ChangeLog
 
 
 def store_applications(applications: DataFrame, path: str) -> None:
     """Put applications into the stored table with the ``origin`` ``stored``, unless their id is there."""
-    KeyedTable(applications.sparkSession, path, [ID]).insert_new(with_columns(applications, {"origin": "'stored'"}))
+    ChangeLog(applications.sparkSession, path, [ID]).insert_new(with_columns(applications, {"origin": "'stored'"}))
 
 
 def merge_feed(feed: DataFrame, path: str) -> DataFrame:
     """Add the first delivery of every new id with the ``origin`` ``feed``, and return the stored table."""
-    table = KeyedTable(feed.sparkSession, path, [ID])
+    table = ChangeLog(feed.sparkSession, path, [ID])
     table.insert_new(first_deliveries(feed).selectExpr(*application_columns(feed), "'feed' AS origin"))
     return table.read()
 
 
 def store_applicant_features(applications: DataFrame, path: str) -> None:
-    """Compute and store the applicant features of a table, unless that has been done."""
-    table = KeyedTable(applications.sparkSession, path, [ID])
+    """Compute and store the applicant features of a table with their inputs, unless that has been done."""
+    table = ChangeLog(applications.sparkSession, path, [ID])
     if not table.exists():
-        table.upsert(FULL_HISTORY.add_to(applications.select(*HISTORY_INPUTS)))
+        table.create(FULL_HISTORY.add_to(applications.select(*HISTORY_INPUTS)), APPLICANT, applications.count())
 
 
 def refresh_applicant_features(feed: DataFrame, path: str) -> DataFrame:
     """Add the feed's new ids and recompute only the applicants that they touch.
 
-    Returns the upserted rows; ``is_new`` tells the added applications from the stored ones.
+    The table is partitioned by applicant, so whole rows are read only from those people's partitions. Returns the
+    upserted rows; ``is_new`` tells the added applications from the stored ones.
     """
-    table = KeyedTable(feed.sparkSession, path, [ID])
-    added = checkpoint(first_deliveries(feed).select(*HISTORY_INPUTS).join(table.matching(feed), ID, "left_anti"))
-    touched = Lookup.of(with_applicant(added).where(HAS_APPLICANT).select(*APPLICANT).distinct())
-    relatives = touched.attach(table.read(), APPLICANT, "inner").selectExpr(*HISTORY_INPUTS, "false AS is_new")
+    table = ChangeLog(feed.sparkSession, path, [ID])
+    added = checkpoint(table.unknown(first_deliveries(feed).select(*HISTORY_INPUTS)))
+    touched = table.matching(with_applicant(added).where(HAS_APPLICANT), APPLICANT)
+    relatives = touched.selectExpr(*HISTORY_INPUTS, "false AS is_new")
     changed = checkpoint(FULL_HISTORY.add_to(added.selectExpr("*", "true AS is_new").unionByName(relatives)))
     if not added.isEmpty():
         table.upsert(changed)
     return changed
 
 
-def read_stored(table: KeyedTable) -> DataFrame:
+def read_stored(table: ChangeLog) -> DataFrame:
     """The current rows of a stored table. Applicant features equal those of a full rebuild.
 
     Their code of the contract type is added on reading: one new type would shift it on every stored row.
@@ -76,4 +58,4 @@ def read_stored(table: KeyedTable) -> DataFrame:
 
 
 def read_applicant_features(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(KeyedTable(spark, path, [ID]))
+    return read_stored(ChangeLog(spark, path, [ID]))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.credit.applicants import APPLICANT, DAY_GAPS, HAS_APPLICANT, with_applicant
 from riskloom.credit.schema import ID
 from riskloom.operators.columns import aggregate
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.change_log import ChangeLog
 from riskloom.streaming.feed import for_each_batch, without_repeats
 
 _SCHEMA = (
@@ -40,5 +40,5 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read(_SCHEMA)
 
 
-def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/applicants", APPLICANT)
+def _table(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/applicants", APPLICANT)

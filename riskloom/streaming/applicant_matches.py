@@ -15,7 +15,7 @@ from riskloom.functions.rowwise import ratio
 from riskloom.operators.columns import aggregate, local_table, with_columns
 from riskloom.operators.joins import Lookup
 from riskloom.runtime import scratch_folder
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.change_log import ChangeLog
 from riskloom.sources.tables import load_table
 from riskloom.streaming.feed import for_each_batch, without_repeats
 from riskloom.streaming.totals import add_to_totals
@@ -56,10 +56,10 @@ def read(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _finder(people: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """What a batch must be joined to. Too many people to broadcast are stored by key, and only its own are read."""
+    """What a batch must be joined to. If the people are too many to broadcast, it reads only its partitions."""
     lookup = Lookup.of(people)
     if lookup.small:
         return lambda batch: F.broadcast(lookup.table)
-    stored = KeyedTable(people.sparkSession, scratch_folder(people.sparkSession, "applicants"), APPLICANT)
-    stored.upsert(lookup.table)
+    stored = ChangeLog(people.sparkSession, scratch_folder(people.sparkSession, "applicants"), APPLICANT)
+    stored.insert_new(lookup.table)
     return stored.matching

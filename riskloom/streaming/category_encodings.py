@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.credit.deliveries import DELIVERY_ORDER
-from riskloom.credit.schema import CATEGORIES, ID, IS_LABELLED, LABEL
+from riskloom.credit.schema import CATEGORIES, IS_LABELLED, LABEL
 from riskloom.functions.evidence import Evidence
-from riskloom.functions.sql import idents
 from riskloom.operators.categories import level_of
 from riskloom.operators.columns import cells, local_table, name_of_column, with_columns
 from riskloom.operators.target_encoding import SMOOTHED_MEAN, WOE
 from riskloom.runtime import checkpoint
-from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import load_table
 from riskloom.streaming.feed import for_each_batch
-from riskloom.streaming.ingest import earliest_so_far
+from riskloom.streaming.first_deliveries import SIGN, first_delivery_changes
 from riskloom.streaming.totals import add_to_totals
 
 _COUNTED = (LABEL, *CATEGORIES)
@@ -24,17 +21,13 @@ _SCHEMA = "column_name string, category string, n_labelled bigint, n_defaults bi
 def start(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Count each application once, by its first labelled delivery.
 
-    When that delivery turns up after a later one, the later one's counts are taken back. The counts are
-    saved before the record of what was counted, so a stop in between loses nothing.
+    When that delivery turns up after a later one, the later one's counts are taken back.
     """
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        counted = KeyedTable(batch.sparkSession, f"{output}/counted", [ID])
-        winners = checkpoint(earliest_so_far(batch, counted, recall=_COUNTED))
-        add_to_totals(_increments(winners), ["column_name", "category"], f"{output}/encodings", batch_id, _encode)
-        counted.upsert(winners.drop("replaced"))
+    def update(changes: DataFrame, batch_id: int) -> None:
+        add_to_totals(_increments(changes), ["column_name", "category"], f"{output}/encodings", batch_id, _encode)
 
-    return for_each_batch(feed.where(IS_LABELLED).select(ID, *DELIVERY_ORDER, *_COUNTED), output, interval, update)
+    return for_each_batch(first_delivery_changes(feed.where(IS_LABELLED), _COUNTED), output, interval, update)
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
@@ -42,14 +35,12 @@ def read(spark: SparkSession, output: str) -> DataFrame:
     return stored.rows if stored else local_table(spark, [], _SCHEMA)
 
 
-def _increments(winners: DataFrame) -> DataFrame:
-    both = f"stack(2, 1L, struct({idents([ID, *_COUNTED])}), -1L, replaced) AS (sign, delivery)"
-    signed = winners.selectExpr(both).where("delivery IS NOT NULL").select("sign", "delivery.*")
-    return cells(signed, map(level_of, CATEGORIES), "string", ["sign", LABEL]).selectExpr(
+def _increments(changes: DataFrame) -> DataFrame:
+    return cells(changes, map(level_of, CATEGORIES), "string", [SIGN, LABEL]).selectExpr(
         f"{name_of_column(CATEGORIES)} AS column_name",
         "value AS category",
-        "sign AS n_labelled",
-        f"sign * {LABEL} AS n_defaults",
+        f"{SIGN} AS n_labelled",
+        f"{SIGN} * {LABEL} AS n_defaults",
     )
 
 

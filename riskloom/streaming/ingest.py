@@ -1,43 +1,30 @@
 """An application table with the first delivery of each id."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.credit.deliveries import DELIVERY_ORDER, first_deliveries
+from riskloom.credit.deliveries import DELIVERY_ORDER
 from riskloom.credit.schema import FEED_SCHEMA, ID
 from riskloom.functions.sql import idents
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.operators.columns import aggregate
+from riskloom.sources.change_log import ChangeLog
 from riskloom.streaming.feed import for_each_batch
 
 
 def start(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert every delivery that is the earliest of its id so far. The table is the only state."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = _table(batch.sparkSession, output)
-        table.upsert(earliest_so_far(batch, table).drop("replaced"))
+    """Upsert the earliest delivery so far of every id in a batch.
 
-    return for_each_batch(feed, output, interval, upsert)
+    That delivery is an aggregate in the state store, so a batch never reads the table, and a flood of deliveries of
+    one id is reduced before the shuffle.
+    """
+    earliest = {"delivery": f"min_by(struct({idents(feed.columns)}), struct({idents(DELIVERY_ORDER)}))"}
+    changes = aggregate(feed, [ID], earliest).select("delivery.*")
+    return for_each_batch(changes, output, interval, lambda batch, _: _table(batch.sparkSession, output).upsert(batch))
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read(FEED_SCHEMA)
 
 
-def earliest_so_far(batch: DataFrame, table: KeyedTable, recall: Sequence[str] = ()) -> DataFrame:
-    """The batch's deliveries whose id is new to the table or stored with a later delivery.
-
-    The struct ``replaced`` holds the id and the ``recall`` columns of that later delivery, or is null.
-    """
-    stored = table.matching(batch) if table.exists() else batch.limit(0)
-    rivals = stored.selectExpr(
-        ID, f"struct({idents(DELIVERY_ORDER)}) AS _stored_order", f"struct({idents([ID, *recall])}) AS replaced"
-    )
-    compared = first_deliveries(batch).join(rivals, ID, "left")
-    return compared.where(f"replaced IS NULL OR struct({idents(DELIVERY_ORDER)}) < _stored_order").drop("_stored_order")
-
-
-def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/applications", [ID])
+def _table(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/applications", [ID])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import joins, quantiles, running_median
-from riskloom.sources import keyed_table
+from riskloom.sources import change_log
 from tests.sample_tables import KEYS
 
 
@@ -34,7 +34,7 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(quantiles, "COUNTABLE_ROWS", 12)
         patch.setattr(running_median, "WINDOW_ROWS", 8)
         patch.setattr(running_median, "BLOCK_ROWS", 8)
-        patch.setattr(keyed_table, "SMALL_PART_BYTES", 0)
+        patch.setattr(change_log, "ROWS_PER_BUCKET", 200)
         yield
 
 
@@ -118,5 +118,12 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(df: DataFrame) -> int:
+    """How many files the scans of ``df`` open once Spark has pruned their partitions."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan parquet" in leaf.nodeName()]
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
+
+
 def _plain_type(data_type: pa.DataType) -> str:
     return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)

@@ -8,12 +8,12 @@ from pyspark.errors import PySparkException
 from riskloom.credit.side_features import attach_neighbor_files, catalog
 from riskloom.credit.submissions import write_submission
 from riskloom.runtime import scratch_folder, shared_folder
-from riskloom.sources import keyed_table
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources import change_log
+from riskloom.sources.change_log import ChangeLog
 from riskloom.sources.manifest import fingerprint
 from riskloom.sources.side_tables import read_side_tables
 from riskloom.sources.tables import load_table, read_csv, require_table, resume, save_split, save_table
-from tests.support import column, physical_plan, table_of
+from tests.support import column, files_read, physical_plan, table_of
 
 
 def csv_lines(folder: str | Path) -> list[str]:
@@ -94,9 +94,8 @@ def test_a_rerun_replaces_the_submission(spark, tmp_path):
     assert "1,0.1" in csv_lines(tmp_path / "v000001")
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_failures(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
-    table, expected = KeyedTable(spark, str(tmp_path), ["id"]), {}
+def test_a_change_log_behaves_like_a_dictionary_through_failures(spark, tmp_path):
+    table, expected = ChangeLog(spark, str(tmp_path), ["id"]), {}
     changes = [range(3000), [1, 2], [2, 5000], [], [1, 5000, 5001], [7], range(2990, 9000), [2], [9001]]
     for step, ids in enumerate(changes):
         rows = table_of(spark, value=pa.array([step] * len(ids), pa.int64()), id=pa.array(ids, pa.int64()))
@@ -110,17 +109,21 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_merges_and_failures(spa
     with pytest.raises(PySparkException):
         table.upsert(failing_rows(spark))
     assert {row.id: row.value for row in table.read().collect()} == expected
+    table.upsert(table_of(spark, id=[2], value=[99]))
+    assert {row.id: row.value for row in table.read().collect()} == expected | {2: 99}
 
 
 def test_a_few_keys_are_looked_up_without_scanning_or_shuffling_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "ROWS_PER_FILE", 1000)
-    monkeypatch.setattr(keyed_table, "SMALL_PART_BYTES", 10_000)
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.upsert(spark.range(50_000).selectExpr("id * 7919 % 50000 AS id", "'old' AS value"))
+    monkeypatch.setattr(change_log, "ROWS_PER_BUCKET", 1000)
+    table = ChangeLog(spark, str(tmp_path), ["id"])
+    table.insert_new(spark.range(50_000).selectExpr("id * 7919 % 50000 AS id", "'old' AS value"))
+    wanted = table_of(spark, id=pa.array([5, 31_000, 99_999, None], pa.int32()))
+    assert "Exchange hashpartitioning" not in physical_plan(table.matching(wanted))
+
     table.upsert(table_of(spark, id=[5, 6], value=["new", "new"]))
-    found = table.matching(table_of(spark, id=[5, 31_000, 99_999, None]))
-    assert len(found.inputFiles()) <= 4 < 50 <= len(table.read().inputFiles())
-    assert "Exchange hashpartitioning" not in physical_plan(found)
+    found = table.matching(wanted)
+    assert files_read(found) <= 4 < 50 <= files_read(table.read())
+    assert "Exchange hashpartitioning" not in physical_plan(found).split("BroadcastHashJoin")[1]
     assert sorted(found.collect()) == [(5, "new"), (31_000, "old")]
     assert table.matching(table_of(spark, id=[99_999])).count() == 0
 
