@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sql import Sql, literal, sum_before, window
 from riskloom.llm.quality import chi_squared
 from riskloom.operators import joins
-from riskloom.operators.columns import aggregate
+from riskloom.operators.columns import aggregate, with_columns
 from riskloom.operators.ranking import keep_first
 from riskloom.runtime import stage
 
 SHELLS_PER_DOUBLING = 16
 _FIT = ("cohort", "start")
+_ESTIMATE = ("centre", "precision", "log_det", "scatter", "n_rows")
 
 
 @dataclass(frozen=True)
@@ -42,9 +43,12 @@ class MinCovDet:
     tolerance: float = 1e-3
 
     def fit(self, members: DataFrame) -> joins.Lookup:
-        """For each ``cohort``: its ``centre``, the inverse covariance ``precision`` by rows, and its ``log_det``."""
+        """For each ``cohort`` of ``n_rows``: its ``centre``, and by rows its covariance ``scatter``.
+
+        The inverse of that is the ``precision``, and ``log_det`` is the logarithm of its determinant.
+        """
         moving = stage(self._starts(members))
-        n_fits, row_bytes = moving.count(), 8 * (len(self.floors) + 3) ** 2
+        n_fits, row_bytes = moving.count(), 16 * (len(self.floors) + 2) ** 2
         small = n_fits <= joins.BROADCAST_ROWS and n_fits * row_bytes <= joins.BROADCAST_BYTES
         settled = []
         while not settled or not moving.isEmpty():
@@ -52,7 +56,30 @@ class MinCovDet:
             settled.append(fits.where("settled"))
             moving = fits.where("NOT settled")
         best = keep_first(reduce(DataFrame.union, settled), ["cohort"], ["log_det", "start"])
-        return joins.Lookup(best.select("cohort", "centre", "precision", "log_det"), small)
+        return joins.Lookup(best.select("cohort", *_ESTIMATE), small)
+
+    def fit_nested(self, rows: DataFrame, depth: int, prior_rows: float) -> joins.Lookup:
+        """The ``centre`` and ``precision`` of each narrowest ``cohort``, shrunk toward the wider ones around it.
+
+        A row lists its ``depth`` cohorts, from the widest, as ``circles``. Every cohort is fitted, however small, and
+        then pooled with ``prior_rows`` imagined rows that follow the estimate of the next wider one. A cohort's own
+        rows thus count for more with every row that it gains, and there is no size at which the rule changes.
+        """
+        fits = self.fit(rows.selectExpr("explode(circles) AS cohort", "point"))
+        own = joins.Lookup(stage(fits.table.select("cohort", "n_rows", "centre", "scatter")), fits.small)
+        size, share = len(self.floors), f"(n_rows / (n_rows + {literal(float(prior_rows))}))"
+        gaps = " * ".join(f"(centre[{at}] - wider.centre[{at}])" for at in (f"int(at div {size})", f"at % {size}"))
+        pooled = {
+            "centre": f"transform(centre, (x, at) -> {share} * x + (1 - {share}) * wider.centre[at])",
+            "scatter": f"transform(scatter, (x, at) -> {share} * x"
+            f" + (1 - {share}) * (wider.scatter[at] + {share} * {gaps}))",
+        }
+        estimates = own.attach(rows.select("circles").distinct(), {"cohort": "circles[0]"})
+        for level in range(1, depth):
+            wider = estimates.selectExpr("circles", "struct(centre, scatter) AS wider")
+            estimates = with_columns(own.attach(wider, {"cohort": f"circles[{level}]"}), pooled)
+        narrowest = self._inverted(estimates).selectExpr(f"circles[{depth - 1}] AS cohort", "centre", "precision")
+        return joins.Lookup(stage(narrowest), fits.small)
 
     @property
     def squared_distance(self) -> Sql:
@@ -94,11 +121,11 @@ class MinCovDet:
         room = f"{literal(self.support)} * sum(n) {window(_FIT)} - {sum_before('n', _FIT, 'shell')}"
         weighted = shells.selectExpr("*", f"greatest(0D, least(1D, ({room}) / n)) AS weight")
         means = {name: f"sum(weight * {name}) / sum(weight * n)" for name in self._moments}
-        estimates = aggregate(weighted, [*_FIT, "before"], means).selectExpr(
-            *_FIT, "before", f"{self._mean()} AS centre", f"{self._scatter(self._consistency())} AS scatter"
+        estimates = aggregate(weighted, [*_FIT, "before"], means | {"n_rows": "sum(n)"}).selectExpr(
+            *_FIT, "before", "n_rows", f"{self._mean()} AS centre", f"{self._scatter(self._consistency())} AS scatter"
         )
         settled = f"NOT log_det < before - {literal(self.tolerance)} AS settled"
-        return self._inverted(estimates).selectExpr(*_FIT, "centre", "precision", "log_det", settled)
+        return self._inverted(estimates).selectExpr(*_FIT, *_ESTIMATE, settled)
 
     def _consistency(self) -> float:
         """By how much the central rows of a normal distribution understate its covariance."""

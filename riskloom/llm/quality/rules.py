@@ -4,13 +4,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.sql import Sql, ident, literal
 from riskloom.llm.quality import chi_squared
 from riskloom.llm.quality.mcd import MinCovDet
 from riskloom.llm.quality.statistics import text_statistics
-from riskloom.operators.joins import Lookup
 from riskloom.runtime import stage
 
 MIN_WORDS = 50
@@ -39,7 +37,7 @@ def assess_quality(
     peers: Sequence[str] = ("lang", "source"),
     confidence: float = 0.999,
     support: float = 0.75,
-    min_peers: int = 50,
+    prior_rows: float = 50,
 ) -> DataFrame:
     """For each row: ``doc_id``, its ``text_statistics``, ``base_failed``, ``kept`` and ``distance``.
 
@@ -48,9 +46,10 @@ def assess_quality(
     the Mahalanobis distance of its ``SIGNALS`` from the MCD estimate of its peers lies beyond the ``confidence``
     quantile of a normal distribution.
 
-    Peers are all passing rows that agree in the ``peers`` columns, with null as a value of its own. If there are
-    under ``min_peers``, the columns are given up one by one from the last, down to the whole corpus. Repeated rows
-    count as often as they occur and get equal verdicts; ids are only passed on.
+    Peers are all passing rows that agree in the ``peers`` columns, with null as a value of its own. Every such cohort
+    has its own estimate, which is shrunk with the weight of ``prior_rows`` toward that without the last column, and so
+    on down to the whole corpus. Repeated rows count as often as they occur and get equal verdicts; ids are only
+    passed on.
     """
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     point = f"IF({base_failed}, NULL, array({', '.join(signal.formula for signal in SIGNALS)}))"
@@ -59,18 +58,10 @@ def assess_quality(
     results = [name for name in counted.columns if name not in peers]
     rows = stage(counted.selectExpr(*results, f"{point} AS point", f"array({', '.join(circles)}) AS circles"))
 
-    members = rows.where("point IS NOT NULL").selectExpr("explode(circles) AS cohort", "point")
-    large = Lookup.of(members.groupBy("cohort").count().where(f"count >= {min_peers}"))
-    placed = rows.withColumn("cohort", F.expr("circles[0]"))
-    for depth in range(1, len(circles)):
-        narrower = F.expr(f"IF(count IS NULL, cohort, circles[{depth}])")
-        placed = large.attach(placed, {"cohort": f"circles[{depth}]"}).withColumn("cohort", narrower).drop("count")
-    needed = Lookup.of(placed.where("point IS NOT NULL").select("cohort").distinct())
-
     estimator = MinCovDet([signal.floor for signal in SIGNALS], support)
-    estimates = estimator.fit(needed.attach(members, ["cohort"], "inner"))
+    estimates = estimator.fit_nested(rows.where("point IS NOT NULL"), len(circles), prior_rows)
     limit = literal(chi_squared.quantile(confidence, len(SIGNALS)))
-    return estimates.attach(placed, ["cohort"]).selectExpr(
+    return estimates.attach(rows, {"cohort": f"circles[{len(peers)}]"}).selectExpr(
         *results,
         "point IS NULL AS base_failed",
         f"coalesce({estimator.squared_distance} <= {limit}, false) AS kept",

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -60,6 +61,35 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_is_a_fixed_point(spark):
     assert all_tied["centre"] == pytest.approx([5, 5, 5]) and all_tied["precision"][0] == pytest.approx(1e4)
 
 
+def enumerated_mcd(points: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and covariance of the best of all subsets with three quarters of the points."""
+    scale = 0.75 / chi_squared.cdf(chi_squared.quantile(0.75, 2), 4)
+    subsets = points[np.array(list(combinations(range(len(points)), len(points) * 3 // 4)))]
+    offsets = subsets - subsets.mean(axis=1, keepdims=True)
+    scatters = scale * offsets.mT @ offsets / subsets.shape[1] + floor**2 * np.eye(2)
+    best = np.linalg.det(scatters).argmin()
+    return subsets[best].mean(axis=0), scatters[best]
+
+
+def test_tiny_cohorts_get_their_enumerated_estimate_shrunk_toward_the_wider_one(spark):
+    rng = np.random.default_rng(2)
+    cohorts = {
+        1: np.vstack([rng.normal(0, 1, (9, 2)), [[40, 5], [-30, 35], [-5, -50]]]),
+        2: np.vstack([rng.normal(1, 1, (6, 2)), [[25, -45], [-45, -20]]]),
+    }
+    everyone = np.vstack(list(cohorts.values()))
+    rows = table_of(spark, circles=[[0, number] for number in cohorts for _ in cohorts[number]], point=list(everyone))
+    wide_centre, wide_scatter = enumerated_mcd(everyone, 0.01)
+    found = MinCovDet([0.01] * 2).fit_nested(rows, depth=2, prior_rows=5).table.collect()
+    assert sorted(row["cohort"] for row in found) == [1, 2]
+    for number, centre, precision in found:
+        own_centre, own_scatter = enumerated_mcd(cohorts[number], 0.01)
+        share, gap = len(cohorts[number]) / (len(cohorts[number]) + 5), own_centre - wide_centre
+        scatter = share * own_scatter + (1 - share) * wide_scatter + share * (1 - share) * np.outer(gap, gap)
+        assert centre == pytest.approx(wide_centre + share * gap)
+        assert precision == pytest.approx(np.linalg.inv(scatter).ravel())
+
+
 def test_a_document_is_judged_among_its_own_peers(spark, as_if_huge):
     def table_like(seed: int) -> str:
         return prose(seed, 200).replace(" ", "| ")
