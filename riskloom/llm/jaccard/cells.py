@@ -9,8 +9,12 @@ passes, and after each a text's ``label`` names its class so far:
 3. A text that is still outside a leading class visits all cells that have the shingle.
 
 Two linked texts share a prefix shingle, and unless they are in one class already, at least one of them does not lead
-it. So the last pass finds every link that could change a class. Only texts that resemble a large group without
-joining it cost work in proportion to that group, and this work is spread over many tasks.
+it. So the last pass finds every link that could change a class.
+
+Texts that first meet in a prefix shingle share none before it, which bounds their overlap (Xiao and others, 2008). So
+each posting knows the ``largest_partner`` that it could lead to, and no text travels to a cell where the sizes rule out
+every link. That keeps pages of one template at home. Texts that pass this test and still fail to join a large group
+cost work in proportion to that group, and this work is spread over many tasks.
 """
 
 from collections import Counter
@@ -37,6 +41,10 @@ CELL_TEXTS = 128
 CELL_SHINGLES = 2**20
 VISITORS_PER_TASK = 512
 
+# What a group of postings has to offer, and whether a posting could have a partner among them.
+_OFFER = {"least_size": "min(size)", "most_accepted": "max(largest_partner)"}
+_MAY_LINK = "least_size <= largest_partner AND size <= most_accepted"
+
 Visitors = Iterator[SharedSet] | None
 Findings = Iterable[tuple[int, int]]
 
@@ -46,7 +54,7 @@ def link_classes(sets: DataFrame, similarity: Similarity) -> Lookup:
     members = _in_cells(sets.selectExpr("*", "1L AS n_rows"))
     merge = partial(_merge_classes, similarity)
     labels = Lookup.of(_search(_at_home(members), merge, "label"))
-    postings = members.selectExpr("node", "cell", "explode(prefix) AS shingle")
+    postings = _postings(members, similarity)
     for plan_visits in (_visit_one_leader, partial(_visit_all_cells, who="label != leader.label")):
         postings = stage(_contested(with_labels(postings.drop("label"), labels)))
         if postings.isEmpty():
@@ -64,7 +72,7 @@ def count_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     No link can be skipped here, so every text visits all later cells that share one of its prefix shingles.
     """
     members = _in_cells(sets).withColumn("label", F.col("node"))
-    postings = stage(_contested(members.selectExpr("node", "label", "cell", "explode(prefix) AS shingle")))
+    postings = stage(_contested(_postings(members, similarity).withColumn("label", F.col("node"))))
     visits = Lookup.of(_visit_all_cells(postings, who="true", where="host > cell"))
     meetings = _meetings(members, visits).unionByName(_at_home(members))
     counts = _search(meetings, partial(_count_partners, similarity), "n_links")
@@ -83,10 +91,17 @@ def _in_cells(sets: DataFrame) -> DataFrame:
     return large_families.attach(candidates, ["family"]).withColumn("cell", cell)
 
 
+def _postings(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each prefix ``shingle`` of each text, with the largest size that the shingles from there on are enough for."""
+    both_sizes = f"(n_shared - place) * {100 + similarity.percent} div {similarity.percent}"
+    listed = members.selectExpr("node", "cell", "size", "n_shared", "posexplode(prefix) AS (place, shingle)")
+    return listed.selectExpr("node", "cell", "shingle", "size", f"{both_sizes} - size AS largest_partner")
+
+
 def _contested(postings: DataFrame) -> DataFrame:
-    in_doubt = {"in_doubt": "min(label) < max(label) AND min(cell) < max(cell)"}
-    shingles = aggregate(postings, ["shingle"], in_doubt).where("in_doubt").select("shingle")
-    return Lookup.of(shingles).attach(postings, ["shingle"], "inner")
+    in_doubt = {"in_doubt": "min(label) < max(label) AND min(cell) < max(cell) AND min(size) <= max(largest_partner)"}
+    shingles = aggregate(postings, ["shingle"], in_doubt | _OFFER).where("in_doubt").drop("in_doubt")
+    return Lookup.of(shingles).attach(postings, ["shingle"], "inner").where(_MAY_LINK).drop(*_OFFER)
 
 
 def _strongest_by_cell(postings: DataFrame) -> DataFrame:
@@ -107,9 +122,10 @@ def _visit_one_leader(postings: DataFrame) -> DataFrame:
 
 def _visit_all_cells(postings: DataFrame, who: Sql, where: Sql = "host != cell") -> DataFrame:
     routed = _leaders(postings).attach(postings, ["shingle"])
-    hosts = Lookup.of(routed.selectExpr("route", "cell AS host").distinct())
-    outsiders = routed.where(who).select("node", "cell", "route").distinct()
-    return hosts.attach(outsiders, ["route"]).where(where).select("node", "host").distinct()
+    hosts = Lookup.of(aggregate(routed, ["route", "cell"], _OFFER).withColumnRenamed("cell", "host"))
+    most = {"largest_partner": "max(largest_partner)"}
+    outsiders = aggregate(routed.where(who), ["node", "cell", "route", "size"], most)
+    return hosts.attach(outsiders, ["route"]).where(where).where(_MAY_LINK).select("node", "host").distinct()
 
 
 def _at_home(members: DataFrame) -> DataFrame:

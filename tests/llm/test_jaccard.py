@@ -116,6 +116,22 @@ def test_no_link_is_lost_between_blocks_and_cells(spark, monkeypatch, as_if_huge
     assert row_counts(similarity_classes(documents(spark, rows), similarity)) == brute_force(rows, similarity)
 
 
+def test_pages_of_one_template_cost_work_in_proportion_to_their_number(spark, monkeypatch):
+    search, shuffled = cells._search, Counter()
+
+    def counted(meetings, examine, result):
+        shuffled[n_pages] += meetings.count()
+        return search(meetings, examine, result)
+
+    monkeypatch.setattr(cells, "_search", counted)
+    template = " ".join(f"shared{place}" for place in range(91))
+    for n_pages in (500, 2000):
+        pages = [(page, template + "".join(f" own{page}x{place}" for place in range(12))) for page in range(n_pages)]
+        classes = similarity_classes(documents(spark, pages), Similarity(4, 85))
+        assert classes.where("component_size = 1").count() == n_pages
+    assert 0 < shuffled[2000] <= 5 * shuffled[500]
+
+
 def test_links_are_counted_across_cells_and_copies(spark, monkeypatch):
     monkeypatch.setattr(cells, "CELL_TEXTS", 16)
     rows = entangled_corpus() + ODD_TEXTS
