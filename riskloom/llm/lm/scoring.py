@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Self
 
 import numpy as np
@@ -91,8 +91,13 @@ class LanguageModel:
     def _scores(self, encoded: DataFrame) -> DataFrame:
         spectrum, tree, table, settings = self.vocabulary.spectrum, self.tree, self.table, self.settings
 
+        def load(*stored) -> MaxEnt:
+            return MaxEnt(WeightTable(*stored).read()[0], tree(), settings)
+
+        loaded = once_per_worker(encoded.sparkSession, load, *astuple(table))
+
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = MaxEnt(table.read()[0], tree(), settings)
+            model = loaded()
             for batch in bounded(batches, "symbols"):
                 texts = spectrum.symbols_of(batch)
                 logs = Ragged(model.log_probabilities(texts), texts.offsets).sums()
