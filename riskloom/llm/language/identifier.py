@@ -1,6 +1,7 @@
 """Fitting the network on a bounded sample of labelled documents, and applying it to all bytes of all documents."""
 
-from collections.abc import Iterator, Sequence
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,19 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import literal
-from riskloom.llm.batches import Ragged, places_in_rows, slices_by_size
+from riskloom.llm.batches import Ragged, slices_by_size
 from riskloom.llm.corpus import TEXT, on_whole_rows, texts_of
-from riskloom.llm.language.network import PAD, Network, Training
+from riskloom.llm.language.network import Network, Training
+from riskloom.llm.language.windows import Windows
 from riskloom.operators.joins import Lookup
 from riskloom.operators.ranking import top_per_group
 from riskloom.runtime import spread
 
 UNDETERMINED = "und"
-# A text is read in consecutive windows of this size, so that even one very long text fills a batch.
-WINDOW_BYTES = 256
 
 _LETTER = r"\p{L}"
-_NUMBERS_PER_BATCH = 2**21
 
 
 @dataclass(frozen=True)
@@ -64,7 +63,12 @@ class LanguageIdentifier:
         return spread(texts_of(docs)).select("doc_id", self._prediction().alias("found")).select("doc_id", "found.*")
 
     def keep_identified(self, docs: DataFrame, min_score: float, wanted: Sequence[str] | None = None) -> DataFrame:
-        """The whole rows that reach ``min_score`` in one of the ``wanted`` languages, by default in any learned one."""
+        """The whole rows that reach ``min_score`` in one of the ``wanted`` languages, by default in any learned one.
+
+        An identifier that has learned no language keeps nothing, and warns if that costs any row.
+        """
+        if not self.languages and not docs.isEmpty():
+            warnings.warn("No language was learned, so every document is dropped. Is `lang` filled in?", stacklevel=2)
         accepted = (F.col("found.score") >= min_score) & F.col("found.lang_pred").isin([*(wanted or self.languages)])
         return on_whole_rows(docs, lambda rows: spread(rows).withColumn("found", self._prediction()).where(accepted))
 
@@ -105,25 +109,9 @@ def _excerpts(docs: DataFrame, per_language: int, n_chars: int) -> DataFrame:
 
 def _pooled(network: Network, column: pa.Array) -> np.ndarray:
     texts = Ragged.of_binary(column)
-    sums = [network.probabilities(symbols).sum(axis=1).T for symbols in _windows(network, texts)]
-    return Ragged.of_lengths(np.vstack(sums), _window_counts(texts)).sums() / np.maximum(texts.lengths, 1)[:, None]
+    return Windows.of(texts).probability_sums(network) / np.maximum(texts.lengths, 1)[:, None]
 
 
 def _byte_labels(network: Network, column: pa.Array) -> pa.Array:
     texts = Ragged.of_binary(column)
-    labels = [network.probabilities(symbols).argmax(axis=0).T[symbols.T != PAD] for symbols in _windows(network, texts)]
-    return pa.ListArray.from_arrays(texts.offsets, np.concatenate(labels).astype(np.int16))
-
-
-def _window_counts(texts: Ragged) -> np.ndarray:
-    return np.maximum(-(-texts.lengths // WINDOW_BYTES), 1)
-
-
-def _windows(network: Network, texts: Ragged) -> Iterator[np.ndarray]:
-    """Batches of symbols that hold every byte once, in order, each window from a single text."""
-    counts = _window_counts(texts)
-    bytes_left = np.repeat(texts.lengths, counts) - places_in_rows(counts) * WINDOW_BYTES
-    windows = np.full((len(bytes_left), WINDOW_BYTES), PAD, np.int16)
-    windows[np.arange(WINDOW_BYTES) < bytes_left[:, None]] = texts.values
-    per_batch = max(1, _NUMBERS_PER_BATCH // (WINDOW_BYTES * max(network.readout.shape)))
-    return (windows[first : first + per_batch].T.copy() for first in range(0, len(windows), per_batch))
+    return pa.ListArray.from_arrays(texts.offsets, Windows.of(texts).labels(network))

@@ -3,6 +3,7 @@
 Batches are arrays of ``symbols`` with one row per position and one column per sequence, filled up with ``PAD``.
 """
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -75,12 +76,24 @@ class Network(NamedTuple):
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """An array by class, position and sequence; 0 throughout at padding."""
-        states = [np.stack([step.state for step in self._run(direction, symbols)]) for direction in (0, 1)]
-        return self._classify(states, symbols)
+        return self.read(symbols, self.blank_states(symbols.shape[1]))[0]
+
+    def read(self, symbols: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``probabilities`` of sequences that go on from the states ``entries``, and the states they end in."""
+        states = [np.stack([step.state for step in self._run(side, symbols, entries[side])]) for side in (0, 1)]
+        return self._classify(states, symbols), np.stack([run[-1] for run in states])
+
+    def blank_states(self, n_sequences: int) -> np.ndarray:
+        """By direction and sequence, the state before anything has been read."""
+        return np.zeros((2, n_sequences, self.embedding.shape[-1]), self.embedding.dtype)
+
+    def final_state(self, direction: int, symbols: np.ndarray) -> np.ndarray:
+        """Where one direction ends for each sequence, from a blank state."""
+        return deque(self._run(direction, symbols, self.blank_states(symbols.shape[1])[direction]), 1)[0].state
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> Self:
         """Of the mean cross-entropy over all positions, by backpropagation through time."""
-        runs = [list(self._run(direction, symbols)) for direction in (0, 1)]
+        runs = [list(self._run(side, symbols, blank)) for side, blank in enumerate(self.blank_states(len(labels)))]
         states = [np.stack([step.state for step in run]) for run in runs]
         errors = self._classify(states, symbols)
         errors[labels, :, np.arange(len(labels))] -= symbols.T != PAD
@@ -96,10 +109,9 @@ class Network(NamedTuple):
             by_direction.append((embedding, recurrence, np.tensordot(errors[:, order], states[direction], 2)))
         return type(self)(*map(np.stack, zip(*by_direction, strict=True)), errors.sum((1, 2), keepdims=True))
 
-    def _run(self, direction: int, symbols: np.ndarray) -> Iterator[_Step]:
+    def _run(self, direction: int, symbols: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
         """A gate is (1 + tanh) / 2, which is the logistic function but for a factor in the weights."""
         embedding, recurrence = self.embedding[direction], self.recurrence[direction]
-        state = np.zeros((symbols.shape[1], embedding.shape[-1]), embedding.dtype)
         for row in symbols[_DIRECTIONS[direction]]:
             inputs, recalled = embedding.take(row, axis=1), state @ recurrence
             gates, proposal = inputs[:2], inputs[2]

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from riskloom.llm import queries
-from riskloom.llm.language import UNDETERMINED, LanguageIdentifier
+from riskloom.llm.batches import Ragged
+from riskloom.llm.language import UNDETERMINED, LanguageIdentifier, windows
 from riskloom.llm.language.network import PAD, Network, Training
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, row_counts
 from tests.support import frame, load
@@ -17,6 +18,47 @@ def identifier(spark) -> LanguageIdentifier:
     return LanguageIdentifier.fit(documents(spark, rows), training=Training(steps=60))
 
 
+def byte_by_byte(network: Network, data: bytes) -> np.ndarray:
+    """The probabilities by byte and class, from one plain run in each direction over the whole text."""
+    logits = np.tile(network.bias.ravel().astype(float), (len(data), 1))
+    for side, places in enumerate([range(len(data)), reversed(range(len(data)))]):
+        state = np.zeros(network.embedding.shape[-1])
+        for place in places:
+            given, recalled = network.embedding[side, :, data[place]], state @ network.recurrence[side]
+            keep, reset = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+            state = keep * state + (1 - keep) * np.tanh(given[2] + reset * recalled[2])
+            logits[place] += network.readout[side] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+def test_predictions_equal_a_plain_run_over_the_whole_text(spark, identifier):
+    texts = [prose(1, 150, "south") + " é " + prose(2, 200, "east"), "k" * 256, "k" * 257, "é" * 300, "a", prose(3, 90)]
+    docs, expected = documents(spark, enumerate(texts)), [byte_by_byte(identifier.network, t.encode()) for t in texts]
+    result = frame(identifier.predict(docs), "doc_id")
+    assert result["lang_pred"].tolist() == [identifier.languages[one.mean(axis=0).argmax()] for one in expected]
+    assert result["score"].tolist() == pytest.approx([one.mean(axis=0).max() for one in expected], abs=1e-5)
+    labels = [row["labels"] for row in sorted(identifier.label_bytes(docs).collect())]
+    assert labels == [one.argmax(axis=1).tolist() for one in expected]
+
+
+@pytest.mark.parametrize("sweeps", [0, windows.SWEEPS_OVER_ALL_SEAMS])
+def test_a_network_that_hardly_forgets_is_carried_across_every_seam(monkeypatch, sweeps):
+    monkeypatch.setattr(windows, "WINDOW_BYTES", 8)
+    monkeypatch.setattr(windows, "SWEEPS_OVER_ALL_SEAMS", sweeps)
+    rng, lengths = np.random.default_rng(2), [400, 0, 8, 9, 1, 203]
+    network = Network.random(3, 4, rng)
+    network.embedding[:, 0] += 2
+    texts = Ragged.of_lengths(rng.integers(0, 3, sum(lengths), np.uint8), lengths)
+    expected = np.array([byte_by_byte(network, text.tobytes()).sum(axis=0) for text in texts])
+    assert windows.Windows.of(texts).probability_sums(network) == pytest.approx(expected, rel=1e-4)
+
+
+def test_of_equally_likely_languages_the_first_wins(spark):
+    network = Network.random(2, 4, np.random.default_rng(0))
+    undecided = LanguageIdentifier(["south", "north"], network._replace(readout=0 * network.readout))
+    assert undecided.predict(documents(spark, [(1, prose(1, 90))])).first() == (1, "south", 0.5)
+
+
 def test_backpropagation_agrees_with_finite_differences():
     rng = np.random.default_rng(0)
     network = Network(*(weights.astype(np.float64) for weights in Network.random(3, 4, rng)))
@@ -60,6 +102,8 @@ def test_without_labels_nothing_is_determined(spark, empty_corpus_dir):
     assert queries.predicted_languages(spark, empty_corpus_dir).count() == 0
     unlabelled = documents(spark, [(1, "kalvik")])
     assert row_counts(LanguageIdentifier.fit(unlabelled).predict(unlabelled)) == {(1, UNDETERMINED, 0.0): 1}
+    with pytest.warns(UserWarning, match="every document is dropped"):
+        assert LanguageIdentifier.fit(unlabelled).keep_identified(unlabelled, 0.5).isEmpty()
 
 
 def test_every_byte_of_a_mixed_text_counts(spark, identifier):
