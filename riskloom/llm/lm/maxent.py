@@ -71,12 +71,15 @@ class MaxEnt:
             errors, totals = self._odds(rows, factors)
             errors *= np.reciprocal(totals)[:, None]
             errors.ravel()[targets] -= 1
-            touched, gradients = _sum_by_row(rows, errors, len(self._gains))
-            efforts = effort[touched] = effort.take(touched) + np.einsum("ij,ij->i", gradients, gradients)
-            half_rates = self._settings.learning_rate / 2 / np.sqrt(1 + efforts)
-            for start in range(0, len(touched), _ROWS_IN_CACHE):
-                some = slice(start, start + _ROWS_IN_CACHE)
-                self._descend(touched[some], gradients[some] * half_rates[some, None])
+            for touched, gradients, places in _gradients_by_row(rows, errors, len(self._gains)):
+                squares = np.einsum("ij,ij->i", gradients, gradients).take(places)
+                efforts = effort[touched] = effort.take(touched) + squares
+                half_rates = self._settings.learning_rate / 2 / np.sqrt(1 + efforts)
+                for start in range(0, len(touched), _ROWS_IN_CACHE):
+                    some = slice(start, start + _ROWS_IN_CACHE)
+                    half_steps = _take_rows(gradients, places[some])
+                    half_steps *= half_rates[some, None]
+                    self._descend(touched[some], half_steps)
 
     def _descend(self, rows: np.ndarray, half_steps: np.ndarray) -> None:
         """exp(-2x) is close to (1 - x) / (1 + x) for the short steps that AdaGrad takes, and far cheaper."""
@@ -117,26 +120,31 @@ class MaxEnt:
         return odds, odds @ np.ones(WIDTH, np.float32)
 
 
-def _sum_by_row(rows: np.ndarray, errors: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows`` and for each the total of the errors of the choices (second axis) that use it.
+def _gradients_by_row(rows: np.ndarray, errors: np.ndarray, n_rows: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The distinct ``rows`` in two lots, each with a matrix of gradients and the place of every row in that.
 
-    With the most used rows first, every further use is added to a leading slice of the totals, which is several
-    times faster than ``reduceat``. The few rows with very many uses are finished one by one.
+    A row's gradient is the total of the errors of the choices (second axis) that use it. Most rows are used once and
+    just point into ``errors``. For the others, with the most used first, every further use is added to a leading slice
+    of the totals, which is several times faster than ``reduceat``. The few with very many uses are finished one by one.
     """
     bits = (len(errors) - 1).bit_length()
-    uses = np.sort((rows << bits | np.arange(len(errors))).astype(np.min_scalar_type(n_rows << bits)), axis=None)
-    used, choices = uses >> bits, (uses & (1 << bits) - 1).astype(np.intp)
-    bounds = np.flatnonzero(np.concatenate([[True], used[1:] != used[:-1], [True]]))
-    lacking = (bounds[:-1] - bounds[1:]).astype(np.int16)
+    uses = np.sort((rows << bits | np.arange(len(errors))).astype(np.min_scalar_type((n_rows << bits) - 1)), axis=None)
+    used, choices = (uses >> bits).astype(np.intp), (uses & (1 << bits) - 1).astype(np.intp)
+    is_bound = np.concatenate([[True], used[1:] != used[:-1], [True]])
+    alone = np.flatnonzero(is_bound[:-1] & is_bound[1:])
+    yield used.take(alone), errors, choices.take(alone)
+
+    firsts, lasts = np.flatnonzero(is_bound[:-1] != is_bound[1:]).reshape(-1, 2).T
+    lacking = (firsts - lasts - 1).astype(np.int16)
     order = lacking.argsort(kind="stable")
-    starts, lacking = bounds.take(order), lacking.take(order)
+    starts, lacking = firsts.take(order), lacking.take(order)
     totals, layer = _take_rows(errors, choices.take(starts)), 1
     while (n_shared := lacking.searchsorted(np.int16(-layer))) > layer // 2:
         totals[:n_shared] += _take_rows(errors, choices[layer:].take(starts[:n_shared]))
         layer += 1
     for row, start in enumerate(starts[:n_shared]):
         totals[row] += _take_rows(errors, choices[start + layer : start - lacking[row]]).sum(axis=0)
-    return used.take(starts).astype(np.intp), totals
+    yield used.take(starts), totals, np.arange(len(starts))
 
 
 def _take_rows(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:

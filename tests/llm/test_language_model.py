@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm import queries
-from riskloom.llm.batches import Ragged
+from riskloom.llm.batches import Ragged, scramble
 from riskloom.llm.lm import LanguageModel, Settings, scoring, vocabulary
 from riskloom.llm.lm.classes import WIDTH, ClassTree
 from riskloom.llm.lm.maxent import MaxEnt
@@ -34,6 +34,40 @@ def untrained(settings: Settings, nudge: np.ndarray | float = 0) -> MaxEnt:
     return MaxEnt(np.zeros((2**settings.table_bits, WIDTH), np.float32) + nudge, tree, settings)
 
 
+def token_by_token(symbols: list[int], weights: np.ndarray, tree: ClassTree, masses: np.ndarray) -> float:
+    """A text's log10 probability under the default features, from a plain softmax at each node of each path."""
+
+    def mixed(number: int) -> int:
+        return int(scramble(np.array([number % 2**64], np.uint64))[0])
+
+    total, history = 0.0, [2**63, 2**63]
+    for symbol in symbols:
+        older, last = history[-2:]
+        features = mixed(mixed(1) + last), mixed(mixed(mixed(2) + last) + older), mixed(mixed(3) + older)
+        node, branches = 0, list(map(range, tree.starts, tree.starts + WIDTH**tree.depths))
+        while any(branches):
+            rows = [feature * (mixed(node) | 1) % 2**64 * len(weights) >> 64 for feature in features]
+            odds = np.exp(weights[rows].sum(axis=0, dtype=float)) * [masses[b.start : b.stop].sum() for b in branches]
+            taken = next(number for number, branch in enumerate(branches) if symbol in branch)
+            total += math.log10(odds[taken] / odds.sum())
+            node, below, size = node * WIDTH + taken + 1, branches[taken], len(branches[taken]) // WIDTH
+            branches = [below[number * size : (number + 1) * size] for number in range(WIDTH)]
+        history.append(symbol)
+    return total
+
+
+def test_scores_equal_a_plain_softmax_token_by_token(spark):
+    training, scored = [prose(seed, 60) for seed in range(80)], [prose(1, 60), prose(999, 90) + " unseen", "", None]
+    model = LanguageModel.fit(documents(spark, enumerate(training)), Settings(table_bits=12))
+    counts = Counter(token for text in training for token in tokens_of(text))
+    symbols = {word: rank for rank, word in enumerate(sorted(counts, key=lambda word: (-counts[word], word.encode())))}
+    known = model.weights, model.tree(), np.array([*map(counts.get, symbols), 0]) + 0.1
+    expected = [token_by_token([symbols.get(t, len(symbols)) for t in tokens_of(text)], *known) for text in scored]
+    result = frame(model.score(documents(spark, enumerate(scored))), "doc_id")
+    assert result["score"].tolist() == pytest.approx(expected, rel=1e-5)
+    assert result["score"][0] > result["base_score"][0] + 1
+
+
 def test_counts_and_base_scores_are_exact(spark, corpus_dir):
     rows = stored_texts(corpus_dir)
     held_out = [doc_id is not None and zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in rows]
