@@ -29,23 +29,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop those that are not mostly in one of them.
 
     Texts that are null, empty or without a letter go too. A null label does no harm, but if no document has one,
-    there is no language to recognize and none is kept.
+    there is no language to recognize: none is kept, with a warning.
     """
     return LanguageIdentifier.fit(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep one row: that with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep one row: that with the largest id.
+
+    Null and empty texts are copies of each other, and so are repeated rows.
+    """
     return drop_exact_copies(docs, DigestIndex(spark, scratch_folder(spark, "digest-index")))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the row with the smallest id."""
+    """Of each class of near duplicates, keep the row with the smallest id.
+
+    Texts that are null or have no word resemble nothing and all stay. A repeated row stays once at most.
+    """
     return drop_near_duplicates(docs, NEAR_DUPLICATE)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and count any ``n_chars`` anew. No document is dropped."""
+    """Replace every secret by a placeholder and count any ``n_chars`` anew.
+
+    No document is dropped, not even a repeated one. Null and empty texts stay as they are.
+    """
     if "n_chars" not in docs.columns:
         return redact_secrets(docs)
     redacted = set_aside(redact_secrets(docs), "text", "n_chars")
@@ -53,7 +62,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids, their CRC-32, and its place in a training sequence."""
+    """One row per piece of a document, with its ids, their CRC-32, and its place in a training sequence.
+
+    A null or empty text is the end id alone, and a repeated row is packed as often as it occurs.
+    """
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import Sql, ident, idents
+from riskloom.operators.columns import aggregate
+from riskloom.operators.joins import Lookup
 from riskloom.operators.ranking import keep_first
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,13 +37,27 @@ def on_whole_rows(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) ->
     return change(rows).select(rows.columns).toDF(*docs.columns)
 
 
-def keep_rows(docs: DataFrame, survivors: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``row_key`` in ``survivors``. The rows are shuffled once."""
+def keep_rows(docs: DataFrame, keys: DataFrame, survivors: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each ``row_key`` in ``survivors``. ``keys`` has the ``row_key`` of every row.
+
+    Only keys that go or are repeated need any work. If these are few enough to be broadcast, all other rows stay
+    where they are; otherwise the rows are shuffled once.
+    """
+    marks = keys.selectExpr("row_key", "false AS stays").union(survivors.selectExpr("row_key", "true"))
+    counted = aggregate(marks, ["row_key"], {"n_rows": "count_if(NOT stays)", "kept": "bool_or(stays)"})
+    exceptions = Lookup.of(counted.where("n_rows > 1 OR NOT kept").select("row_key", "kept"))
 
     def pick(rows: DataFrame) -> DataFrame:
         rest = idents(name for name in rows.columns if name != "text")
         keyed = rows.selectExpr("*", f"{ROW_KEY} AS row_key", f"xxhash64(string(struct({rest}))) AS tie_break")
-        return keep_first(keyed, ["row_key"], ["tie_break"]).join(survivors, "row_key", "left_semi")
+        if not exceptions.small:
+            dropped = exceptions.table.where("NOT kept")
+            return keep_first(keyed, ["row_key"], ["tie_break"]).join(dropped, "row_key", "left_anti")
+        ordinary = exceptions.attach(keyed, ["row_key"], "left_anti")
+        repeated = exceptions.view(lambda table: table.where("kept"))
+        if repeated.table.isEmpty():
+            return ordinary
+        return ordinary.union(keep_first(repeated.attach(keyed, ["row_key"], "left_semi"), ["row_key"], ["tie_break"]))
 
     return on_whole_rows(docs, pick)
 

@@ -106,7 +106,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, instalments: int = 1) -> Da
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add ``docs`` to the index and return the whole rows that ``deduplicate`` keeps."""
-    return keep_rows(docs, _verdicts(docs, index, instalments=1).where("kept").select("row_key"))
+    verdicts = stage(_verdicts(docs, index, instalments=1).select("row_key", "kept"))
+    return keep_rows(docs, verdicts, verdicts.where("kept"))
 
 
 def _verdicts(docs: DataFrame, index: DigestIndex, instalments: int) -> DataFrame:

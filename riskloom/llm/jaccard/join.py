@@ -44,7 +44,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = _labelled_rows(docs, similarity)
     first = {"row_key": "min(struct(doc_id IS NULL, doc_id, row_key)).row_key"}
     survivors = aggregate(rows.where("size > 0"), ["label"], first).select("row_key")
-    return keep_rows(docs, survivors.union(rows.where("size = 0").select("row_key")))
+    return keep_rows(docs, rows, survivors.union(rows.where("size = 0").select("row_key")))
 
 
 def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
