@@ -87,9 +87,9 @@ class Network(NamedTuple):
         """By direction and sequence, the state before anything has been read."""
         return np.zeros((2, n_sequences, self.embedding.shape[-1]), self.embedding.dtype)
 
-    def final_state(self, direction: int, symbols: np.ndarray) -> np.ndarray:
-        """Where one direction ends for each sequence, from a blank state."""
-        return deque(self._run(direction, symbols, self.blank_states(symbols.shape[1])[direction]), 1)[0].state
+    def final_state(self, direction: int, symbols: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """Where one direction ends for each sequence, going on from ``state``."""
+        return deque(self._run(direction, symbols, state), maxlen=1)[0].state
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> Self:
         """Of the mean cross-entropy over all positions, by backpropagation through time."""

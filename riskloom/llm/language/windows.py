@@ -1,9 +1,10 @@
 """Running the network over whole texts in windows, side by side, with both states carried across every seam.
 
-A recurrence is sequential, and one very long text would leave NumPy a single byte to work on at a time. So every
-window starts from a guess of its two states, made from its neighbours alone. A window whose guess is not the state
-that its neighbour ended in is read again from that state, until all seams agree. The network forgets, so this takes
-few sweeps; but the result is that of one run over the whole text even if it does not.
+A recurrence is sequential, and one very long text would leave NumPy a single byte to work on at a time. So texts are
+cut into stretches of a few windows, and all stretches are read together, a window of each in every wave. A stretch
+starts from blank states, which is right only at the ends of a text. Any window that did not start from the state that
+its neighbour ended in is therefore read again from that state, until all seams agree. The network forgets, so this
+takes few sweeps over few windows; but the result is that of one run over the whole text even if it does not.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,6 +18,7 @@ from riskloom.llm.batches import Ragged, places_in_rows
 from riskloom.llm.language.network import PAD, Network
 
 WINDOW_BYTES = 256
+WINDOWS_PER_STRETCH = 16
 # States that differ by no more than this are equal but for the rounding of single precision.
 SEAM_TOLERANCE = 1e-5
 # Later sweeps mend one seam per text and direction, so that the work stays linear in the length of a text.
@@ -56,13 +58,23 @@ class Windows:
         """Fill each window's row of ``results``. Seam ``i`` lies between the windows ``i`` and ``i + 1``."""
         owners = np.repeat(np.arange(len(self.counts)), self.counts)
         seams = np.flatnonzero(owners[:-1] == owners[1:])
-        entries = self._guesses(network, seams)
+        waves = places_in_rows(self.counts) % WINDOWS_PER_STRETCH
+        entries = self._carried_backward(network, waves)
         exits, stale = np.zeros_like(entries), np.ones(entries.shape[:2], bool)
-        for sweep in count(1):
-            for some in _batches(network, np.flatnonzero(stale.any(axis=0))):
+
+        def visit(windows: np.ndarray) -> None:
+            for some in _batches(network, windows):
                 probabilities, reached = network.read(self.symbols[some].T.copy(), entries[:, some])
                 results[some] = summarize(probabilities)
                 exits[:, some] = np.where(stale[:, some, None], reached, exits[:, some])
+
+        visit(np.flatnonzero(waves == 0))
+        for wave in range(1, WINDOWS_PER_STRETCH):
+            following = np.flatnonzero(waves == wave)
+            entries[0, following] = exits[0, following - 1]
+            visit(following)
+
+        for sweep in count(1):
             stale[:] = False
             for direction, (givers, takers) in enumerate([(seams, seams + 1), (seams[::-1] + 1, seams[::-1])]):
                 gaps = np.abs(exits[direction, givers] - entries[direction, takers]).max(axis=1)
@@ -73,13 +85,14 @@ class Windows:
                 stale[direction, takers[wrong]] = True
             if not stale.any():
                 return
+            visit(np.flatnonzero(stale.any(axis=0)))
 
-    def _guesses(self, network: Network, seams: np.ndarray) -> np.ndarray:
-        """By direction and window, the state after a run-up through the neighbour; zero at the ends of a text."""
+    def _carried_backward(self, network: Network, waves: np.ndarray) -> np.ndarray:
+        """The states to start from, by direction and window. The waves go forward, so the backward ones come first."""
         entries = network.blank_states(len(self.symbols))
-        for some in _batches(network, seams):
-            entries[0, some + 1] = network.final_state(0, self.symbols[some].T.copy())
-            entries[1, some] = network.final_state(1, self.symbols[some + 1].T.copy())
+        for wave in range(WINDOWS_PER_STRETCH - 1, 0, -1):
+            for some in _batches(network, np.flatnonzero(waves == wave)):
+                entries[1, some - 1] = network.final_state(1, self.symbols[some].T.copy(), entries[1, some])
         return entries
 
 
