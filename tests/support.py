@@ -114,6 +114,28 @@ def assert_balanced_folds(result: pd.DataFrame, count: int = 5) -> None:
         assert sizes.sum() == len(rows) and sizes.max() - sizes.min() <= 1
 
 
+def assert_pruned_by_the_median(log: pd.DataFrame, n_trials: int) -> None:
+    """A search log by ``trial_no`` and ``fold`` follows the rules for stopping trials and for choosing the best."""
+    aucs, trials = log["auc"].unstack(), log.groupby("trial_no").last()
+    assert trials.index.tolist() == list(range(n_trials))
+    complete = aucs[trials["trial_state"] == "complete"]
+    assert len(complete) >= 5 and not complete.duplicated().any()
+    for number, own in aucs[5:].iterrows():
+        behind = (own.cummax() < complete.loc[: number - 1].median())[own.notna()]
+        assert behind.tolist() == [False] * (len(behind) - 1) + [number not in complete.index]
+    assert trials.query("is_best").index.tolist() == [complete.mean(axis=1).idxmax()]
+
+
+def stop_by_hand(losses, patience: int, limit: int) -> tuple[int, int]:
+    """The best step and the last one, both from 1."""
+    best = 1
+    for step, loss in enumerate(losses, 1):
+        best = step if loss < losses[best - 1] else best
+        if step in (best + patience, limit):
+            return best, step
+    raise AssertionError("The log ends before training should have.")
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -16,7 +16,15 @@ from riskloom.plans.subset_search import search_neighbor_subsets
 from riskloom.queries import loading, scoring
 from riskloom.sources.tables import read_table
 from tests.sample_tables import write_variant
-from tests.support import assert_balanced_folds, assert_close, frame, load, pairwise_auc, run_together
+from tests.support import (
+    assert_balanced_folds,
+    assert_close,
+    assert_pruned_by_the_median,
+    frame,
+    load,
+    pairwise_auc,
+    run_together,
+)
 
 pytestmark = pytest.mark.training
 
@@ -81,14 +89,7 @@ def test_random_labels_cannot_be_predicted(result_of, query):
 
 def test_the_search_log_follows_the_rules_for_pruning_and_winning(result_of):
     log = result_of(scoring.hyperparameter_search, "small", ["trial_no", "fold"])
-    aucs, trials = log["auc"].unstack(), log.groupby("trial_no").last()
-    assert trials.index.tolist() == list(range(scoring.LOGGED_SEARCH))
-    complete = aucs[trials["trial_state"] == "complete"]
-    assert len(complete) >= 5 and not complete.duplicated().any()
-    for number, own in aucs[5:].iterrows():
-        behind = (own.cummax() < complete.loc[: number - 1].median())[own.notna()]
-        assert behind.tolist() == [False] * (len(behind) - 1) + [number not in complete.index]
-    assert trials.query("is_best").index.tolist() == [complete.mean(axis=1).idxmax()]
+    assert_pruned_by_the_median(log, scoring.LOGGED_SEARCH)
 
 
 def test_every_ingested_application_gets_both_scores(spark, medium_dir, result_of):
