@@ -1,5 +1,5 @@
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +8,7 @@ import pytest
 from riskloom.llm import queries
 from riskloom.llm.exact_dedup import DigestIndex, deduplicate, drop_exact_copies, unknown_digests
 from riskloom.sources.files import Files
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, defined_rows, documents, row_counts
+from tests.llm.corpora import ODD_TEXTS, ascii_lower, defined_rows, documents, row_counts, stored_texts
 from tests.support import physical_plan, table_of
 
 
@@ -22,6 +22,17 @@ def test_the_query_equals_its_definition(spark, corpus_dir):
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("digest_index")]
 
 
+def test_the_query_equals_a_plain_grouping_of_the_texts(spark, corpus_dir):
+    groups, expected = defaultdict(list), Counter()
+    for doc_id, text in stored_texts(corpus_dir):
+        groups[ascii_lower(text)].append(doc_id)
+    for text, ids in groups.items():
+        ids.sort(key=lambda doc_id: (doc_id is not None, doc_id or 0), reverse=True)
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected.update((doc_id, ids[0], len(ids), place == 0, digest) for place, doc_id in enumerate(ids))
+    assert row_counts(queries.exact_duplicates(spark, corpus_dir)) == expected
+
+
 def test_deliveries_meet_the_index_through_a_failure_a_replay_and_a_compaction(spark, tmp_path, monkeypatch):
     def die(files: Files, path: str, text: str) -> None:
         raise OSError("the machine is gone")
