@@ -14,6 +14,7 @@ from riskloom.models.neural import EpochTraining
 from riskloom.operators.neighbors import OverlapSearch
 from riskloom.plans import boosted_scoring, early_stopping, incremental, neural_scoring, saved_chain
 from riskloom.plans.dense_table import DenseOptions, build_dense_table
+from riskloom.plans.descent_search import DESCENT_SEARCH, search_descent_settings
 from riskloom.plans.drift_report import report_drift
 from riskloom.plans.feature_table import ALL_STAGES, FeatureOptions, build_feature_table, export_as_csv
 from riskloom.plans.full_run import lines_to_submissions
@@ -172,6 +173,11 @@ class Jobs:
         """Search a network's decaying learning rate, log every epoch, and submit with the best."""
         search_learning_rate(self._input(), self.args.output, RateSearch(self.args.trials or RateSearch.max_trials))
 
+    def tune_descent(self) -> None:
+        """Search a network's learning rate and batch size, then refit the best against a holdout and submit."""
+        search = replace(DESCENT_SEARCH, max_trials=self.args.trials or DESCENT_SEARCH.max_trials)
+        search_descent_settings(self._input(), self.args.output, search, self.args.epoch_patience, self.args.max_epochs)
+
     def refit(self) -> None:
         """Score a feature table with the best network of a saved search log."""
         log = (open_table(self.spark, path) for path in (self.args.trial_table, self.args.report_table))
@@ -274,6 +280,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(Jobs.epochs, "--max-epochs", "--epoch-patience")
     add(Jobs.tune_training, "--trials")
     add(Jobs.tune_rate, "--trials")
+    add(Jobs.tune_descent, "--trials", "--max-epochs", "--epoch-patience")
     add(Jobs.refit, required=["--trial-table", "--report-table"])
     add(Jobs.full_run, *boosting, "--ranges", "--trials")
     add(Jobs.merge, "--applications")

@@ -3,6 +3,8 @@
 These queries use every row but short searches. The jobs in ``riskloom.plans`` default to the full budgets.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.credit.schema import ID, IS_LABELLED, LABEL, numeric_features
@@ -15,6 +17,7 @@ from riskloom.models.neural import NeuralNetwork
 from riskloom.operators.trials import STARTUP_TRIALS
 from riskloom.plans import boosted_scoring, early_stopping, neural_scoring, saved_chain
 from riskloom.plans.dense_table import build_dense_table
+from riskloom.plans.descent_search import DESCENT_SEARCH, search_descent_settings
 from riskloom.plans.full_run import lines_to_submissions
 from riskloom.plans.neural_scoring import HELD_OUT, NARROW, WIDE, NeuralPlan
 from riskloom.plans.rate_search import RateSearch, search_learning_rate
@@ -119,19 +122,15 @@ def neural_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of a search for how to train the network, with every fit stopped on its left-out fold.
-
-    L-BFGS has no learning rate or batch size; the scale of the first weights and the steps per epoch are searched.
-    """
-    features, plan = read_table(spark, data_dir, "saved_features"), early_stopping.TRAINING_SEARCH
-    output = scratch_folder(spark, "training-search")
-    return early_stopping.search_training_settings(features, output, plan.with_budget(SHORT_SEARCH)).selectExpr(
+    """The log of a search for a network's learning rate and batch size, every fit stopped on its left-out fold."""
+    features, search = read_table(spark, data_dir, "saved_features"), replace(DESCENT_SEARCH, max_trials=SHORT_SEARCH)
+    return search_descent_settings(features, scratch_folder(spark, "training-search"), search).selectExpr(
         "trial_no",
         "fold",
-        "'initial_scale' AS float_name",
-        "initial_scale AS float_value",
-        "'epoch_iterations' AS choice_name",
-        "string(epoch_iterations) AS choice_value",
+        "'learning_rate' AS float_name",
+        "learning_rate AS float_value",
+        "'batch_size' AS choice_name",
+        "string(batch_size) AS choice_value",
         "n_epochs",
         "best_epoch",
         "auc",
