@@ -38,7 +38,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = (f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS)
     by_pattern = f"filter(spans, span -> span.kind IN ({', '.join(map(literal, PATTERN_KINDS))}))"
-    return find_secrets(_documents(spark, data_dir)).selectExpr(
+    return find_secrets(_documents(spark, data_dir), whole_matches=True).selectExpr(
         "doc_id", *counts, f"sha2({listed(by_pattern)}, 256) AS base_sha256", f"{listed('spans')} AS spans"
     )
 

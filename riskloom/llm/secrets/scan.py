@@ -42,7 +42,9 @@ _RUNS = ("[A-Za-z0-9+/]{16,}", "[A-Za-z0-9_-]{16,}", "[A-Za-z0-9]{16,}")
 _LOOKS_ENCODED = "[0-9]|[a-z][A-Z]"
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """For each row, ``doc_id`` and its ``spans``: an array of ``kind``, ``start`` and ``end``.
 
     Positions count code points from 0 and the end is exclusive. Spans are ordered by start, then as in ``KINDS``;
@@ -52,10 +54,12 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     in it, is tested by its runs of 16 or more that one can; random runs that overlap make one span.
     ``false_discovery_rate`` bounds the expected share of truly random tokens among the cleared ones.
 
+    An ``assign`` span is the value alone or, with ``whole_matches``, starts at the keyword that announces it.
     A null or empty text has no spans. Ids are only passed on, so they may be null or repeated.
     """
     texts = texts_of(docs)
-    return texts.selectExpr("doc_id", f"{_spans('text', _fit_limits(texts, false_discovery_rate))} AS spans")
+    limits = _fit_limits(texts, false_discovery_rate)
+    return texts.selectExpr("doc_id", f"{_spans('text', limits, whole_matches)} AS spans")
 
 
 def redact_secrets(
@@ -77,10 +81,11 @@ def _fit_limits(texts: DataFrame, false_discovery_rate: float) -> ClearingLimits
     return ClearingLimits.fit(assessed, false_discovery_rate)
 
 
-def _spans(text: Sql, limits: ClearingLimits) -> Sql:
+def _spans(text: Sql, limits: ClearingLimits, whole_matches: bool = False) -> Sql:
+    start = "hit.match_start" if whole_matches else "hit.end - length(hit.value)"
     by_kind = ", ".join(
         f"transform(filter({_matches(text, regex, group)}, hit -> length(hit.value) >= {min_length}),"
-        f" hit -> named_struct('start', hit.end - length(hit.value), 'kind', {kind}, 'end', hit.end))"
+        f" hit -> named_struct('start', {start}, 'kind', {kind}, 'end', hit.end))"
         for kind, (_, regex, group, min_length) in enumerate(PATTERNS)
     )
     named = f"'kind', array({', '.join(map(literal, KINDS))})[span.kind], 'start', span.start, 'end', span.end"
@@ -111,12 +116,13 @@ def _candidates(token: Sql, end: Sql) -> Sql:
 
 
 def _matches(text: Sql, regex: str, group: int) -> Sql:
-    """The ``value`` and ``end`` of every match. Ends are sums of the lengths of the matches and of the gaps."""
+    """The ``value``, ``match_start`` and ``end`` of every match. Ends are sums of the lengths of matches and gaps."""
     pattern = literal(regex)
     gaps = f"slice(split({text}, {pattern}), 1, size(found))"
     ends = running_totals(f"zip_with({gaps}, found, (gap, whole) -> length(gap) + length(whole))")
     values = f"regexp_extract_all({text}, {pattern}, {group})" if group else "found"
-    placed = f"zip_with({values}, {ends}, (value, stop) -> named_struct('value', value, 'end', stop))"
+    hit = "named_struct('value', value, 'match_start', stops[place] - length(found[place]), 'end', stops[place])"
+    placed = let(f"transform({values}, (value, place) -> {hit})", stops=ends)
     return let(f"IF(size(found) = 0, array(), {placed})", found=f"regexp_extract_all({text}, {pattern}, 0)")
 
 
