@@ -122,6 +122,19 @@ def test_the_sums_of_many_tasks_are_merged_as_a_tree(spark, monkeypatch):
     assert sums.tolist() == [1000, 499_500]
 
 
+def test_large_sums_are_merged_before_they_are_fetched(spark, monkeypatch):
+    numbers, shape = spark.range(0, 1000, 1, 8), (257, 256)
+    fetched, fetch = [], type(numbers).toArrow
+
+    def recording(df):
+        fetched.append(fetch(df))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(numbers), "toArrow", recording)
+    sums = partial_sums.sum_over_batches(numbers, lambda batch: np.full(shape, len(batch)), shape)
+    assert (sums == 1000).all() and sum(map(len, fetched)) == 1
+
+
 def test_pools_take_items_as_they_become_free_and_stop_after_a_failure(spark):
     def pool_of(item: int) -> tuple[int, str]:
         return 100 // item, spark.sparkContext.getLocalProperty("spark.scheduler.pool")
