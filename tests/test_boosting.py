@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.models.bins import Bins
 from riskloom.models.boosting import BoostedTrees
 from riskloom.models.examples import Examples, in_tasks
 from riskloom.models.ledger import FitLedger
@@ -80,6 +81,17 @@ def test_a_continued_model_equals_one_long_run_and_each_tree_steps_from_the_one_
     assert scores_of(whole, examples) == pytest.approx(boost_by_hand(rows, settings, splits_from=whole), abs=0.01)
 
 
+def test_rows_are_binned_once_for_a_run_of_legs(examples, monkeypatch):
+    calls, numbers = [], Bins.numbers
+
+    def recording(bins: Bins):
+        calls.append(bins)
+        return numbers(bins)
+
+    monkeypatch.setattr(Bins, "numbers", recording)
+    assert len(BoostedTrees(12, early_stopping=False, trees_per_leg=4).fit(examples)) == 12 and len(calls) == 1
+
+
 def test_the_kept_model_is_the_watched_one_and_no_tree_is_grown_twice(examples, monkeypatch):
     grown, grow_leg = [], BoostedTrees._leg
 
