@@ -104,6 +104,19 @@ def test_the_kept_model_is_the_watched_one_and_no_tree_is_grown_twice(examples,
     assert len(model) > 4 and model.trees == grown[: len(model)] and 2 <= len(grown) - len(model) < 2 + 4
 
 
+def test_each_round_is_measured_once_however_often_the_loss_is_looked_at(examples, monkeypatch):
+    looks, measure_rounds = [], TreeSum.measure_rounds
+
+    def recording(model: TreeSum, watched, *arguments) -> list:
+        looks.append((watched, measure_rounds(model, watched, *arguments)))
+        return looks[-1][1]
+
+    monkeypatch.setattr(TreeSum, "measure_rounds", recording)
+    tried = BoostedTrees(max_trees=8, patience=2).grow(examples).tried
+    (watched, first), (_, second) = looks
+    assert first + second == measure_rounds(tried, watched)
+
+
 def test_a_fit_that_goes_on_from_another_equals_a_run_of_its_own(spark, rows, tmp_path, monkeypatch):
     late = rows.assign(rare=rows["weak"], strong=rows["strong"] + 2 * rows["y"], weak=0.0)
     examples = Examples.of(table_of(spark, **late), "id", "y", NAMES, keep=["fold"])
