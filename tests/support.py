@@ -1,5 +1,6 @@
 """Comparisons and brute-force versions that several test modules share."""
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import runtime
 from riskloom.operators import joins, quantiles, running_median
 from riskloom.sources import change_log
 from tests.sample_tables import KEYS
@@ -44,6 +46,28 @@ def run_together(work: Callable, items: Sequence) -> dict[object, Future]:
         return {item: pool.submit(work, item) for item in items}
 
 
+def leave_cache_room(spark: SparkSession, patch: pytest.MonkeyPatch, n_bytes: float) -> None:
+    """Let all fits together cache only so many bytes."""
+    patch.setattr(runtime, "CACHE_BYTES_PER_CORE", int(n_bytes / spark.sparkContext.defaultParallelism))
+
+
+def overlaps(patch: pytest.MonkeyPatch, owner: type, name: str, stand_in: Callable | None = None) -> list[int]:
+    """A list that gets, for each call of the method, the number of its calls that are then under way."""
+    work, running, seen = stand_in or getattr(owner, name), [], []
+
+    def counting(*arguments):
+        running.append(arguments)
+        time.sleep(0.1)
+        seen.append(len(running))
+        try:
+            return work(*arguments)
+        finally:
+            running.pop()
+
+    patch.setattr(owner, name, counting)
+    return seen
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in KEYS:
