@@ -6,6 +6,7 @@ from riskloom.models.boosting import BoostedTrees, Grown
 from riskloom.models.examples import Examples
 from riskloom.models.ledger import FitLedger
 from riskloom.models.tree_sum import TreeSum
+from riskloom.plans import subset_search
 from riskloom.plans.boosted_scoring import FoldExamples, cross_validated_scores
 from riskloom.runtime import fits_at_once
 from tests.support import leave_cache_room, overlaps
@@ -29,3 +30,11 @@ def test_folds_wait_for_room(spark, folds, tmp_path, monkeypatch):
     at_once = overlaps(monkeypatch, BoostedTrees, "grow", lambda *_: Grown(TreeSum(), TreeSum()))
     assert cross_validated_scores(folds, TREES, FitLedger(spark, str(tmp_path), {})).count() == 300
     assert len(at_once) == 3 and max(at_once) <= 2
+
+
+@pytest.mark.parametrize("n_fits", [1, 2, 6])
+def test_the_fits_of_subsets_wait_for_room(spark, folds, tmp_path, monkeypatch, n_fits):
+    leave_cache_room(spark, monkeypatch, (n_fits + 0.5) * TREES.cached_bytes(folds[0].training))
+    at_once = overlaps(monkeypatch, FoldExamples, "fit_once", lambda fold, *_: fold.held_out)
+    entries = subset_search._fit_folds(folds, ["a", "b", "c"], TREES, FitLedger(spark, str(tmp_path), {}), 5)
+    assert entries == [[fold] * 7 for fold in (1, 2, 3)] and max(at_once) <= n_fits
