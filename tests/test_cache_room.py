@@ -38,3 +38,10 @@ def test_the_fits_of_subsets_wait_for_room(spark, folds, tmp_path, monkeypatch,
     at_once = overlaps(monkeypatch, FoldExamples, "fit_once", lambda fold, *_: fold.held_out)
     entries = subset_search._fit_folds(folds, ["a", "b", "c"], TREES, FitLedger(spark, str(tmp_path), {}), 5)
     assert entries == [[fold] * 7 for fold in (1, 2, 3)] and max(at_once) <= n_fits
+
+
+def test_the_members_of_an_ensemble_wait_for_room(spark, folds, monkeypatch):
+    training_sets = [fold.training for fold in folds]
+    leave_cache_room(spark, monkeypatch, 1.5 * TREES.cached_bytes(training_sets[0]))
+    at_once = overlaps(monkeypatch, BoostedTrees, "fit", lambda _, examples: examples)
+    assert TREES.fit_each(training_sets) == training_sets and at_once == [1, 1, 1]
