@@ -4,13 +4,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from riskloom.credit.schema import AMOUNTS, CATEGORIES, EXTERNAL_SCORES, ID
 from riskloom.operators import category_imputation, imputation, outliers
 from riskloom.operators.category_imputation import impute_categories
 from riskloom.operators.forest_imputation import ForestImputation, impute_numbers
 from riskloom.queries import cleaning
-from tests.support import assert_close, column, frame, load, physical_plan, table_of
+from tests.support import assert_close, column, frame, leave_cache_room, load, overlaps, physical_plan, table_of
 
 QUICK = ForestImputation(max_passes=2, trees=3, depth=4)
 
@@ -76,6 +77,16 @@ def test_forests_recover_hidden_numbers_far_better_than_the_mean(spark):
     assert (((filled - truth)[hidden] ** 2).mean() < 0.3 * truth.var())[["b", "c"]].all()
 
 
+def test_forests_without_room_grow_in_turn_and_fill_the_same_values(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("id", "IF(id % 5 = 0, NULL, id) AS a", "IF(id % 7 = 0, NULL, id * id) AS b")
+    settings = ForestImputation(max_passes=1, trees=2, depth=2)
+    together = column(impute_numbers(rows, ["a", "b"], "id", settings), "b")
+    leave_cache_room(spark, monkeypatch, 20_000)
+    at_once = overlaps(monkeypatch, RandomForestRegressor, "fit")
+    assert_close(column(impute_numbers(rows, ["a", "b"], "id", settings), "b"), together)
+    assert at_once == [1, 1]
+
+
 @pytest.mark.parametrize("n_levels", [100, 500])
 def test_a_one_to_one_mapping_of_many_levels_is_recovered(spark, n_levels):
     random, size = np.random.default_rng(7), 12 * n_levels
