@@ -18,6 +18,7 @@ from riskloom.operators import joins
 from riskloom.operators.columns import aggregate, select_columns, with_columns
 from riskloom.operators.joins import HotKeys, Lookup
 from riskloom.operators.ranking import with_position
+from riskloom.runtime import end_generated_code
 
 MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 100
@@ -63,8 +64,11 @@ def with_group_statistics(
         formulas[statistics.position] += " + coalesce(_earlier_rows, 0L)"
     if hot and (totals := _total_formulas(statistics)):
         hot_totals = aggregate(df.where(hot.condition), keys, {f"_hot{n}": sql for n, sql in totals.items()})
-        rows = Lookup.of(hot_totals).attach(rows, keys)
+        # The totals are attached after the window, so that their columns do not widen its shuffle and sort.
+        windowed = with_columns(rows, {f"_own{name}": formula for name, formula in formulas.items()})
+        rows = end_generated_code(Lookup.of(hot_totals).attach(windowed, keys))
         rows = with_columns(rows, {"_is_hot": hot.condition})
+        formulas = {name: ident(f"_own{name}") for name in formulas}
         formulas |= {name: f"IF(_is_hot, {ident(f'_hot{name}')}, {formulas[name]})" for name in totals}
 
     masked = {name: f"IF({ungrouped}, NULL, {formula})" for name, formula in formulas.items()}

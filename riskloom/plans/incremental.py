@@ -7,7 +7,7 @@ from riskloom.credit.applicants import APPLICANT, FULL_HISTORY, HAS_APPLICANT, H
 from riskloom.credit.deliveries import application_columns, first_deliveries
 from riskloom.credit.schema import ID, LABEL
 from riskloom.operators.columns import with_columns
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, stage
 from riskloom.sources.change_log import ChangeLog
 
 
@@ -40,7 +40,9 @@ def refresh_applicant_features(feed: DataFrame, path: str) -> DataFrame:
     added = checkpoint(table.unknown(first_deliveries(feed).select(*HISTORY_INPUTS)))
     touched = table.matching(with_applicant(added).where(HAS_APPLICANT), APPLICANT)
     relatives = touched.selectExpr(*HISTORY_INPUTS, "false AS is_new")
-    changed = checkpoint(FULL_HISTORY.add_to(added.selectExpr("*", "true AS is_new").unionByName(relatives)))
+    # A history scans its rows several times, and each scan would look the relatives up in the stored table again.
+    together = stage(added.selectExpr("*", "true AS is_new").unionByName(relatives))
+    changed = checkpoint(FULL_HISTORY.add_to(together))
     if not added.isEmpty():
         table.upsert(changed)
     return changed

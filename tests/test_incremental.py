@@ -1,5 +1,5 @@
 from riskloom.cli import open_table
-from riskloom.credit.applicants import with_applicant_features
+from riskloom.credit.applicants import History, with_applicant_features
 from riskloom.credit.deliveries import unique_applications
 from riskloom.credit.schema import ID
 from riskloom.operators.columns import with_columns
@@ -38,3 +38,11 @@ def test_refreshed_applicant_features_equal_a_full_rebuild(spark, awkward_dir, t
     stored = incremental.read_applicant_features(spark, path)
     assert "name_contract_type_encoded" in stored.columns and open_table(spark, path).columns == stored.columns
     assert_same_rows(stored.toArrow(), rebuilt.select(*stored.columns).toArrow())
+
+
+def test_the_scans_of_a_refreshed_history_spare_the_stored_table(spark, small_dir, tmp_path, monkeypatch):
+    incremental.store_applicant_features(read_table(spark, small_dir, "loan_applications"), str(tmp_path))
+    files, add_to = [], History.add_to
+    monkeypatch.setattr(History, "add_to", lambda own, rows: files.extend(rows.inputFiles()) or add_to(own, rows))
+    changed = incremental.refresh_applicant_features(read_table(spark, small_dir, "application_feed"), str(tmp_path))
+    assert not changed.where("NOT is_new").isEmpty() and not any(str(tmp_path) in name for name in files)

@@ -66,6 +66,11 @@ def test_neither_a_hot_group_nor_the_keyless_rows_meet_in_one_task(table, as_if_
     assert largest_share_in_one_task(result, "key IS NULL") < 0.35
 
 
+def test_the_totals_of_hot_groups_do_not_widen_the_shuffle(table, as_if_huge):
+    plan = physical_plan(with_group_statistics(table, ["key"], "id", STATISTICS))
+    assert plan.index("BroadcastHashJoin") < plan.index("Window")
+
+
 def test_a_lookup_keeps_every_row_once(spark, table, rows, either_path):
     keys = np.arange(300, dtype=np.int32)
     result = frame(Lookup.of(table_of(spark, key=keys, double=2 * keys)).attach(table, ["key"]), "id")
