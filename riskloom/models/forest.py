@@ -1,18 +1,23 @@
 """A bagged forest that reports its mean probability and the votes of its trees."""
 
+import re
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from typing import NamedTuple, Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.functions.sql import array_of, ident, literal
+from riskloom.functions.sql import ident, literal
+from riskloom.models.bins import by_feature
 from riskloom.models.classifier import NO_EVIDENCE
 from riskloom.models.examples import FEATURES, Examples
 from riskloom.operators.columns import with_columns
-from riskloom.runtime import scratch_folder
+
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
@@ -25,12 +30,15 @@ class VotingForest:
         """Add the trees' mean probability ``score``, their ``n_votes`` for label 1 and the ``predicted`` class."""
         if self.model is None:
             return with_columns(rows, {"score": literal(NO_EVIDENCE), "n_votes": "0", "predicted": "0"})
-        leaves = _positive_leaves(rows.sparkSession, self.model)
-        by_tree = ", ".join(array_of(map(str, numbers), "double") for numbers in leaves)
-        votes = f"size(filter(_leaves, (leaf, tree) -> array_contains(array({by_tree})[tree], leaf)))"
-        located = self.model.transform(rows).withColumn("_leaves", vector_to_array("_leaves"))
-        counted = with_columns(located, {"n_votes": votes}).drop("_leaves")
-        return with_columns(counted, {"predicted": f"int(2 * n_votes > {len(leaves)})"})
+        nodes = _Nodes.of(self.model)
+
+        @F.arrow_udf("score double, n_votes int")
+        def poll(values: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(nodes.poll(by_feature(values).T), ["score", "n_votes"])
+
+        polled = rows.withColumn("_poll", poll(vector_to_array(FEATURES)))
+        counted = with_columns(polled, {"score": "_poll.score", "n_votes": "_poll.n_votes"}).drop("_poll")
+        return with_columns(counted, {"predicted": f"int(2 * n_votes > {len(nodes.roots)})"})
 
 
 @dataclass(frozen=True)
@@ -58,20 +66,52 @@ class BaggedForest:
             featureSubsetStrategy="sqrt",
             seed=self.seed,
             predictionCol="score",
-            leafCol="_leaves",
         )
         return VotingForest(forest.fit(rows))
 
 
-def _positive_leaves(spark: SparkSession, model: RandomForestRegressionModel) -> list[list[int]]:
-    """For each tree, the leaves that vote for label 1.
+class _Nodes(NamedTuple):
+    """A forest as arrays by node, so that all rows of a batch can walk down one tree together.
 
-    They are read from the saved model, whose layout MLlib keeps compatible. Nodes and leaves are both numbered in
-    pre-order.
+    A row goes to the next node if its ``feature`` is at most the ``threshold``, and else to the ``upper`` one. A leaf
+    has the threshold NaN and is its own upper node, so rows stay there.
     """
-    folder = scratch_folder(spark, "forest")
-    model.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    leaves = sorted(nodes.where("leftChild < 0").select("treeID", "id", "prediction").collect())
-    by_tree = (tree for _, tree in groupby(leaves, itemgetter("treeID")))
-    return [[number for number, leaf in enumerate(tree) if leaf["prediction"] > 0.5] for tree in by_tree]
+
+    roots: list[int]
+    depth: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    probability: np.ndarray
+    upper: np.ndarray
+
+    @classmethod
+    def of(cls, model: RandomForestRegressionModel) -> Self:
+        """MLlib's description of a model lists its nodes in pre-order, with numbers in full precision."""
+        listed, nodes = _NODE.finditer(model.toDebugString), []
+
+        def read_tree() -> tuple[int, int]:
+            at, (feature, threshold, probability) = len(nodes), next(listed).groups()
+            if probability:
+                nodes.append([0, np.nan, float(probability), at])
+                return at, 0
+            nodes.append([int(feature), float(threshold), np.nan])
+            (_, lower_depth), (upper, upper_depth) = read_tree(), read_tree()
+            nodes[at].append(upper)
+            return at, 1 + max(lower_depth, upper_depth)
+
+        roots, depths = zip(*(read_tree() for _ in range(model.getNumTrees)), strict=True)
+        return cls(list(roots), max(depths), *map(np.array, zip(*nodes, strict=True)))
+
+    def poll(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, the mean of the trees' probabilities and the number of those above one half."""
+        flat, starts = values.ravel(), np.arange(len(values)) * values.shape[1]
+        totals, votes = np.zeros(len(values)), np.zeros(len(values), np.int32)
+        for root in self.roots:
+            at = np.full(len(values), root)
+            for _ in range(self.depth):
+                upper = self.upper[at]
+                at = upper + (flat[starts + self.feature[at]] <= self.threshold[at]) * (at + 1 - upper)
+            probabilities = self.probability[at]
+            totals += probabilities
+            votes += probabilities > 0.5
+        return totals / len(self.roots), votes

@@ -15,7 +15,7 @@ from riskloom.models.search import Choice, Floats, Integers, Search, Trial, best
 from riskloom.models.stopping import best_length, split_off_watched
 from riskloom.operators.columns import with_columns
 from riskloom.plans.neural_scoring import NARROW, run_search
-from tests.support import assert_close, frame, pairwise_auc, table_of
+from tests.support import assert_close, frame, pairwise_auc, physical_plan, table_of
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +104,14 @@ def test_a_forest_counts_the_votes_of_its_own_trees(examples):
     assert result["n_votes"].nunique() == 7
 
 
+@pytest.mark.parametrize("depth", [0, 6])
+def test_one_walk_through_a_forest_gives_its_votes_and_exactly_its_scores(examples, depth):
+    forest = BaggedForest(trees=5, depth=depth).fit(examples)
+    scored, by_mllib = forest.score(examples.rows), forest.model.transform(examples.rows)
+    own, expected = (frame(rows.select("id", "score"), "id") for rows in (scored, by_mllib))
+    assert own.equals(expected) and physical_plan(scored).count("poll(") == 1
+
+
 def test_every_kind_of_range_is_drawn_from_evenly():
     generator = random.Random(0)
     ranges = (Integers(9, 11), Floats(2, 4), Floats(1e-3, 1e-1, log=True), Choice(["a", "b"]))
