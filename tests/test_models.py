@@ -15,7 +15,7 @@ from riskloom.models.search import Choice, Floats, Integers, Search, Trial, best
 from riskloom.models.stopping import best_length, split_off_watched
 from riskloom.operators.columns import with_columns
 from riskloom.plans.neural_scoring import NARROW, run_search
-from tests.support import assert_close, frame, pairwise_auc, physical_plan, table_of
+from tests.support import assert_close, frame, leave_cache_room, overlaps, pairwise_auc, physical_plan, table_of
 
 
 @pytest.fixture(scope="module")
@@ -151,3 +151,13 @@ def test_a_search_continues_from_its_log_and_prunes_after_five_trials(examples,
 def test_no_trial_but_the_first_starts_after_the_time_limit(examples):
     search = Search(Blend, {"noise": Choice([0.5])}, n_folds=2, max_trials=300, hours=0)
     assert len(list(search.run(examples))) == 1
+
+
+def test_the_first_trials_run_side_by_side_as_far_as_there_is_room(spark, examples, monkeypatch):
+    search = Search(Blend, {"noise": Floats(0.1, 3)}, n_folds=2, max_trials=3)
+    at_once = overlaps(monkeypatch, Search, "_run_trial")
+    together = list(search.run(examples))
+    assert [trial.number for trial in together] == [0, 1, 2] and max(at_once) > 1
+    assert list(replace(search, hours=0).run(examples)) == together[:1]
+    leave_cache_room(spark, monkeypatch, 100)
+    assert list(search.run(examples)) == together and at_once[3:] == [1] * 4
